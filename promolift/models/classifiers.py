@@ -12,7 +12,7 @@ from pyspark.ml.tuning import CrossValidator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from promolift.models.learners import BoostedClassifier, Learner, complete_rows, examples, laid_out, with_verdict
+from promolift.models.learners import BoostedClassifier, Learner, assembler, complete_rows, examples, with_verdict
 from promolift.operators import metrics
 from promolift.operators.training_table import FOLDS, SEED, with_folds, with_holdout
 from promolift.session import concurrently
@@ -21,7 +21,9 @@ from promolift.sources.tables import small_table
 
 LABEL = "binary_lift"
 TEST_SHARE = 0.2
-CONCURRENT_FITS = 8
+CONCURRENT_FITS = 14
+
+Grid = Mapping[str, Sequence]
 
 # The settings of BoostedClassifier to try: the usual search, and a wider one for exploration.
 GRID = MappingProxyType({"max_depth": (2, 5, 7), "min_child_weight": (2, 3, 4), "gamma": (0.2, 0.4, 0.6)})
@@ -80,33 +82,32 @@ def train(rows: DataFrame, learner: Learner, label: str = LABEL) -> Classifier:
 def tune(
     rows: DataFrame,
     base: BoostedClassifier,
-    grid: Mapping[str, Sequence] = GRID,
+    grid: Grid = GRID,
     label: str = LABEL,
     folds: int = FOLDS,
 ) -> Search:
     """Try every combination in ``grid`` on the same stratified folds of the training rows."""
     candidates = [replace(base, **dict(zip(grid, values))) for values in itertools.product(*grid.values())]
-    training = with_folds(rows.where("NOT is_test"), F.col(label), folds)
-    with laid_out(examples(training, label, "fold")) as (ordered, count):
-        assembler, trees = base.pipeline(count).getStages()
-        search = CrossValidator(
-            estimator=trees,
-            estimatorParamMaps=[
-                {trees.getParam(name): value for name, value in candidate.parameters(count).items()}
-                for candidate in candidates
-            ],
-            evaluator=BinaryClassificationEvaluator(numBins=0),
-            numFolds=folds,
-            foldCol="fold",
-            parallelism=CONCURRENT_FITS,
-        ).fit(assembler.transform(ordered))
+    training, count = examples(with_folds(rows.where("NOT is_test"), F.col(label), folds), label, "fold")
+    (trees,) = base.stages(count)
+    search = CrossValidator(
+        estimator=trees,
+        estimatorParamMaps=[
+            {trees.getParam(name): value for name, value in candidate.parameters(count).items()}
+            for candidate in candidates
+        ],
+        evaluator=BinaryClassificationEvaluator(numBins=0),
+        numFolds=folds,
+        foldCol="fold",
+        parallelism=CONCURRENT_FITS,
+    ).fit(training)
     mean_auc = dict(zip(candidates, map(float, search.avgMetrics)))
-    refitted = PipelineModel([assembler, search.bestModel])
+    refitted = PipelineModel([assembler(), search.bestModel])
     return Search(mean_auc, max(mean_auc, key=mean_auc.get), _tested(refitted, rows, label))
 
 
 def load_or_train(
-    rows: DataFrame, learner: Learner, location: str, retrain: bool = False, grid: Mapping[str, Sequence] | None = None
+    rows: DataFrame, learner: Learner, location: str, retrain: bool = False, grid: Grid | None = None, **notes
 ) -> Classifier:
     """The classifier saved at ``location``; with ``retrain``, a new one that replaces it.
 
@@ -116,7 +117,7 @@ def load_or_train(
     if not retrain:
         return Classifier.load(store)
     classifier = tune(rows, learner, grid).classifier if grid else train(rows, learner)
-    classifier.save(store)
+    classifier.save(store, **notes)
     return classifier
 
 

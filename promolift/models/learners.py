@@ -2,8 +2,7 @@
 
 import math
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -11,42 +10,44 @@ from pyspark.ml.classification import GBTClassifier, LogisticRegression
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from promolift.operators.training_table import SEED
 from promolift.schemas import FEATURES, RUN_KEY
 from promolift.session import parallelism
-from promolift.sources.scratch import shared_folder
+from promolift.sources.scratch import checkpoint
 
 # Fitting takes hundreds of short passes, so a task should be worth starting.
 MIN_ROWS_PER_TASK = 5_000
 MAX_ROWS_PER_TASK = 1_000_000
-CHECKPOINT_INTERVAL = 20
 
 
 class NoTrainingRowsError(ValueError):
     """There is nothing to learn from."""
 
 
-@contextmanager
-def laid_out(rows: DataFrame, key: Sequence[str] = RUN_KEY) -> Iterator[tuple[DataFrame, int]]:
-    """The rows, cached in an order that their keys alone decide, and their number.
+def assembler(columns: Sequence[str] = FEATURES) -> VectorAssembler:
+    return VectorAssembler(inputCols=list(columns), outputCol="features")
 
-    MLlib samples by partition and position, so this is what makes a fit repeatable.
+
+def laid_out(rows: DataFrame, key: Sequence[str], *columns: Column | str) -> tuple[DataFrame, int]:
+    """The given columns, checkpointed in an order that the keys alone decide, and the number of rows.
+
+    MLlib samples by partition and position, so the order is what makes a fit repeatable. The
+    checkpoint spares each of a fit's many tasks from carrying the plan that led to the rows.
     """
     count = rows.count()
     if count == 0:
         raise NoTrainingRowsError("No rows are left to fit a model to")
-    spark = rows.sparkSession
-    # Boosting cuts its lineage in the session's checkpoint folder, which therefore has to be set.
-    shared_folder(spark)
-    tasks = max(min(math.ceil(count / MIN_ROWS_PER_TASK), parallelism(spark)), math.ceil(count / MAX_ROWS_PER_TASK))
-    ordered = rows.repartition(tasks, *key).sortWithinPartitions(*key).persist()
-    try:
-        yield ordered, count
-    finally:
-        ordered.unpersist()
+    wanted = min(math.ceil(count / MIN_ROWS_PER_TASK), parallelism(rows.sparkSession))
+    tasks = max(wanted, math.ceil(count / MAX_ROWS_PER_TASK))
+    return checkpoint(rows.repartition(tasks, *key).sortWithinPartitions(*key).select(*columns)), count
+
+
+def examples(rows: DataFrame, label: str, *keep: str) -> tuple[DataFrame, int]:
+    """Rows of a model table laid out as ``features`` and ``label``. Lift is never among the features."""
+    return laid_out(assembler().transform(rows), RUN_KEY, "features", F.col(label).cast("double").alias("label"), *keep)
 
 
 class Learner(ABC):
@@ -54,14 +55,12 @@ class Learner(ABC):
 
     @abstractmethod
     def stages(self, row_count: int) -> list:
-        """The pipeline stages that learn ``label`` from ``features``, given so many training rows."""
-
-    def pipeline(self, row_count: int) -> Pipeline:
-        return Pipeline(stages=[VectorAssembler(inputCols=list(FEATURES), outputCol="features"), *self.stages(row_count)])
+        """The pipeline stages that learn from so many ``examples``."""
 
     def fit(self, rows: DataFrame, label: str) -> PipelineModel:
-        with laid_out(examples(rows, label)) as (ordered, count):
-            return self.pipeline(count).fit(ordered)
+        """A model that applies to any table with the feature columns."""
+        training, count = examples(rows, label)
+        return PipelineModel([assembler(), *Pipeline(stages=self.stages(count)).fit(training).stages])
 
 
 @dataclass(frozen=True)
@@ -95,8 +94,7 @@ class BoostedClassifier(Learner):
         }
 
     def stages(self, row_count: int) -> list:
-        settings = self.parameters(row_count)
-        return [GBTClassifier(probabilityCol="chances", checkpointInterval=CHECKPOINT_INTERVAL, **settings)]
+        return [GBTClassifier(**self.parameters(row_count)).setProbabilityCol("chances")]
 
 
 UNTUNED_BOOSTING = BoostedClassifier(
@@ -167,7 +165,6 @@ class BoostedRegressor(Learner):
                 stepSize=self.learning_rate / 2,
                 maxDepth=self.max_depth,
                 seed=self.seed,
-                checkpointInterval=CHECKPOINT_INTERVAL,
             )
         ]
 
@@ -177,11 +174,6 @@ def complete_rows(table: DataFrame) -> DataFrame:
     return table.dropna(subset=list(FEATURES))
 
 
-def examples(rows: DataFrame, label: str, *keep: str) -> DataFrame:
-    """Only keys, features and ``label``, so that lift cannot leak into a model of it."""
-    return rows.select(*RUN_KEY, *FEATURES, *keep, F.col(label).cast("double").alias("label"))
-
-
 def with_probability(model: PipelineModel, rows: DataFrame, name: str = "probability") -> DataFrame:
     """Add a classifier's chance of the positive class."""
     return model.transform(rows).select(*rows.columns, vector_to_array(F.col("chances"))[1].alias(name))

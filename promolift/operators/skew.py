@@ -66,9 +66,9 @@ def with_slice(rows: DataFrame, column: str, like: DataFrame | None = None) -> D
     step = math.ceil(most / max(1, count // MIN_SLICE_ROWS))
     cuts = sorted({cut + 0.0 for cut in (sketch or [])[step::step] if math.isfinite(cut)})
     if not cuts:
-        return rows.withColumn("slice", F.col(column).isNull().cast("double"))
+        return rows.withColumn("slice", F.col(column).isNull().cast("int"))
     slicer = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol=column, outputCol="slice", handleInvalid="keep")
-    return slicer.transform(rows).withMetadata("slice", {})
+    return slicer.transform(rows).withColumn("slice", F.col("slice").cast("int"))
 
 
 def running_sums(

@@ -17,6 +17,7 @@ from promolift.operators.profiles import clean_profiles
 from promolift.operators.training_table import LIFT_THRESHOLD, model_table
 from promolift.schemas import MEASURES
 from promolift.session import concurrently
+from promolift.sources.inputs import Inputs
 from promolift.sources.scratch import materialize
 
 
@@ -30,6 +31,10 @@ class Campaign:
     as_of: date | None = None
     threshold: float = LIFT_THRESHOLD
 
+    @classmethod
+    def read(cls, spark: SparkSession, inputs: Inputs, as_of: date | None = None) -> "Campaign":
+        return cls(inputs.read_transcript(spark), inputs.read_portfolio(spark), inputs.read_profiles(spark), as_of)
+
     @property
     def spark(self) -> SparkSession:
         return self.transcript.sparkSession

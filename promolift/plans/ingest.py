@@ -1,7 +1,6 @@
 """Importing deliveries of JSON-lines files into typed tables, accounting for every line."""
 
 from collections.abc import Callable
-from dataclasses import dataclass
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,37 +8,13 @@ from pyspark.sql import functions as F
 
 from promolift.schemas import FEEDS
 from promolift.session import concurrently
-from promolift.sources.json_lines import ACCEPTED, REJECTED, STATUSES, parse_lines, read_lines
+from promolift.sources.feeds import LINE_COLUMNS, ImportedFeed
+from promolift.sources.json_lines import parse_lines, read_lines
 from promolift.sources.saved import SavedTable
 
 # Changes the ``feed`` or ``file_name`` under which lines are reported, given their ``file_path``.
 Relabel = Callable[[DataFrame], DataFrame]
 
-_BOOKKEEPING = ("feed", "file_name", "line_text", "reason", "status")
-
-
-@dataclass(frozen=True)
-class ImportedFeed:
-    """The saved lines of one feed. They are partitioned by status, so each view reads its own files."""
-
-    lines: DataFrame
-
-    @property
-    def table(self) -> DataFrame:
-        """The accepted rows, typed."""
-        return self.lines.where(F.col("status") == ACCEPTED).drop(*_BOOKKEEPING)
-
-    @property
-    def quarantine(self) -> DataFrame:
-        """The rejected lines as they were written."""
-        return self.lines.where(F.col("status") == REJECTED).select("feed", "file_name", "reason", "line_text")
-
-    @property
-    def account(self) -> DataFrame:
-        """Per file, how many lines it has and what became of them."""
-        counts = (F.count_if(F.col("status") == status).alias(status) for status in STATUSES)
-        return self.lines.groupBy("feed", "file_name").agg(F.count("*").alias("line_count"), *counts)
-
 
 def import_feed(spark: SparkSession, feed: str, source: str, output: str, relabel: Relabel | None = None) -> ImportedFeed:
     """Read one feed's files and save its typed rows and its quarantine under ``output``.
@@ -78,9 +53,4 @@ def import_delivery(
     """
     sources = {"portfolio": portfolio, "profile": profile, "transcript": transcript} | ({"other": other} if other else {})
     feeds = import_feeds(spark, sources, output, relabel).values()
-    return ImportedFeed(reduce(DataFrame.unionByName, (feed.lines.select(*_BOOKKEEPING) for feed in feeds)))
-
-
-def load_feed(spark: SparkSession, output: str, feed: str) -> ImportedFeed:
-    """A feed as it was last imported under ``output``."""
-    return ImportedFeed(SavedTable(spark, f"{output}/{feed}").load())
+    return ImportedFeed(reduce(DataFrame.unionByName, (feed.lines.select(*LINE_COLUMNS) for feed in feeds)))

@@ -8,6 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from promolift.models import classifiers
+from promolift.models.classifiers import Grid
 from promolift.models.learners import BoostedClassifier, Learner, LogisticClassifier
 from promolift.operators.lift import offer_impact
 from promolift.operators.offers import MODEL_VOCABULARY, encode_offers
@@ -40,6 +41,7 @@ class Study:
     A run reuses a stage whose note still holds, and so resumes where an earlier run stopped. A
     stage is redone if it never finished, if its settings changed, or if a stage before it was
     redone. Changed data at an unchanged location goes unnoticed: name the stage in ``force``.
+    With a ``grid``, the boosted classifier is tuned.
     """
 
     spark: SparkSession
@@ -48,6 +50,7 @@ class Study:
     as_of: date
     threshold: float = LIFT_THRESHOLD
     boosted: BoostedClassifier = BoostedClassifier()
+    grid: Grid | None = None
     logistic: LogisticClassifier = LogisticClassifier()
 
     def run(self, force: Collection[str] = (), stop_after: str = STAGES[-1]) -> DataFrame:
@@ -67,14 +70,14 @@ class Study:
 
     def _recipe(self, stage: str) -> tuple[Callable, tuple[str, ...], list]:
         """How a stage is built, the stages it reads, and everything else that its result depends on."""
-        inputs = self.inputs
+        inputs, grid = self.inputs, {name: list(values) for name, values in (self.grid or {}).items()}
         return {
             IMPACT: (self._impact, (), [inputs.transcript, inputs.portfolio]),
             PROFILES: (self._profiles, (), [inputs.profiles, self.as_of.isoformat()]),
             CAPPED: (self._capped, (IMPACT,), []),
             MODEL_TABLE: (self._model_table, (CAPPED, PROFILES), [inputs.portfolio, self.threshold]),
-            BOOSTED: (partial(self._classifier, self.boosted), (MODEL_TABLE,), [asdict(self.boosted)]),
-            LOGISTIC: (partial(self._classifier, self.logistic), (MODEL_TABLE,), [asdict(self.logistic)]),
+            BOOSTED: (partial(self._classifier, self.boosted, self.grid), (MODEL_TABLE,), [asdict(self.boosted), grid]),
+            LOGISTIC: (partial(self._classifier, self.logistic, None), (MODEL_TABLE,), [asdict(self.logistic)]),
         }[stage]
 
     def _finish(self, stage: str, forced: bool) -> tuple:
@@ -100,5 +103,6 @@ class Study:
         offers = encode_offers(self.inputs.read_portfolio(self.spark), MODEL_VOCABULARY)
         table.save(model_table(self.result(CAPPED).load(), self.result(PROFILES).load(), offers, self.threshold), **notes)
 
-    def _classifier(self, learner: Learner, store: SavedModel, **notes) -> None:
-        classifiers.train(classifiers.split_rows(self.result(MODEL_TABLE).load()), learner).save(store, **notes)
+    def _classifier(self, learner: Learner, grid: Grid | None, store: SavedModel, **notes) -> None:
+        rows = classifiers.split_rows(self.result(MODEL_TABLE).load())
+        classifiers.load_or_train(rows, learner, store.location, retrain=True, grid=grid, **notes)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from promolift.models.learners import BoostedClassifier
 from promolift.plans.campaign import Campaign
+from promolift.sources.inputs import Inputs
 from promolift.sources.tables import read_table
 
 # Membership is measured up to this day, so that results do not depend on when a query is run.
@@ -20,7 +21,7 @@ def log_and_catalogue(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Da
 
 
 def open_campaign(spark: SparkSession, data_dir: str) -> Campaign:
-    return Campaign(*log_and_catalogue(spark, data_dir), read_table(spark, data_dir, "member_profiles"), AS_OF)
+    return Campaign.read(spark, Inputs.in_folder(spark, data_dir), AS_OF)
 
 
 def open_log(spark: SparkSession, data_dir: str) -> Campaign:

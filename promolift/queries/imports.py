@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from promolift.operators.events import flatten, for_display
 from promolift.plans import ingest
 from promolift.plans.impact import impact_from_files
+from promolift.sources.feeds import ImportedFeed
 from promolift.sources.replay import OTHER_FEEDS, restore_files, with_origin
 from promolift.sources.scratch import scratch_location
 from promolift.sources.tables import read_table
@@ -23,7 +24,7 @@ def _import_one(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
     return ingest.import_feed(spark, feed, source, scratch_location(spark, "imported"), with_origin).table
 
 
-def _import_all(spark: SparkSession, data_dir: str) -> ingest.ImportedFeed:
+def _import_all(spark: SparkSession, data_dir: str) -> ImportedFeed:
     files, output = _delivery(spark, data_dir), scratch_location(spark, "imported")
     return ingest.import_delivery(
         spark, files["portfolio"], files["profile"], files["transcript"], output, files[OTHER_FEEDS], with_origin

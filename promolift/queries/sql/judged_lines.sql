@@ -21,7 +21,7 @@ WITH parsed AS (
         WHEN 'object' THEN found = 'OBJECT' END
 )
 SELECT *,
-       CASE WHEN feed NOT IN (SELECT feed FROM expected) THEN 'unknown feed'
+       CASE WHEN feed NOT IN ('portfolio', 'profile', 'transcript') THEN 'unknown feed'
             WHEN doc IS NULL THEN 'not a JSON object'
             WHEN is_mistyped THEN 'wrong type' END AS reason,
        CASE WHEN line_text IS NULL OR regexp_full_match(line_text, '\s*') THEN 'skipped'

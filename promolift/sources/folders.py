@@ -6,22 +6,22 @@ from pyspark.sql import SparkSession
 class Folder:
     def __init__(self, spark: SparkSession, location: str):
         self.location = str(location).rstrip("/")
-        self._path_class = spark._jvm.org.apache.hadoop.fs.Path
-        self._root = self._path_class(self.location)
+        self._api = spark._jvm.org.apache.hadoop.fs
+        self._root = self._api.Path(self.location)
         self._files = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def create(self) -> None:
         self._files.mkdirs(self._root)
 
-    def names(self) -> list[str]:
-        """The names of the folder's entries; none if the folder does not exist."""
+    def names(self, pattern: str) -> list[str]:
+        """The names of the entries that match a glob pattern; none if the folder does not exist."""
         if not self._files.exists(self._root):
             return []
-        return [status.getPath().getName() for status in self._files.listStatus(self._root)]
+        return [entry.getPath().getName() for entry in self._files.listStatus(self._root, self._api.GlobFilter(pattern))]
 
     def read_text(self, name: str) -> str | None:
         """The content of a small file, or None if there is no such file."""
-        path = self._path_class(self._root, name)
+        path = self._api.Path(self._root, name)
         if not self._files.exists(path):
             return None
         stream = self._files.open(path)
@@ -32,11 +32,11 @@ class Folder:
 
     def write_text(self, name: str, text: str) -> None:
         """Create a small file, which appears under its name whole or not at all."""
-        draft = self._path_class(self._root, f"{name}.draft")
+        draft = self._api.Path(self._root, f"{name}.draft")
         stream = self._files.create(draft, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if not self._files.rename(draft, self._path_class(self._root, name)):
+        if not self._files.rename(draft, self._api.Path(self._root, name)):
             raise OSError(f"Could not create {self.location}/{name}")

@@ -9,15 +9,15 @@ from promolift.sources.tables import read_as, table_location
 
 @dataclass(frozen=True)
 class Inputs:
-    """Locations of Parquet tables. Offer ids and member ids must each be unique."""
+    """Locations of imported feeds, or of Parquet tables in which offer and member ids are unique."""
 
     portfolio: str
     profiles: str
     transcript: str
 
     @classmethod
-    def in_folder(cls, data_dir: str) -> "Inputs":
-        return cls(*(table_location(data_dir, name) for name in ("portfolio", "member_profiles", "transcript")))
+    def in_folder(cls, spark: SparkSession, data_dir: str) -> "Inputs":
+        return cls(*(table_location(spark, data_dir, name) for name in ("portfolio", "member_profiles", "transcript")))
 
     def read_portfolio(self, spark: SparkSession) -> DataFrame:
         return read_as(spark, self.portfolio, "portfolio")

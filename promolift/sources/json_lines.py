@@ -24,7 +24,9 @@ _PARSER_OPTIONS = {
 def read_lines(reader: DataFrameReader | DataStreamReader, location: str) -> DataFrame:
     """Every ``line_text`` of the files at or below ``location``, with ``file_name`` and ``file_path``."""
     files = reader.text(location, lineSep="\n", recursiveFileLookup=True)
-    return files.select("_metadata.file_name", "_metadata.file_path", F.col("value").alias("line_text"))
+    # Spark reports the name as it stands in a URI, where a plus sign is no space.
+    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+    return files.select(name.alias("file_name"), "_metadata.file_path", F.col("value").alias("line_text"))
 
 
 def _as_parsed(kind: DataType) -> DataType:

@@ -63,7 +63,7 @@ class SavedResult:
         return [f"{self.location}/v{number:06}" for number in self._numbers() if number < oldest_needed]
 
     def _numbers(self) -> list[int]:
-        return sorted(int(name[1:]) for name in self._folder.names() if re.fullmatch(r"v[0-9]{6,}", name))
+        return sorted(int(name[1:]) for name in self._folder.names("v*") if re.fullmatch(r"v[0-9]{6,}", name))
 
     def _versions(self) -> Iterator[Version]:
         """Finished versions, newest first."""

@@ -37,3 +37,9 @@ def materialize(table: DataFrame, purpose: str) -> DataFrame:
     location = scratch_location(spark, purpose)
     table.write.parquet(location)
     return spark.read.schema(table.schema).parquet(location)
+
+
+def checkpoint(table: DataFrame) -> DataFrame:
+    """Like ``materialize``, but keeping the partitions and the order of rows within them."""
+    shared_folder(table.sparkSession)
+    return table.checkpoint()

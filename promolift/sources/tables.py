@@ -1,4 +1,4 @@
-"""The campaign's Parquet tables."""
+"""The campaign's input tables, read with their declared schemas."""
 
 from collections.abc import Iterable, Sequence
 
@@ -8,20 +8,29 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from promolift.schemas import TABLES
+from promolift.sources.feeds import ImportedFeed
+from promolift.sources.saved import SavedTable
 
+_FEED_OF = {"portfolio": "portfolio", "member_profiles": "profile", "transcript": "transcript"}
 
-def table_location(data_dir: str, name: str) -> str:
+
+def table_location(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Where a data folder keeps a table: in ``<name>.parquet``, or as a feed that was imported there."""
+    if name in _FEED_OF and SavedTable(spark, imported := f"{data_dir}/{_FEED_OF[name]}").exists():
+        return imported
     return f"{data_dir}/{name}.parquet"
 
 
 def read_as(spark: SparkSession, location: str, name: str) -> DataFrame:
-    """Read Parquet files with the declared schema of the table called ``name``."""
+    """Read Parquet files or an imported feed as the table called ``name``."""
+    saved = SavedTable(spark, location)
+    if saved.exists():
+        return ImportedFeed(saved.load()).as_input()
     return spark.read.schema(TABLES[name]).parquet(location)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one table of a folder that holds them all as ``<name>.parquet``."""
-    return read_as(spark, table_location(data_dir, name), name)
+    return read_as(spark, table_location(spark, data_dir, name), name)
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

@@ -4,13 +4,12 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from promolift.plans.ingest import ImportedFeed, Relabel
+from promolift.plans.ingest import Relabel
 from promolift.schemas import EVENT
+from promolift.sources.feeds import LINE_COLUMNS, ImportedFeed
 from promolift.sources.json_lines import parse_lines, read_lines
 from promolift.streaming.runs import checkpointed
 
-_LINE_COLUMNS = "feed string, file_name string, line_text string, reason string, status string"
-
 
 def import_events(spark: SparkSession, inbox: str, output: str, relabel: Relabel | None = None) -> DataStreamWriter:
     """Append each new line to the typed events or to the quarantine, exactly once.
@@ -24,4 +23,5 @@ def import_events(spark: SparkSession, inbox: str, output: str, relabel: Relabel
 
 def imported_events(spark: SparkSession, output: str) -> ImportedFeed:
     """Everything that ``import_events`` has committed so far."""
-    return ImportedFeed(spark.read.schema(f"{_LINE_COLUMNS}, {EVENT.toDDL()}").parquet(f"{output}/lines"))
+    schema = ", ".join([EVENT.toDDL(), *(f"{name} string" for name in LINE_COLUMNS)])
+    return ImportedFeed(spark.read.schema(schema).parquet(f"{output}/lines"))

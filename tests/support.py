@@ -1,16 +1,21 @@
 """Helpers for building small tables and comparing results."""
 
+import io
 import math
 import os
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import AbstractContextManager, contextmanager, redirect_stdout
+from unittest.mock import patch
 
 import duckdb
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from promolift.queries.statements import statement
 from promolift.schemas import COMPLETED, RECEIVED, TABLES, TRANSACTION, VIEWED
+from promolift.sources.folders import Folder
 from promolift.sources.tables import small_table
 
 _SQL_TYPES = {
@@ -53,19 +58,17 @@ def catalogue(spark: SparkSession, **durations: float | None) -> DataFrame:
     return table(spark, "portfolio", [(offer, "bogo", 5, 2, days, ["web"]) for offer, days in durations.items()])
 
 
-def run_sql(folder: str, sql: str) -> duckdb.DuckDBPyRelation:
+def run_sql(folder: str, sql: str, **stand_ins: str) -> duckdb.DuckDBPyRelation:
     connection = duckdb.connect()
     for name in TABLES:
-        path = f"{folder}/{name}.parquet"
-        if os.path.exists(path):
-            files = f"{path}/*.parquet" if os.path.isdir(path) else path
-            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
+        path = f"{folder}/{stand_ins.get(name, name)}.parquet"
+        connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     return connection.sql(sql)
 
 
-def stated(folder: str, name: str) -> pd.DataFrame:
-    """The result of the SQL statement called ``name``."""
-    return run_sql(folder, statement(name)).df()
+def stated(folder: str, name: str, **stand_ins: str) -> pd.DataFrame:
+    """The result of the SQL statement called ``name``, with other tables standing in for some inputs."""
+    return run_sql(folder, statement(name), **stand_ins).df()
 
 
 def _sort_key(row: Sequence) -> tuple:
@@ -102,3 +105,37 @@ def pairwise_auc(labels: Iterable[bool], scores: Iterable[float]) -> float:
     """ROC AUC by comparing every positive with every negative."""
     labels, scores = np.asarray(labels, dtype=bool), np.asarray(scores, dtype=float)
     return float(np.mean([(np.sign(score - scores[~labels]).mean() + 1) / 2 for score in scores[labels]]))
+
+
+def plan_of(result: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
+def largest_partition(result: DataFrame) -> int:
+    return max(row["count"] for row in result.groupBy(F.spark_partition_id()).count().collect())
+
+
+@contextmanager
+def without_broadcasts(spark: SparkSession) -> Iterator[None]:
+    """Plan as for tables that are too large to be broadcast or merged into few partitions."""
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
+
+
+def stop_after_next_write() -> AbstractContextManager:
+    """Let the next table or model be saved completely, and make the job fail right afterwards."""
+    write_text = Folder.write_text
+
+    def write_then_fail(*arguments):
+        write_text(*arguments)
+        raise OSError("power cut")
+
+    return patch.object(Folder, "write_text", write_then_fail)
