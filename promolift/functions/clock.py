@@ -20,9 +20,10 @@ def day_of(hour: Column) -> Column:
 
 def date_from_digits(number: Column) -> Column:
     """Read an integer as yyyyMMdd; null unless it has eight digits and names a real day."""
-    digits = number.cast("string")
-    iso = F.concat_ws("-", digits.substr(1, 4), digits.substr(5, 2), digits.substr(7, 2))
-    return F.when(number.between(10_000_000, 99_999_999), iso.try_cast("date"))
+    year, month, day = (F.floor(number / unit) % size for unit, size in ((10_000, 10_000), (100, 100), (1, 100)))
+    has_month = number.between(10_000_000, 99_999_999) & month.between(1, 12)
+    days_in_month = F.dayofmonth(F.last_day(F.make_date(year, F.when(has_month, month), F.lit(1))))
+    return F.make_date(year, month, F.when(day.between(1, days_in_month), day))
 
 
 def months_since(day: Column, as_of: date) -> Column:

@@ -116,7 +116,6 @@ class LogisticClassifier(Learner):
                 maxIter=self.max_iterations,
                 regParam=self.penalty / row_count,
                 standardization=False,
-                tol=1e-9,
                 probabilityCol="chances",
             )
         ]

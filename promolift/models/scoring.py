@@ -48,7 +48,7 @@ def score_pairs(model: PipelineModel, people: DataFrame, offers: DataFrame) -> D
 
 def score_receipts(model: PipelineModel, receipts: DataFrame, people: DataFrame, offers: DataFrame) -> DataFrame:
     """Every receipt with ``scored`` and, if both its person and its offer are known, a ``probability``."""
-    known = lookup_join(receipts, people, ["person"], spread_by="event_id").join(broadcast_if_small(offers), "offer", "left")
+    known = lookup_join(receipts, people, "person", spread_by="event_id").join(broadcast_if_small(offers), "offer", "left")
     marked = known.withColumn("scored", F.col(BASELINE).isNotNull() & F.col("duration").isNotNull())
     rated = with_probability(model, marked.fillna(0, list(FEATURES)))
     return rated.select(*receipts.columns, "scored", F.when(F.col("scored"), F.col("probability")).alias("probability"))

@@ -70,18 +70,15 @@ def offer_or_none(name: str = "offer") -> Column:
 
 def attribute_purchases(transcript: DataFrame, portfolio: DataFrame) -> DataFrame:
     """Every single purchase with the offer that influenced it. Look-alike purchases stay separate."""
-    spans = influence.member_spans(influence.influence_periods(transcript, portfolio))
+    stretches = influence.credited_stretches(influence.influence_periods(transcript, portfolio))
     bought = events.purchases(transcript).select("event_id", "person", "time", "time_days", "amount")
-    return (
-        lookup_join(bought, spans, ["person"], spread_by="event_id")
-        .withColumn("offer", F.array_min(influence.covering_offers(F.col("spans"), F.col("time"))))
-        .select(
-            "event_id",
-            "person",
-            "time_days",
-            day_of(F.col("time")).alias("day"),
-            F.col("amount").cast("double"),
-            F.col("offer").isNotNull().alias("influenced"),
-            offer_or_none(),
-        )
+    is_inside = F.expr("time >= start AND time < stop")
+    return lookup_join(bought, stretches, "person", spread_by="event_id", condition=is_inside).select(
+        "event_id",
+        "person",
+        "time_days",
+        day_of(F.col("time")).alias("day"),
+        F.col("amount").cast("double"),
+        F.col("offer").isNotNull().alias("influenced"),
+        offer_or_none(),
     )

@@ -1,32 +1,51 @@
 """How certain an offer's mean lift is, by resampling members.
 
 In a resample every member appears a Poisson(1) number of times, which for many members is the
-same as drawing them with replacement. A hash decides that number, so each task weighs its own
-members without seeing the others, and a rerun draws the same resamples.
+same as drawing them with replacement. The member's id seeds those numbers, so each task weighs its
+own members without seeing the others, and a rerun draws the same resamples.
 """
 
 import math
-from itertools import accumulate
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from promolift.functions.bits import uniform
 from promolift.functions.numeric import clamp, is_finite
 from promolift.operators.training_table import SEED
 from promolift.session import parallelism
 
 RESAMPLES = 1_000
 
-# P(X <= 0), P(X <= 1), ... of Poisson(1), up to where the rest is below 1e-12.
-_POISSON_STEPS = tuple(accumulate(math.exp(-1) / math.factorial(count) for count in range(15)))
+_DRAW_BITS = 16
 
 
-def _poisson(draw: Column) -> Column:
-    count = F.when(draw < _POISSON_STEPS[0], 0)
-    for value, step in enumerate(_POISSON_STEPS[1:], start=1):
-        count = count.when(draw < step, value)
-    return count.otherwise(len(_POISSON_STEPS))
+def _poisson_table(bits: int) -> np.ndarray:
+    """The Poisson(1) count that stands for each uniform draw of so many bits."""
+    cumulative = np.cumsum([math.exp(-1) / math.factorial(count) for count in range(bits)])
+    return np.searchsorted(cumulative, (np.arange(2**bits) + 0.5) / 2**bits).astype(np.uint8)
+
+
+def _resampled_sums(members: DataFrame, resamples: int, seed: int) -> DataFrame:
+    """Partial sums of ``lift`` and ``runs`` for each offer and resample: one set from every task.
+
+    A member's draw for a resample is the top bits of their hash times that resample's multiplier.
+    """
+    counts = _poisson_table(_DRAW_BITS)
+    multipliers = np.random.default_rng(seed).integers(2**64, size=resamples, dtype=np.uint64) | 1
+
+    def weigh(batches):
+        sums = {}
+        for batch in batches:
+            for offer, own in batch.to_pandas().groupby("offer"):
+                draws = np.outer(own["hash"].to_numpy().view(np.uint64), multipliers) >> (64 - _DRAW_BITS)
+                sums[offer] = sums.get(offer, 0) + own[["lift", "runs"]].to_numpy().T @ counts[draws].astype(float)
+        for offer, (lift, runs) in sums.items():
+            yield pa.record_batch({"offer": [offer] * resamples, "resample": range(resamples), "lift": lift, "runs": runs})
+
+    hashed = members.select("offer", "lift", "runs", F.xxhash64("person").alias("hash"))
+    return hashed.mapInArrow(weigh, "offer string, resample long, lift double, runs double")
 
 
 def lift_intervals(impact: DataFrame, resamples: int = RESAMPLES, level: float = 0.95, seed: int = SEED) -> DataFrame:
@@ -38,12 +57,9 @@ def lift_intervals(impact: DataFrame, resamples: int = RESAMPLES, level: float =
         .agg(F.count("*").alias("runs"), F.sum("lift").alias("lift"), F.min("lift").alias("low"), F.max("lift").alias("high"))
     )
     means = (
-        members.withColumn("member", F.xxhash64("person"))
-        .withColumn("resample", F.explode(F.sequence(F.lit(1), F.lit(resamples))))
-        .withColumn("draw", uniform(seed, "member", "resample"))
-        .withColumn("weight", _poisson(F.col("draw")))
+        _resampled_sums(members, resamples, seed)
         .groupBy("offer", "resample")
-        .agg(F.expr("try_divide(sum(weight * lift), sum(weight * runs)) AS mean"))
+        .agg(F.try_divide(F.sum("lift"), F.sum("runs")).alias("mean"))
     )
     # Exactly one row per resample is left of each offer.
     tail = (1 - level) / 2

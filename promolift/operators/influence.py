@@ -9,13 +9,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from promolift.functions.clock import HOURS_PER_DAY, hours_to_days
-from promolift.functions.numeric import TOLERANCE, exceeds, nan_to_null
+from promolift.functions.numeric import TOLERANCE, clamp, exceeds, nan_to_null
 from promolift.operators.events import offer_events
 from promolift.operators.skew import broadcast_if_small
 from promolift.schemas import COMPLETED, RECEIVED, VIEWED
 
 STEPS = {"received": RECEIVED, "viewed": VIEWED, "completed": COMPLETED}
 
+# Where the span of an endless offer stops, so that the hour after it is still a valid number.
+_END_OF_TIME = 2.0**62
+
 
 def offer_durations(portfolio: DataFrame) -> DataFrame:
     """One row per offer id with the days it stays open. An id listed twice takes its longest."""
@@ -71,21 +74,37 @@ def covered_span() -> Column:
 
     Whole hours compare exactly, so a purchase made at the very moment of expiry is never lost.
     """
-    first, last = F.ceil("viewed_hour"), F.floor(F.col("end_hour") + TOLERANCE)
+    first, last = F.ceil("viewed_hour"), F.floor(clamp(F.col("end_hour") + TOLERANCE, -1, _END_OF_TIME))
     return F.when(first <= last, F.struct("offer", first.alias("first"), last.alias("last")))
 
 
-def member_spans(periods: DataFrame) -> DataFrame:
-    """Each person's covered spans as an array, which has at most one entry per catalogue offer."""
-    spans = periods.select("person", covered_span().alias("span")).where("span IS NOT NULL")
-    return spans.groupBy("person").agg(F.collect_list("span").alias("spans"))
-
-
 def covering_offers(spans: Column, hour: Column) -> Column:
     """The offers whose span includes ``hour``. The smallest id among them gets the credit."""
     return F.filter(spans, lambda span: hour.between(span["first"], span["last"]))["offer"]
 
 
+def credited_stretches(periods: DataFrame) -> DataFrame:
+    """Each person's influenced time, cut into disjoint stretches ``[start, stop)`` with one ``offer``.
+
+    The credit can change hands only where a span begins or ends, and a person has at most one span
+    per catalogue offer.
+    """
+    spans = periods.select("person", covered_span().alias("span")).where("span IS NOT NULL")
+    return (
+        spans.groupBy("person")
+        .agg(F.collect_list("span").alias("spans"))
+        .selectExpr("*", "array_sort(array_union(spans.first, transform(spans.last, hour -> hour + 1))) AS edges")
+        .select("*", F.posexplode("edges").alias("index", "start"))
+        .select(
+            "person",
+            "start",
+            F.get("edges", F.col("index") + 1).alias("stop"),
+            F.array_min(covering_offers(F.col("spans"), F.col("start"))).alias("offer"),
+        )
+        .where("offer IS NOT NULL")
+    )
+
+
 def lifecycle_completeness(periods: DataFrame, portfolio: DataFrame) -> DataFrame:
     """Per offer, how many members have each step on record and how many have them out of order."""
     viewed, end = F.col("viewed_hour"), F.col("end_hour")

@@ -2,7 +2,7 @@
 
 Distance is the root mean squared difference over the features that two rows share, scaled up to
 all four. Tenure is always known; gender, age and income may each be missing. The search has three
-steps, each linear in the number of members:
+steps:
 
 1. A *space* is a set of features that a donor has together with the subset it shares with a
    receiver. Within one space the distance is plainly Euclidean. Donors that coincide in a space
@@ -12,6 +12,9 @@ steps, each linear in the number of members:
 3. Each receiver looks up the cells of a grid that is about as fine as its bound. Every donor within
    the bound lies in one of those cells, which makes the result exact.
 
+Bounds shrink as donors get denser, so the work grows about linearly with the number of members.
+Only a receiver that lies far from all donors is compared with many of them.
+
 The approximate search skips the third step and repeats the second on shifted curves, after Zhang,
 Li and Jestes, "Efficient parallel kNN joins for large data in MapReduce" (EDBT 2012).
 """
@@ -29,24 +32,27 @@ from promolift.session import parallelism
 from promolift.sources.scratch import materialize
 
 NEIGHBOURS = 5
+DONORS_PER_SALT = 500_000
 
 # A set of features is a bit mask, and a space is 8 * (the donor's set) + (the shared set).
 FEATURE_BITS = {"gender": 1, "age": 2, "income": 4}
 
-_GAP_KEY = ["point", "feature"]
+_GAP_KEY = ["point_key", "feature"]
+_KEY_ORDER = ("months_since_join", *FEATURE_BITS)
 _AXES = ("income", "age", "tenure")
 _CURVE_BITS = 10
 # Offsets that put the seams of each curve in different places.
 _CURVE_SHIFTS = (0, 341, 682)
 _GRID_GROWTH = 4
+# Cells up to this level are at most 256 days wide. Coarser ones can hold much of a space.
+_LAST_FINE_LEVEL = 4
 # Grid coordinates are clamped to this, which keeps absurd values in range and near points near.
 _GRID_EDGE = 2.0**50
 
 
-def point() -> Column:
-    """What the search needs of a row of profile features. Equal points have equal donors."""
-    days = F.rint(F.col("months_since_join") * DAYS_PER_MONTH)
-    return F.struct(days.alias("days"), *FEATURE_BITS).alias("point")
+def point_key() -> Column:
+    """A text that is equal for rows with equal features, which therefore have equal donors."""
+    return F.concat_ws("|", *(F.coalesce(F.col(name).cast("string"), F.lit("")) for name in _KEY_ORDER)).alias("point_key")
 
 
 def has_gap() -> Column:
@@ -54,7 +60,7 @@ def has_gap() -> Column:
 
 
 def nearest_donors(receivers: DataFrame, donors: DataFrame, k: int = NEIGHBOURS, exact: bool = True) -> DataFrame:
-    """For each distinct ``point`` of the receivers and each ``feature`` it lacks, its k nearest donors.
+    """For each distinct ``point_key`` of the receivers and each ``feature`` it lacks, its k nearest donors.
 
     Both tables hold profile features with a known tenure. A donor must have the feature, so nobody
     is their own donor. Equal distances go to the smaller id.
@@ -62,15 +68,16 @@ def nearest_donors(receivers: DataFrame, donors: DataFrame, k: int = NEIGHBOURS,
     placed = materialize(_place_donors(donors, k), "donors")
     probes = _place_receivers(receivers)
     if exact:
-        rough = _closest(_along_curves(probes, placed, k, _CURVE_SHIFTS[:1]), k)
-        bounds = rough.groupBy(_GAP_KEY).agg(F.when(F.count("*") == k, F.max("gap")).otherwise(math.inf).alias("bound"))
-        candidates = _within_bounds(_in_spaces(bounds), placed)
+        # A gap has 2k curve neighbours at most in each of its four spaces.
+        kth_best = F.coalesce(F.get(F.sort_array(F.collect_list("gap")), k - 1), F.lit(math.inf))
+        rough = _along_curves(probes, placed, k, _CURVE_SHIFTS[:1])
+        candidates = _within_bounds(_in_spaces(rough.groupBy(*_GAP_KEY, "point").agg(kth_best.alias("bound"))), placed)
     else:
-        candidates = _along_curves(probes, placed, 2 * k, _CURVE_SHIFTS).repartition(*_GAP_KEY).distinct()
+        candidates = _along_curves(probes, placed, 2 * k, _CURVE_SHIFTS).repartition("point_key").distinct()
     value = F.coalesce(*(F.when(F.col("feature") == bit, F.col(f"donor.{name}")) for name, bit in FEATURE_BITS.items()))
     name = F.coalesce(*(F.when(F.col("feature") == bit, name) for name, bit in FEATURE_BITS.items()))
     return _closest(candidates, k).select(
-        "point",
+        "point_key",
         name.alias("feature"),
         "donor_rank",
         "donor_id",
@@ -79,6 +86,10 @@ def nearest_donors(receivers: DataFrame, donors: DataFrame, k: int = NEIGHBOURS,
     )
 
 
+def _point() -> Column:
+    return F.struct(F.rint(F.col("months_since_join") * DAYS_PER_MONTH).alias("days"), *FEATURE_BITS)
+
+
 def _known(row: str) -> str:
     return "({})".format(" + ".join(f"IF({row}.{name} IS NULL, 0, {bit})" for name, bit in FEATURE_BITS.items()))
 
@@ -95,7 +106,7 @@ def _place_donors(donors: DataFrame, k: int) -> DataFrame:
     listed = ", ".join(f"array({', '.join(map(str, each))})" for each in spaces)
     same_spot = Window.partitionBy("tenure", "space", *FEATURE_BITS).orderBy("donor_id")
     return (
-        donors.select(F.col("id").alias("donor_id"), point().alias("donor"))
+        donors.select(F.col("id").alias("donor_id"), _point().alias("donor"))
         .selectExpr("*", f"explode(array({listed})[{_known('donor')}]) AS space")
         .selectExpr("*", *_coordinates("donor"))
         .withColumn("place", F.row_number().over(same_spot))
@@ -105,8 +116,8 @@ def _place_donors(donors: DataFrame, k: int) -> DataFrame:
 
 
 def _place_receivers(receivers: DataFrame) -> DataFrame:
-    points = receivers.where(has_gap()).select(point()).distinct()
-    gaps = points.selectExpr("point", f"explode(array{tuple(FEATURE_BITS.values())}) AS feature")
+    points = receivers.where(has_gap()).select(point_key(), _point().alias("point")).distinct()
+    gaps = points.selectExpr("*", f"explode(array{tuple(FEATURE_BITS.values())}) AS feature")
     return _in_spaces(gaps.where(f"{_known('point')} & feature = 0"))
 
 
@@ -132,7 +143,7 @@ def _measure(pairs: DataFrame, *keep: str) -> DataFrame:
         f"{weight} * {scale} * {squared['income']} AS large",
         f"{weight} * ({scale} * ({squared['gender']} + {squared['age']}) + {squared['days']}) AS small",
     ).selectExpr(
-        *_GAP_KEY, *keep, "donor_id", "donor", "large + small AS gap", "small - ((large + small) - large) AS residue"
+        *_GAP_KEY, *keep, "point", "donor_id", "donor", "large + small AS gap", "small - ((large + small) - large) AS residue"
     )
 
 
@@ -163,9 +174,9 @@ def _along_curves(probes: DataFrame, donors: DataFrame, reach: int, shifts: Sequ
     pairs = (
         with_slice(both, "position", like=donors)
         .repartition(parallelism(probes.sparkSession), "slice", "curve", "space")
-        .selectExpr(*_GAP_KEY, "space", f"array({', '.join(nearby)}) AS nearby")
+        .selectExpr(*_GAP_KEY, "point", "space", f"array({', '.join(nearby)}) AS nearby")
         .where("feature IS NOT NULL")
-        .select(*_GAP_KEY, "space", F.inline("nearby"))
+        .select(*_GAP_KEY, "point", "space", F.inline("nearby"))
         .where("donor IS NOT NULL")
     )
     return _measure(pairs)
@@ -177,24 +188,36 @@ def _cell(coordinate: str, offset: str = "0") -> str:
     return f"floor(({clamped} + {offset}) * {DAYS_PER_MONTH} / pow({_GRID_GROWTH}, level))"
 
 
-def _within_bounds(probes: DataFrame, donors: DataFrame) -> DataFrame:
-    """Each probe with all donors of its space whose gap does not exceed its ``bound``."""
+def _probed_cells(probes: DataFrame) -> DataFrame:
+    """Each probe with the ``level`` whose cells are as wide as its bound, and the cells it reaches."""
     # The margin makes sure that rounding never puts a donor on the rim into a cell not looked at.
     radius = f"sqrt(bound * (1 + bit_count(space & 7)) / 12) / {DAYS_PER_MONTH} * 1.000001D + 1e-6"
-    cells = probes.selectExpr("*", f"least({radius}, {2 * _GRID_EDGE}D) AS radius").selectExpr(
-        "*", f"int(ceil(log({_GRID_GROWTH}, greatest(radius * {DAYS_PER_MONTH}, 1)))) AS level"
-    )
+    level = f"int(ceil(log({_GRID_GROWTH}, greatest(radius * {DAYS_PER_MONTH}, 1))))"
+    cells = probes.selectExpr("*", f"least({radius}, {2 * _GRID_EDGE}D) AS radius").selectExpr("*", f"{level} AS level")
     for axis in _AXES:
         reach = f"IF(space & {FEATURE_BITS[axis]} = 0, 0, radius)" if axis in FEATURE_BITS else "radius"
-        cells = cells.selectExpr("*", f"explode(sequence({_cell(axis, '-' + reach)}, {_cell(axis, reach)})) AS {axis}_cell")
-    cell_key = ["space", "level", *(f"{axis}_cell" for axis in _AXES)]
-    cells = materialize(cells.select(*cell_key, *_GAP_KEY, "bound"), "probed-cells")
+        first, last = _cell(axis, f"-{reach}"), _cell(axis, reach)
+        cells = cells.selectExpr("*", f"explode(sequence({first}, {last})) AS {axis}_cell")
+    return cells
+
+
+def _within_bounds(probes: DataFrame, donors: DataFrame) -> DataFrame:
+    """Each probe with all donors of its space whose gap does not exceed its ``bound``.
+
+    The donors of a coarse cell are dealt over several tasks, and its few probes are copied to each.
+    """
+    most_salts = 1 + donors.count() // DONORS_PER_SALT
+    salts = f"least({most_salts}, shiftleft(1L, greatest(level - {_LAST_FINE_LEVEL}, 0)))"
+    cell_key = ["space", "level", *(f"{axis}_cell" for axis in _AXES), "salt"]
+    copied = _probed_cells(probes).selectExpr("*", f"explode(sequence(0, {salts} - 1)) AS salt")
+    # Written out so that Spark knows its true size when it chooses how to join it.
+    cells = materialize(copied.select(*cell_key, *_GAP_KEY, "point", "bound"), "probed-cells")
 
     # At most one row for each of the 19 spaces.
     levels = F.broadcast(cells.groupBy("space").agg(F.collect_set("level").alias("levels")))
     gridded = (
         donors.join(levels, "space")
         .selectExpr("*", "explode(levels) AS level")
-        .selectExpr("donor_id", "donor", "space", "level", *(f"{_cell(axis)} AS {axis}_cell" for axis in _AXES))
+        .selectExpr("*", *(f"{_cell(axis)} AS {axis}_cell" for axis in _AXES), f"pmod(hash(donor_id), {salts}) AS salt")
     )
     return _measure(gridded.join(cells, cell_key), "bound").where("gap <= bound")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from promolift.functions.clock import date_from_digits, months_since
 from promolift.functions.numeric import nan_to_null
-from promolift.operators.neighbours import FEATURE_BITS, NEIGHBOURS, has_gap, nearest_donors, point
+from promolift.operators.neighbours import FEATURE_BITS, NEIGHBOURS, has_gap, nearest_donors, point_key
 from promolift.operators.skew import lookup_join
 from promolift.schemas import PROFILE, UNKNOWN_AGE, UNKNOWN_GENDER
 
@@ -80,10 +80,10 @@ def fill_gaps(features: DataFrame, donors: DataFrame | None = None, k: int = NEI
     """
     neighbours = nearest_donors(features, features if donors is None else donors, k, exact)
     means = {name: F.avg(F.when(F.col("feature") == name, F.col("donor_value"))) for name in FEATURE_BITS}
-    fills = neighbours.groupBy("point").agg(
+    fills = neighbours.groupBy("point_key").agg(
         F.struct(*(_settled(F.lit(name), mean).alias(name) for name, mean in means.items())).alias("fill")
     )
-    filled = lookup_join(features.where(has_gap()).select("*", point()), fills, ["point"], spread_by="id").withColumns(
+    filled = lookup_join(features.where(has_gap()).select("*", point_key()), fills, "point_key", spread_by="id").withColumns(
         {name: F.coalesce(name, f"fill.{name}") for name in FEATURE_BITS}
     )
     return features.where(~has_gap()).unionByName(filled.select(features.columns))
@@ -101,21 +101,21 @@ def clean_outsiders(outsiders: DataFrame, profiles: DataFrame, as_of: date) -> D
 
 def donors_of_gaps(features: DataFrame, k: int = NEIGHBOURS, exact: bool = True) -> DataFrame:
     """One row per missing cell and donor that ``fill_gaps`` uses for it."""
-    incomplete = features.where(has_gap()).select("id", point())
+    incomplete = features.where(has_gap()).select("id", point_key())
     neighbours = nearest_donors(features, features, k, exact)
-    return lookup_join(incomplete, neighbours, ["point"], spread_by="id", how="inner").drop("point")
+    return lookup_join(incomplete, neighbours, "point_key", spread_by="id", how="inner").drop("point_key")
 
 
 def filled_cells(features: DataFrame, k: int = NEIGHBOURS, exact: bool = True) -> DataFrame:
     """One row per filled cell, with its value, its donors and the distance of the farthest one."""
     cells = (
         nearest_donors(features, features, k, exact)
-        .groupBy("point", "feature")
+        .groupBy("point_key", "feature")
         .agg(
             F.sort_array(F.collect_list("donor_id")).alias("donor_ids"),
             _settled(F.col("feature"), F.avg("donor_value")).alias("filled_value"),
             F.max("distance").alias("max_distance"),
         )
     )
-    incomplete = features.where(has_gap()).select("id", point())
-    return lookup_join(incomplete, cells, ["point"], spread_by="id", how="inner").drop("point")
+    incomplete = features.where(has_gap()).select("id", point_key())
+    return lookup_join(incomplete, cells, "point_key", spread_by="id", how="inner").drop("point_key")

@@ -25,9 +25,10 @@ def broadcast_if_small(table: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) ->
 def lookup_join(
     rows: DataFrame,
     lookup: DataFrame,
-    key: Sequence[str],
+    key: str,
     spread_by: str,
     how: str = "left",
+    condition: Column | None = None,
     rows_per_salt: int = ROWS_PER_SALT,
 ) -> DataFrame:
     """Left or inner join to a table with few rows per key, salting the keys that are hot in ``rows``.
@@ -36,21 +37,21 @@ def lookup_join(
     lookup rows are copied. The broadcast list of hot keys has at most ``MAX_SALTED_KEYS`` entries.
     A key that misses the list holds a tiny share of the rows, and joins unsalted with equal result.
     """
-    key = list(key)
     hot = F.broadcast(
         rows.groupBy(key)
         .agg(F.ceil(F.count("*") / rows_per_salt).alias("_salts"))
         .where("_salts > 1")
-        .orderBy(F.desc("_salts"), *key)
+        .orderBy(F.desc("_salts"), key)
         .limit(MAX_SALTED_KEYS)
     )
     salts = F.least(F.coalesce("_salts", F.lit(1)), F.lit(4 * parallelism(rows.sparkSession)))
-    scatter = F.xxhash64(spread_by)
     # Rows with a null key match nothing, so they may go anywhere.
-    unmatched = F.expr(" OR ".join(f"`{name}` IS NULL" for name in key))
-    salted = rows.join(hot, key, "left").withColumn("_salt", F.when(unmatched, scatter).otherwise(F.pmod(scatter, salts)))
-    copied = lookup.join(hot, key, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.drop("_salts").join(copied.drop("_salts"), [*key, "_salt"], how).drop("_salt")
+    salt = F.when(F.col(key).isNull(), F.xxhash64(spread_by)).otherwise(F.pmod(F.xxhash64(spread_by), salts))
+    salted = rows.join(hot, key, "left").select(*rows.columns, salt.alias("_salt"))
+    copied = lookup.join(hot, key, "left").select(*lookup.columns, F.explode(F.sequence(F.lit(0), salts - 1)).alias("_copy"))
+    matches = (F.col(key) == F.col("_key")) & (F.col("_salt") == F.col("_copy"))
+    joined = salted.join(copied.withColumnRenamed(key, "_key"), matches if condition is None else matches & condition, how)
+    return joined.drop("_key", "_salt", "_copy")
 
 
 def with_slice(rows: DataFrame, column: str, like: DataFrame | None = None) -> DataFrame:
@@ -84,23 +85,19 @@ def running_sums(
     and then raised by the total of the slices before it, so no task ever sees a whole group. Null
     values add 0. ``rows`` is read twice.
     """
-    place = [*group, *slices]
-    in_order = Window.partitionBy(*group).orderBy(*slices)
+    # One struct as the key makes nulls match, and lets the join reuse the window's partitioning.
+    placed = rows.withColumn("_place", F.struct(*group, *slices))
+    in_order = Window.partitionBy(*(f"_place.{name}" for name in group)).orderBy("_place")
     earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    offsets = (
-        rows.groupBy(place)
-        .agg(*(F.sum(value).alias(name) for name, value in values.items()))
-        .select(
-            *(F.col(name).alias(f"_at_{name}") for name in place),
-            *(F.sum(name).over(earlier).alias(f"_before_{name}") for name in values),
-            *(F.sum(name).over(whole).alias(f"total_{name}") for name in values),
-        )
+    offsets = placed.groupBy("_place").agg(
+        *(F.sum(F.sum(value)).over(earlier).alias(f"_before_{name}") for name, value in values.items()),
+        *(F.sum(F.sum(value)).over(whole).alias(f"total_{name}") for name, value in values.items()),
     )
-    so_far = Window.partitionBy(place).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    so_far = Window.partitionBy("_place").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
-        rows.withColumns({name: F.sum(value).over(so_far) for name, value in values.items()})
-        .join(offsets, [F.col(name).eqNullSafe(F.col(f"_at_{name}")) for name in place])
+        placed.withColumns({name: F.sum(value).over(so_far) for name, value in values.items()})
+        .join(offsets, "_place")
         .withColumns({name: F.zeroifnull(name) + F.zeroifnull(f"_before_{name}") for name in values})
-        .drop(*(name for name in offsets.columns if name.startswith("_")))
+        .drop("_place", *(f"_before_{name}" for name in values))
     )

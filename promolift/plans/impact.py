@@ -28,11 +28,8 @@ def rewrite_members(table: SavedTable, persons: DataFrame, activity: DataFrame,
     """Replace the saved impact rows of ``persons`` by those that their whole ``activity`` gives.
 
     A late event moves a mean time and with it any of a member's runs, so members are redone whole.
-    They are picked from tallied activity, in which nobody is a hot key; when they are few, Spark
-    moves the selection down to the scan.
     """
-    redone = impact_of_activity(activity.join(persons, "person", "left_semi"), portfolio)
-    table.upsert(redone, ["person"], clear=persons, **notes)
+    table.upsert(impact_of_activity(activity, portfolio), ["person"], clear=persons, **notes)
 
 
 def refresh_impact(transcript: DataFrame, updates: DataFrame, portfolio: DataFrame, location: str) -> DataFrame:
@@ -44,5 +41,7 @@ def refresh_impact(transcript: DataFrame, updates: DataFrame, portfolio: DataFra
     if not table.exists():
         raise NothingSavedError(location)
     touched = materialize(touched_persons(transcript, updates), "touched-members")
-    rewrite_members(table, touched, tally_activity(merged_log(transcript, updates)), portfolio)
+    # Nobody is a hot key once the log is tallied. If few are touched, Spark picks them at the scan.
+    activity = tally_activity(merged_log(transcript, updates)).join(touched, "person", "left_semi")
+    rewrite_members(table, touched, activity, portfolio)
     return touched

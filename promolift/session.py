@@ -6,12 +6,17 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+CLEAN_CHECKPOINTS = "spark.cleaner.referenceTracking.cleanCheckpoints"
+
 SETTINGS = {
+    CLEAN_CHECKPOINTS: "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A study runs far more than the 100 distinct pieces of generated code that Spark keeps by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python line of every column expression costs about a millisecond each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Streams accept events however late, so their state grows and must not live on the heap.

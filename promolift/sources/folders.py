@@ -13,6 +13,13 @@ class Folder:
     def create(self) -> None:
         self._files.mkdirs(self._root)
 
+    def create_until_exit(self) -> None:
+        """Create the folder, which must be new, and have it removed when the application ends."""
+        if self._files.exists(self._root):
+            raise FileExistsError(self.location)
+        self.create()
+        self._files.deleteOnExit(self._root)
+
     def names(self, pattern: str) -> list[str]:
         """The names of the entries that match a glob pattern; none if the folder does not exist."""
         if not self._files.exists(self._root):

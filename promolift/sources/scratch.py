@@ -6,6 +6,9 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from promolift.session import CLEAN_CHECKPOINTS
+from promolift.sources.folders import Folder
+
 _setup = threading.Lock()
 
 
@@ -19,7 +22,7 @@ def shared_folder(spark: SparkSession) -> str:
         if context.getCheckpointDir() is None:
             location = spark.conf.get("spark.checkpoint.dir", None)
             if not location:
-                if context.master.partition("[")[0] != "local":
+                if not context.master.startswith("local"):
                     raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
                 location = tempfile.mkdtemp(prefix="promolift-")
             context.setCheckpointDir(location)
@@ -27,8 +30,15 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_location(spark: SparkSession, purpose: str) -> str:
-    """A new, unused location in the shared folder."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    """A new, unused location in the shared folder.
+
+    Scratch data is treated like Spark's own checkpoints: it stays, unless the session asks for
+    checkpoints to be cleaned. Then the folder made here is removed when the application ends.
+    """
+    own = Folder(spark, f"{shared_folder(spark)}/scratch-{uuid.uuid4().hex}")
+    if spark.conf.get(CLEAN_CHECKPOINTS, "false").lower() == "true":
+        own.create_until_exit()
+    return f"{own.location}/{purpose}"
 
 
 def materialize(table: DataFrame, purpose: str) -> DataFrame:

@@ -36,6 +36,7 @@ def track_offer_impact(events: DataFrame, portfolio: DataFrame, output: str) ->
         if history.note("batch", -1) < batch:
             history.append(tally_activity(arrived), batch=batch)
         persons = arrived.select("person").dropna().distinct()
-        rewrite_members(SavedTable(spark, output), persons, merge_activity(history.load()), portfolio, batch=batch)
+        activity = merge_activity(history.load().join(persons, "person", "left_semi"))
+        rewrite_members(SavedTable(spark, output), persons, activity, portfolio, batch=batch)
 
     return checkpointed(events, output).foreachBatch(store)

@@ -8,7 +8,7 @@ from fractions import Fraction
 
 import pytest
 
-from promolift.operators import profiles
+from promolift.operators import neighbours, profiles, skew
 from promolift.plans.members import saved_clean_profiles
 from promolift.sources.saved import NothingSavedError, SavedTable
 from tests.support import assert_rows, table
@@ -117,7 +117,10 @@ POPULATIONS = {
 
 
 @pytest.mark.parametrize("population", POPULATIONS)
-def test_the_search_finds_the_donors_that_brute_force_does(spark, population):
+def test_the_search_finds_the_donors_that_brute_force_does(spark, monkeypatch, population):
+    # Small limits make these few members go through the slicing and salting that millions would.
+    monkeypatch.setattr(skew, "MIN_SLICE_ROWS", 50)
+    monkeypatch.setattr(neighbours, "DONORS_PER_SALT", 300)
     members = random_members(*POPULATIONS[population])
     features = profiles.dated_features(table(spark, "member_profiles", members), AS_OF)
     assert_rows(profiles.donors_of_gaps(features), donors_by_brute_force(members))

@@ -19,8 +19,8 @@ def rows(spark):
 def test_a_salted_lookup_equals_a_plain_join_but_spreads_the_rows(spark, rows, how):
     lookup = spark.range(8_000).selectExpr("id AS key", "-id AS found")
     with without_broadcasts(spark):
-        joined = lookup_join(rows, lookup, ["key"], "id", how, rows_per_salt=50)
-        assert_rows(joined, rows.join(lookup, "key", how))
+        joined = lookup_join(rows, lookup, "key", "id", how, rows_per_salt=50)
+        assert_rows(joined, rows.join(lookup, "key", how).select(joined.columns))
         assert largest_partition(joined) < 2_000
 
 
