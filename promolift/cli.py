@@ -53,7 +53,7 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="promolift", description="Measure and predict the lift of promotional offers.")
+    parser = argparse.ArgumentParser(prog="promolift", description="Measure and predict the lift of offers.")
     parser.add_argument("--master", help="Spark master; by default whatever spark-submit sets")
     parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
     parser.add_argument("--show", type=int, default=20, metavar="N", help="how many result rows to print")
@@ -72,11 +72,11 @@ def _parser() -> argparse.ArgumentParser:
 
     study, explore = command("study", _study, "data", "output"), command("explore", _explore, "data", "output")
     for each in (study, explore):
-        each.add_argument("--as-of", type=date.fromisoformat, default=date.today(), help="measure membership up to this day")
-        each.add_argument("--rounds", type=int, default=BoostedClassifier.rounds, help="trees in the boosted classifier")
+        each.add_argument("--as-of", type=date.fromisoformat, default=date.today(), help="count tenure up to this day")
+        each.add_argument("--rounds", type=int, default=BoostedClassifier.rounds, help="the number of boosted trees")
     study.add_argument("--threshold", type=float, default=LIFT_THRESHOLD, help="the lift above which an offer worked")
-    study.add_argument("--tune", action="store_true", help="choose the boosted classifier's settings by cross-validation")
-    study.add_argument("--force", action="append", default=[], choices=STAGES, help="redo this stage and those that use it")
+    study.add_argument("--tune", action="store_true", help="choose the boosting settings by cross-validation")
+    study.add_argument("--force", action="append", default=[], choices=STAGES, help="redo this stage and its users")
     study.add_argument("--stop-after", default=STAGES[-1], choices=STAGES)
 
     query = command("query", _query, "data")

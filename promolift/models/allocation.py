@@ -87,4 +87,5 @@ def _within_budget(best: DataFrame, budget: float) -> DataFrame:
     priced = materialize(best.withColumn("price", price), "offer-choices")
     costly = with_slice(priced.where("price > 0"), "price")
     funded = running_sums(costly, [], ["slice"], ["price", "person"], {"spent": F.col("expected_reward_cost")})
-    return priced.where("price <= 0").unionByName(funded.withColumn("is_sent", F.col("spent") <= budget).select(priced.columns))
+    funded = funded.withColumn("is_sent", F.col("spent") <= budget)
+    return priced.where("price <= 0").unionByName(funded.select(priced.columns))

@@ -59,7 +59,8 @@ class Search:
         rows = []
         for each, auc in self.mean_auc.items():
             accuracy = self.classifier.test_accuracy if each == self.best else None
-            rows.append((each.max_depth, each.min_child_weight, each.gamma, each.rounds, auc, each == self.best, accuracy))
+            tried = (each.max_depth, each.min_child_weight, each.gamma, each.rounds)
+            rows.append((*tried, auc, each == self.best, accuracy))
         settings = "max_depth int, min_child_weight int, gamma double, rounds int"
         return small_table(spark, rows, f"{settings}, mean_auc double, is_best boolean, test_accuracy double")
 
@@ -126,8 +127,9 @@ def compare(rows: DataFrame, models: Mapping[str, PipelineModel], label: str = L
     mostly_true = bool(rows.where("NOT is_test").agg(F.avg(F.col(label).cast("int")) > 0.5).first()[0])
     holdout = rows.where("is_test")
     verdicts = {name: with_verdict(model, holdout) for name, model in models.items()}
-    verdicts["majority"] = holdout.withColumns({"probability": F.lit(float(mostly_true)), "predicted": F.lit(mostly_true)})
-    scored = reduce(DataFrame.unionByName, (each.withColumn("model_name", F.lit(name)) for name, each in verdicts.items()))
+    verdicts["majority"] = holdout.withColumns({"probability": F.lit(0.5), "predicted": F.lit(mostly_true)})
+    named = (verdict.withColumn("model_name", F.lit(name)) for name, verdict in verdicts.items())
+    scored = reduce(DataFrame.unionByName, named)
     return (
         metrics.confusion_counts(scored, label, "predicted", ["model_name"])
         .join(metrics.roc_auc(scored, label, "probability", ["model_name"]), "model_name")

@@ -15,11 +15,10 @@ from pyspark.sql import functions as F
 
 from promolift.operators.training_table import SEED
 from promolift.schemas import FEATURES, RUN_KEY
-from promolift.session import parallelism
 from promolift.sources.scratch import checkpoint
 
-# Fitting takes hundreds of short passes, so a task should be worth starting.
-MIN_ROWS_PER_TASK = 5_000
+# Fitting takes hundreds of short passes, so the number of tasks and their size grow together.
+MIN_ROWS_PER_TASK = 2_500
 MAX_ROWS_PER_TASK = 1_000_000
 
 
@@ -40,8 +39,7 @@ def laid_out(rows: DataFrame, key: Sequence[str], *columns: Column | str) -> tup
     count = rows.count()
     if count == 0:
         raise NoTrainingRowsError("No rows are left to fit a model to")
-    wanted = min(math.ceil(count / MIN_ROWS_PER_TASK), parallelism(rows.sparkSession))
-    tasks = max(wanted, math.ceil(count / MAX_ROWS_PER_TASK))
+    tasks = math.ceil(max(math.sqrt(count / MIN_ROWS_PER_TASK), count / MAX_ROWS_PER_TASK))
     return checkpoint(rows.repartition(tasks, *key).sortWithinPartitions(*key).select(*columns)), count
 
 

@@ -48,7 +48,8 @@ def score_pairs(model: PipelineModel, people: DataFrame, offers: DataFrame) -> D
 
 def score_receipts(model: PipelineModel, receipts: DataFrame, people: DataFrame, offers: DataFrame) -> DataFrame:
     """Every receipt with ``scored`` and, if both its person and its offer are known, a ``probability``."""
-    known = lookup_join(receipts, people, "person", spread_by="event_id").join(broadcast_if_small(offers), "offer", "left")
+    with_people = lookup_join(receipts, people, "person", spread_by="event_id")
+    known = with_people.join(broadcast_if_small(offers), "offer", "left")
     marked = known.withColumn("scored", F.col(BASELINE).isNotNull() & F.col("duration").isNotNull())
     rated = with_probability(model, marked.fillna(0, list(FEATURES)))
     return rated.select(*receipts.columns, "scored", F.when(F.col("scored"), F.col("probability")).alias("probability"))
@@ -71,7 +72,8 @@ def tailor_terms(model: PipelineModel, people: DataFrame, catalogue: DataFrame)
     Any duration in the catalogue may be combined with any non-empty set of channels. The offer is
     left unchanged unless a variant is strictly better.
     """
-    best = best_offers(model, people, scorable_offers(catalogue), n=1).withColumnRenamed("probability", "base_probability")
+    best = best_offers(model, people, scorable_offers(catalogue), n=1)
+    best = best.withColumnRenamed("probability", "base_probability")
     durations = catalogue.select(nan_to_null(F.col("duration")).alias("new_duration")).dropna().distinct()
     # A set of channels is a bit mask. The one variant without a mask keeps the offer as it is.
     changes = durations.withColumn("mask", F.explode(F.sequence(F.lit(1), F.lit(2 ** len(CHANNELS) - 1))))

@@ -42,7 +42,8 @@ def _resampled_sums(members: DataFrame, resamples: int, seed: int) -> DataFrame:
                 draws = np.outer(own["hash"].to_numpy().view(np.uint64), multipliers) >> (64 - _DRAW_BITS)
                 sums[offer] = sums.get(offer, 0) + own[["lift", "runs"]].to_numpy().T @ counts[draws].astype(float)
         for offer, (lift, runs) in sums.items():
-            yield pa.record_batch({"offer": [offer] * resamples, "resample": range(resamples), "lift": lift, "runs": runs})
+            columns = {"offer": [offer] * resamples, "resample": range(resamples), "lift": lift, "runs": runs}
+            yield pa.record_batch(columns)
 
     hashed = members.select("offer", "lift", "runs", F.xxhash64("person").alias("hash"))
     return hashed.mapInArrow(weigh, "offer string, resample long, lift double, runs double")
@@ -54,7 +55,12 @@ def lift_intervals(impact: DataFrame, resamples: int = RESAMPLES, level: float =
         impact.where(is_finite(F.col("lift")))
         .repartition(parallelism(impact.sparkSession), "person")
         .groupBy("offer", "person")
-        .agg(F.count("*").alias("runs"), F.sum("lift").alias("lift"), F.min("lift").alias("low"), F.max("lift").alias("high"))
+        .agg(
+            F.count("*").alias("runs"),
+            F.sum("lift").alias("lift"),
+            F.min("lift").alias("low"),
+            F.max("lift").alias("high"),
+        )
     )
     means = (
         _resampled_sums(members, resamples, seed)

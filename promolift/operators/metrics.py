@@ -69,12 +69,13 @@ def roc_auc(scored: DataFrame, label: str, score: str, by: Sequence[str] = ()) -
 def regression_errors(scored: DataFrame, label: str, predicted: str, by: Sequence[str] = ()) -> DataFrame:
     """``n``, ``mae`` and ``r2`` over the rows where both are finite. Equal labels give a null ``r2``."""
     actual, error = F.col(label), F.col(label) - F.col(predicted)
+    unexplained = F.try_divide(F.avg(error * error), F.var_pop(actual))
     return (
         scored.where(is_finite(actual) & is_finite(F.col(predicted)))
         .groupBy(*by)
         .agg(
             F.count("*").alias("n"),
             F.avg(F.abs(error)).alias("mae"),
-            F.when(F.min(actual) < F.max(actual), 1 - F.try_divide(F.avg(error * error), F.var_pop(actual))).alias("r2"),
+            F.when(F.min(actual) < F.max(actual), 1 - unexplained).alias("r2"),
         )
     )

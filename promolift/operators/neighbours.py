@@ -38,7 +38,6 @@ DONORS_PER_SALT = 500_000
 FEATURE_BITS = {"gender": 1, "age": 2, "income": 4}
 
 _GAP_KEY = ["point_key", "feature"]
-_KEY_ORDER = ("months_since_join", *FEATURE_BITS)
 _AXES = ("income", "age", "tenure")
 _CURVE_BITS = 10
 # Offsets that put the seams of each curve in different places.
@@ -52,7 +51,8 @@ _GRID_EDGE = 2.0**50
 
 def point_key() -> Column:
     """A text that is equal for rows with equal features, which therefore have equal donors."""
-    return F.concat_ws("|", *(F.coalesce(F.col(name).cast("string"), F.lit("")) for name in _KEY_ORDER)).alias("point_key")
+    texts = (F.coalesce(F.col(name).cast("string"), F.lit("")) for name in ("months_since_join", *FEATURE_BITS))
+    return F.concat_ws("|", *texts).alias("point_key")
 
 
 def has_gap() -> Column:
@@ -138,13 +138,12 @@ def _measure(pairs: DataFrame, *keep: str) -> DataFrame:
     """
     squared = {name: f"coalesce(pow(point.{name} - donor.{name}, 2), 0)" for name in ("days", *FEATURE_BITS)}
     weight, scale = "12 / (1 + bit_count(space & 7))", DAYS_PER_MONTH**2
+    kept = (*_GAP_KEY, *keep, "point", "donor_id", "donor")
     return pairs.selectExpr(
         "*",
         f"{weight} * {scale} * {squared['income']} AS large",
         f"{weight} * ({scale} * ({squared['gender']} + {squared['age']}) + {squared['days']}) AS small",
-    ).selectExpr(
-        *_GAP_KEY, *keep, "point", "donor_id", "donor", "large + small AS gap", "small - ((large + small) - large) AS residue"
-    )
+    ).selectExpr(*kept, "large + small AS gap", "small - ((large + small) - large) AS residue")
 
 
 def _closest(candidates: DataFrame, k: int) -> DataFrame:

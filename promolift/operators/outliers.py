@@ -35,7 +35,7 @@ def iqr_fences(table: DataFrame, columns: Sequence[str], factor: float = IQR_FAC
 
 def apply_fences(table: DataFrame, fences: Mapping[str, Fences]) -> DataFrame:
     """Move values beyond a fence, infinite ones too, onto it, in those columns that ``table`` has."""
-    return table.select(*(clamp(F.col(name), *fences[name]).alias(name) if name in fences else name for name in table.columns))
+    return table.withColumns({name: clamp(F.col(name), *fences[name]) for name in table.columns if name in fences})
 
 
 def cap_outliers(table: DataFrame, columns: Sequence[str], factor: float = IQR_FACTOR) -> DataFrame:

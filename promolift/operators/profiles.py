@@ -73,7 +73,9 @@ def _settled(feature: Column, mean: Column) -> Column:
     return F.when(feature == "gender", F.rint(mean)).otherwise(mean)
 
 
-def fill_gaps(features: DataFrame, donors: DataFrame | None = None, k: int = NEIGHBOURS, exact: bool = True) -> DataFrame:
+def fill_gaps(
+    features: DataFrame, donors: DataFrame | None = None, k: int = NEIGHBOURS, exact: bool = True
+) -> DataFrame:
     """Fill each missing cell of ``dated_features`` with the mean of its k nearest donors.
 
     Donors come from the same table unless others are given. A cell without any donor stays null.
@@ -83,7 +85,8 @@ def fill_gaps(features: DataFrame, donors: DataFrame | None = None, k: int = NEI
     fills = neighbours.groupBy("point_key").agg(
         F.struct(*(_settled(F.lit(name), mean).alias(name) for name, mean in means.items())).alias("fill")
     )
-    filled = lookup_join(features.where(has_gap()).select("*", point_key()), fills, "point_key", spread_by="id").withColumns(
+    incomplete = features.where(has_gap()).select("*", point_key())
+    filled = lookup_join(incomplete, fills, "point_key", spread_by="id").withColumns(
         {name: F.coalesce(name, f"fill.{name}") for name in FEATURE_BITS}
     )
     return features.where(~has_gap()).unionByName(filled.select(features.columns))

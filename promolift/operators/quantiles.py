@@ -62,7 +62,8 @@ class _Bracket:
 
     def neighbours(self) -> str:
         """The values just below and above the position. Whatever is not inside equals a bound."""
-        bounded = f"array(double('{self.low}')) || sort_array(collect_list({self.inside()})) || array(double('{self.high}'))"
+        low, high = (f"array(double('{bound}'))" for bound in (self.low, self.high))
+        bounded = f"{low} || sort_array(collect_list({self.inside()})) || {high}"
         places = (
             f"int(least(greatest({rank + 1} - {self.passed()}, 0), count({self.inside()}) + 1))"
             for rank in (math.floor(self.position), math.ceil(self.position))

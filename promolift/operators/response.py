@@ -47,7 +47,8 @@ def offer_scorecard(portfolio: DataFrame, transcript: DataFrame, runs: DataFrame
         .join(_lift_by(impact, "offer"), "offer", "left")
         .join(group_medians(impact, ["offer"], "lift"), "offer", "left")
         .fillna(0, ["recipients", "purchases", "revenue", "runs"])
-        .selectExpr("offer", "recipients", "purchases", "revenue", "runs", "mean_lift", "median AS median_lift", "success_rate")
+        .withColumnRenamed("median", "median_lift")
+        .select("offer", "recipients", "purchases", "revenue", "runs", "mean_lift", "median_lift", "success_rate")
     )
 
 
@@ -61,11 +62,12 @@ def type_channel_lift(impact: DataFrame, portfolio: DataFrame) -> DataFrame:
     def each_and_any(values):
         return F.explode(F.array_union(F.coalesce(values, any_value), any_value))
 
-    grain = F.concat_ws("_", F.when(F.col("offer_type").isNotNull(), "type"), F.when(F.col("channel").isNotNull(), "channel"))
+    has_type, has_channel = F.col("offer_type").isNotNull(), F.col("channel").isNotNull()
+    grain = F.when(has_type & has_channel, "type_channel").when(has_type, "type").when(has_channel, "channel")
     groups = (
         portfolio.withColumn("offer_type", each_and_any(F.array("offer_type")))
         .withColumn("channel", each_and_any(F.col("channels")))
-        .withColumn("grain", F.when(grain == "", "all").otherwise(grain))
+        .withColumn("grain", grain.otherwise("all"))
     )
     return _lift_by(_with_terms(impact, groups, "grain", "offer_type", "channel"), "grain", "offer_type", "channel")
 
@@ -75,7 +77,7 @@ def demographic_lift(
 ) -> DataFrame:
     """Lift of each offer type by band of each profile feature. Missing values form a null band."""
     bands = (
-        F.struct(F.lit(name).alias("attribute"), F.try_multiply(F.floor(F.col(name) / width), F.lit(width)).alias("band"))
+        F.expr(f"struct('{name}' AS attribute, try_multiply(floor(`{name}` / {width}), {width}) AS band)")
         for name, width in widths.items()
     )
     banded = (

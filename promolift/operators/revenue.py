@@ -22,11 +22,10 @@ def _plain_revenue(takings: DataFrame) -> DataFrame:
 def daily_revenue(hours: DataFrame) -> DataFrame:
     """Per day and credited offer: purchases, buyers, revenue, its share of the day and its sum so far."""
     day_total = F.sum("revenue").over(Window.partitionBy("day")).cast("double")
+    day_share = F.try_divide(F.col("revenue").cast("double"), day_total)
     to_date = F.sum("revenue").over(Window.partitionBy("offer").orderBy("day")).cast("double")
     days = _takings(hours, day_of(F.col("hour")).alias("day"), offer_or_none())
-    return _plain_revenue(
-        days.withColumns({"day_share": F.try_divide(F.col("revenue").cast("double"), day_total), "revenue_to_date": to_date})
-    )
+    return _plain_revenue(days.withColumns({"day_share": day_share, "revenue_to_date": to_date}))
 
 
 def contested_revenue(hours: DataFrame) -> DataFrame:

@@ -48,9 +48,10 @@ def lookup_join(
     # Rows with a null key match nothing, so they may go anywhere.
     salt = F.when(F.col(key).isNull(), F.xxhash64(spread_by)).otherwise(F.pmod(F.xxhash64(spread_by), salts))
     salted = rows.join(hot, key, "left").select(*rows.columns, salt.alias("_salt"))
-    copied = lookup.join(hot, key, "left").select(*lookup.columns, F.explode(F.sequence(F.lit(0), salts - 1)).alias("_copy"))
+    copies = F.explode(F.sequence(F.lit(0), salts - 1))
+    copied = lookup.join(hot, key, "left").select(*lookup.columns, copies.alias("_copy")).withColumnRenamed(key, "_key")
     matches = (F.col(key) == F.col("_key")) & (F.col("_salt") == F.col("_copy"))
-    joined = salted.join(copied.withColumnRenamed(key, "_key"), matches if condition is None else matches & condition, how)
+    joined = salted.join(copied, matches if condition is None else matches & condition, how)
     return joined.drop("_key", "_salt", "_copy")
 
 

@@ -21,7 +21,9 @@ def is_success(threshold: float = LIFT_THRESHOLD) -> Column:
     return exceeds(F.col("lift"), threshold)
 
 
-def model_table(impact: DataFrame, members: DataFrame, offers: DataFrame, threshold: float = LIFT_THRESHOLD) -> DataFrame:
+def model_table(
+    impact: DataFrame, members: DataFrame, offers: DataFrame, threshold: float = LIFT_THRESHOLD
+) -> DataFrame:
     """Each run of a known member under a known offer, with its features, lift and label.
 
     ``members`` are cleaned profiles and ``offers`` are encoded ones. The baseline is both a feature

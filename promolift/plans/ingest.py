@@ -16,7 +16,9 @@ from promolift.sources.saved import SavedTable
 Relabel = Callable[[DataFrame], DataFrame]
 
 
-def import_feed(spark: SparkSession, feed: str, source: str, output: str, relabel: Relabel | None = None) -> ImportedFeed:
+def import_feed(
+    spark: SparkSession, feed: str, source: str, output: str, relabel: Relabel | None = None
+) -> ImportedFeed:
     """Read one feed's files and save its typed rows and its quarantine under ``output``.
 
     Both come from one pass and are published together, replacing an earlier import, so a rerun
@@ -51,6 +53,8 @@ def import_delivery(
 
     Files at ``other`` belong to no known feed. They are accounted for, and their lines rejected.
     """
-    sources = {"portfolio": portfolio, "profile": profile, "transcript": transcript} | ({"other": other} if other else {})
+    sources = {"portfolio": portfolio, "profile": profile, "transcript": transcript}
+    if other:
+        sources["other"] = other
     feeds = import_feeds(spark, sources, output, relabel).values()
     return ImportedFeed(reduce(DataFrame.unionByName, (feed.lines.select(*LINE_COLUMNS) for feed in feeds)))

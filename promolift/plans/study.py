@@ -60,7 +60,8 @@ class Study:
         wanted = STAGES[: STAGES.index(stop_after) + 1]
         report = []
         for wave in _WAVES:
-            report += concurrently(self.spark, *(partial(self._finish, name, name in force) for name in wave if name in wanted))
+            jobs = (partial(self._finish, stage, stage in force) for stage in wave if stage in wanted)
+            report += concurrently(self.spark, *jobs)
         columns = "stage string, stage_no int, reused boolean, row_count bigint, test_accuracy double"
         return small_table(self.spark, report, columns)
 
@@ -91,7 +92,8 @@ class Study:
         return stage, STAGES.index(stage) + 1, reused, row_count, result.note("test_accuracy")
 
     def _impact(self, table: SavedTable, **notes) -> None:
-        table.save(offer_impact(self.inputs.read_transcript(self.spark), self.inputs.read_portfolio(self.spark)), **notes)
+        transcript, portfolio = self.inputs.read_transcript(self.spark), self.inputs.read_portfolio(self.spark)
+        table.save(offer_impact(transcript, portfolio), **notes)
 
     def _profiles(self, table: SavedTable, **notes) -> None:
         save_clean_profiles(self.inputs.read_profiles(self.spark), table, self.as_of, **notes)
@@ -101,7 +103,8 @@ class Study:
 
     def _model_table(self, table: SavedTable, **notes) -> None:
         offers = encode_offers(self.inputs.read_portfolio(self.spark), MODEL_VOCABULARY)
-        table.save(model_table(self.result(CAPPED).load(), self.result(PROFILES).load(), offers, self.threshold), **notes)
+        impact, members = self.result(CAPPED).load(), self.result(PROFILES).load()
+        table.save(model_table(impact, members, offers, self.threshold), **notes)
 
     def _classifier(self, learner: Learner, grid: Grid | None, store: SavedModel, **notes) -> None:
         rows = classifiers.split_rows(self.result(MODEL_TABLE).load())

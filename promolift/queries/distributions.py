@@ -16,7 +16,8 @@ def cap_impact_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cap_lift_percentile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each lift beside the same lift capped at the exact 98th percentile."""
-    return cap_upper_tail(open_log(spark, data_dir).impact.select("person", "run", "offer", "lift"), "lift", "capped_lift")
+    lifts = open_log(spark, data_dir).impact.select("person", "run", "offer", "lift")
+    return cap_upper_tail(lifts, "lift", "capped_lift")
 
 
 def impact_box_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,8 @@ from promolift.sources.tables import read_table
 
 def flatten_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every event with its payload unpacked, from the two tables of transactions and other events."""
-    transactions, others = save_split_events(read_table(spark, data_dir, "transcript"), scratch_location(spark, "events"))
+    transcript = read_table(spark, data_dir, "transcript")
+    transactions, others = save_split_events(transcript, scratch_location(spark, "events"))
     columns = ("event_id", "person", "event", "time", "time_days", "value_label", "offer", "amount")
     return for_display(transactions.unionByName(others), *columns)
 

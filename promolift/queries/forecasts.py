@@ -11,7 +11,8 @@ _PER_MODEL = ["model_name"]
 
 def forecast_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each logged forecast beside the capped lift that was measured later."""
-    return forecasts.forecast_outcomes(read_table(spark, data_dir, "past_forecasts"), open_log(spark, data_dir).capped_impact)
+    logged = read_table(spark, data_dir, "past_forecasts")
+    return forecasts.forecast_outcomes(logged, open_log(spark, data_dir).capped_impact)
 
 
 def forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,8 @@ EVENT_COLUMNS = ("person", "event", "time", "value_label", "offer", "amount")
 
 def _delivery(spark: SparkSession, data_dir: str, *feeds: str) -> dict[str, str]:
     archive = read_table(spark, data_dir, "feed_lines")
-    return restore_files(archive.where(F.col("feed").isin(*feeds)) if feeds else archive, scratch_location(spark, "delivery"))
+    wanted = archive.where(F.col("feed").isin(*feeds)) if feeds else archive
+    return restore_files(wanted, scratch_location(spark, "delivery"))
 
 
 def _import_one(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
@@ -59,4 +60,5 @@ def quarantined_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def lift_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The impact table, computed and saved straight from raw catalogue and event files."""
     files = _delivery(spark, data_dir, "portfolio", "transcript")
-    return impact_from_files(spark, files["portfolio"], files["transcript"], scratch_location(spark, "lift"), with_origin)
+    output = scratch_location(spark, "lift")
+    return impact_from_files(spark, files["portfolio"], files["transcript"], output, with_origin)

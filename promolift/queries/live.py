@@ -58,4 +58,5 @@ def stream_score_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
     campaign, location = open_campaign(spark, data_dir), scratch_location(spark, "model")
     SavedModel(spark, location).save(campaign.fit(LogisticClassifier()))
     members, offers = materialize(campaign.scorable_members, "members"), scorable_offers(campaign.portfolio)
-    return _over_log(spark, data_dir, scoring.track_receipt_scores, model_location=location, members=members, offers=offers)
+    prepared = {"model_location": location, "members": members, "offers": offers}
+    return _over_log(spark, data_dir, scoring.track_receipt_scores, **prepared)

@@ -27,7 +27,8 @@ def type_channel_lift(spark: SparkSession, data_dir: str) -> DataFrame:
 def demographic_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Capped lift of each offer type by gender and by band of age, income and length of membership."""
     campaign = open_campaign(spark, data_dir)
-    return response.demographic_lift(campaign.capped_impact, profile_features(campaign.profiles, AS_OF), campaign.portfolio)
+    features = profile_features(campaign.profiles, AS_OF)
+    return response.demographic_lift(campaign.capped_impact, features, campaign.portfolio)
 
 
 def segment_offer_response(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
 -- uses: offer_vocabulary
 SELECT id, kind, term,
-       ((CASE kind WHEN 'channel' THEN list_contains(channels, term) ELSE contains(offer_type, term) END) IS TRUE)::INT AS flag
+       (if(kind = 'channel', list_contains(channels, term), contains(offer_type, term)) IS TRUE)::INT AS flag
 FROM draft_offers, offer_vocabulary

@@ -3,7 +3,9 @@ WITH owners AS (
     SELECT person, "hour", min(offer) AS offer
     FROM (
         SELECT person, offer,
-               unnest(range(ceil(viewed)::BIGINT, least(floor(ended), (SELECT max("time") FROM transcript))::BIGINT + 1)) AS "hour"
+               unnest(generate_series(
+                   ceil(viewed)::BIGINT, least(floor(ended), (SELECT max("time") FROM transcript))::BIGINT
+               )) AS "hour"
         FROM influence_hours
         WHERE viewed <= ended
     )
@@ -16,8 +18,9 @@ WITH owners AS (
 ), spent AS (
     SELECT person, offer, sum(amount)::DOUBLE AS spend FROM credited_purchases GROUP BY person, offer
 )
-SELECT o.person, o.offer, offer_hours, coalesce(s.spend, 0) AS offer_spend, free_hours, coalesce(f.spend, 0) AS free_spend,
-       CASE WHEN f.spend <> 0 AND free_hours <> 0 THEN (coalesce(s.spend, 0) / offer_hours) / (f.spend / free_hours) END AS lift
+SELECT o.person, o.offer, offer_hours, coalesce(s.spend, 0) AS offer_spend,
+       free_hours, coalesce(f.spend, 0) AS free_spend,
+       (offer_spend / offer_hours) / (nullif(free_spend, 0) / nullif(free_hours, 0)) AS lift
 FROM owned o
 LEFT JOIN spent s ON s.person = o.person AND s.offer = o.offer
 LEFT JOIN (FROM spent WHERE offer IS NULL) f ON f.person = o.person

@@ -2,8 +2,9 @@
 WITH finite AS (
     SELECT measure, "after" AS x FROM impact_values WHERE isfinite("after")
 ), layout AS (
-    SELECT measure, count(*) AS n, min(x) AS low, max(x) AS high, quantile_cont(x, 0.75) - quantile_cont(x, 0.25) AS iqr,
-           (CASE WHEN low = high THEN 1 ELSE least(ceil((high - low) / (2 * iqr / cbrt(n)) - 1e-9), 50) END)::INT AS bins,
+    SELECT measure, count(*) AS n, min(x) AS low, max(x) AS high,
+           quantile_cont(x, 0.75) - quantile_cont(x, 0.25) AS iqr,
+           if(low = high, 1, least(ceil((high - low) / (2 * iqr / cbrt(n)) - 1e-9), 50))::INT AS bins,
            (high - low) / bins AS width
     FROM finite
     GROUP BY measure

@@ -1,12 +1,15 @@
 -- uses: receiver_profiles, donor_profiles
 -- Brute force: every gap against every donor, ranked by a whole number so that equal distances tie.
 WITH gaps AS (
-    SELECT *, unnest(['gender', 'age', 'income']) AS feature, unnest([gender, age, income]) AS held FROM receiver_profiles
+    SELECT *, unnest(['gender', 'age', 'income']) AS feature, unnest([gender, age, income]) AS held
+    FROM receiver_profiles
 ), gifts AS (
-    SELECT *, unnest(['gender', 'age', 'income']) AS feature, unnest([gender, age, income]) AS held FROM donor_profiles
+    SELECT *, unnest(['gender', 'age', 'income']) AS feature, unnest([gender, age, income]) AS held
+    FROM donor_profiles
 ), pairs AS (
     SELECT r.id, r.feature, d.id AS donor_id, d.held AS donor_value,
-           r.gender - d.gender AS dg, r.age - d.age AS da, r.income - d.income AS di, (r.joined_on - d.joined_on)::DOUBLE AS dd,
+           r.gender - d.gender AS dg, r.age - d.age AS da, r.income - d.income AS di,
+           (r.joined_on - d.joined_on)::DOUBLE AS dd,
            12 / (1 + (dg IS NOT NULL)::INT + (da IS NOT NULL)::INT + (di IS NOT NULL)::INT)
                * (900 * (coalesce(dg * dg, 0) + coalesce(da * da, 0) + coalesce(di * di, 0)) + dd * dd) AS gap
     FROM gaps r JOIN gifts d USING (feature)

@@ -2,7 +2,7 @@
 -- Influence periods in hours, rounded so that equal times compare as equal.
 SELECT person, offer, duration,
        round(received, 10) AS received, round(viewed, 10) AS viewed, round(completed, 10) AS completed,
-       round(CASE WHEN completed < received + 24 * duration THEN completed ELSE received + 24 * duration END, 10) AS ended
+       round(if(completed < received + 24 * duration, completed, received + 24 * duration), 10) AS ended
 FROM (
     SELECT person, offer,
            avg("time") FILTER (event = 'offer received') AS received,

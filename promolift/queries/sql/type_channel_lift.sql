@@ -1,6 +1,8 @@
 -- uses: cap_impact_outliers
 WITH typed AS (
-    SELECT person, lift, offer_type, channels FROM cap_impact_outliers JOIN portfolio ON offer = id WHERE lift IS NOT NULL
+    SELECT person, lift, offer_type, channels
+    FROM cap_impact_outliers JOIN portfolio ON offer = id
+    WHERE lift IS NOT NULL
 ), channelled AS (
     SELECT *, unnest(list_distinct(channels)) AS channel FROM typed
 )

@@ -10,6 +10,7 @@ from collections.abc import Collection
 from importlib.resources import files
 
 _FOLDER = files(__package__) / "sql"
+_NESTED = re.compile(r"\{(?P<name>\w+) given (?P<given>[\w, ]+)\}")
 
 
 def has_statement(name: str) -> bool:
@@ -29,5 +30,5 @@ def _texts(name: str, given: Collection[str]) -> dict[str, str]:
     for needed in uses[1].split(", ") if uses else ():
         if needed not in given:
             texts |= _texts(needed, given)
-    texts[name] = re.sub(r"\{(\w+) given ([\w, ]+)\}", lambda found: f"({statement(found[1], found[2].split(', '))})", text)
+    texts[name] = _NESTED.sub(lambda found: f"({statement(found['name'], found['given'].split(', '))})", text)
     return texts

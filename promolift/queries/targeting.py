@@ -49,7 +49,8 @@ def score_prospects(spark: SparkSession, data_dir: str) -> DataFrame:
 def best_offers_per_member(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three catalogue offers most likely to lift each member's spend."""
     campaign = open_campaign(spark, data_dir)
-    best = scoring.best_offers(_targeting_model(campaign), campaign.scorable_members, scoring.scorable_offers(campaign.portfolio))
+    offers = scoring.scorable_offers(campaign.portfolio)
+    best = scoring.best_offers(_targeting_model(campaign), campaign.scorable_members, offers)
     return best.select("person", "offer_rank", "offer", "probability")
 
 

@@ -49,7 +49,8 @@ def _classifier_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _train_and_save(spark: SparkSession, data_dir: str, learner: Learner) -> DataFrame:
     rows = _classifier_rows(spark, data_dir)
-    return _holdout_report(classifiers.load_or_train(rows, learner, scratch_location(spark, "model"), retrain=True), rows)
+    classifier = classifiers.load_or_train(rows, learner, scratch_location(spark, "model"), retrain=True)
+    return _holdout_report(classifier, rows)
 
 
 def model_table(spark: SparkSession, data_dir: str) -> DataFrame:

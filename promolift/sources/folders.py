@@ -24,7 +24,8 @@ class Folder:
         """The names of the entries that match a glob pattern; none if the folder does not exist."""
         if not self._files.exists(self._root):
             return []
-        return [entry.getPath().getName() for entry in self._files.listStatus(self._root, self._api.GlobFilter(pattern))]
+        entries = self._files.listStatus(self._root, self._api.GlobFilter(pattern))
+        return [entry.getPath().getName() for entry in entries]
 
     def read_text(self, name: str) -> str | None:
         """The content of a small file, or None if there is no such file."""

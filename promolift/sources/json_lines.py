@@ -68,7 +68,8 @@ def parse_lines(lines: DataFrame, schema: StructType | None) -> DataFrame:
     own = F.get(records, 0)
 
     is_object = (F.array_size(records) == 2) & own.isNotNull() & (F.get(records, 1)["_seal"] == seal)
-    reason = F.when(~is_object.eqNullSafe(True), "not a JSON object").when(F.col("_parsed._fault").isNotNull(), "wrong type")
+    has_fault = F.col("_parsed._fault").isNotNull()
+    reason = F.when(~is_object.eqNullSafe(True), "not a JSON object").when(has_fault, "wrong type")
     for field in fields:
         reason = reason.when(_is_mistyped(own[field.name], field.dataType), "wrong type")
     is_blank = text.isNull() | text.rlike(r"^\s*+$")

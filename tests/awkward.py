@@ -63,7 +63,8 @@ def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
     updates = [(*_event(draw, persons), *key) for key in updated]
     revisions = [(*_profile(draw, person), revision) for person in ["p1", "p2", "p3", "new"] for revision in (2, 1)]
 
-    sources = {"portfolio": [*PORTFOLIO[:7], ("a", "bogo", 1, 1, 4.0, [])], "profile": profiles, "transcript": transcript}
+    offers = [*PORTFOLIO[:7], ("a", "bogo", 1, 1, 4.0, [])]
+    sources = {"portfolio": offers, "profile": profiles, "transcript": transcript}
     lines = [("surprise", "notes.txt", text) for text in ODD_LINES]
     for feed, rows in sources.items():
         texts = [json.dumps(dict(zip(FEEDS[feed].names, row))).replace(": NaN", ": null") for row in rows] + ODD_LINES

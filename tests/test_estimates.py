@@ -203,7 +203,8 @@ def test_score_member_offers(result, exact):
 
 
 def test_best_offers_per_member(result, run):
-    scores = run("score_member_offers").query("not is_draft").sort_values(["probability", "offer"], ascending=[False, True])
+    scores = run("score_member_offers").query("not is_draft")
+    scores = scores.sort_values(["probability", "offer"], ascending=[False, True])
     top = scores.assign(offer_rank=scores.groupby("person").cumcount() + 1).query("offer_rank <= 3")
     joined = beside(result, top, ["person", "offer_rank", "offer"])
     assert np.abs(joined.probability - joined.probability_expected).max() < 1e-12
@@ -224,7 +225,8 @@ def test_profit_offer_allocation(result, exact):
 
 
 def test_score_prospects(result, exact, folder):
-    people = stated(folder, "impute_prospects").merge(run_sql(folder, "SELECT id, stated_daily_spend FROM prospects").df())
+    spends = run_sql(folder, "SELECT id, stated_daily_spend FROM prospects").df()
+    people = stated(folder, "impute_prospects").merge(spends)
     people = people.assign(person=people.id, **{BASELINE: people.stated_daily_spend.clip(*exact.fences)}).dropna()
     joined = beside(result, people.merge(exact.drafts, how="cross"), ["person", "offer"])
     assert list(joined[BASELINE]) == pytest.approx(list(joined[f"{BASELINE}_expected"]))
@@ -253,7 +255,10 @@ def test_segment_offer_response(result, exact, run, folder):
     types = run_sql(folder, "SELECT id AS offer, offer_type FROM portfolio").df()
     rows = exact.table.merge(run("member_segments"), left_on="person", right_on="id").merge(types)
     expected = rows.groupby(["segment", "offer_type"], as_index=False).agg(
-        runs=("run", "size"), persons=("person", "nunique"), successes=("binary_lift", "sum"), mean_lift=("lift", "mean")
+        runs=("run", "size"),
+        persons=("person", "nunique"),
+        successes=("binary_lift", "sum"),
+        mean_lift=("lift", "mean"),
     )
     joined = beside(result, expected, ["segment", "offer_type", "runs", "persons", "successes"])
     assert list(joined.mean_lift) == pytest.approx(list(joined.mean_lift_expected), nan_ok=True)
@@ -273,7 +278,8 @@ def test_approx_impact_quantiles(result, folder):
 def test_approx_offer_reach(result, folder):
     events = stated(folder, "offer_events").eval("day = time // 24").sort_values("day")
     events["is_first"] = ~events.duplicated(["offer", "event", "person"])
-    days = events.groupby(["offer", "event", "day"], as_index=False).agg(event_count=("day", "size"), new=("is_first", "sum"))
+    by_day = events.groupby(["offer", "event", "day"], as_index=False)
+    days = by_day.agg(event_count=("day", "size"), new=("is_first", "sum"))
     days["reach"] = days.groupby(["offer", "event"]).new.cumsum()
     joined = beside(result, days, ["offer", "event", "day", "event_count"])
     assert (np.abs(joined.reach - joined.reach_expected) <= np.maximum(2, 0.05 * joined.reach_expected)).all()
@@ -291,7 +297,8 @@ def test_lift_confidence_intervals(result, folder):
     assert len(result) == len(offers)
     for row in result.itertuples():
         runs = offers.get_group(row.offer)
-        assert (row.runs, row.persons, row.mean_lift) == (len(runs), runs.person.nunique(), pytest.approx(runs.lift.mean()))
+        assert (row.runs, row.persons) == (len(runs), runs.person.nunique())
+        assert row.mean_lift == pytest.approx(runs.lift.mean())
         if row.persons >= 100:
             error = math.sqrt(((runs.lift - row.mean_lift).groupby(runs.person).sum() ** 2).sum()) / row.runs
             expected = (row.mean_lift - 1.96 * error, row.mean_lift + 1.96 * error)

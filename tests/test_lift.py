@@ -93,7 +93,8 @@ def test_every_buyer_has_a_baseline_or_is_listed_without_one(inputs):
 
 
 def test_the_smallest_id_wins_whichever_offer_was_viewed_last(spark):
-    impact = lift.offer_impact(log(spark, p=HISTORIES["overlap"].replace("oa", "oy")), catalogue(spark, oy=2.0, ob=10.0))
+    transcript = log(spark, p=HISTORIES["overlap"].replace("oa", "oy"))
+    impact = lift.offer_impact(transcript, catalogue(spark, oy=2.0, ob=10.0))
     assert_rows(impact, [("p", 2, "ob", 41 / 8, 2.0, 2.5625)])
 
 

@@ -123,7 +123,8 @@ def test_the_search_rejects_settings_that_forbid_every_split(spark, rows):
     report = search.report(spark).toPandas()
     assert (search.best.gamma, search.best.min_child_weight) == (0.2, 3)
     assert list(report[~report.is_best].mean_auc) == [0.5] * 3
-    assert list(report.test_accuracy.dropna()) == [search.classifier.test_accuracy] and report.test_accuracy.max() > 0.85
+    assert list(report.test_accuracy.dropna()) == [search.classifier.test_accuracy]
+    assert search.classifier.test_accuracy > 0.85
 
 
 @pytest.mark.parametrize("learner", [ForestRegressor(trees=5, max_depth=3), BoostedRegressor(rounds=2, max_depth=3)])
@@ -136,22 +137,28 @@ def test_regressors_learn_the_signal(planted, learner):
 
 def test_best_offers_follow_the_signal_and_ties_go_to_the_smaller_id(spark, logistic, people):
     best = scoring.best_offers(logistic, people, scoring.scorable_offers(table(spark, "portfolio", OFFERS)))
-    assert_rows(best.groupBy("offer_rank", "offer").count(), [(1, "generous", 999), (2, "its twin", 999), (3, "middling", 999)])
+    expected = [(1, "generous", 999), (2, "its twin", 999), (3, "middling", 999)]
+    assert_rows(best.groupBy("offer_rank", "offer").count(), expected)
 
 
 def test_tailoring_finds_the_variant_that_the_coefficients_favour(spark, logistic, people):
     weights = dict(zip(FEATURES, logistic.stages[-1].coefficients))
     tailored = scoring.tailor_terms(logistic, people, table(spark, "portfolio", OFFERS)).toPandas()
-    best_channels = max(sum(weights[name] for bit, name in enumerate(CHANNELS) if mask >> bit & 1) for mask in range(1, 16))
+    channel_sets = (chosen for size in range(1, 5) for chosen in itertools.combinations(CHANNELS, size))
+    best_channels = max(sum(weights[name] for name in chosen) for chosen in channel_sets)
     gain = max(0, 7 * weights["duration"]) + best_channels - weights["web"]
-    odds = tailored.probability / (1 - tailored.probability) * (1 - tailored.base_probability) / tailored.base_probability
+    odds = (1 / tailored.base_probability - 1) / (1 / tailored.probability - 1)
     assert len(tailored) == 999 and list(np.log(odds)) == pytest.approx([gain] * 999, abs=1e-6)
 
 
 @pytest.fixture(scope="module")
 def allocated(spark, planted, logistic, people):
     offers = scoring.scorable_offers(table(spark, "portfolio", OFFERS), table(spark, "draft_offers", []))
-    return lambda economics: allocate_offers(logistic, planted, people, offers, economics).toPandas().set_index("person")
+
+    def allocate(economics):
+        return allocate_offers(logistic, planted, people, offers, economics).toPandas().set_index("person")
+
+    return allocate
 
 
 def test_allocation_picks_the_most_valuable_variant_or_nothing(spark, planted, logistic, people, allocated):
@@ -193,6 +200,10 @@ def test_streamed_receipts_are_scored_once_and_unknown_ones_kept(spark, tmp_path
 @pytest.mark.parametrize("groups", [1, 3, 5])
 def test_segments_recover_separate_groups_and_never_split_equal_points(spark, groups):
     members = spark.range(100).selectExpr(
-        "string(id) AS id", "1D AS gender", f"20D * (id % {groups}) AS age", "double(NULL) AS income", "3D AS months_since_join"
+        "string(id) AS id",
+        "1D AS gender",
+        f"20D * (id % {groups}) AS age",
+        "double(NULL) AS income",
+        "3D AS months_since_join",
     )
     assert_rows(segment_members(members), [(str(number), number % groups, 0.0) for number in range(100)])

@@ -92,7 +92,7 @@ def random_members(count, incomes, days):
 
 def donors_by_brute_force(members):
     points = {
-        key: (gender and "FM".index(gender), age, income and Fraction(income), Fraction(date.fromisoformat(str(day)).toordinal(), 30))
+        key: (gender and "FM".index(gender), age, income, Fraction(date.fromisoformat(str(day)).toordinal(), 30))
         for key, gender, age, income, day in members
     }
     for key, point in points.items():
@@ -111,8 +111,16 @@ def donors_by_brute_force(members):
 
 POPULATIONS = {
     "ties everywhere": (250, lambda draw: draw.randint(1, 6), lambda draw: 30 * draw.randint(-2, 3)),
-    "round thousands": (700, lambda draw: 1_000 * draw.randint(30, 40) + draw.choice([0] * 9 + [499]), lambda draw: draw.randint(0, 900)),
-    "wild incomes": (200, lambda draw: draw.choice([-1, 1]) * 10 ** draw.randint(0, 13) + 0.5, lambda draw: draw.randint(0, 40_000)),
+    "round thousands": (
+        700,
+        lambda draw: 1_000 * draw.randint(30, 40) + draw.choice([0] * 9 + [499]),
+        lambda draw: draw.randint(0, 900),
+    ),
+    "wild incomes": (
+        200,
+        lambda draw: draw.choice([-1, 1]) * 10 ** draw.randint(0, 13) + 0.5,
+        lambda draw: draw.randint(0, 40_000),
+    ),
 }
 
 

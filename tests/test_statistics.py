@@ -57,7 +57,8 @@ def test_inner_edges_go_to_the_upper_bin_and_the_maximum_to_the_last(spark):
 
 
 def test_a_density_curve_encloses_an_area_of_one(values):
-    curve = distributions.density_curves(values.selectExpr("x", "1 AS same"), ["x", "same"]).orderBy("point_no").toPandas()
+    curves = distributions.density_curves(values.selectExpr("x", "1 AS same"), ["x", "same"])
+    curve = curves.orderBy("point_no").toPandas()
     assert set(curve.measure) == {"x"}
     assert np.trapezoid(curve.density, curve.x) == pytest.approx(1, abs=0.003)
 
@@ -65,7 +66,9 @@ def test_a_density_curve_encloses_an_area_of_one(values):
 @pytest.mark.parametrize("size", [1, 2, 4_999, 5_000, 40_001, 2_500_000])
 def test_quantiles_are_exact_however_often_the_brackets_are_narrowed(spark, size):
     table = spark.range(size, numPartitions=7).selectExpr(
-        "double(xxhash64(id)) / 1e15 AS spread", "double(greatest(id % 3 - 1, 0)) * id AS mostly_zero", "id % 4 AS steps"
+        "double(xxhash64(id)) / 1e15 AS spread",
+        "double(greatest(id % 3 - 1, 0)) * id AS mostly_zero",
+        "id % 4 AS steps",
     )
     found = exact_quantiles(table, table.columns, PROBABILITIES, max_sorted=1)
     for name, data in zip(table.columns, table.toArrow().columns):
@@ -74,7 +77,9 @@ def test_quantiles_are_exact_however_often_the_brackets_are_narrowed(spark, size
 
 
 def test_group_medians_are_exact_for_a_group_with_most_rows(spark):
-    table = spark.range(30_000).selectExpr("greatest(id % 9, 5) AS g", "IF(id % 50 = 0, NULL, double(hash(id) % 9000)) AS x")
+    table = spark.range(30_000).selectExpr(
+        "greatest(id % 9, 5) AS g", "IF(id % 50 = 0, NULL, double(hash(id) % 9000)) AS x"
+    )
     expected = table.toPandas().groupby("g").x.median()
     assert_rows(group_medians(table, ["g"], "x"), [(int(g), float(median)) for g, median in expected.items()])
 
@@ -89,21 +94,30 @@ def test_classification_metrics(spark):
 
 
 def test_auc_over_many_slices_equals_the_comparison_of_all_pairs(spark):
-    scored = spark.range(12_000).selectExpr("id % 3 = 0 AS label", "double(hash(id) % 9000 + IF(id % 3 = 0, 2000, 0)) AS score")
+    scored = spark.range(12_000).selectExpr(
+        "id % 3 = 0 AS label", "double(hash(id) % 9000 + IF(id % 3 = 0, 2000, 0)) AS score"
+    )
     data = scored.toPandas()
-    assert metrics.roc_auc(scored, "label", "score").first().roc_auc == pytest.approx(pairwise_auc(data.label, data.score), rel=1e-12)
+    expected = pairwise_auc(data.label, data.score)
+    assert metrics.roc_auc(scored, "label", "score").first().roc_auc == pytest.approx(expected, rel=1e-12)
 
 
 def test_regression_metrics(spark):
     rows = [("m", 1.0, 1.5), ("m", 2.0, 2.0), ("m", 3.0, 2.5), ("m", 4.0, 5.0), ("m", math.inf, 1.0), ("m", 1.0, None)]
     scored = small_table(spark, rows + [("flat", 0.1, 1.1)] * 3, "model string, label double, guess double")
-    assert_rows(metrics.regression_errors(scored, "label", "guess", ["model"]), [("m", 4, 0.5, 0.7), ("flat", 3, 1.0, None)])
+    errors = metrics.regression_errors(scored, "label", "guess", ["model"])
+    assert_rows(errors, [("m", 4, 0.5, 0.7), ("flat", 3, 1.0, None)])
 
 
 def test_intervals_match_the_clustered_standard_error_and_ignore_the_layout(spark):
     draw = np.random.default_rng(3)
-    rows = [(f"p{person}", "big", level + draw.normal(0, 0.1)) for person, level in enumerate(draw.gamma(3, 0.5, 400)) for _ in range(1 + person % 4)]
-    rows += [("p1", "pair", 1.0), ("p2", "pair", 3.0), ("p1", "lone", 2.0), ("p1", "lone", 4.0), ("p2", "lone", math.inf)]
+    rows = [
+        (f"p{person}", "big", level + draw.normal(0, 0.1))
+        for person, level in enumerate(draw.gamma(3, 0.5, 400))
+        for _ in range(1 + person % 4)
+    ]
+    rows += [("p1", "pair", 1.0), ("p2", "pair", 3.0)]
+    rows += [("p1", "lone", 2.0), ("p1", "lone", 4.0), ("p2", "lone", math.inf)]
     impact = small_table(spark, rows, "person string, offer string, lift double")
     found = {row.offer: row for row in lift_intervals(impact).collect()}
 

@@ -1,5 +1,6 @@
 """Streams equal their batch counterparts after every batch, even if a batch has to be run again."""
 
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -27,8 +28,8 @@ def after_each_batch(spark, tmp_path, job):
     for batch in BATCHES:
         log(spark, **batch).coalesce(1).write.mode("append").parquet(inbox)
         with stop_after_next_write(), pytest.raises(StreamingQueryException, match="power cut"):
-            catch_up(job(event_stream(spark, inbox), output))
-        catch_up(job(event_stream(spark, inbox), output))
+            catch_up(job(event_stream(spark, inbox), output=output))
+        catch_up(job(event_stream(spark, inbox), output=output))
         yield spark.read.parquet(inbox), SavedTable(spark, output).load()
 
 
@@ -40,13 +41,13 @@ def test_daily_activity_counts_late_events_and_each_member_once(spark, tmp_path)
 
 def test_offer_windows_follow_the_log(spark, tmp_path):
     portfolio = catalogue(spark, o=1.0)
-    for seen, stored in after_each_batch(spark, tmp_path, lambda events, to: lift.track_offer_windows(events, portfolio, to)):
+    for seen, stored in after_each_batch(spark, tmp_path, partial(lift.track_offer_windows, portfolio=portfolio)):
         assert_rows(stored, influence.in_days(influence.influence_periods(seen, portfolio)))
 
 
 def test_offer_impact_follows_the_log_and_drops_outdated_rows(spark, tmp_path):
     portfolio, persons = catalogue(spark, o=1.0), []
-    for seen, stored in after_each_batch(spark, tmp_path, lambda events, to: lift.track_offer_impact(events, portfolio, to)):
+    for seen, stored in after_each_batch(spark, tmp_path, partial(lift.track_offer_impact, portfolio=portfolio)):
         assert_rows(stored, offer_impact(seen, portfolio))
         persons.append({row.person for row in stored.collect()})
     assert persons == [{"p"}, {"p", "q"}, {"q"}]
@@ -62,4 +63,5 @@ def test_landed_lines_are_imported_once_each(spark, tmp_path, location):
             catch_up(ingest.import_events(spark, str(inbox), location))
     imported = ingest.imported_events(spark, location)
     assert_rows(imported.table.select("person", "time"), [("p", 1)] * 4)
-    assert_rows(imported.quarantine.select("file_name", "line_text"), [("first.json", '{"pers'), ("second.json", '{"pers')])
+    rejected = imported.quarantine.select("file_name", "line_text")
+    assert_rows(rejected, [("first.json", '{"pers'), ("second.json", '{"pers')])

@@ -63,7 +63,8 @@ def test_a_refresh_writes_only_touched_members_and_can_be_repeated(spark, campai
 
 
 def test_the_highest_revision_wins_whenever_it_arrives(spark, location):
-    members.store_profiles(table(spark, "member_profiles", [("a", "F", 30, 1.0, 20200101), ("b", "M", 40, 2.0, 1)]), location)
+    original = [("a", "F", 30, 1.0, 20200101), ("b", "M", 40, 2.0, 1)]
+    members.store_profiles(table(spark, "member_profiles", original), location)
     newer = [("a", None, 118, None, 0, 2), ("c", "F", 20, 3.0, 5, 1)]
     older = [("a", "M", 31, 9.0, 20200101, 1), ("c", "F", 21, 3.0, 5, 2)]
     for rows in (newer, older, newer):
@@ -77,7 +78,8 @@ def test_the_highest_revision_wins_whenever_it_arrives(spark, location):
 def test_a_member_changes_when_their_donors_do(spark, location):
     unchanged = [("gap", "F", 118, 10.0, 20240131), ("steady", "F", 20, 10.0, 20240131)]
     before = table(spark, "member_profiles", [*unchanged, ("leaves", "F", 40, 10.0, 20240131)])
-    after = table(spark, "member_profiles", [*unchanged, ("leaves", "F", 40, 10.0, 0), ("joins", "M", 60, 10.0, 20240101)])
+    revised = [("leaves", "F", 40, 10.0, 0), ("joins", "M", 60, 10.0, 20240101)]
+    after = table(spark, "member_profiles", unchanged + revised)
     members.saved_clean_profiles(before, location, update=True, as_of=AS_OF)
     assert_rows(
         members.refresh_clean_profiles(after, location).select("id", "status", "age"),
