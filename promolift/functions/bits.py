@@ -1,5 +1,6 @@
 """Reproducible random numbers and space-filling keys."""
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -13,9 +14,7 @@ def uniform(seed: int, *key: Column | str) -> Column:
 
 def z_order(columns: Sequence[str], bits: int) -> Column:
     """Interleave the low ``bits`` bits of integer columns, so that near points sort near each other."""
-    terms = (
-        f"shiftleft(bigint(getbit({name}, {bit})), {bit * len(columns) + place})"
-        for place, name in enumerate(columns)
-        for bit in range(bits)
-    )
-    return F.expr(" + ".join(terms))
+    # Reading a number's binary digits in base 2 ** n moves them n places apart.
+    spread = [int(f"{value:b}", 2 ** len(columns)) for value in range(2**bits)]
+    table = F.from_json(F.lit(json.dumps(spread)), "array<bigint>")
+    return sum(F.get(table, F.expr(f"int({name} & {2**bits - 1})")) * 2**place for place, name in enumerate(columns))

@@ -1,57 +1,49 @@
 """Nearest donors for the gaps in member profiles, without comparing all pairs of members.
 
 Distance is the root mean squared difference over the features that two rows share, scaled up to
-all four. Tenure is always known; gender, age and income may each be missing. The search has three
-steps:
+all four. Tenure is always known; gender, age and income may each be missing.
 
-1. A *space* is a set of features that a donor has together with the subset it shares with a
+1. A *space* is a set of features that a donor has, together with the subset that it shares with a
    receiver. Within one space the distance is plainly Euclidean. Donors that coincide in a space
    differ only in id, so just the k smallest ids are kept. Receivers that coincide are solved once.
-2. Donors and receivers are sorted along a Z-order curve. The donors next to a receiver on the curve
-   are close to it, and the k-th best of them bounds the distance of its true k-th neighbour.
-3. Each receiver looks up the cells of a grid that is about as fine as its bound. Every donor within
-   the bound lies in one of those cells, which makes the result exact.
-
-Bounds shrink as donors get denser, so the work grows about linearly with the number of members.
-Only a receiver that lies far from all donors is compared with many of them.
-
-The approximate search skips the third step and repeats the second on shifted curves, after Zhang,
-Li and Jestes, "Efficient parallel kNN joins for large data in MapReduce" (EDBT 2012).
+2. The donors of a space are numbered along a Z-order curve, on which near points mostly follow one
+   another. Every 16 consecutive donors form a *group*, every 16 such groups a larger one, and so
+   on up to the whole space. A group is summed up by the box around its donors.
+3. Each gap starts with whole spaces and opens its groups level by level, one join per level. The
+   first k donors of a group, its *witnesses*, bound the distance of the gap's k-th neighbour. A
+   group whose box lies beyond the best such bound holds no neighbour, and is dropped.
+
+Few groups survive a level, so a gap costs about the logarithm of the number of donors.
 """
 
 import math
-from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from promolift.functions.bits import z_order
 from promolift.functions.clock import DAYS_PER_MONTH
-from promolift.operators.skew import with_slice
+from promolift.operators import skew
 from promolift.session import parallelism
 from promolift.sources.scratch import materialize
+from promolift.sources.tables import small_table
 
 NEIGHBOURS = 5
-DONORS_PER_SALT = 500_000
 
 # A set of features is a bit mask, and a space is 8 * (the donor's set) + (the shared set).
 FEATURE_BITS = {"gender": 1, "age": 2, "income": 4}
 
-_GAP_KEY = ["point_key", "feature"]
-_AXES = ("income", "age", "tenure")
+_KNOWN = " + ".join(f"IF({name} IS NULL, 0, {bit})" for name, bit in FEATURE_BITS.items())
+_PROFILE = ("months_since_join", *FEATURE_BITS)
+_AXES = (*FEATURE_BITS, "days")
+_GAP = ("point_key", "feature")
+_MIN_GROUP_BITS = 4
 _CURVE_BITS = 10
-# Offsets that put the seams of each curve in different places.
-_CURVE_SHIFTS = (0, 341, 682)
-_GRID_GROWTH = 4
-# Cells up to this level are at most 256 days wide. Coarser ones can hold much of a space.
-_LAST_FINE_LEVEL = 4
-# Grid coordinates are clamped to this, which keeps absurd values in range and near points near.
-_GRID_EDGE = 2.0**50
 
 
 def point_key() -> Column:
     """A text that is equal for rows with equal features, which therefore have equal donors."""
-    texts = (F.coalesce(F.col(name).cast("string"), F.lit("")) for name in ("months_since_join", *FEATURE_BITS))
+    texts = (F.coalesce(F.col(name).cast("string"), F.lit("")) for name in _PROFILE)
     return F.concat_ws("|", *texts).alias("point_key")
 
 
@@ -59,164 +51,151 @@ def has_gap() -> Column:
     return F.expr(" OR ".join(f"{name} IS NULL" for name in FEATURE_BITS))
 
 
-def nearest_donors(receivers: DataFrame, donors: DataFrame, k: int = NEIGHBOURS, exact: bool = True) -> DataFrame:
+def nearest_donors(receivers: DataFrame, donors: DataFrame, k: int = NEIGHBOURS, slack: float = 1.0) -> DataFrame:
     """For each distinct ``point_key`` of the receivers and each ``feature`` it lacks, its k nearest donors.
 
     Both tables hold profile features with a known tenure. A donor must have the feature, so nobody
-    is their own donor. Equal distances go to the smaller id.
+    is their own donor. Equal distances go to the smaller id. A ``slack`` above 1 opens fewer groups,
+    and then the farthest donor is at most that many times as far as in the exact result.
     """
-    placed = materialize(_place_donors(donors, k), "donors")
-    probes = _place_receivers(receivers)
-    if exact:
-        # A gap has 2k curve neighbours at most in each of its four spaces.
-        kth_best = F.coalesce(F.get(F.sort_array(F.collect_list("gap")), k - 1), F.lit(math.inf))
-        rough = _along_curves(probes, placed, k, _CURVE_SHIFTS[:1])
-        candidates = _within_bounds(_in_spaces(rough.groupBy(*_GAP_KEY, "point").agg(kth_best.alias("bound"))), placed)
-    else:
-        candidates = _along_curves(probes, placed, 2 * k, _CURVE_SHIFTS).repartition("point_key").distinct()
-    value = F.coalesce(*(F.when(F.col("feature") == bit, F.col(f"donor.{name}")) for name, bit in FEATURE_BITS.items()))
-    name = F.coalesce(*(F.when(F.col("feature") == bit, name) for name, bit in FEATURE_BITS.items()))
-    return _closest(candidates, k).select(
-        "point_key",
-        name.alias("feature"),
-        "donor_rank",
-        "donor_id",
-        (F.sqrt(F.col("gap") / 3) / DAYS_PER_MONTH).alias("distance"),
-        value.alias("donor_value"),
+    numbered, space_sizes = _number_donors(donors, k)
+    count, step = sum(space_sizes), max(_MIN_GROUP_BITS, k.bit_length())
+
+    searches = _start_searches(receivers)
+    for bits in reversed(range(step, max(space_sizes, default=0).bit_length(), step)):
+        opened = _open(searches, _groups(numbered, bits, bits + step, k), count >> bits)
+        searches = _promising(opened, slack).select(searches.columns)
+
+    gives = F.create_map(*(part for name in FEATURE_BITS for part in (F.lit(name), name)))
+    singles = numbered.select("donor_id", *FEATURE_BITS, F.col("at").alias("spot"), _group_id(step).alias("parent"))
+    large, small = _score_terms("at.{0} - spot.{0}")
+    nearest_first = Window.partitionBy(*_GAP).orderBy("score", "residue", "donor_id")
+    return (
+        _open(searches, singles, count)
+        .selectExpr("*", f"{large} AS large", f"{small} AS small")
+        # A huge difference in income would swallow the other terms; the residue is what rounding lost.
+        .selectExpr("*", "large + small AS score", "small - ((large + small) - large) AS residue")
+        .where("score <= bound")
+        .withColumn("donor_rank", F.row_number().over(nearest_first))
+        .where(F.col("donor_rank") <= k)
+        .select(
+            *_GAP,
+            "donor_rank",
+            "donor_id",
+            (F.sqrt(F.col("score") / 3) / DAYS_PER_MONTH).alias("distance"),
+            gives[F.col("feature")].alias("donor_value"),
+        )
     )
 
 
-def _point() -> Column:
-    return F.struct(F.rint(F.col("months_since_join") * DAYS_PER_MONTH).alias("days"), *FEATURE_BITS)
+def _score_terms(difference: str) -> tuple[str, str]:
+    """The part of a score that is due to income, and the rest, given the difference along axis ``{0}``.
 
-
-def _known(row: str) -> str:
-    return "({})".format(" + ".join(f"IF({row}.{name} IS NULL, 0, {bit})" for name, bit in FEATURE_BITS.items()))
+    A score is the squared distance times 2,700: a whole number, so that equal distances tie.
+    """
+    gender, age, income, days = (f"pow({difference.format(axis)}, 2)" for axis in _AXES)
+    weight, scale = "12 / (1 + bit_count(space & 7))", DAYS_PER_MONTH**2
+    return f"{weight} * {scale} * {income}", f"{weight} * ({scale} * ({gender} + {age}) + {days})"
 
 
-def _coordinates(row: str) -> list[str]:
-    """A point as its space sees it: features that are not shared count as 0."""
-    shared = (f"IF(space & {bit} = 0, 0D, {row}.{name}) AS {name}" for name, bit in FEATURE_BITS.items())
-    return [*shared, f"{row}.days / {DAYS_PER_MONTH} AS tenure"]
+def _at() -> Column:
+    """Where a row lies in its space. Features that are not shared count as 0, and squares stay finite."""
+    shared = (
+        f"IF(space & {bit} = 0, 0, least(greatest({name}, -1e150), 1e150)) AS {name}"
+        for name, bit in FEATURE_BITS.items()
+    )
+    return F.expr(f"struct({', '.join(shared)}, rint(months_since_join * {DAYS_PER_MONTH}) AS days) AS at")
 
 
-def _place_donors(donors: DataFrame, k: int) -> DataFrame:
-    """Each donor in every space where it has something to give, at most k on one spot."""
+def _place_donors(donors: DataFrame) -> DataFrame:
+    """Each donor in every space where it has something to give, with its ``position`` on the curve."""
     spaces = ([8 * own + shared for shared in range(own) if shared & own == shared] for own in range(8))
-    listed = ", ".join(f"array({', '.join(map(str, each))})" for each in spaces)
-    same_spot = Window.partitionBy("tenure", "space", *FEATURE_BITS).orderBy("donor_id")
+    by_own_set = ", ".join(f"array({', '.join(map(str, each))})" for each in spaces)
+    axes = {"x": "at.income", "y": "at.age", "z": "months_since_join"}
+    # Only income exceeds the interleaved bits in practice, and its upper bits go before them.
+    upper_bits = F.expr(f"shiftleft(bigint(space), 52) + shiftleft(shiftright(x, {_CURVE_BITS}), {3 * _CURVE_BITS})")
     return (
-        donors.select(F.col("id").alias("donor_id"), _point().alias("donor"))
-        .selectExpr("*", f"explode(array({listed})[{_known('donor')}]) AS space")
-        .selectExpr("*", *_coordinates("donor"))
-        .withColumn("place", F.row_number().over(same_spot))
-        .where(F.col("place") <= k)
-        .drop("place")
+        donors.selectExpr("id AS donor_id", *_PROFILE, f"explode(array({by_own_set})[{_KNOWN}]) AS space")
+        .select("*", _at())
+        .selectExpr("*", *(f"bigint(least(greatest({value}, 0), 4e9)) AS {name}" for name, value in axes.items()))
+        .withColumn("position", upper_bits + z_order(list(axes), _CURVE_BITS))
     )
 
 
-def _place_receivers(receivers: DataFrame) -> DataFrame:
-    points = receivers.where(has_gap()).select(point_key(), _point().alias("point")).distinct()
-    gaps = points.selectExpr("*", f"explode(array{tuple(FEATURE_BITS.values())}) AS feature")
-    return _in_spaces(gaps.where(f"{_known('point')} & feature = 0"))
-
-
-def _in_spaces(gaps: DataFrame) -> DataFrame:
-    """Each gap in the four spaces whose donors have the missing feature."""
+def _number_donors(donors: DataFrame, k: int) -> tuple[DataFrame, list[int]]:
+    """At most k donors per spot, each with its ``number`` in its space; and the sizes of the spaces."""
+    spot = [f"at.{axis}" for axis in _AXES]
+    on_same_spot = Window.partitionBy("position", *spot).orderBy("donor_id")
+    along_slice = Window.partitionBy("slice", "space").orderBy("position", *spot, "donor_id")
+    thinned = materialize(
+        skew.with_slice(_place_donors(donors), "position")
+        .withColumn("place", F.row_number().over(on_same_spot))
+        .where(F.col("place") <= k)
+        .select("donor_id", *_PROFILE, "space", "slice", F.row_number().over(along_slice).alias("place")),
+        "donors",
+    )
+    # There are 19 spaces, and at most MAX_SLICES slices over all of them.
+    sizes, starts = {}, []
+    for space, part, count in sorted(thinned.groupBy("space", "slice").count().collect()):
+        starts.append((space, part, sizes.get(space, 0)))
+        sizes[space] = sizes.get(space, 0) + count
+    offsets = F.broadcast(small_table(donors.sparkSession, starts, "space int, slice int, start long"))
+    numbered = thinned.join(offsets, ["space", "slice"]).select("*", _at(), F.expr("start + place - 1 AS number"))
+    return numbered, list(sizes.values())
+
+
+def _start_searches(receivers: DataFrame) -> DataFrame:
+    """Each distinct gap at the top of the four spaces whose donors have the missing feature."""
+    lacking = ", ".join(f"struct('{name}' AS feature, {bit} AS bit)" for name, bit in FEATURE_BITS.items())
     return (
-        gaps.selectExpr("*", "explode(sequence(1, 7)) AS offered")
-        .where("offered & feature != 0")
-        .selectExpr(*gaps.columns, f"8 * offered + (offered & {_known('point')}) AS space")
-        .selectExpr("*", *_coordinates("point"))
+        receivers.where(has_gap())
+        .select(point_key(), *_PROFILE)
+        .distinct()
+        .repartition(parallelism(receivers.sparkSession), "point_key")
+        .selectExpr("*", f"{_KNOWN} AS known", f"inline(array({lacking}))")
+        .selectExpr("*", "explode(sequence(1, 7)) AS offered")
+        .where("known & bit = 0 AND offered & bit != 0")
+        .selectExpr("*", "8 * offered + (offered & known) AS space")
+        .select(*_GAP, "space", _at(), F.col("space").cast("long").alias("group"), F.lit(math.inf).alias("bound"))
     )
 
 
-def _measure(pairs: DataFrame, *keep: str) -> DataFrame:
-    """Add ``gap``, the squared distance times 2,700: a whole number, so that equal distances tie.
-
-    A huge difference in income would swallow the other terms, so ``residue`` keeps what rounding lost.
-    """
-    squared = {name: f"coalesce(pow(point.{name} - donor.{name}, 2), 0)" for name in ("days", *FEATURE_BITS)}
-    weight, scale = "12 / (1 + bit_count(space & 7))", DAYS_PER_MONTH**2
-    kept = (*_GAP_KEY, *keep, "point", "donor_id", "donor")
-    return pairs.selectExpr(
-        "*",
-        f"{weight} * {scale} * {squared['income']} AS large",
-        f"{weight} * ({scale} * ({squared['gender']} + {squared['age']}) + {squared['days']}) AS small",
-    ).selectExpr(*kept, "large + small AS gap", "small - ((large + small) - large) AS residue")
+def _group_id(bits: int) -> Column:
+    """The id of a donor's group of 2 ** ``bits``. A group that holds a whole space has that space's number."""
+    return F.expr(f"shiftright(number, {bits}) * 64 + space")
 
 
-def _closest(candidates: DataFrame, k: int) -> DataFrame:
-    nearest_first = Window.partitionBy(_GAP_KEY).orderBy("gap", "residue", "donor_id")
-    return candidates.withColumn("donor_rank", F.row_number().over(nearest_first)).where(F.col("donor_rank") <= k)
-
-
-def _on_curves(points: DataFrame, shifts: Sequence[int]) -> DataFrame:
-    """One row per point and ``curve``, with a ``position`` that orders by curve, space and Z-value."""
-    cells = (f"bigint(least(greatest({axis} + shift, 0), 4e9)) AS {axis}_cell" for axis in _AXES)
-    low_bits = len(_AXES) * _CURVE_BITS
-    head = f"shiftleft(bigint(64 * curve + space), 52) + shiftleft(shiftright(income_cell, {_CURVE_BITS}), {low_bits})"
-    return (
-        points.select("*", F.posexplode(F.lit(list(shifts))).alias("curve", "shift"))
-        .selectExpr("*", *cells)
-        .withColumn("position", F.expr(head) + z_order([f"{axis}_cell" for axis in _AXES], _CURVE_BITS))
-        .select(*points.columns, "curve", "position")
-    )
+def _groups(numbered: DataFrame, bits: int, parent_bits: int, k: int) -> DataFrame:
+    """One level's groups, each with the box around all its donors and that around its witnesses."""
+    is_witness = f"number % {2**bits} < {k}"
 
+    def corner(extreme: str, condition: str = "true") -> Column:
+        return F.struct(*(F.expr(f"{extreme}(IF({condition}, at.{axis}, NULL)) AS {axis}") for axis in _AXES))
 
-def _along_curves(probes: DataFrame, donors: DataFrame, reach: int, shifts: Sequence[int]) -> DataFrame:
-    """Each probe with the ``reach`` donors before it and after it on every curve."""
-    donors = _on_curves(donors, shifts).withColumn("entry", F.struct("donor_id", "donor"))
-    both = _on_curves(probes, shifts).unionByName(donors, allowMissingColumns=True)
-    along = "OVER (PARTITION BY slice, curve, space ORDER BY position, gender, tenure, donor_id)"
-    nearby = [f"{side}(entry, {step}) IGNORE NULLS {along}" for side in ("lag", "lead") for step in range(1, reach + 1)]
-    pairs = (
-        with_slice(both, "position", like=donors)
-        .repartition(parallelism(probes.sparkSession), "slice", "curve", "space")
-        .selectExpr(*_GAP_KEY, "point", "space", f"array({', '.join(nearby)}) AS nearby")
-        .where("feature IS NOT NULL")
-        .select(*_GAP_KEY, "point", "space", F.inline("nearby"))
-        .where("donor IS NOT NULL")
+    return numbered.groupBy(_group_id(parent_bits).alias("parent"), _group_id(bits).alias("group")).agg(
+        corner("min").alias("low"),
+        corner("max").alias("high"),
+        corner("min", is_witness).alias("witness_low"),
+        corner("max", is_witness).alias("witness_high"),
+        (F.count("*") >= k).alias("has_witnesses"),
     )
-    return _measure(pairs)
-
-
-def _cell(coordinate: str, offset: str = "0") -> str:
-    """The index of the grid cell at a coordinate. Level 0 has cells one day wide."""
-    clamped = f"least(greatest({coordinate}, {-_GRID_EDGE}D), {_GRID_EDGE}D)"
-    return f"floor(({clamped} + {offset}) * {DAYS_PER_MONTH} / pow({_GRID_GROWTH}, level))"
 
 
-def _probed_cells(probes: DataFrame) -> DataFrame:
-    """Each probe with the ``level`` whose cells are as wide as its bound, and the cells it reaches."""
-    # The margin makes sure that rounding never puts a donor on the rim into a cell not looked at.
-    radius = f"sqrt(bound * (1 + bit_count(space & 7)) / 12) / {DAYS_PER_MONTH} * 1.000001D + 1e-6"
-    level = f"int(ceil(log({_GRID_GROWTH}, greatest(radius * {DAYS_PER_MONTH}, 1))))"
-    cells = probes.selectExpr("*", f"least({radius}, {2 * _GRID_EDGE}D) AS radius").selectExpr("*", f"{level} AS level")
-    for axis in _AXES:
-        reach = f"IF(space & {FEATURE_BITS[axis]} = 0, 0, radius)" if axis in FEATURE_BITS else "radius"
-        first, last = _cell(axis, f"-{reach}"), _cell(axis, reach)
-        cells = cells.selectExpr("*", f"explode(sequence({first}, {last})) AS {axis}_cell")
-    return cells
+def _open(searches: DataFrame, contents: DataFrame, content_count: int) -> DataFrame:
+    """Replace each search's group by what it contains. Very many searches can be at one group."""
+    searches = searches.withColumnRenamed("group", "parent")
+    if content_count <= skew.MAX_BROADCAST_ROWS:
+        return searches.join(F.broadcast(contents), "parent")
+    return skew.lookup_join(materialize(searches, "searches"), contents, "parent", spread_by="point_key", how="inner")
 
 
-def _within_bounds(probes: DataFrame, donors: DataFrame) -> DataFrame:
-    """Each probe with all donors of its space whose gap does not exceed its ``bound``.
-
-    The donors of a coarse cell are dealt over several tasks, and its few probes are copied to each.
-    """
-    most_salts = 1 + donors.count() // DONORS_PER_SALT
-    salts = f"least({most_salts}, shiftleft(1L, greatest(level - {_LAST_FINE_LEVEL}, 0)))"
-    cell_key = ["space", "level", *(f"{axis}_cell" for axis in _AXES), "salt"]
-    copied = _probed_cells(probes).selectExpr("*", f"explode(sequence(0, {salts} - 1)) AS salt")
-    # Written out so that Spark knows its true size when it chooses how to join it.
-    cells = materialize(copied.select(*cell_key, *_GAP_KEY, "point", "bound"), "probed-cells")
-
-    # At most one row for each of the 19 spaces.
-    levels = F.broadcast(cells.groupBy("space").agg(F.collect_set("level").alias("levels")))
-    gridded = (
-        donors.join(levels, "space")
-        .selectExpr("*", "explode(levels) AS level")
-        .selectExpr("*", *(f"{_cell(axis)} AS {axis}_cell" for axis in _AXES), f"pmod(hash(donor_id), {salts}) AS salt")
+def _promising(opened: DataFrame, slack: float) -> DataFrame:
+    """Tighten each gap's bound; keep the groups that could beat it, and the one that proves it."""
+    nearest = " + ".join(_score_terms("greatest(low.{0} - at.{0}, at.{0} - high.{0}, 0)"))
+    farthest = " + ".join(_score_terms("greatest(at.{0} - witness_low.{0}, witness_high.{0} - at.{0})"))
+    return (
+        opened.selectExpr("*", f"{nearest} AS nearest", f"IF(has_witnesses, {farthest}, NULL) AS proves")
+        .where("nearest <= bound")
+        .withColumn("bound", F.least("bound", F.min("proves").over(Window.partitionBy(*_GAP))))
+        .where(f"nearest * {slack**2}D <= bound OR proves = bound")
     )
-    return _measure(gridded.join(cells, cell_key), "bound").where("gap <= bound")

@@ -74,13 +74,13 @@ def _settled(feature: Column, mean: Column) -> Column:
 
 
 def fill_gaps(
-    features: DataFrame, donors: DataFrame | None = None, k: int = NEIGHBOURS, exact: bool = True
+    features: DataFrame, donors: DataFrame | None = None, k: int = NEIGHBOURS, slack: float = 1.0
 ) -> DataFrame:
     """Fill each missing cell of ``dated_features`` with the mean of its k nearest donors.
 
     Donors come from the same table unless others are given. A cell without any donor stays null.
     """
-    neighbours = nearest_donors(features, features if donors is None else donors, k, exact)
+    neighbours = nearest_donors(features, features if donors is None else donors, k, slack)
     means = {name: F.avg(F.when(F.col("feature") == name, F.col("donor_value"))) for name in FEATURE_BITS}
     fills = neighbours.groupBy("point_key").agg(
         F.struct(*(_settled(F.lit(name), mean).alias(name) for name, mean in means.items())).alias("fill")
@@ -102,17 +102,17 @@ def clean_outsiders(outsiders: DataFrame, profiles: DataFrame, as_of: date) -> D
     return fill_gaps(dated_features(outsiders, as_of), dated_features(profiles, as_of))
 
 
-def donors_of_gaps(features: DataFrame, k: int = NEIGHBOURS, exact: bool = True) -> DataFrame:
+def donors_of_gaps(features: DataFrame, k: int = NEIGHBOURS, slack: float = 1.0) -> DataFrame:
     """One row per missing cell and donor that ``fill_gaps`` uses for it."""
     incomplete = features.where(has_gap()).select("id", point_key())
-    neighbours = nearest_donors(features, features, k, exact)
+    neighbours = nearest_donors(features, features, k, slack)
     return lookup_join(incomplete, neighbours, "point_key", spread_by="id", how="inner").drop("point_key")
 
 
-def filled_cells(features: DataFrame, k: int = NEIGHBOURS, exact: bool = True) -> DataFrame:
+def filled_cells(features: DataFrame, k: int = NEIGHBOURS, slack: float = 1.0) -> DataFrame:
     """One row per filled cell, with its value, its donors and the distance of the farthest one."""
     cells = (
-        nearest_donors(features, features, k, exact)
+        nearest_donors(features, features, k, slack)
         .groupBy("point_key", "feature")
         .agg(
             F.sort_array(F.collect_list("donor_id")).alias("donor_ids"),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from promolift.session import parallelism
 
-MAX_BROADCAST_ROWS = 100_000
+MAX_BROADCAST_ROWS = 200_000
 ROWS_PER_SALT = 20_000
 MAX_SALTED_KEYS = 5_000
 MIN_SLICE_ROWS = 2_000

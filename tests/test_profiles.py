@@ -2,13 +2,12 @@
 
 import math
 import random
-from collections import defaultdict
 from datetime import date, timedelta
 from fractions import Fraction
 
 import pytest
 
-from promolift.operators import neighbours, profiles, skew
+from promolift.operators import profiles, skew
 from promolift.plans.members import saved_clean_profiles
 from promolift.sources.saved import NothingSavedError, SavedTable
 from tests.support import assert_rows, table
@@ -128,7 +127,7 @@ POPULATIONS = {
 def test_the_search_finds_the_donors_that_brute_force_does(spark, monkeypatch, population):
     # Small limits make these few members go through the slicing and salting that millions would.
     monkeypatch.setattr(skew, "MIN_SLICE_ROWS", 50)
-    monkeypatch.setattr(neighbours, "DONORS_PER_SALT", 300)
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 100)
     members = random_members(*POPULATIONS[population])
     features = profiles.dated_features(table(spark, "member_profiles", members), AS_OF)
     assert_rows(profiles.donors_of_gaps(features), donors_by_brute_force(members))
@@ -140,11 +139,9 @@ def test_approximate_donors_are_distinct_eligible_and_nearly_nearest(spark):
     values = {row.id: row for row in features.collect()}
     farthest = {(row.id, row.feature): row.max_distance for row in profiles.filled_cells(features).collect()}
 
-    is_near = defaultdict(list)
-    for cell in profiles.filled_cells(features, exact=False).collect():
+    for cell in profiles.filled_cells(features, slack=1.5).collect():
         assert cell.donor_ids == sorted(set(cell.donor_ids)) and len(cell.donor_ids) == 5
         mean = sum(values[donor][cell.feature] for donor in cell.donor_ids) / 5
         assert cell.filled_value == pytest.approx(round(mean) if cell.feature == "gender" else mean)
-        is_near[cell.feature].append(cell.max_distance <= 1.5 * farthest.pop((cell.id, cell.feature)) + 0.1)
+        assert cell.max_distance <= 1.5 * farthest.pop((cell.id, cell.feature)) + 1e-9
     assert not farthest
-    assert all(sum(verdicts) >= 0.95 * len(verdicts) for verdicts in is_near.values())
