@@ -61,9 +61,9 @@ def test_few_donors_all_count_none_leave_null_and_half_rounds_to_even(spark):
     assert cleaned(spark, rows)["c"] == (0.0, 25.5, None, -1.0)
 
 
-def test_an_infinite_income_does_not_derail_the_search(spark):
+def test_infinite_incomes_equal_each_other_and_are_equally_far_from_all_others(spark):
     rows = [*MEMBERS[:6], ("rich", "F", 118, math.inf, 20240131), ("richer", "F", 90, math.inf, 20240131)]
-    assert cleaned(spark, rows)["rich"] == (0.0, 40.0, math.inf, 0.0)
+    assert cleaned(spark, rows)["rich"] == (0.0, (90 + 30 + 40 + 50 + 60) / 5, math.inf, 0.0)
 
 
 def test_other_gender_codes_can_be_given(spark):
