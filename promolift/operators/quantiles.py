@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from promolift.operators.skew import running_sums, with_slice
+from promolift.operators.skew import running_sums, sketch_once, with_slice
 from promolift.sources.scratch import materialize
 
 SKETCH_ACCURACY = 10_000
@@ -82,7 +82,7 @@ def _sketch(value: str, shares: Sequence[float]) -> str:
 
 def _count_and_sketch(table: DataFrame, columns: Sequence[str], shares: Sequence[float]) -> list[tuple]:
     values = map(_finite, columns)
-    return list(table.selectExpr(*(f"struct(count({value}), {_sketch(value, shares)})" for value in values)).first())
+    return list(sketch_once(table, *(f"struct(count({value}), {_sketch(value, shares)})" for value in values)))
 
 
 def approximate_quantiles(
@@ -127,10 +127,8 @@ def _narrow_all(table: DataFrame, brackets: Sequence[_Bracket]) -> None:
     for bracket, (passed, inside) in zip(brackets, counts):
         bracket.most_inside = inside
         shares.append((bracket.position - passed) / max(inside, 1))
-    sketches = table.selectExpr(
-        *(_sketch(bracket.inside(), (share - _MARGIN, share + _MARGIN)) for bracket, share in zip(brackets, shares))
-    ).first()
-    for bracket, share, sketched in zip(brackets, shares, sketches):
+    around = (_sketch(bracket.inside(), (share - _MARGIN, share + _MARGIN)) for bracket, share in zip(brackets, shares))
+    for bracket, share, sketched in zip(brackets, shares, sketch_once(table, *around)):
         bracket.narrow(share, sketched)
 
 

@@ -4,7 +4,7 @@ import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from promolift.session import parallelism
@@ -55,16 +55,23 @@ def lookup_join(
     return joined.drop("_key", "_salt", "_copy")
 
 
-def with_slice(rows: DataFrame, column: str, like: DataFrame | None = None) -> DataFrame:
+def sketch_once(table: DataFrame, *aggregates: str) -> Row:
+    """Evaluate quantile sketches over a whole table.
+
+    One task merges the sketches of all others, so there is one per core rather than one per file.
+    """
+    return table.coalesce(parallelism(table.sparkSession)).selectExpr(*aggregates).first()
+
+
+def with_slice(rows: DataFrame, column: str) -> DataFrame:
     """Add ``slice``, which rises with a non-null numeric column and cuts the rows into even parts.
 
-    The cut points come from one pass of a quantile sketch over ``like``, by default the rows
-    themselves. Equal values share a slice.
+    The cut points come from one pass with a quantile sketch. Equal values share a slice.
     """
     most = min(4 * parallelism(rows.sparkSession), MAX_SLICES)
     shares = ", ".join(f"{index / most}D" for index in range(most))
-    sample = rows if like is None else like
-    count, sketch = sample.selectExpr("count(*)", f"percentile_approx(double(`{column}`), array({shares}))").first()
+    cut_points = f"percentile_approx(double(`{column}`), array({shares}))"
+    count, sketch = sketch_once(rows, "count(*)", cut_points)
     step = math.ceil(most / max(1, count // MIN_SLICE_ROWS))
     cuts = sorted({cut + 0.0 for cut in (sketch or [])[step::step] if math.isfinite(cut)})
     if not cuts:

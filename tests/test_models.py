@@ -1,5 +1,6 @@
 """Models find a planted signal: lift grows with the reward, and with nothing else."""
 
+import itertools
 import math
 from dataclasses import replace
 
