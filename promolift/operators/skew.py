@@ -73,8 +73,9 @@ def with_slice(rows: DataFrame, column: str) -> DataFrame:
     cut_points = f"percentile_approx(double(`{column}`), array({shares}))"
     count, sketch = sketch_once(rows, "count(*)", cut_points)
     step = math.ceil(most / max(1, count // MIN_SLICE_ROWS))
-    cuts = sorted({cut + 0.0 for cut in (sketch or [])[step::step] if math.isfinite(cut)})
+    cuts = sorted({cut for cut in (sketch or [])[step::step] if math.isfinite(cut)})
     if not cuts:
+        # Always 0. Spark would drop a literal from a window's keys, and warn of a single partition.
         return rows.withColumn("slice", F.col(column).isNull().cast("int"))
     slicer = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol=column, outputCol="slice", handleInvalid="keep")
     return slicer.transform(rows).withColumn("slice", F.col("slice").cast("int"))

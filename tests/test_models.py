@@ -27,7 +27,7 @@ from promolift.sources.scratch import materialize
 from promolift.sources.tables import small_table
 from promolift.streaming.runs import catch_up, event_stream
 from promolift.streaming.scoring import track_receipt_scores
-from tests.support import assert_rows, log, stop_after_next_write, table
+from tests.support import assert_rows, log, plan_of, stop_after_next_write, table
 
 FEW_TREES = BoostedClassifier(rounds=4)
 OFFERS = [
@@ -142,6 +142,11 @@ def test_best_offers_follow_the_signal_and_ties_go_to_the_smaller_id(spark, logi
     assert_rows(best.groupBy("offer_rank", "offer").count(), expected)
 
 
+def test_choosing_per_person_shuffles_the_people_but_not_the_pairs(spark, logistic, people):
+    plan = plan_of(scoring.tailor_terms(logistic, people, table(spark, "portfolio", OFFERS)))
+    assert plan.count("hashpartitioning(person") == plan.count("REPARTITION_BY_NUM") == 1 and "Join" not in plan
+
+
 def test_tailoring_finds_the_variant_that_the_coefficients_favour(spark, logistic, people):
     weights = dict(zip(FEATURES, logistic.stages[-1].coefficients))
     tailored = scoring.tailor_terms(logistic, people, table(spark, "portfolio", OFFERS)).toPandas()
@@ -208,3 +213,4 @@ def test_segments_recover_separate_groups_and_never_split_equal_points(spark, gr
         "3D AS months_since_join",
     )
     assert_rows(segment_members(members), [(str(number), number % groups, 0.0) for number in range(100)])
+    assert segment_members(members.limit(0)).count() == 0
