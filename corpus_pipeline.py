@@ -14,7 +14,7 @@ from promolift.sources.scratch import materialize
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that score as toxic. Null and empty texts stay."""
-    return toxicity.drop_toxic(docs, toxicity.learn_lexicon(docs, training_labels(spark, sf_dir)))
+    return toxicity.drop_toxic(docs, toxicity.fit_toxicity(docs, training_labels(spark, sf_dir)))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

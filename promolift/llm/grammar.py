@@ -10,6 +10,7 @@ import re
 from bisect import bisect_right
 from collections.abc import Iterator, Mapping
 from functools import reduce
+from typing import NamedTuple
 
 import ahocorasick
 
@@ -40,7 +41,7 @@ REACH = 4
 BARE_VIOLENCE, INTENDED, TARGETED, NEGATED, REPORTED = -2.5, 2.5, 2.0, -5.0, -4.5
 
 STEM_MARK = "*"
-STEM_LENGTHS = range(3, 7)
+STEM_LENGTHS = range(3, 11)
 
 _CLAUSE_END = re.compile(r"[.!?;\n]+|\Z")
 _TOKEN = re.compile(
@@ -106,20 +107,35 @@ def attack_machine() -> Machine:
     return tabulate(reduce(compose, cascade), [*WORDS, QUOTE, PAUSE, OTHER])
 
 
+class Term(NamedTuple):
+    """The log-odds that a word is abuse where it stands alone. Unless ``plain``, it also has harmless uses."""
+
+    plain: bool = True
+    weight: float = 0.0
+
+
+class Clause(NamedTuple):
+    start: int
+    end: int
+    kind: str
+    plain: bool
+    probability: float
+
+
 class AttackGrammar:
-    """The composed machine with a lexicon, which gives log-odds to abusive words and to stems such as ``idio*``."""
+    """The composed machine with a lexicon of abusive words and of stems such as ``idio*``."""
 
-    def __init__(self, lexicon: Mapping[str, float]):
+    def __init__(self, lexicon: Mapping[str, Term]):
         self.machine = attack_machine()
-        self.lexicon = dict.fromkeys(WORDS[ABUSE].split(), 0.0) | dict(lexicon)
+        self.lexicon = dict.fromkeys(WORDS[ABUSE].split(), Term()) | dict(lexicon)
         self.triggers = ahocorasick.Automaton()
         for term in (*self.lexicon, *WORDS[VIOLENCE].split()):
             letters = term.removesuffix(STEM_MARK)
             self.triggers.add_word(letters, len(letters))
         self.triggers.make_automaton()
 
-    def clauses(self, text: str) -> list[tuple[int, int, str, float]]:
-        """Start, end, kind and probability of every clause that the grammar accepts.
+    def clauses(self, text: str) -> list[Clause]:
+        """Every clause that the grammar accepts.
 
         Only a clause in which a word starts like an attack can be accepted, so only those are parsed.
         """
@@ -135,22 +151,30 @@ class AttackGrammar:
         for number in sorted({bisect_right(ends, last) for last in triggered}):
             start, end = restarts[number - 1] if number else 0, ends[number]
             if best := self._best_path(lowered[start:end]):
-                accepted.append((start, end, best[1], 1 / (1 + math.exp(-best[0]))))
+                weight, kind, plain = best
+                accepted.append(Clause(start, end, kind, plain, 1 / (1 + math.exp(-weight))))
         return accepted
 
-    def _symbols(self, clause: str) -> Iterator[tuple[str, float]]:
+    def _symbols(self, clause: str) -> Iterator[tuple[str, Term]]:
+        neutral = Term()
         for token in _TOKEN.finditer(clause):
-            word = token[0]
-            terms = (word, *(word[:length] + STEM_MARK for length in STEM_LENGTHS))
-            weights = [self.lexicon[term] for term in terms if term in self.lexicon]
-            yield (ABUSE, max(weights)) if weights else (token.lastgroup or CLASS_OF.get(word, OTHER), 0.0)
-
-    def _best_path(self, clause: str) -> tuple[float, str] | None:
-        paths = {0: (0.0, "")}
-        for symbol, word_weight in self._symbols(clause):
+            terms = [self.lexicon[form] for form in (token[0], *stems_of(token[0])) if form in self.lexicon]
+            yield (ABUSE, max(terms)) if terms else (token.lastgroup or CLASS_OF.get(token[0], OTHER), neutral)
+
+    def _best_path(self, clause: str) -> tuple[float, str, bool] | None:
+        """The weight of the heaviest accepting path, the kind of its attack, and whether that is a plain word."""
+        paths = {0: (0.0, "", False)}
+        for symbol, term in self._symbols(clause):
             earlier, paths = paths, {}
-            for state, (total, kind) in earlier.items():
+            for state, (total, *attack) in earlier.items():
                 for following, output, weight in self.machine.arcs[state][symbol]:
-                    path = (total + weight + word_weight, output) if output in ATTACKS else (total + weight, kind)
+                    if output in ATTACKS:
+                        path = (total + weight + term.weight, output, term.plain)
+                    else:
+                        path = (total + weight, *attack)
                     paths[following] = max(path, paths.get(following, path))
         return max((path for state, path in paths.items() if self.machine.accepts[state]), default=None)
+
+
+def stems_of(word: str) -> list[str]:
+    return [word[:length] + STEM_MARK for length in STEM_LENGTHS if length <= len(word)]

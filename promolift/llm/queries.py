@@ -85,8 +85,8 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's toxicity score and verdict, and the clauses behind them as kind:start:end."""
     documents = _documents(spark, data_dir)
-    lexicon = toxicity.learn_lexicon(documents, training_labels(spark, data_dir))
-    return toxicity.with_toxicity(documents, lexicon).select(
+    model = toxicity.fit_toxicity(documents, training_labels(spark, data_dir))
+    return toxicity.with_toxicity(documents, model).select(
         "doc_id",
         is_held_out().alias("held_out"),
         "toxicity.score",

@@ -1,14 +1,16 @@
 """Scoring documents by the clauses that a grammar of verbal attacks accepts, with a lexicon learnt from labels."""
 
 import math
-from collections.abc import Mapping
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from promolift.llm.grammar import ABUSE, CLASS_OF, STEM_LENGTHS, STEM_MARK, WORDS, AttackGrammar
+from promolift.llm.grammar import ABUSE, CLASS_OF, STEM_LENGTHS, STEM_MARK, WORDS, AttackGrammar, Term, stems_of
 from promolift.llm.text import text_or_empty
 from promolift.sources.scratch import materialize
 
@@ -16,60 +18,77 @@ THRESHOLD = 0.7
 BACKGROUND_SCORE = 0.01
 
 # A new term needs this share of its mentions in toxic texts, at odds of ten million to one against chance.
-MIN_PRECISION = 0.8
+MIN_PRECISION = 0.7
 MIN_EVIDENCE = math.log(1e7)
+# A term is plain abuse if at most this share of its mentions is harmless.
+MAX_HARMLESS_SHARE = 0.03
 # No word weighs so much that negation and reported speech could not outweigh it.
 MAX_TERM_WEIGHT = 2.0
 # A prefix is a stem only if it goes on in this many ways.
 MIN_STEM_BRANCHES = 3
 
-_CLAUSE = pa.struct({"start": pa.int64(), "end": pa.int64(), "kind": pa.string(), "probability": pa.float64()})
-_TOXICITY = pa.struct({"score": pa.float64(), "clauses": pa.list_(_CLAUSE)})
+_CLAUSE = pa.struct(
+    {"start": pa.int64(), "end": pa.int64(), "kind": pa.string(), "plain": pa.bool_(), "probability": pa.float64()}
+)
+_TOXICITY = pa.struct({"score": pa.float64(), "n_doubtful": pa.int64(), "clauses": pa.list_(_CLAUSE)})
 
 
-def with_toxicity(documents: DataFrame, lexicon: Mapping[str, float]) -> DataFrame:
-    """Add ``toxicity``: a ``score`` from 0 to 1, and the ``clauses`` (start, end, kind, probability) behind it.
+class ToxicityModel(NamedTuple):
+    """A lexicon, and how to judge doubtful attacks: those by a word that also has harmless uses.
 
-    The score is the chance that at least one of the probable clauses is an attack. Improbable
-    clauses do not add up, so a long text is not condemned for its length.
+    Such clauses turn up in any long text, only far more often in toxic ones. Taking both rates as
+    Poisson, a text's log-odds are a prior, a gain for each clause, and a loss for each character.
+    """
+
+    lexicon: Mapping[str, Term]
+    prior: float = 0.0
+    per_clause: float = 0.0
+    per_character: float = 0.0
+
+
+def with_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
+    """Add ``toxicity``: a ``score`` from 0 to 1, the ``clauses`` behind it, and ``n_doubtful`` distinct ones of them.
+
+    The score is the chance that one of the probable plain attacks is real, however long the text,
+    or the model's verdict on the doubtful ones if that is higher. Improbable clauses do not add up.
 
     Every row is scored by its whole text alone, where it is read, so ids may be null or repeated.
     Null and empty texts get the background score. A column called ``toxicity`` is replaced and all
-    others are kept. An empty lexicon leaves the built-in words.
+    others are kept. ``ToxicityModel({})`` scores by the built-in words alone.
     """
-    return documents.withColumn("toxicity", _toxicity(lexicon))
+    return documents.withColumn("toxicity", _toxicity(model))
 
 
-def drop_toxic(documents: DataFrame, lexicon: Mapping[str, float], threshold: float = THRESHOLD) -> DataFrame:
+def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
     """The rows that ``with_toxicity`` scores below the threshold, with all their columns unchanged."""
-    return documents.where(_toxicity(lexicon).score < threshold)
+    return documents.where(_toxicity(model).score < threshold)
 
 
-def learn_lexicon(
+def fit_toxicity(
     documents: DataFrame, labels: DataFrame, max_examples: int = 50_000, max_terms: int = 50_000
-) -> dict[str, float]:
-    """Log-odds of the words and stems that mark the documents which ``labels`` (doc_id, toxic) call toxic.
+) -> ToxicityModel:
+    """Learn the words and stems that mark the documents which ``labels`` (doc_id, toxic) call toxic.
 
     At most ``max_examples`` labelled ids are used, chosen by hash, and at most ``max_terms`` terms
     are learnt, the best attested first. Built-in abusive words are weighed anew by the same counts.
     Labels with a null in them are ignored, and an id labelled both ways is toxic. Without examples
-    the lexicon is empty.
+    only the built-in words remain.
     """
-    words = materialize(_word_counts(_examples(documents, labels, max_examples)), "labelled_words")
-    toxic, clean = (count or 0 for count in words.agg(F.sum("toxic"), F.sum("clean")).first())
-    chance = (toxic + 1) / (toxic + clean + 2)
+    examples = _examples(documents, labels, max_examples)
+    lexicon = _lexicon(_candidate_terms(examples, max_terms))
+    if all(term.plain for term in lexicon.values()):
+        return ToxicityModel(lexicon)
 
-    is_built_in = F.col("term").isin(WORDS[ABUSE].split())
-    is_marker = (
-        ~F.col("term").isin(list(CLASS_OF))
-        & (F.col("first_text") < F.col("last_text"))
-        & (F.col("contexts") >= max(MIN_PRECISION, chance) * (F.col("contexts") + F.col("clean")))
-        & (F.col("evidence") >= MIN_EVIDENCE)
-    )
-    weight = F.least(F.ln((F.col("toxic") + 0.5) / (F.col("clean") + 0.5)), F.lit(MAX_TERM_WEIGHT))
-    terms = words.unionByName(_stem_counts(words)).withColumn("evidence", _evidence(chance))
-    chosen = terms.where(is_built_in | is_marker).orderBy(is_built_in.desc(), F.desc("evidence"), "term")
-    return dict(chosen.limit(max_terms).select("term", weight).collect())
+    def count_and_rate(label: bool) -> Column:
+        def total(value: Column) -> Column:
+            return F.sum(F.when(F.col("toxic") == label, value).otherwise(0)) + 1
+
+        return F.struct(total(F.lit(1)), total(F.col("toxicity.n_doubtful")) / total(F.length("text")))
+
+    parsed = with_toxicity(examples, ToxicityModel(lexicon))
+    (n_toxic, toxic_rate), (n_clean, clean_rate) = parsed.agg(count_and_rate(True), count_and_rate(False)).first()
+    gain, loss = math.log(toxic_rate / clean_rate), toxic_rate - clean_rate
+    return ToxicityModel(lexicon, math.log(n_toxic / n_clean), gain, loss)
 
 
 def _examples(documents: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
@@ -117,24 +136,64 @@ def _stem_counts(words: DataFrame) -> DataFrame:
 
 def _evidence(chance: float) -> Column:
     """The log-likelihood ratio of a term's counts against a term that falls into toxic texts by chance."""
-    total = F.col("contexts") + F.col("clean")
+    toxic, clean = F.least("toxic", "contexts"), F.col("clean")
     return sum(
-        F.when(count > 0, count * F.ln(count / (total * share))).otherwise(0.0)
-        for count, share in ((F.col("contexts"), chance), (F.col("clean"), 1 - chance))
+        F.when(count > 0, count * F.ln(count / ((toxic + clean) * share))).otherwise(0.0)
+        for count, share in ((toxic, chance), (clean, 1 - chance))
     )
 
 
-def _score(clauses: list[tuple]) -> float:
-    chances = [probability for *_, probability in clauses]
-    return max(BACKGROUND_SCORE, *chances, 1 - math.prod(1 - chance for chance in chances if chance > 0.5))
+def _candidate_terms(examples: DataFrame, max_terms: int) -> list[Row]:
+    words = materialize(_word_counts(examples), "labelled_words")
+    toxic, clean = (count or 0 for count in words.agg(F.sum("toxic"), F.sum("clean")).first())
+    chance = (toxic + 1) / (toxic + clean + 2)
+
+    independent = F.least("toxic", "contexts")
+    is_built_in = F.col("term").isin(WORDS[ABUSE].split())
+    is_marker = (
+        ~F.col("term").isin(list(CLASS_OF))
+        & (F.col("first_text") < F.col("last_text"))
+        & (independent >= max(MIN_PRECISION, chance) * (independent + F.col("clean")))
+        & (F.col("evidence") >= MIN_EVIDENCE)
+    )
+    terms = words.unionByName(_stem_counts(words)).withColumn("evidence", _evidence(chance))
+    chosen = terms.where(is_built_in | is_marker).orderBy(is_built_in.desc(), F.desc("evidence"), "term")
+    return chosen.limit(max_terms).select("term", "toxic", "clean").collect()
+
+
+def _lexicon(candidates: Sequence[Row]) -> dict[str, Term]:
+    """Weigh the terms, leaving out each stem that adds more clean than toxic mentions to the longer terms."""
+    lexicon, covered = {}, defaultdict(int)
+    for term, toxic, clean in sorted(candidates, key=lambda row: (row.term.endswith(STEM_MARK), -len(row.term))):
+        added = toxic - clean - covered[term]
+        if added >= 0 or not term.endswith(STEM_MARK):
+            doubt = 0.0 if term in CLASS_OF else 0.5
+            plain = clean + doubt <= MAX_HARMLESS_SHARE * (toxic + clean)
+            lexicon[term] = Term(plain, min(math.log((toxic + 0.5) / (clean + 0.5)), MAX_TERM_WEIGHT))
+            for stem in stems_of(term.removesuffix(STEM_MARK)):
+                covered[stem] += added
+    return lexicon
+
+
+def _rate(text: str, grammar: AttackGrammar, model: ToxicityModel) -> tuple:
+    clauses = grammar.clauses(text)
+    probable = [clause for clause in clauses if clause.probability > 0.5]
+    n_doubtful = len({text[clause.start : clause.end] for clause in probable if not clause.plain})
+    log_odds = model.prior + n_doubtful * model.per_clause - len(text) * model.per_character
+    score = max(
+        BACKGROUND_SCORE,
+        *(clause.probability for clause in clauses if clause.plain),
+        1 - math.prod(1 - clause.probability for clause in probable if clause.plain),
+        (1 + math.tanh(log_odds / 2)) / 2 if n_doubtful else 0.0,
+    )
+    return score, n_doubtful, clauses
 
 
-def _toxicity(lexicon: Mapping[str, float]) -> Column:
-    grammar = AttackGrammar(lexicon)
+def _toxicity(model: ToxicityModel) -> Column:
+    grammar = AttackGrammar(model.lexicon)
 
     @F.arrow_udf(from_arrow_type(_TOXICITY))
     def parse_attacks(texts: pa.Array) -> pa.Array:
-        parsed = (grammar.clauses(text.as_py() or "") for text in texts)
-        return pa.array([(_score(clauses), clauses) for clauses in parsed], _TOXICITY)
+        return pa.array([_rate(text.as_py() or "", grammar, model) for text in texts], _TOXICITY)
 
     return parse_attacks("text")
