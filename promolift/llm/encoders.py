@@ -42,7 +42,9 @@ class JsonEncoder:
     def chunk(self, text: str, start: int, end: int) -> Chunk:
         encoding = self.tokenizer.encode(text[start:end], add_special_tokens=False)
         words, offsets = encoding.word_ids, encoding.offsets
-        firsts = (index for index in range(len(words) - 1, 0, -1) if words[index] != words[index - 1])
+        # Normalising can turn one character into two pre-tokens, and no offset lies between those.
+        apart = (index for index in range(1, len(words)) if offsets[index][0] >= offsets[index - 1][1])
+        firsts = (index for index in apart if words[index] != words[index - 1])
         return Chunk(start, end, encoding.ids, {start + offsets[index][0]: index for index in firsts})
 
     def count(self, texts: Sequence[str]) -> list[int]:
