@@ -99,11 +99,14 @@ def label_by_words(pages: DataFrame, segmenter: Segmenter, unwanted: Sequence[st
 
 
 def fit_url_model(examples: DataFrame, segmenter: Segmenter, smoothing: float = 0.1) -> UrlModel:
-    """Fit naive Bayes to all examples (url, blocked). Null labels are ignored, and unseen tokens weigh nothing."""
+    """Fit naive Bayes to all examples (url, blocked). Null labels are ignored, and unseen tokens weigh nothing.
+
+    An example counts once for each of its tokens, so that one endless URL cannot outweigh all others.
+    """
     blocked = F.col("blocked").cast("boolean")
     buckets = F.transform(_tokens(segmenter), lambda token: F.crc32(token) % _BUCKETS)
     # One more bucket, which every example is in, counts the examples in the same pass.
-    tokens = examples.select(blocked, F.explode(F.array_append(buckets, _BUCKETS)).alias("bucket"))
+    tokens = examples.select(blocked, F.explode(F.array_append(F.array_distinct(buckets), _BUCKETS)).alias("bucket"))
     counted = tokens.groupBy("bucket").agg(F.count_if(blocked), F.count_if(~blocked)).toArrow()
     counts = np.zeros((2, _BUCKETS + 1))
     counts[:, counted[0].to_numpy()] = [counted[1].to_numpy(), counted[2].to_numpy()]
