@@ -1,12 +1,16 @@
 """Reading the payload of an event, and adding up the money in it."""
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MONEY = "decimal(18,2)"
 
 # The cast alone would also take non-ASCII digits, and would stall a task on a giant exponent.
-_DECIMAL_NUMBER = r"^\s*+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?0*\d{1,4})?\s*+$"
+_MANTISSA = r"^\s*+[+-]?(?:\d++\.?\d*+|\.\d++)"
+_PLAIN_NUMBER = rf"{_MANTISSA}\s*+$"
+_WITH_EXPONENT = rf"{_MANTISSA}[eE]([+-]?\d++)\s*+$"
 
 
 def first_key(payload: Column) -> Column:
@@ -21,7 +25,17 @@ def first_value(payload: Column) -> Column:
 
 def to_money(text: Column) -> Column:
     """Decimal text rounded to cents, halves away from zero; null if unreadable or too large."""
-    return F.when(text.rlike(_DECIMAL_NUMBER), text.try_cast(MONEY))
+    magnitude = _magnitude(text)
+    scientific = F.when(magnitude < -2, F.lit(0).cast(MONEY)).when(magnitude <= 16, text.try_cast(MONEY))
+    return F.when(text.rlike(_PLAIN_NUMBER), text.try_cast(MONEY)).when(text.rlike(_WITH_EXPONENT), scientific)
+
+
+def _magnitude(text: Column) -> Column:
+    """The whole digits of a number with an exponent: 0 for tenths, -1 for cents, and minus infinity for zero."""
+    whole_digits = F.length(F.regexp_extract(text, r"^[\s+-]*+0*+(\d*+)", 1))
+    leading_zeros = F.length(F.regexp_extract(text, r"^[\s+0-]*+\.(0*+)", 1))
+    exponent = F.regexp_extract(text, _WITH_EXPONENT, 1).try_cast("double")
+    return F.when(text.rlike("^[^1-9eE]*+[eE]"), -math.inf).otherwise(whole_digits - leading_zeros + exponent)
 
 
 def total_money(amount: Column | str) -> Column:

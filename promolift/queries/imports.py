@@ -7,29 +7,28 @@ from promolift.operators.events import flatten, for_display
 from promolift.plans import ingest
 from promolift.plans.impact import impact_from_files
 from promolift.sources.feeds import ImportedFeed
-from promolift.sources.replay import OTHER_FEEDS, restore_files, with_origin
+from promolift.sources.replay import OTHER_FEEDS, RestoredFiles, restore_files
 from promolift.sources.scratch import scratch_location
 from promolift.sources.tables import read_table
 
 EVENT_COLUMNS = ("person", "event", "time", "value_label", "offer", "amount")
 
 
-def _delivery(spark: SparkSession, data_dir: str, *feeds: str) -> dict[str, str]:
+def _delivery(spark: SparkSession, data_dir: str, *feeds: str) -> RestoredFiles:
     archive = read_table(spark, data_dir, "feed_lines")
     wanted = archive.where(F.col("feed").isin(*feeds)) if feeds else archive
     return restore_files(wanted, scratch_location(spark, "delivery"))
 
 
 def _import_one(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
-    source = _delivery(spark, data_dir, feed)[feed]
-    return ingest.import_feed(spark, feed, source, scratch_location(spark, "imported"), with_origin).table
+    files, output = _delivery(spark, data_dir, feed), scratch_location(spark, "imported")
+    return ingest.import_feed(spark, feed, files.folders[feed], output, files.with_origin).table
 
 
 def _import_all(spark: SparkSession, data_dir: str) -> ImportedFeed:
     files, output = _delivery(spark, data_dir), scratch_location(spark, "imported")
-    return ingest.import_delivery(
-        spark, files["portfolio"], files["profile"], files["transcript"], output, files[OTHER_FEEDS], with_origin
-    )
+    sources = (files.folders[feed] for feed in ("portfolio", "profile", "transcript"))
+    return ingest.import_delivery(spark, *sources, output, files.folders[OTHER_FEEDS], files.with_origin)
 
 
 def import_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,4 +60,4 @@ def lift_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The impact table, computed and saved straight from raw catalogue and event files."""
     files = _delivery(spark, data_dir, "portfolio", "transcript")
     output = scratch_location(spark, "lift")
-    return impact_from_files(spark, files["portfolio"], files["transcript"], output, with_origin)
+    return impact_from_files(spark, files.folders["portfolio"], files.folders["transcript"], output, files.with_origin)

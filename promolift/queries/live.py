@@ -15,7 +15,7 @@ from promolift.models.scoring import scorable_offers
 from promolift.operators.events import flatten, for_display
 from promolift.queries.common import open_campaign
 from promolift.queries.imports import EVENT_COLUMNS
-from promolift.sources.replay import in_batches, restore_files, with_origin
+from promolift.sources.replay import in_batches, restore_files
 from promolift.sources.saved import SavedModel, SavedTable
 from promolift.sources.scratch import materialize, scratch_location
 from promolift.sources.tables import read_table
@@ -34,7 +34,8 @@ def stream_import_transcript(spark: SparkSession, data_dir: str) -> DataFrame:
     inbox, output = scratch_location(spark, "inbox"), scratch_location(spark, "live")
     archive = read_table(spark, data_dir, "feed_lines").where("feed = 'transcript'")
     for lines in in_batches(archive, "line_id", REPLAY_BATCHES):
-        catch_up(ingest.import_events(spark, restore_files(lines, inbox)["transcript"], output, with_origin))
+        files = restore_files(lines, inbox)
+        catch_up(ingest.import_events(spark, files.folders["transcript"], output, files.with_origin))
     return for_display(flatten(ingest.imported_events(spark, output).table), *EVENT_COLUMNS)
 
 

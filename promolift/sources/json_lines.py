@@ -1,7 +1,7 @@
 """Reading JSON-lines files strictly against a declared schema.
 
 Spark's JSON reader is forgiving: it takes a number for a string, ignores whatever trails an object
-and spreads an array over several rows. Lines are therefore read as text and parsed once with
+and spreads an array over several rows. Lines are therefore read as text and parsed with
 ``from_json``, in a way that tells every such case apart and keeps the text of a bad line.
 """
 
@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.readwriter import DataFrameReader
 from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import ArrayType, DataType, DoubleType, LongType, StringType, StructType, VariantType
+from pyspark.sql.types import ArrayType, DataType, DoubleType, MapType, StringType, StructType, VariantType
 
 SKIPPED, ACCEPTED, REJECTED = STATUSES = ("skipped", "accepted", "rejected")
 
@@ -19,6 +19,8 @@ _PARSER_OPTIONS = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
 }
+# All up to the next number that stands outside a string, and that number.
+_NEXT_NUMBER = r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)([\d.eE+-]++)'
 
 
 def read_lines(reader: DataFrameReader | DataStreamReader, location: str) -> DataFrame:
@@ -46,6 +48,15 @@ def _is_mistyped(value: Column, kind: DataType) -> Column:
     return F.lit(False)
 
 
+def _as_written(line: Column, name: str, parsed: Column) -> Column:
+    """A map of texts in which numbers read as the line spells them; the parser takes them through a double.
+
+    The line is parsed again with its numbers in quotes. Nested values keep their first reading.
+    """
+    quoted = F.from_json(F.regexp_replace(line, _NEXT_NUMBER, '$1"$2"'), f"`{name}` map<string,string>")[name]
+    return F.transform_values(quoted, lambda key, text: F.when(text.rlike(r"^[\[{]"), parsed[key]).otherwise(text))
+
+
 def parse_lines(lines: DataFrame, schema: StructType | None) -> DataFrame:
     """Give each line a ``status``, and the fields of ``schema`` if it is accepted.
 
@@ -56,13 +67,14 @@ def parse_lines(lines: DataFrame, schema: StructType | None) -> DataFrame:
     """
     fields = schema or StructType()
     text = F.col("line_text")
-    record = StructType().add("_seal", LongType())
+    record = StructType().add("_seal", StringType())
     for field in fields:
         record.add(field.name, _as_parsed(field.dataType))
     # The line is parsed as the first of two array elements. The second, a seal that the line cannot
-    # foresee, is reached only if the line is one complete value with nothing after it.
-    seal = F.xxhash64(text)
-    wrapped = F.concat(F.lit('{"records":['), text, F.lit(',{"_seal":'), seal.cast("string"), F.lit("}]}"))
+    # foresee, is reached only if the line is one complete value with nothing after it. It is read as
+    # text, which any value can be, so a line's own field of that name is as harmless as any other.
+    seal = F.xxhash64(text).cast("string")
+    wrapped = F.concat(F.lit('{"records":['), text, F.lit(',{"_seal":'), seal, F.lit("}]}"))
     envelope = StructType().add("records", ArrayType(record)).add("_fault", StringType())
     records = F.col("_parsed.records")
     own = F.get(records, 0)
@@ -76,11 +88,15 @@ def parse_lines(lines: DataFrame, schema: StructType | None) -> DataFrame:
 
     status = F.when(F.col("reason").isNull(), ACCEPTED).when(is_blank, SKIPPED).otherwise(REJECTED)
     is_accepted, is_rejected = F.col("status") == ACCEPTED, F.col("status") == REJECTED
+
+    def typed(name: str, kind: DataType) -> Column:
+        return _as_written(text, name, own[name]) if isinstance(kind, MapType) else own[name].try_cast(kind)
+
     return (
         lines.withColumn("_parsed", F.from_json(wrapped, envelope, _PARSER_OPTIONS))
         .withColumn("reason", F.lit("unknown feed") if schema is None else reason)
         .withColumn("status", status)
+        .withColumns({field.name: F.when(is_accepted, typed(field.name, field.dataType)) for field in fields})
         .withColumns({name: F.when(is_rejected, F.col(name)) for name in ("line_text", "reason")})
-        .withColumns({field.name: F.when(is_accepted, own[field.name].try_cast(field.dataType)) for field in fields})
         .drop("_parsed")
     )

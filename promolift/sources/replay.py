@@ -1,42 +1,57 @@
 """Turning stored tables back into arriving files, to re-import an archive or to backfill a stream."""
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from promolift.operators.skew import broadcast_if_small
 from promolift.schemas import FEEDS
+from promolift.session import concurrently
 from promolift.sources.folders import Folder
 
 OTHER_FEEDS = "other"
 
 
-def restore_files(archive: DataFrame, location: str) -> dict[str, str]:
-    """Write archived raw lines out as files again, and return the folder of each feed.
+@dataclass(frozen=True)
+class RestoredFiles:
+    """The folder of each feed, and the ``feed`` and ``file_name`` behind each ``file_key``."""
+
+    folders: dict[str, str]
+    names: DataFrame
+
+    def with_origin(self, lines: DataFrame) -> DataFrame:
+        """Give lines read from these files the feed and the file name that they had in the archive."""
+        key = F.substring_index(F.substring_index("file_path", "/file_key=", -1), "/", 1)
+        return lines.drop("feed", "file_name").withColumn("file_key", key).join(self.names, "file_key").drop("file_key")
+
+
+def restore_files(archive: DataFrame, location: str) -> RestoredFiles:
+    """Write archived raw lines out as files again, beside any that were restored there before.
 
     Lines of unknown feeds share the folder ``OTHER_FEEDS``. Every task writes its own piece of each
-    file, so a huge file is no burden; the pieces lie in a folder that ``with_origin`` can decode.
+    file, so a huge file is no burden. The pieces lie under a hash of the file's name, which suits
+    any file system however long or strange the name is.
     """
-    folders = {group: f"{location}/group={group}" for group in (*FEEDS, OTHER_FEEDS)}
-    archive.select(
-        F.when(F.col("feed").isin(*FEEDS), F.col("feed")).otherwise(OTHER_FEEDS).alias("group"),
-        # Hexadecimal, with a letter before it, is safe as a folder name whatever the name holds.
-        *(F.concat(F.lit("x"), F.hex(name)).alias(name) for name in ("feed", "file_name")),
-        F.coalesce("line_text", F.lit("")).alias("line_text"),
-    ).write.mode("append").partitionBy("group", "feed", "file_name").text(location)
-    for folder in folders.values():
-        Folder(archive.sparkSession, folder).create()
-    return folders
-
-
-def with_origin(lines: DataFrame) -> DataFrame:
-    """Give lines read from restored files the ``feed`` and ``file_name`` they had in the archive."""
-
-    def decoded(name: str) -> Column:
-        folder = F.substring_index(F.substring_index("file_path", f"/{name}=x", -1), "/", 1)
-        return F.unhex(folder).cast("string")
-
-    return lines.withColumns({name: decoded(name) for name in ("feed", "file_name")})
+    spark = archive.sparkSession
+    keyed = archive.withColumn("file_key", F.sha2(F.to_json(F.struct("feed", "file_name")), 256))
+    group = F.when(F.col("feed").isin(*FEEDS), F.col("feed")).otherwise(OTHER_FEEDS).alias("group")
+    lines = keyed.select(group, "file_key", F.coalesce("line_text", F.lit("")).alias("line_text"))
+    names = keyed.select("file_key", "feed", "file_name").distinct()
+
+    def list_names() -> DataFrame:
+        names.write.mode("append").parquet(f"{location}/names")
+        return broadcast_if_small(spark.read.schema(names.schema).parquet(f"{location}/names").distinct())
+
+    def write_files() -> dict[str, str]:
+        lines.write.mode("append").partitionBy("group", "file_key").text(f"{location}/files")
+        folders = {name: f"{location}/files/group={name}" for name in (*FEEDS, OTHER_FEEDS)}
+        for folder in folders.values():
+            Folder(spark, folder).create()
+        return folders
+
+    return RestoredFiles(*concurrently(spark, write_files, list_names))
 
 
 def in_batches(table: DataFrame, column: str, batches: int) -> Iterator[DataFrame]:
