@@ -7,6 +7,8 @@ from operator import or_
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from promolift.operators.bloom import possibly_among
+
 
 def newest(rows: DataFrame, key: Sequence[str], version: str) -> DataFrame:
     """One row per key, that of the highest version. Spark thins out each key before the shuffle."""
@@ -15,11 +17,11 @@ def newest(rows: DataFrame, key: Sequence[str], version: str) -> DataFrame:
 
 
 def newer_than_stored(updates: DataFrame, stored: DataFrame, key: str, version: str) -> DataFrame:
-    """The newest update of each key, unless the stored row has that version or a later one.
+    """The newest update of each key, unless a stored row has that version or a later one.
 
     Applying only these makes an upsert indifferent to repeats and to the order of deliveries.
     """
-    held = stored.where(F.col(version).isNotNull()).select(key, F.col(version).alias("_held"))
+    held = stored.where(F.col(version).isNotNull()).groupBy(key).agg(F.max(version).alias("_held"))
     is_newer = F.col("_held").isNull() | (F.col(version) > F.col("_held"))
     return newest(updates, [key], version).join(held, key, "left").where(is_newer).drop("_held")
 
@@ -33,7 +35,8 @@ def merged_log(transcript: DataFrame, updates: DataFrame) -> DataFrame:
 
 def touched_persons(transcript: DataFrame, updates: DataFrame) -> DataFrame:
     """The persons that an update names, and those whose events it replaces."""
-    replaced = transcript.join(updates.select("event_id").distinct(), "event_id", "left_semi")
+    ids = updates.select("event_id")
+    replaced = possibly_among(transcript, ids, "event_id").join(ids.distinct(), "event_id", "left_semi")
     return updates.select("person").union(replaced.select("person")).where("person IS NOT NULL").distinct()
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from promolift.operators.events import flatten, is_purchase
 from promolift.operators.updates import newer_than_stored
 from promolift.sources.saved import SavedTable
+from promolift.sources.scratch import materialize
 
 
 def save_split_events(transcript: DataFrame, location: str) -> tuple[DataFrame, DataFrame]:
@@ -19,18 +20,28 @@ def save_split_events(transcript: DataFrame, location: str) -> tuple[DataFrame,
 
 
 def store_log(transcript: DataFrame, location: str) -> None:
-    """Start the stored log. Its rows have no ``batch_no`` until an update replaces them."""
-    SavedTable(transcript.sparkSession, location).save(transcript.withColumn("batch_no", F.lit(None).cast("int")))
+    """Start the stored log. Its rows have no ``batch_no``, and lie apart, until an update replaces them."""
+    original = transcript.withColumn("batch_no", F.lit(None).cast("int"))
+    SavedTable(transcript.sparkSession, location).save(original, partition_by=["batch_no"])
 
 
 def apply_batch(updates: DataFrame, location: str) -> None:
-    """Upsert whole events by id, writing only them. Repeats and order of batches make no difference."""
+    """Upsert whole events by id, writing only them. Repeats and order of batches make no difference.
+
+    Only rows of this batch or a later one can overrule an update. So the original log is never
+    opened, and when batches come in order, the files' statistics rule out all earlier changes too.
+    """
     log = SavedTable(updates.sparkSession, location)
-    log.upsert(newer_than_stored(updates, log.load(), "event_id", "batch_no"), ["event_id"])
+    rivals = log.written_rows().where(F.col("batch_no") >= updates.agg(F.min("batch_no")).first()[0])
+    log.upsert(newer_than_stored(updates, rivals, "event_id", "batch_no"), ["event_id"])
 
 
 def apply_batches(updates: DataFrame, location: str) -> DataFrame:
-    """Apply the deliveries in ``updates`` one after the other, and return the merged log."""
-    for (number,) in sorted(updates.select("batch_no").distinct().collect()):
-        apply_batch(updates.where(F.col("batch_no") == number), location)
+    """Apply the deliveries in ``updates`` one after the other, and return the merged log.
+
+    The updates are first filed by delivery, so that each step reads only its own.
+    """
+    filed = materialize(updates, "deliveries", partition_by=["batch_no"])
+    for (number,) in filed.select("batch_no").distinct().orderBy("batch_no").toLocalIterator():
+        apply_batch(filed.where(F.col("batch_no") == number), location)
     return SavedTable(updates.sparkSession, location).load()

@@ -27,6 +27,10 @@ class Folder:
         entries = self._files.listStatus(self._root, self._api.GlobFilter(pattern))
         return [entry.getPath().getName() for entry in entries]
 
+    def size(self, name: str) -> int:
+        """The bytes of all files at or below an entry."""
+        return self._files.getContentSummary(self._api.Path(self._root, name)).getLength()
+
     def read_text(self, name: str) -> str | None:
         """The content of a small file, or None if there is no such file."""
         path = self._api.Path(self._root, name)

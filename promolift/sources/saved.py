@@ -7,6 +7,7 @@ a half-written one, and a job may read the very table that it replaces. Nothing
 """
 
 import json
+import math
 import re
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
@@ -18,8 +19,8 @@ from pyspark.sql.types import StructType
 
 from promolift.sources.folders import Folder
 
-# A table is rewritten whole once this many changes have piled up on top of it.
-MAX_CHANGES = 24
+# Changes of similar size are merged once there are this many, so that readers open few folders.
+MERGE_AT = 12
 
 
 class NothingSavedError(FileNotFoundError):
@@ -31,10 +32,14 @@ class NothingSavedError(FileNotFoundError):
 
 @dataclass(frozen=True)
 class Version:
+    """A merged change stands for all from number ``replaces_from`` on, and its ``size`` is their bytes together."""
+
     number: int
     data: str
     is_change: bool
     notes: dict
+    size: int = 0
+    replaces_from: int | None = None
 
 
 class SavedResult:
@@ -59,17 +64,21 @@ class SavedResult:
 
     def superseded(self) -> list[str]:
         """Folders that no new reader needs any more."""
-        oldest_needed = self._current()[0].number
-        return [f"{self.location}/v{number:06}" for number in self._numbers() if number < oldest_needed]
+        needed = [version.number for version in self._current()]
+        unneeded = (number for number in self._numbers() if number < needed[-1] and number not in needed)
+        return [f"{self.location}/v{number:06}" for number in unneeded]
 
     def _numbers(self) -> list[int]:
         return sorted(int(name[1:]) for name in self._folder.names("v*") if re.fullmatch(r"v[0-9]{6,}", name))
 
     def _versions(self) -> Iterator[Version]:
-        """Finished versions, newest first."""
+        """Finished versions, newest first, without the changes that a later one has merged."""
+        below = math.inf
         for number in reversed(self._numbers()):
-            if text := self._folder.read_text(f"v{number:06}/notes.json"):
-                yield Version(number, f"{self.location}/v{number:06}/data", **json.loads(text))
+            if number < below and (text := self._folder.read_text(f"v{number:06}/notes.json")):
+                version = Version(number, f"{self.location}/v{number:06}/data", **json.loads(text))
+                below = version.replaces_from or number
+                yield version
 
     def _current(self) -> list[Version]:
         """The last whole version, followed by the changes made since."""
@@ -83,10 +92,15 @@ class SavedResult:
     def _next_number(self) -> int:
         return max(self._numbers(), default=0) + 1
 
-    def _publish(self, write: Callable[[str], None], notes: dict, is_change: bool = False) -> None:
+    def _publish(
+        self, write: Callable[[str], None], notes: dict, is_change: bool = False, replaces: Sequence[Version] = ()
+    ) -> None:
         name = f"v{self._next_number():06}"
         write(f"{self.location}/{name}/data")
-        self._folder.write_text(f"{name}/notes.json", json.dumps({"is_change": is_change, "notes": notes}))
+        size = sum(version.size for version in replaces) or self._folder.size(name)
+        oldest = min((version.replaces_from or version.number for version in replaces), default=None)
+        facts = {"is_change": is_change, "notes": notes, "size": size, "replaces_from": oldest}
+        self._folder.write_text(f"{name}/notes.json", json.dumps(facts))
 
 
 class SavedModel(SavedResult):
@@ -103,7 +117,8 @@ class SavedTable(SavedResult):
 
     def save(self, rows: DataFrame, partition_by: Sequence[str] = (), **notes) -> DataFrame:
         """Replace the whole table, and return it as saved."""
-        self._publish(rows.write.partitionBy(*partition_by).parquet, {**notes, "schema": rows.schema.jsonValue()})
+        layout = {"schema": rows.schema.jsonValue(), "partition_by": list(partition_by)}
+        self._publish(rows.write.partitionBy(*partition_by).parquet, notes | layout)
         return self.load()
 
     def append(self, rows: DataFrame, **notes) -> None:
@@ -128,22 +143,55 @@ class SavedTable(SavedResult):
     def load(self) -> DataFrame:
         """The table as it is now. Later writes do not affect the returned DataFrame."""
         base, *later = self._current()
-        key = later[0].notes["key"] if later else []
+        rows = self._read([base])
+        if not later:
+            return rows
+        key, changes = later[0].notes["key"], self._read(later)
         if not key:
-            return self._read([base, *later])
-        rows, changes = self._read([base]), self._read(later)
-        newest = changes.withColumn("_rank", F.rank().over(Window.partitionBy(key).orderBy(F.desc("_version"))))
+            return rows.unionByName(changes)
         untouched = rows.join(changes.select(key), key, "left_anti").select(rows.columns)
-        return untouched.unionByName(newest.where("_rank = 1 AND _live").select(rows.columns))
+        return untouched.unionByName(_newest(changes, key).where("_live").select(rows.columns))
+
+    def written_rows(self) -> DataFrame:
+        """The current rows and some that upserts have replaced. Unlike ``load``, this takes no join."""
+        base, *later = self._current()
+        rows = self._read([base])
+        if not later or not later[0].notes["key"]:
+            return self.load()
+        return rows.unionByName(self._read(later).where("_live").select(rows.columns))
 
     def _read(self, versions: Sequence[Version]) -> DataFrame:
         schema = StructType.fromJson(versions[-1].notes["schema"])
         return self.spark.read.schema(schema).parquet(*(version.data for version in versions))
 
     def _add_change(self, rows: DataFrame, key: list[str], notes: dict) -> None:
-        earlier = self._current()[1:]
-        if any(version.notes["key"] != key for version in earlier):
+        if any(version.notes["key"] != key for version in self._current()[1:]):
             raise ValueError(f"{self.location} holds changes by another key; save it whole first")
-        self._publish(rows.write.parquet, {**notes, "key": key, "schema": rows.schema.jsonValue()}, is_change=True)
-        if len(earlier) + 1 >= MAX_CHANGES:
-            self.save(self.load(), **notes)
+        change_notes = {**notes, "key": key, "schema": rows.schema.jsonValue()}
+        self._publish(rows.write.parquet, change_notes, is_change=True)
+
+        base, *later = self._current()
+        due = _outgrown([base, *later] if key else later)
+        if len(due) < MERGE_AT:
+            return
+        if due[0] is base:
+            self.save(self.load(), base.notes.get("partition_by", ()), **notes)
+        else:
+            merged = _newest(self._read(due), key) if key else self._read(due).hint("rebalance")
+            self._publish(merged.write.parquet, change_notes, is_change=True, replaces=due)
+
+
+def _newest(changes: DataFrame, key: Sequence[str]) -> DataFrame:
+    rank = F.rank().over(Window.partitionBy(key).orderBy(F.desc("_version")))
+    return changes.withColumn("_rank", rank).where("_rank = 1").drop("_rank")
+
+
+def _outgrown(versions: Sequence[Version]) -> Sequence[Version]:
+    """The versions from the first one that is no larger than all after it together.
+
+    Merging only these at least doubles what a row lies in, so it is rewritten a logarithmic number of times.
+    """
+    for place, version in enumerate(versions):
+        if version.size <= sum(later.size for later in versions[place + 1 :]):
+            return versions[place:]
+    return []

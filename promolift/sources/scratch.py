@@ -3,6 +3,7 @@
 import tempfile
 import threading
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -41,11 +42,11 @@ def scratch_location(spark: SparkSession, purpose: str) -> str:
     return f"{own.location}/{purpose}"
 
 
-def materialize(table: DataFrame, purpose: str) -> DataFrame:
+def materialize(table: DataFrame, purpose: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute ``table`` once into scratch Parquet files, for results that are read several times."""
     spark = table.sparkSession
     location = scratch_location(spark, purpose)
-    table.write.parquet(location)
+    table.write.partitionBy(*partition_by).parquet(location)
     return spark.read.schema(table.schema).parquet(location)
 
 

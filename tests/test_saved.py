@@ -4,6 +4,7 @@ import math
 from pathlib import Path
 from unittest.mock import Mock
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -47,9 +48,9 @@ def test_a_failed_write_leaves_the_saved_table_and_other_files_alone(spark, loca
     assert bystander.read_text() == "keep"
 
 
-@pytest.mark.parametrize("max_changes", [2, 24])
-def test_upserts_replace_and_clear_whole_keys(spark, location, pairs, monkeypatch, max_changes):
-    monkeypatch.setattr(saved, "MAX_CHANGES", max_changes)
+@pytest.mark.parametrize("merge_at", [2, 12])
+def test_upserts_replace_and_clear_whole_keys(spark, location, pairs, monkeypatch, merge_at):
+    monkeypatch.setattr(saved, "MERGE_AT", merge_at)
     table = SavedTable(spark, location)
     table.upsert(pairs(("a", 1.0), ("a", 2.0), ("b", 3.0), ("c", 4.0), ("d", 5.0)), ["key"])
     table.upsert(pairs(("a", 6.0), ("e", 7.0)), ["key"], clear=pairs(("a", None), ("b", None), ("c", None)))
@@ -68,6 +69,34 @@ def test_appends_keep_repeats_and_do_not_mix_with_upserts(spark, location, pairs
     assert_rows(table.load(), [("a", 1.0)] * 3)
 
 
+@pytest.mark.parametrize("by_key", [False, True])
+def test_rows_written_follow_the_size_of_the_changes_and_not_of_the_table(spark, location, pairs, by_key):
+    table, expected = SavedTable(spark, location), {str(number): 0.0 for number in range(200_000)}
+    table.save(pairs(*expected.items()))
+    for batch in range(1, 61):
+        rows = {str(5 * batch + place if by_key else -10 * batch - place): float(batch) for place in range(10)}
+        expected |= rows
+        if by_key:
+            table.upsert(pairs(*rows.items()).coalesce(1), ["key"], pairs((str(5 * batch - 1), None)), batch=batch)
+            del expected[str(5 * batch - 1)]
+        else:
+            table.append(pairs(*rows.items()).coalesce(1), batch=batch)
+    written = sum(pq.read_metadata(file).num_rows for file in Path(location).rglob("*.parquet"))
+    assert written - 200_000 <= 4 * 600
+    assert len(list(Path(location).iterdir())) - len(table.superseded()) <= saved.MERGE_AT + 2
+    assert table.note("batch") == 60 and sorted(table.load().collect()) == sorted(expected.items())
+
+
+def test_upserts_are_folded_into_the_table_once_they_outweigh_it(spark, location, pairs, monkeypatch):
+    monkeypatch.setattr(saved, "MERGE_AT", 3)
+    table = SavedTable(spark, location)
+    table.save(pairs(("a", 1.0)), partition_by=["x"])
+    for key in "bc":
+        table.upsert(pairs((key, 2.0)), ["key"])
+    assert len(table.superseded()) == 3 and Path(table.latest().data, "x=2.0").is_dir()
+    assert_rows(table.load(), [("a", 1.0), ("b", 2.0), ("c", 2.0)])
+
+
 def test_scratch_tables_lie_in_the_configured_folder(spark):
     files = materialize(spark.range(3), "numbers").inputFiles()
     assert files and all(spark.conf.get("spark.checkpoint.dir") in name for name in files)

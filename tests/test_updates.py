@@ -1,5 +1,7 @@
 """Upserts and refreshes give the result of starting over, and can be repeated."""
 
+from pathlib import Path
+
 import pytest
 
 from promolift.operators.lift import offer_impact
@@ -40,6 +42,18 @@ def test_batches_may_come_twice_and_in_any_order(spark, campaign, location):
     )
 
 
+def test_applying_batches_never_opens_the_original_log(spark, campaign, location):
+    transcript, updates, _ = campaign
+    event_log.store_log(transcript, location)
+    originals = {file: file.read_bytes() for file in Path(location).rglob("*.parquet")}
+    for file in originals:
+        file.write_text("made unreadable for the test")
+    event_log.apply_batches(updates, location)
+    for file, content in originals.items():
+        file.write_bytes(content)
+    assert_rows(SavedTable(spark, location).load(), merged_log(transcript, updates).select(updates.columns))
+
+
 def test_the_saved_impact_is_served_until_an_update_is_asked_for(campaign, location):
     transcript, _, portfolio = campaign
     with pytest.raises(NothingSavedError):
