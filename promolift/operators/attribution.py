@@ -13,6 +13,7 @@ from promolift.functions.payload import total_money
 from promolift.operators import events, influence
 from promolift.operators.skew import lookup_join
 from promolift.schemas import NO_OFFER
+from promolift.sources.scratch import materialize
 
 ACTIVITY_KEY = ("person", "offer", "hour")
 
@@ -23,16 +24,20 @@ def tally_activity(transcript: DataFrame) -> DataFrame:
     Rows with an ``hour`` hold a person's ``purchases`` and ``spend`` in that hour. Rows with an
     ``offer`` hold the person's step tallies for that offer.
     """
-    is_purchase = events.is_purchase()
     return (
-        events.flatten(transcript)
-        .where(events.is_placed() & (is_purchase | events.is_offer_event()))
-        .withColumn("hour", F.when(is_purchase, F.col("time")))
+        events.placed_events(transcript)
+        .withColumn("hour", F.when(events.is_purchase(), F.col("time")))
         .groupBy(*ACTIVITY_KEY)
         .agg(F.count("hour").alias("purchases"), total_money("amount").alias("spend"), *influence.step_tallies())
     )
 
 
+def hourly_spend(transcript: DataFrame) -> DataFrame:
+    """The exact ``spend`` of each person in each ``hour`` in which they bought."""
+    by_hour = events.purchases(transcript).groupBy("person", F.col("time").alias("hour"))
+    return by_hour.agg(total_money("amount").alias("spend"))
+
+
 def merge_activity(parts: DataFrame) -> DataFrame:
     """Add up the activity of several parts of a log to the activity of the whole."""
     tallies = [name for name in parts.columns if name not in ACTIVITY_KEY]
@@ -69,11 +74,18 @@ def offer_or_none(name: str = "offer") -> Column:
 
 
 def attribute_purchases(transcript: DataFrame, portfolio: DataFrame) -> DataFrame:
-    """Every single purchase with the offer that influenced it. Look-alike purchases stay separate."""
-    stretches = influence.credited_stretches(influence.influence_periods(transcript, portfolio))
+    """Every single purchase with the offer that influenced it. Look-alike purchases stay separate.
+
+    One scan of the log finds both the influence periods and who buys so much as to need salting,
+    and a second one attributes the purchases.
+    """
+    tallies = events.placed_events(transcript).groupBy("person", "offer")
+    tallies = materialize(tallies.agg(F.count("*").alias("count"), *influence.step_tallies()), "tallies")
+    stretches = influence.credited_stretches(influence.with_period(tallies.where("offer IS NOT NULL"), portfolio))
     bought = events.purchases(transcript).select("event_id", "person", "time", "time_days", "amount")
     is_inside = F.expr("time >= start AND time < stop")
-    return lookup_join(bought, stretches, "person", spread_by="event_id", condition=is_inside).select(
+    counts = tallies.where("offer IS NULL")
+    return lookup_join(bought, stretches, "person", spread_by="event_id", condition=is_inside, counts=counts).select(
         "event_id",
         "person",
         "time_days",

@@ -49,6 +49,11 @@ def offer_events(transcript: DataFrame) -> DataFrame:
     return flatten(transcript).where(is_placed() & is_offer_event())
 
 
+def placed_events(transcript: DataFrame) -> DataFrame:
+    """Both ``purchases`` and ``offer_events``, in one scan."""
+    return flatten(transcript).where(is_placed() & (is_purchase() | is_offer_event()))
+
+
 def for_display(events: DataFrame, *columns: str) -> DataFrame:
     """The given columns of flattened events, with the amount as a plain number."""
     return events.withColumn("amount", F.col("amount").cast("double")).select(*columns)

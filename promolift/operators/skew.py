@@ -30,16 +30,18 @@ def lookup_join(
     how: str = "left",
     condition: Column | None = None,
     rows_per_salt: int = ROWS_PER_SALT,
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """Left or inner join to a table with few rows per key, salting the keys that are hot in ``rows``.
 
     A hot key's rows are dealt over several tasks by the hash of ``spread_by``, and only that key's
     lookup rows are copied. The broadcast list of hot keys has at most ``MAX_SALTED_KEYS`` entries.
     A key that misses the list holds a tiny share of the rows, and joins unsalted with equal result.
+    ``rows`` is read twice, unless ``counts`` already has the ``count`` of its rows for each key.
     """
     hot = F.broadcast(
-        rows.groupBy(key)
-        .agg(F.ceil(F.count("*") / rows_per_salt).alias("_salts"))
+        (rows.groupBy(key).count() if counts is None else counts)
+        .select(key, F.ceil(F.col("count") / rows_per_salt).alias("_salts"))
         .where("_salts > 1")
         .orderBy(F.desc("_salts"), key)
         .limit(MAX_SALTED_KEYS)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from promolift.operators.attribution import tally_activity
+from promolift.operators.bloom import possibly_among
 from promolift.operators.lift import impact_of_activity, offer_impact
 from promolift.operators.updates import merged_log, touched_persons
 from promolift.plans.ingest import Relabel, import_feeds
@@ -35,13 +36,15 @@ def rewrite_members(table: SavedTable, persons: DataFrame, activity: DataFrame,
 def refresh_impact(transcript: DataFrame, updates: DataFrame, portfolio: DataFrame, location: str) -> DataFrame:
     """Bring the saved impact of ``transcript`` up to date with ``updates``; return who was redone.
 
-    Only the touched members are recomputed and written. Repeating the call changes nothing.
+    Only the touched members' events are shuffled, and only their rows written.
+    Repeating the call changes nothing.
     """
     table = SavedTable(transcript.sparkSession, location)
     if not table.exists():
         raise NothingSavedError(location)
     touched = materialize(touched_persons(transcript, updates), "touched-members")
-    # Nobody is a hot key once the log is tallied. If few are touched, Spark picks them at the scan.
-    activity = tally_activity(merged_log(transcript, updates)).join(touched, "person", "left_semi")
+    histories = merged_log(possibly_among(transcript, touched, "person"), updates)
+    # The exact choice can wait until the histories are tallied, when nobody is a hot key any more.
+    activity = tally_activity(histories).join(touched, "person", "left_semi")
     rewrite_members(table, touched, activity, portfolio)
     return touched

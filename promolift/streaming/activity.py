@@ -1,0 +1,69 @@
+"""Each member's activity as keyed streaming state, so that a batch costs only as much as its own members.
+
+The state of a member is a count and a total for each hour with purchases, and for each offer and
+step. That bounds it by the length of the campaign, however many events a guest card has.
+"""
+
+from collections import Counter
+from collections.abc import Iterable, Iterator
+
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from promolift.operators import events
+from promolift.operators.attribution import ACTIVITY_KEY, merge_activity
+from promolift.operators.influence import STEPS
+from promolift.schemas import TRANSACTION
+
+_SUBJECT = "event string, offer string, hour long"
+_TOTAL = "decimal(38,2)"
+_HISTORY = f"subjects array<string>, counts array<long>, totals array<{_TOTAL}>"
+
+
+def changed_histories(transcript: DataFrame) -> DataFrame:
+    """In every batch of an event stream, one row for each person in it, with their whole history so far."""
+
+    def combine(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A stream allows no aggregation ahead of keyed state, so a hot member is summed within each task here."""
+        for batch in batches:
+            groups = pa.Table.from_batches([batch]).group_by(["person", "subject"], use_threads=False)
+            yield from groups.aggregate([("total", "count"), ("total", "sum")]).to_batches()
+
+    def remember(key: tuple, parts: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        subjects, *figures = state.get if state.exists else ([], [], [])
+        counts, totals = (Counter(dict(zip(subjects, each))) for each in figures)
+        for part in parts:
+            for subject, count, total in zip(part.subject, part.total_count, part.total_sum):
+                counts[subject] += count
+                totals[subject] += total
+        history = {"subjects": list(counts), "counts": list(counts.values()), "totals": list(totals.values())}
+        state.update(tuple(history.values()))
+        yield pd.DataFrame([{"person": key[0], **history}])
+
+    is_purchase = events.is_purchase()
+    subject = F.to_json(F.struct("event", "offer", F.when(is_purchase, F.col("time")).alias("hour")))
+    total = F.zeroifnull(F.when(is_purchase, F.col("amount")).otherwise(F.col("time"))).cast(_TOTAL)
+    return (
+        events.placed_events(transcript)
+        .select("person", subject.alias("subject"), total.alias("total"))
+        .mapInArrow(combine, f"person string, subject string, total_count long, total_sum {_TOTAL}")
+        .groupBy("person")
+        .applyInPandasWithState(remember, f"person string, {_HISTORY}", _HISTORY, "update", GroupStateTimeout.NoTimeout)
+    )
+
+
+def as_activity(histories: DataFrame) -> DataFrame:
+    """The rows that ``tally_activity`` would give for all events of these persons."""
+    entries = histories.select("person", F.inline(F.arrays_zip("subjects", "counts", "totals")))
+    entries = entries.withColumn("subject", F.from_json("subjects", _SUBJECT)).select("*", "subject.*")
+
+    def own(label: str, figure: str):
+        return F.when(F.col("event") == label, F.col(figure)).otherwise(0)
+
+    tallies = {"purchases": own(TRANSACTION, "counts"), "spend": own(TRANSACTION, "totals").cast("decimal(28,2)")}
+    for step, label in STEPS.items():
+        tallies |= {f"{step}_count": own(label, "counts"), f"{step}_sum": own(label, "totals").cast("double")}
+    return merge_activity(entries.withColumns(tallies).select(*ACTIVITY_KEY, *tallies))

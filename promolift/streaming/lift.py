@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from promolift.operators import influence
-from promolift.operators.attribution import merge_activity, tally_activity
 from promolift.plans.impact import rewrite_members
 from promolift.sources.saved import SavedTable
+from promolift.streaming.activity import as_activity, changed_histories
 from promolift.streaming.runs import checkpointed
 
 
@@ -26,17 +26,17 @@ def track_offer_windows(events: DataFrame, portfolio: DataFrame, output: str) ->
 def track_offer_impact(events: DataFrame, portfolio: DataFrame, output: str) -> DataStreamWriter:
     """Keep the impact table at ``output`` equal to that of all events so far.
 
-    Each batch is tallied and appended to the ``activity`` table below ``output``, once. The members
-    in the batch are then redone from all their tallies; raw events are never read a second time.
+    The members in a batch are redone from their tallies, which are looked up in the stream's state.
+    Neither raw events nor anybody else's tallies are read again, and a repeated batch does no harm.
     """
 
-    def store(arrived: DataFrame, batch: int) -> None:
-        spark = arrived.sparkSession
-        history = SavedTable(spark, f"{output}/activity")
-        if history.note("batch", -1) < batch:
-            history.append(tally_activity(arrived), batch=batch)
-        persons = arrived.select("person").dropna().distinct()
-        activity = merge_activity(history.load().join(persons, "person", "left_semi"))
-        rewrite_members(SavedTable(spark, output), persons, activity, portfolio, batch=batch)
-
-    return checkpointed(events, output).foreachBatch(store)
+    def store(changed: DataFrame, batch: int) -> None:
+        table = SavedTable(changed.sparkSession, output)
+        # The batch is read twice, but its state must be updated only once.
+        changed.persist()
+        try:
+            rewrite_members(table, changed.select("person"), as_activity(changed), portfolio, batch=batch)
+        finally:
+            changed.unpersist()
+
+    return checkpointed(changed_histories(events), output).outputMode("update").foreachBatch(store)

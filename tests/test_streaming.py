@@ -53,6 +53,22 @@ def test_offer_impact_follows_the_log_and_drops_outdated_rows(spark, tmp_path):
     assert persons == [{"p"}, {"p", "q"}, {"q"}]
 
 
+def test_a_batch_touches_only_the_history_of_its_own_members(spark, tmp_path):
+    inbox, output, portfolio = str(tmp_path / "inbox"), str(tmp_path / "output"), catalogue(spark, o=1.0)
+    everybody = {f"p{number}": "t0:2 r24:o v24:o t30:6" for number in range(50)}
+    progress = []
+    for batch in (everybody, {"p7": "t1:9999999999999999.99 t1:-9999999999999998 t30:x " * 1_000}):
+        log(spark, **batch).coalesce(1).write.mode("append").parquet(inbox)
+        job = lift.track_offer_impact(event_stream(spark, inbox), portfolio, output)
+        query = job.trigger(availableNow=True).start()
+        query.awaitTermination()
+        progress += [(each.numRowsTotal, each.numRowsUpdated) for each in query.lastProgress.stateOperators]
+    assert progress == [(50, 50), (50, 1)]
+    stored = SavedTable(spark, output)
+    assert {row.person for row in spark.read.parquet(stored.latest().data).collect()} == {"p7"}
+    assert_rows(stored.load(), offer_impact(spark.read.parquet(inbox), portfolio))
+
+
 def test_landed_lines_are_imported_once_each(spark, tmp_path, location):
     inbox = Path(tmp_path, "inbox")
     inbox.mkdir()
