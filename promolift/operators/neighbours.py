@@ -39,6 +39,8 @@ _AXES = (*FEATURE_BITS, "days")
 _GAP = ("point_key", "feature")
 _MIN_GROUP_BITS = 4
 _CURVE_BITS = 10
+# The search treats larger values as this one, so donors beyond it tie in rank.
+_LARGEST = 1e150
 
 
 def point_key() -> Column:
@@ -82,12 +84,20 @@ def nearest_donors(receivers: DataFrame, donors: DataFrame, k: int = NEIGHBOURS,
             *_GAP,
             "donor_rank",
             "donor_id",
-            (F.sqrt(F.col("score") / 3) / DAYS_PER_MONTH).alias("distance"),
+            _distance().alias("distance"),
             gives[F.col("feature")].alias("donor_value"),
         )
     )
 
 
+def _distance() -> Column:
+    """The distance behind a score. An income too large to be squared outweighs all else, and is used as it is."""
+    is_huge = F.expr(f"space & {FEATURE_BITS['income']} != 0 AND greatest(abs(income), abs(own_income)) > {_LARGEST}")
+    by_income = F.expr("abs(income - own_income) * sqrt(4 / (1 + bit_count(space & 7)))")
+    by_score = F.sqrt(F.col("score") / 3) / DAYS_PER_MONTH
+    return F.when(is_huge & (F.col("income") != F.col("own_income")), by_income).otherwise(by_score)
+
+
 def _score_terms(difference: str) -> tuple[str, str]:
     """The part of a score that is due to income, and the rest, given the difference along axis ``{0}``.
 
@@ -101,7 +111,7 @@ def _score_terms(difference: str) -> tuple[str, str]:
 def _at() -> Column:
     """Where a row lies in its space. Features that are not shared count as 0, and squares stay finite."""
     shared = (
-        f"IF(space & {bit} = 0, 0, least(greatest({name}, -1e150), 1e150)) AS {name}"
+        f"IF(space & {bit} = 0, 0, least(greatest({name}, -{_LARGEST}), {_LARGEST})) AS {name}"
         for name, bit in FEATURE_BITS.items()
     )
     return F.expr(f"struct({', '.join(shared)}, rint(months_since_join * {DAYS_PER_MONTH}) AS days) AS at")
@@ -156,7 +166,8 @@ def _start_searches(receivers: DataFrame) -> DataFrame:
         .selectExpr("*", "explode(sequence(1, 7)) AS offered")
         .where("known & bit = 0 AND offered & bit != 0")
         .selectExpr("*", "8 * offered + (offered & known) AS space")
-        .select(*_GAP, "space", _at(), F.col("space").cast("long").alias("group"), F.lit(math.inf).alias("bound"))
+        .select(*_GAP, "space", _at(), F.col("income").alias("own_income"))
+        .withColumns({"group": F.col("space").cast("long"), "bound": F.lit(math.inf)})
     )
 
 

@@ -1,27 +1,24 @@
-"""Expanding rows by a short list of options, such as members by the offers they could be sent."""
-
-import math
-from functools import reduce
+"""The cross join of many rows with a list of options, such as members with the offers they could be sent."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-OPTIONS_PER_PAGE = 10_000
+from promolift.session import parallelism
+
+MAX_PACKED_OPTIONS = 10_000
 
 
-def pair_with_each(rows: DataFrame, options: DataFrame, per_page: int = OPTIONS_PER_PAGE) -> DataFrame:
-    """One row for each row and option, for results that are defined as exactly that.
+def pair_with_each(rows: DataFrame, options: DataFrame, max_packed: int = MAX_PACKED_OPTIONS) -> DataFrame:
+    """One row for each row and option. It is meant for options that do not grow with the rows.
 
-    The options are counted first and travel to the tasks as an array, so ``rows`` is expanded where
-    it lies, without a shuffle. A longer list goes in several pages of about ``per_page`` each.
+    The options are counted first. Up to ``max_packed`` travel through the driver as one array, so
+    that ``rows`` is expanded where it lies. More never touch the driver: the rows are dealt into
+    lanes, and a shuffle brings each lane a copy of the options.
     """
-    pages = max(1, math.ceil(options.count() / per_page))
-    page = F.pmod(F.xxhash64(*options.columns), F.lit(pages))
-    packed = F.collect_list(F.struct(*options.columns))
-    expanded = (
-        rows.withColumn("_options", options.where(page == number).agg(packed).scalar()).select(
-            *rows.columns, F.inline("_options")
-        )
-        for number in range(pages)
-    )
-    return reduce(DataFrame.unionByName, expanded)
+    if options.count() <= max_packed:
+        packed = options.agg(F.collect_list(F.struct(*options.columns))).scalar()
+        return rows.withColumn("_options", packed).select(*rows.columns, F.inline("_options"))
+    lanes = 4 * parallelism(rows.sparkSession)
+    dealt = rows.withColumn("_lane", F.pmod(F.hash(*rows.columns), F.lit(lanes)))
+    copies = options.withColumn("_lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
+    return dealt.join(copies.hint("merge"), "_lane").drop("_lane")

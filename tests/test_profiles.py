@@ -66,6 +66,13 @@ def test_infinite_incomes_equal_each_other_and_are_equally_far_from_all_others(s
     assert cleaned(spark, rows)["rich"] == (0.0, (90 + 30 + 40 + 50 + 60) / 5, math.inf, 0.0)
 
 
+@pytest.mark.parametrize("income", [math.inf, 1e200])
+def test_the_distance_to_a_huge_income_is_the_true_one(spark, income):
+    rows = [MEMBERS[0], ("rich", "F", 118, income, 20240131), ("twin", "F", 90, income, 20240131)]
+    donors = profiles.donors_of_gaps(profiles.dated_features(table(spark, "member_profiles", rows), AS_OF))
+    assert_rows(donors.select("donor_id", "distance"), [("twin", 0.0), ("p1", income * math.sqrt(4 / 3))])
+
+
 def test_other_gender_codes_can_be_given(spark):
     features = profiles.profile_features(table(spark, "member_profiles", MEMBERS[5:8]), AS_OF, {"F": 0, "M": 1, "O": 2})
     assert [row.gender for row in features.orderBy("id").collect()] == [0.0, 2.0, None]

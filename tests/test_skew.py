@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from promolift.operators.bloom import possibly_among
 from promolift.operators.pairing import pair_with_each
 from promolift.operators.skew import broadcast_if_small, lookup_join, running_sums, with_slice
 from tests.support import assert_rows, largest_partition, plan_of, without_broadcasts
@@ -45,7 +46,14 @@ def test_running_sums_equal_those_of_one_big_window(rows):
     assert_rows(summed.select("id", "so_far", "total_so_far"), expected)
 
 
-@pytest.mark.parametrize(("options", "per_page"), [(0, 5), (7, 100), (7, 2)])
-def test_pairing_is_complete_however_the_options_are_paged(spark, options, per_page):
-    pairs = pair_with_each(spark.range(3), spark.range(options).selectExpr("id AS option"), per_page)
+@pytest.mark.parametrize(("options", "max_packed"), [(0, 5), (7, 100), (7, 2)])
+def test_pairing_is_complete_whether_or_not_the_options_are_broadcast(spark, options, max_packed):
+    pairs = pair_with_each(spark.range(3), spark.range(options).selectExpr("id AS option"), max_packed)
     assert_rows(pairs, [(row, option) for row in range(3) for option in range(options)])
+    assert ("Subquery" in plan_of(pairs)) == (options <= max_packed) and "Broadcast" not in plan_of(pairs)
+
+
+@pytest.mark.parametrize(("word_bits", "most_strangers"), [(22, 0), (7, 1_000)])
+def test_a_bloom_filter_passes_every_wanted_key_and_few_others(spark, word_bits, most_strangers):
+    passed = possibly_among(spark.range(20_000), spark.range(0, 20_000, 20), "id", word_bits)
+    assert passed.where("id % 20 = 0").count() == 1_000 and passed.count() <= 1_000 + most_strangers
