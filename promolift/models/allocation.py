@@ -1,91 +1,77 @@
-"""Choosing for each member the offer and difficulty with the highest expected value, if any.
+"""Giving each member at most one offer, at one difficulty, so that a budget for rewards earns the most.
 
-The classifier gives the chance that an offer works. With the mean lifts of past runs that worked
-and that did not, this becomes an expected lift, and with the member's baseline an expected spend
-while the offer is open. Actual spend is taken to be exponentially distributed around that, so the
-reward is paid with chance exp(-difficulty / expected spend). The figures rank choices under stated
-assumptions; lift is observed, not randomised, so they are no estimate of a causal effect.
-"""
+An offer pays off only with a member who takes it up: who sees it and, if it promises a reward,
+completes it. So a harder offer saves rewards only by losing the gain that goes with them. Terms
+outside those ever sent earn nothing, because the models know nothing about them. The figures rank
+choices; lift is observed, not randomised, so they are no estimate of a causal effect.
 
-from dataclasses import dataclass
+Choosing is a multiple-choice knapsack. A member's worthwhile options form a ladder on which each
+step up buys value at a higher price, and the cheapest steps of all members are funded first. That
+is optimal but for the one step at which the money runs out (Sinha and Zoltners, 1979).
+"""
 
-from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from promolift.functions.numeric import is_finite
-from promolift.models.scoring import best_per_person, score_pairs
 from promolift.operators.skew import running_sums, with_slice
 from promolift.schemas import BASELINE
 from promolift.sources.scratch import materialize
 
-_CHOICE = ("offer", "is_draft", "difficulty", "probability", "expected_lift")
-_MONEY = ("expected_reward_cost", "expected_profit", "lifetime_value_gain", "expected_value")
+_CHOICE = ("offer", "is_draft", "difficulty", "extrapolated", "view_chance", "completion_chance", "expected_lift")
+_COST, _VALUE = "expected_reward_cost", "expected_value"
+_MONEY = (_COST, "expected_profit", "lifetime_value_gain", _VALUE)
 
 
-@dataclass(frozen=True)
-class Economics:
-    """The business's own figures, which the campaign data does not hold.
-
-    ``margin`` is the profit per unit of revenue. ``carry_over`` is the share of a change in daily
-    spend that lasts for ``lifetime_days`` after the offer. Each offer is tried with its difficulty
-    times each of ``difficulty_factors``. ``reward_budget`` limits the total expected reward cost.
-    """
+def with_value(estimates: DataFrame) -> DataFrame:
+    """Put money on response estimates that carry each member's margin, lasting_share and remaining_months."""
+    reward, seen = F.greatest("reward", F.lit(0)), F.col("view_chance")
+    uptake = F.when(reward > 0, F.least(seen, "completion_chance")).otherwise(seen)
+    usual_spend = F.greatest(BASELINE, F.lit(0.0)) * F.greatest("duration", F.lit(0.0))
+    extra_spend = F.when(F.col("extrapolated"), 0.0).otherwise(uptake * usual_spend * (F.col("expected_lift") - 1))
+    gain, cost = F.col("margin") * extra_spend, reward * F.col("completion_chance")
+    lasting = gain * F.col("lasting_share") * F.col("remaining_months")
+    return estimates.withColumns(dict(zip(_MONEY, (cost, gain - cost, lasting, gain - cost + lasting))))
 
-    margin: float = 0.6
-    carry_over: float = 0.02
-    lifetime_days: int = 365
-    difficulty_factors: tuple[float, ...] = (0.75, 1.0, 1.5)
-    reward_budget: float | None = None
 
+def allocate_offers(people: DataFrame, valued: DataFrame, budget: float | None = None) -> DataFrame:
+    """One row for each of ``people``, with their option from ``with_value`` or, if they are left alone, none.
 
-def allocate_offers(
-    model: PipelineModel, history: DataFrame, people: DataFrame, offers: DataFrame, economics: Economics = Economics()
-) -> DataFrame:
-    """One row per person; the offer is null for those who are best left alone or miss the budget.
-
-    ``history`` is the model table, and ``offers`` are scorable offers with ``is_draft``.
+    The expected reward costs add up to at most ``budget``. Options that cost nothing are always open.
     """
-    factors = F.array(*(F.rint(F.col("difficulty") * factor).cast("int") for factor in economics.difficulty_factors))
-    variants = offers.withColumn("difficulty", F.explode(F.array_distinct(factors)))
-    valued = _with_value(score_pairs(model, people, variants), history, economics)
-    best = best_per_person(valued, 1, F.desc("expected_value"), "offer", "is_draft", "difficulty")
-    best = best.select("person", *_CHOICE, *_MONEY, (F.col("expected_value") > 0).alias("is_sent"))
-    if economics.reward_budget is not None:
-        best = _within_budget(best, economics.reward_budget)
-    is_sent = F.col("is_sent")
-    return best.select(
-        "person",
-        *(F.when(is_sent, F.col(name)).alias(name) for name in _CHOICE),
-        *(F.when(is_sent, F.col(name)).otherwise(0.0).alias(name) for name in _MONEY),
+    steps = _ladders(valued)
+    if budget is not None:
+        priced = with_slice(materialize(steps, "offer-ladders"), "price")
+        steps = running_sums(priced, [], ["slice"], ["price", "person", "step"], {"spent": F.col("step_cost")})
+        steps = steps.where(F.col("spent") <= max(budget, 0))
+    chosen = steps.groupBy("person").agg(F.max_by("option", "step").alias("option")).select("person", "option.*")
+    allocated = people.select("person").join(chosen, "person", "left")
+    return allocated.select("person", *_CHOICE, *_MONEY).fillna(0.0, list(_MONEY))
+
+
+def _price(lower: Column, upper: Column) -> Column:
+    """The extra cost per unit of extra value. Below the lowest option lies sending nothing."""
+    return (upper[_COST] - F.zeroifnull(lower[_COST])) / (upper[_VALUE] - F.zeroifnull(lower[_VALUE]))
+
+
+def _ladders(valued: DataFrame) -> DataFrame:
+    """Each member's options on the upper hull of value over cost, with the cost and price of the step to each."""
+    cheaper = Window.partitionBy("person").orderBy(_COST, F.desc(_VALUE), *_CHOICE[:3])
+    best_cheaper = F.max(_VALUE).over(cheaper.rowsBetween(Window.unboundedPreceding, -1))
+    options = F.col("options")
+
+    def is_on_hull(option: Column, place: Column) -> Column:
+        below = F.transform(F.sequence(F.lit(-1), place - 1), lambda other: _price(F.get(options, other), option))
+        above = F.transform(F.slice(options, place + 2, F.size(options)), lambda other: _price(option, other))
+        return F.coalesce(F.array_max(below) <= F.array_min(above), F.lit(True))
+
+    option, previous = F.col("option"), F.get("ladder", F.col("step") - 1)
+    return (
+        valued.withColumn("best_cheaper", best_cheaper)
+        .where(F.col(_VALUE) > F.greatest("best_cheaper", F.lit(0.0)))
+        .groupBy("person")
+        .agg(F.sort_array(F.collect_list(F.struct(*_MONEY, *_CHOICE))).alias("options"))
+        .select("person", F.filter(options, is_on_hull).alias("ladder"))
+        .select("*", F.posexplode("ladder").alias("step", "option"))
+        .withColumns({"price": _price(previous, option), "step_cost": option[_COST] - F.zeroifnull(previous[_COST])})
+        .drop("ladder")
     )
-
-
-def _with_value(scored: DataFrame, history: DataFrame, economics: Economics) -> DataFrame:
-    def mean_lift(worked: bool):
-        return F.coalesce(F.avg(F.when(F.col("binary_lift") == worked, F.col("lift"))), F.lit(1.0))
-
-    if_works, if_not = history.where(is_finite(F.col("lift"))).agg(mean_lift(True), mean_lift(False)).first()
-    lift = if_not + F.col("probability") * (if_works - if_not)
-    usual = F.greatest(BASELINE, F.lit(0.0))
-    spend = usual * lift * F.col("duration")
-    completion = F.when(spend > 0, F.exp(-F.greatest("difficulty", F.lit(0)) / spend)).otherwise(0.0)
-    daily_gain = economics.margin * usual * (lift - 1)
-    return scored.withColumns(
-        {
-            "expected_lift": lift,
-            "expected_reward_cost": F.col("reward") * completion,
-            "expected_profit": daily_gain * F.col("duration") - F.col("reward") * completion,
-            "lifetime_value_gain": daily_gain * economics.carry_over * economics.lifetime_days,
-        }
-    ).withColumn("expected_value", F.col("expected_profit") + F.col("lifetime_value_gain"))
-
-
-def _within_budget(best: DataFrame, budget: float) -> DataFrame:
-    """Fund the choices that cost least per unit of value first, until the budget is spent."""
-    price = F.when(F.col("is_sent"), F.col("expected_reward_cost") / F.col("expected_value")).otherwise(0.0)
-    priced = materialize(best.withColumn("price", price), "offer-choices")
-    costly = with_slice(priced.where("price > 0"), "price")
-    funded = running_sums(costly, [], ["slice"], ["price", "person"], {"spent": F.col("expected_reward_cost")})
-    funded = funded.withColumn("is_sent", F.col("spent") <= budget)
-    return priced.where("price <= 0").unionByName(funded.select(priced.columns))

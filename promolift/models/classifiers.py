@@ -1,4 +1,4 @@
-"""Classifiers of whether an offer lifts a member's spend: training, tuning and comparing them."""
+"""Training, tuning and comparing classifiers: by default, of whether an offer lifts a member's spend."""
 
 import itertools
 from collections.abc import Mapping, Sequence
@@ -8,20 +8,18 @@ from types import MappingProxyType
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.tuning import CrossValidator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from promolift.models.learners import BoostedClassifier, Learner, assembler, complete_rows, examples, with_verdict
+from promolift.models.learners import SUCCESS, BoostedClassifier, Learner, Task, complete_rows, with_verdict
+from promolift.models.validation import cross_validate
 from promolift.operators import metrics
-from promolift.operators.training_table import FOLDS, SEED, with_folds, with_holdout
+from promolift.operators.training_table import FOLDS, SEED, with_holdout
 from promolift.session import concurrently
 from promolift.sources.saved import SavedModel
 from promolift.sources.tables import small_table
 
-LABEL = "binary_lift"
 TEST_SHARE = 0.2
-CONCURRENT_FITS = 14
 
 Grid = Mapping[str, Sequence]
 
@@ -65,64 +63,59 @@ class Search:
         return small_table(spark, rows, f"{settings}, mean_auc double, is_best boolean, test_accuracy double")
 
 
-def split_rows(table: DataFrame, test_share: float = TEST_SHARE, seed: int = SEED) -> DataFrame:
-    """The complete rows of a model table, with ``is_test`` marking those to hold out."""
-    return with_holdout(complete_rows(table), test_share, seed)
+def split_rows(table: DataFrame, test_share: float = TEST_SHARE, seed: int = SEED, task: Task = SUCCESS) -> DataFrame:
+    """The rows that have the task's features and label, with ``is_test`` marking those to hold out."""
+    return with_holdout(complete_rows(table, [*task.features, task.label]), test_share, seed, task.key)
 
 
-def _tested(model: PipelineModel, rows: DataFrame, label: str) -> Classifier:
-    is_right = F.when(F.col("is_test"), (F.col("predicted") == F.col(label)).cast("int"))
+def _tested(model: PipelineModel, rows: DataFrame, task: Task) -> Classifier:
+    is_right = F.when(F.col("is_test"), (F.col("predicted") == F.col(task.label).cast("boolean")).cast("int"))
     return Classifier(model, *with_verdict(model, rows).agg(F.count("*"), F.avg(is_right)).first())
 
 
-def train(rows: DataFrame, learner: Learner, label: str = LABEL) -> Classifier:
+def train(rows: DataFrame, learner: Learner, task: Task = SUCCESS) -> Classifier:
     """Fit to the training part of ``split_rows`` and measure accuracy on the rest."""
-    return _tested(learner.fit(rows.where("NOT is_test"), label), rows, label)
+    return _tested(learner.fit(rows.where("NOT is_test"), task), rows, task)
 
 
 def tune(
-    rows: DataFrame,
-    base: BoostedClassifier,
-    grid: Grid = GRID,
-    label: str = LABEL,
-    folds: int = FOLDS,
+    rows: DataFrame, base: BoostedClassifier, grid: Grid = GRID, task: Task = SUCCESS, folds: int = FOLDS
 ) -> Search:
     """Try every combination in ``grid`` on the same stratified folds of the training rows."""
     candidates = [replace(base, **dict(zip(grid, values))) for values in itertools.product(*grid.values())]
-    training, count = examples(with_folds(rows.where("NOT is_test"), F.col(label), folds), label, "fold")
-    (trees,) = base.stages(count)
-    search = CrossValidator(
-        estimator=trees,
-        estimatorParamMaps=[
-            {trees.getParam(name): value for name, value in candidate.parameters(count).items()}
-            for candidate in candidates
-        ],
-        evaluator=BinaryClassificationEvaluator(numBins=0),
-        numFolds=folds,
-        foldCol="fold",
-        parallelism=CONCURRENT_FITS,
-    ).fit(training)
-    mean_auc = dict(zip(candidates, map(float, search.avgMetrics)))
-    refitted = PipelineModel([assembler(), search.bestModel])
-    return Search(mean_auc, max(mean_auc, key=mean_auc.get), _tested(refitted, rows, label))
+
+    def roc_auc(rated: DataFrame) -> float:
+        return BinaryClassificationEvaluator(numBins=0).evaluate(rated)
+
+    scores = cross_validate(rows.where("NOT is_test"), candidates, task, F.col(task.label), folds, roc_auc)
+    mean_auc = dict(zip(candidates, scores))
+    best = max(mean_auc, key=mean_auc.get)
+    return Search(mean_auc, best, train(rows, best, task))
 
 
 def load_or_train(
-    rows: DataFrame, learner: Learner, location: str, retrain: bool = False, grid: Grid | None = None, **notes
+    rows: DataFrame,
+    learner: Learner,
+    location: str,
+    retrain: bool = False,
+    grid: Grid | None = None,
+    task: Task = SUCCESS,
+    notes: Mapping[str, object] = MappingProxyType({}),
 ) -> Classifier:
     """The classifier saved at ``location``; with ``retrain``, a new one that replaces it.
 
-    With a ``grid``, the new one is the winner of a search around the learner's settings.
+    ``rows`` may be any table from ``split_rows``, and ``task`` names its features and its label.
+    With a ``grid``, the new classifier is the winner of a search around the learner's settings.
     """
     store = SavedModel(rows.sparkSession, location)
     if not retrain:
         return Classifier.load(store)
-    classifier = tune(rows, learner, grid).classifier if grid else train(rows, learner)
+    classifier = tune(rows, learner, grid, task).classifier if grid else train(rows, learner, task)
     classifier.save(store, **notes)
     return classifier
 
 
-def compare(rows: DataFrame, models: Mapping[str, PipelineModel], label: str = LABEL) -> DataFrame:
+def compare(rows: DataFrame, models: Mapping[str, PipelineModel], label: str = SUCCESS.label) -> DataFrame:
     """Confusion counts, accuracy and ROC AUC on the holdout, next to a ``majority`` guess."""
     mostly_true = bool(rows.where("NOT is_test").agg(F.avg(F.col(label).cast("int")) > 0.5).first()[0])
     holdout = rows.where("is_test")
@@ -137,7 +130,7 @@ def compare(rows: DataFrame, models: Mapping[str, PipelineModel], label: str = L
     )
 
 
-def train_all(rows: DataFrame, learners: Mapping[str, Learner], label: str = LABEL) -> dict[str, Classifier]:
+def train_all(rows: DataFrame, learners: Mapping[str, Learner], task: Task = SUCCESS) -> dict[str, Classifier]:
     """Train several classifiers on the same split, side by side."""
-    trained = concurrently(rows.sparkSession, *(partial(train, rows, each, label) for each in learners.values()))
+    trained = concurrently(rows.sparkSession, *(partial(train, rows, each, task) for each in learners.values()))
     return dict(zip(learners, trained))

@@ -30,35 +30,63 @@ def assembler(columns: Sequence[str] = FEATURES) -> VectorAssembler:
     return VectorAssembler(inputCols=list(columns), outputCol="features")
 
 
+def _counted(rows: DataFrame) -> int:
+    if count := rows.count():
+        return count
+    raise NoTrainingRowsError("No rows are left to fit a model to")
+
+
 def laid_out(rows: DataFrame, key: Sequence[str], *columns: Column | str) -> tuple[DataFrame, int]:
     """The given columns, checkpointed in an order that the keys alone decide, and the number of rows.
 
     MLlib samples by partition and position, so the order is what makes a fit repeatable. The
     checkpoint spares each of a fit's many tasks from carrying the plan that led to the rows.
     """
-    count = rows.count()
-    if count == 0:
-        raise NoTrainingRowsError("No rows are left to fit a model to")
+    count = _counted(rows)
     tasks = math.ceil(max(math.sqrt(count / MIN_ROWS_PER_TASK), count / MAX_ROWS_PER_TASK))
     return checkpoint(rows.repartition(tasks, *key).sortWithinPartitions(*key).select(*columns)), count
 
 
-def examples(rows: DataFrame, label: str, *keep: str) -> tuple[DataFrame, int]:
-    """Rows of a model table laid out as ``features`` and ``label``. Lift is never among the features."""
-    return laid_out(assembler().transform(rows), RUN_KEY, "features", F.col(label).cast("double").alias("label"), *keep)
+@dataclass(frozen=True)
+class Task:
+    """What to learn from a table: its ``label`` column, from ``features`` alone. ``key`` tells its rows apart."""
+
+    label: str
+    features: Sequence[str] = FEATURES
+    key: Sequence[str] = RUN_KEY
+
+    def __post_init__(self):
+        if self.label in self.features:
+            raise ValueError(f"{self.label} cannot be both the label and a feature")
+
+
+# Whether an offer lifts a member's spend beyond the threshold.
+SUCCESS = Task("binary_lift")
+
+
+def _vectors(rows: DataFrame, task: Task) -> DataFrame:
+    return assembler(task.features).transform(rows).withColumn("label", F.col(task.label).cast("double"))
+
+
+def examples(rows: DataFrame, task: Task, *keep: str) -> tuple[DataFrame, int]:
+    """The rows laid out as ``features`` and ``label``, and their number."""
+    return laid_out(_vectors(rows, task), task.key, "features", "label", *keep)
 
 
 class Learner(ABC):
-    """Settings from which a model of the fifteen features can be fitted."""
+    """Settings from which a model can be fitted."""
 
     @abstractmethod
     def stages(self, row_count: int) -> list:
         """The pipeline stages that learn from so many ``examples``."""
 
-    def fit(self, rows: DataFrame, label: str) -> PipelineModel:
-        """A model that applies to any table with the feature columns."""
-        training, count = examples(rows, label)
-        return PipelineModel([assembler(), *Pipeline(stages=self.stages(count)).fit(training).stages])
+    def training_set(self, rows: DataFrame, task: Task) -> tuple[DataFrame, int]:
+        return examples(rows, task)
+
+    def fit(self, rows: DataFrame, task: Task = SUCCESS) -> PipelineModel:
+        """A model that applies to any table with the task's feature columns."""
+        training, count = self.training_set(rows, task)
+        return PipelineModel([assembler(task.features), *Pipeline(stages=self.stages(count)).fit(training).stages])
 
 
 @dataclass(frozen=True)
@@ -107,6 +135,10 @@ class LogisticClassifier(Learner):
     max_iterations: int = 100
     penalty: float = 1.0
 
+    def training_set(self, rows: DataFrame, task: Task) -> tuple[DataFrame, int]:
+        """Nothing is sampled, so the rows can stay where they are."""
+        return _vectors(rows, task), _counted(rows)
+
     def stages(self, row_count: int) -> list:
         # MLlib averages the loss over the rows, so the penalty shrinks with their number.
         return [
@@ -166,9 +198,9 @@ class BoostedRegressor(Learner):
         ]
 
 
-def complete_rows(table: DataFrame) -> DataFrame:
-    """The rows that have all fifteen features. Models neither learn from nor rate the others."""
-    return table.dropna(subset=list(FEATURES))
+def complete_rows(table: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
+    """The rows that have all features. Models neither learn from nor rate the others."""
+    return table.dropna(subset=list(features))
 
 
 def with_probability(model: PipelineModel, rows: DataFrame, name: str = "probability") -> DataFrame:
@@ -181,5 +213,6 @@ def with_verdict(model: PipelineModel, rows: DataFrame) -> DataFrame:
     return with_probability(model, rows).withColumn("predicted", F.col("probability") > 0.5)
 
 
-def with_predicted_lift(model: PipelineModel, rows: DataFrame) -> DataFrame:
-    return model.transform(rows).select(*rows.columns, F.col("prediction").alias("predicted_lift"))
+def with_prediction(model: PipelineModel, rows: DataFrame, name: str = "predicted_lift") -> DataFrame:
+    """Add a regressor's estimate."""
+    return model.transform(rows).select(*rows.columns, F.col("prediction").alias(name))

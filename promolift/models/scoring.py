@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from promolift.functions.numeric import nan_to_null
 from promolift.models.learners import with_probability, with_verdict
-from promolift.operators.offers import MODEL_VOCABULARY, encode_offers
+from promolift.operators.bloom import possibly_among
+from promolift.operators.offers import MODEL_VOCABULARY, Vocabulary, offer_features
 from promolift.operators.outliers import Fences, apply_fences
 from promolift.operators.pairing import pair_with_each
 from promolift.operators.skew import broadcast_if_small, lookup_join
@@ -29,12 +30,18 @@ def scorable_members(members: DataFrame, baseline: DataFrame, fences: Mapping[st
     return scorable_people(members.join(baseline.withColumnRenamed("person", "id"), "id"), BASELINE, fences)
 
 
-def scorable_offers(catalogue: DataFrame, drafts: DataFrame | None = None) -> DataFrame:
+def scorable_offers(
+    catalogue: DataFrame, drafts: DataFrame | None = None, vocabulary: Vocabulary = MODEL_VOCABULARY
+) -> DataFrame:
     """The encoded offers whose terms are all known; with ``drafts``, marked by ``is_draft``."""
-    if drafts is not None:
-        existing = scorable_offers(catalogue).withColumn("is_draft", F.lit(False))
-        return existing.unionByName(scorable_offers(drafts).withColumn("is_draft", F.lit(True)))
-    return encode_offers(catalogue, MODEL_VOCABULARY).withColumnRenamed("id", "offer").dropna(subset=list(OFFER_TERMS))
+
+    def encoded(offers: DataFrame) -> DataFrame:
+        return offer_features(offers, vocabulary).withColumnRenamed("id", "offer").dropna(subset=list(OFFER_TERMS))
+
+    if drafts is None:
+        return encoded(catalogue)
+    existing = encoded(catalogue).withColumn("is_draft", F.lit(False))
+    return existing.unionByName(encoded(drafts).withColumn("is_draft", F.lit(True)))
 
 
 def score_pairs(model: PipelineModel, people: DataFrame, offers: DataFrame) -> DataFrame:
@@ -47,8 +54,11 @@ def score_pairs(model: PipelineModel, people: DataFrame, offers: DataFrame) -> D
 
 
 def score_receipts(model: PipelineModel, receipts: DataFrame, people: DataFrame, offers: DataFrame) -> DataFrame:
-    """Every receipt with ``scored`` and, if both its person and its offer are known, a ``probability``."""
-    with_people = lookup_join(receipts, people, "person", spread_by="event_id")
+    """Every receipt with ``scored`` and, if both its person and its offer are known, a ``probability``.
+
+    People without a receipt are dropped where they are read, so a small batch shuffles few of them.
+    """
+    with_people = lookup_join(receipts, possibly_among(people, receipts, "person"), "person", spread_by="event_id")
     known = with_people.join(broadcast_if_small(offers), "offer", "left")
     marked = known.withColumn("scored", F.col(BASELINE).isNotNull() & F.col("duration").isNotNull())
     rated = with_probability(model, marked.fillna(0, list(FEATURES)))

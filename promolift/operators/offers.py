@@ -69,6 +69,18 @@ def encode_offers(offers: DataFrame, vocabulary: Vocabulary | None = None) -> Da
     return offers.select("id", "reward", "difficulty", nan_to_null(F.col("duration")).alias("duration"), *flags)
 
 
+def offer_features(offers: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """``encode_offers`` as model input.
+
+    A catalogue's own terms may hold any character, or be called ``age``, so their flags are numbered.
+    """
+    encoded = encode_offers(offers, vocabulary)
+    if vocabulary == MODEL_VOCABULARY:
+        return encoded
+    flags = (f"flag_{number}" for number in range(len(vocabulary.channels) + len(vocabulary.offer_types)))
+    return encoded.toDF("id", *OFFER_TERMS, *flags)
+
+
 def term_flags(offers: DataFrame, portfolio: DataFrame) -> DataFrame:
     """One row and 0/1 flag per offer and term of the catalogue; terms new in ``offers`` add nothing."""
     term = F.col("term")

@@ -145,3 +145,11 @@ def group_medians(table: DataFrame, group: Sequence[str], column: str) -> DataFr
     counts = materialize(table.where(F.col(column).isNotNull()).groupBy(*group, column).count(), "value-counts")
     ranked = running_sums(with_slice(counts, column), group, ["slice"], [column], {"seen": F.col("count")})
     return ranked.groupBy(*group).agg(median_of_counts(column, "seen", "total_seen").alias("median"))
+
+
+def quantiles_of_counts(counts: DataFrame, group: Sequence[str], column: str, probability: float) -> DataFrame:
+    """Each group's exact, interpolated ``quantile``, from rows that give a value and its ``count``."""
+    ranked = running_sums(with_slice(counts, column), group, ["slice"], [column], {"seen": F.col("count")})
+    position = probability * (F.col("total_seen") - 1)
+    below, above = (F.min(F.when(F.col("seen") > whole(position), F.col(column))) for whole in (F.floor, F.ceil))
+    return ranked.groupBy(*group).agg((below + (above - below) * F.max(position % 1)).alias("quantile"))

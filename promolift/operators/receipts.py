@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from promolift.functions.clock import HOURS_PER_DAY
 from promolift.functions.numeric import TOLERANCE
-from promolift.operators.attribution import purchase_hours
+from promolift.operators.attribution import hourly_spend, purchase_hours
 from promolift.operators.events import last_hour, offer_events
 from promolift.operators.influence import STEPS, offer_durations
 from promolift.operators.quantiles import median_of_counts
+from promolift.schemas import RECEIPT_KEY
 
 _BLOCK_HOURS = 7 * HOURS_PER_DAY
 
@@ -55,6 +56,20 @@ def receipt_windows(transcript: DataFrame, portfolio: DataFrame) -> DataFrame:
     )
 
 
+def following_spend(receipts: DataFrame, transcript: DataFrame) -> DataFrame:
+    """The ``spend`` of each receipt's person from the receipt to its expiry, both included, for whatever reason.
+
+    It is the difference of the person's running total at two moments, so no receipt is paired with a purchase.
+    """
+    start = F.col("received_hour") - 0.5
+    end = F.greatest(F.col("expiry_hour") + TOLERANCE, start)
+    moments = F.stack(F.lit(2), start, F.lit(False), end, F.lit(True)).alias("hour", "is_end")
+    timeline = receipts.select(*RECEIPT_KEY, moments).unionByName(hourly_spend(transcript), allowMissingColumns=True)
+    so_far = F.zeroifnull(F.sum("spend").over(Window.partitionBy("person").orderBy("hour")))
+    readings = timeline.withColumn("so_far", so_far).where("is_end IS NOT NULL")
+    return readings.groupBy(*RECEIPT_KEY).agg(F.expr("double(sum(IF(is_end, so_far, -so_far))) AS spend"))
+
+
 def receipt_funnel(receipts: DataFrame) -> DataFrame:
     """Per offer and send hour, how many receipts were viewed and completed, and how fast."""
     sending = ["offer", "received_hour"]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from promolift.functions.bits import uniform
 from promolift.functions.numeric import exceeds
 from promolift.operators.skew import broadcast_if_small, running_sums
-from promolift.schemas import FEATURES, RUN_KEY
+from promolift.schemas import MEMBER_FEATURES, RUN_KEY
 from promolift.session import parallelism
 
 LIFT_THRESHOLD = 1.25
@@ -29,10 +29,11 @@ def model_table(
     ``members`` are cleaned profiles and ``offers`` are encoded ones. The baseline is both a feature
     and the denominator of lift, so a model that predicts well does not show that offers cause lift.
     """
+    features = (*MEMBER_FEATURES, *offers.drop("id").columns)
     return (
         impact.join(members.withColumnRenamed("id", "person"), "person")
         .join(broadcast_if_small(offers.withColumnRenamed("id", "offer")), "offer")
-        .select(*RUN_KEY, "offer", *FEATURES, "lift", is_success(threshold).alias("binary_lift"))
+        .select(*RUN_KEY, "offer", *features, "lift", is_success(threshold).alias("binary_lift"))
     )
 
 

@@ -8,12 +8,14 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from promolift.models.learners import Learner, complete_rows
-from promolift.models.scoring import scorable_members
+from promolift.models.scoring import scorable_members, scorable_offers
+from promolift.models.uptake import labelled_receipts
 from promolift.operators import lift
 from promolift.operators.attribution import purchase_hours
 from promolift.operators.offers import MODEL_VOCABULARY, encode_offers
 from promolift.operators.outliers import Fences, apply_fences, iqr_fences
 from promolift.operators.profiles import clean_profiles
+from promolift.operators.receipts import receipt_windows
 from promolift.operators.training_table import LIFT_THRESHOLD, model_table
 from promolift.schemas import MEASURES
 from promolift.session import concurrently
@@ -41,7 +43,7 @@ class Campaign:
 
     @cached_property
     def runs(self) -> DataFrame:
-        """All spend runs, each with its member's baseline. The only step that reads the log."""
+        """All spend runs, each with its member's baseline."""
         runs = lift.spend_runs(purchase_hours(self.transcript, self.portfolio))
         return materialize(lift.with_baseline(runs), "spend-runs")
 
@@ -75,8 +77,20 @@ class Campaign:
     @cached_property
     def scorable_members(self) -> DataFrame:
         """The model features of every cleaned member who has a baseline."""
-        return scorable_members(self.members, self.runs.where("run = 1"), self.fences)
+        members, fences = concurrently(self.spark, lambda: self.members, lambda: self.fences)
+        return scorable_members(members, self.runs.where("run = 1"), fences)
+
+    @cached_property
+    def receipts(self) -> DataFrame:
+        """Every single sending of an offer, with its view, completion and end."""
+        return materialize(receipt_windows(self.transcript, self.portfolio), "receipts")
+
+    @cached_property
+    def receipt_table(self) -> DataFrame:
+        """The receipts of scorable members and offers, with their features and what became of them."""
+        receipts, people = concurrently(self.spark, lambda: self.receipts, lambda: self.scorable_members)
+        return materialize(labelled_receipts(receipts, people, scorable_offers(self.portfolio)), "receipt-table")
 
     def fit(self, learner: Learner) -> PipelineModel:
         """A classifier of ``binary_lift`` fitted to all complete rows, for use rather than for testing."""
-        return learner.fit(complete_rows(self.model_table), "binary_lift")
+        return learner.fit(complete_rows(self.model_table))

@@ -108,4 +108,4 @@ class Study:
 
     def _classifier(self, learner: Learner, grid: Grid | None, store: SavedModel, **notes) -> None:
         rows = classifiers.split_rows(self.result(MODEL_TABLE).load())
-        classifiers.load_or_train(rows, learner, store.location, retrain=True, grid=grid, **notes)
+        classifiers.load_or_train(rows, learner, store.location, retrain=True, grid=grid, notes=notes)

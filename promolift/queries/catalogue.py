@@ -14,6 +14,7 @@ from promolift.queries import (
     live,
     members,
     offers,
+    planning,
     receipts,
     refreshes,
     reports,
@@ -36,6 +37,7 @@ _TOPICS = (
     forecasts,
     training,
     targeting,
+    planning,
     refreshes,
     live,
     studies,

@@ -4,10 +4,10 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from promolift.models import scoring
-from promolift.models.allocation import allocate_offers
 from promolift.models.learners import BoostedClassifier, LogisticClassifier
 from promolift.operators.profiles import clean_outsiders
 from promolift.plans.campaign import Campaign
+from promolift.plans.catalogue_model import score_with_catalogue_model, train_catalogue_model
 from promolift.queries.common import AS_OF, open_campaign
 from promolift.schemas import BASELINE
 from promolift.session import concurrently
@@ -60,8 +60,10 @@ def tailor_offer_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.tailor_terms(_targeting_model(campaign), campaign.scorable_members, campaign.portfolio)
 
 
-def profit_offer_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each member, the offer and difficulty with the highest expected profit plus lifetime value."""
-    campaign = open_campaign(spark, data_dir)
-    offers = scoring.scorable_offers(campaign.portfolio, read_table(spark, data_dir, "draft_offers"))
-    return allocate_offers(_targeting_model(campaign), campaign.model_table, campaign.scorable_members, offers)
+def score_with_catalogue_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every member and offer, rated by a saved model that knows all channels and types of the catalogue."""
+    campaign, location = open_campaign(spark, data_dir), scratch_location(spark, "model")
+    train_catalogue_model(campaign, LogisticClassifier(), location)
+    drafts = read_table(spark, data_dir, "draft_offers")
+    scored = score_with_catalogue_model(location, campaign.scorable_members, campaign.portfolio, drafts)
+    return scored.select("person", "offer", "is_draft", "feature_count", "flags_set", "probability", "predicted")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from promolift.models import classifiers, inspection, regressors
 from promolift.models.learners import (
+    SUCCESS,
     UNTUNED_BOOSTING,
     BoostedClassifier,
     BoostedRegressor,
@@ -14,7 +15,7 @@ from promolift.models.learners import (
     Learner,
     LogisticClassifier,
     complete_rows,
-    with_predicted_lift,
+    with_prediction,
     with_probability,
     with_verdict,
 )
@@ -27,9 +28,6 @@ from promolift.session import concurrently
 from promolift.sources.saved import SavedModel
 from promolift.sources.scratch import scratch_location
 
-# The search fits 135 models, so its query grows only a few trees for each; the result says how many.
-SEARCH_ROUNDS = 5
-
 _BOTH_CLASSIFIERS = {"boosted": SHORT_BOOSTING, "logistic": LogisticClassifier()}
 
 
@@ -37,7 +35,7 @@ def _constant(value: float | None, name: str):
     return F.lit(value).cast("double").alias(name)
 
 
-def _holdout_report(classifier: classifiers.Classifier, rows: DataFrame, label: str = classifiers.LABEL) -> DataFrame:
+def _holdout_report(classifier: classifiers.Classifier, rows: DataFrame, label: str = SUCCESS.label) -> DataFrame:
     return with_verdict(classifier.model, rows).select(
         *RUN_KEY, label, "is_test", "probability", "predicted", _constant(classifier.test_accuracy, "test_accuracy")
     )
@@ -83,9 +81,12 @@ def train_logistic_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return _train_and_save(spark, data_dir, LogisticClassifier())
 
 
-def tune_boosted_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cross-validated ROC AUC of 27 settings. The best is refitted, tested and saved."""
-    search = classifiers.tune(_classifier_rows(spark, data_dir), BoostedClassifier(rounds=SEARCH_ROUNDS))
+def tune_boosted_classifier(spark: SparkSession, data_dir: str, rounds: int = BoostedClassifier.rounds) -> DataFrame:
+    """The cross-validated ROC AUC of 27 settings. The best is refitted, tested and saved.
+
+    That is 136 fits of 1,000 trees, which take hours even on little data. Fewer ``rounds`` give a first look.
+    """
+    search = classifiers.tune(_classifier_rows(spark, data_dir), BoostedClassifier(rounds=rounds))
     search.classifier.save(SavedModel(spark, scratch_location(spark, "model")))
     return search.report(spark)
 
@@ -109,7 +110,7 @@ def predict_with_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
 def any_lift_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Untuned boosted trees' verdict on whether an offer raises spend at all, with holdout accuracy."""
     rows = any_lift_rows(open_campaign(spark, data_dir).model_table)
-    return _holdout_report(classifiers.train(rows, UNTUNED_BOOSTING, ANY_LIFT), rows, ANY_LIFT)
+    return _holdout_report(classifiers.train(rows, UNTUNED_BOOSTING, ANY_LIFT), rows, ANY_LIFT.label)
 
 
 def compare_classifiers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,25 +126,25 @@ def forest_lift_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     fitted, cv_mae = concurrently(
         spark, partial(regressors.train, rows, forest), partial(regressors.cross_validated_mae, rows, forest)
     )
-    scored = with_predicted_lift(fitted.model, rows)
+    scored = with_prediction(fitted.model, rows)
     return scored.select(*RUN_KEY, "lift", "is_test", "predicted_lift", _constant(cv_mae, "cv_mae"))
 
 
 def boosted_lift_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Boosted trees' prediction of lift capped at its 98th percentile, with the holdout R squared."""
     rows = regressors.split_rows(cap_upper_tail(open_campaign(spark, data_dir).model_table, "lift", "target"))
-    fitted = regressors.train(rows, BoostedRegressor(), "target")
-    scored = with_predicted_lift(fitted.model, rows)
+    fitted = regressors.train(rows, BoostedRegressor(), regressors.CAPPED_LIFT)
+    scored = with_prediction(fitted.model, rows)
     return scored.select(*RUN_KEY, "target", "is_test", "predicted_lift", _constant(fitted.test_r2, "test_r2"))
 
 
 def logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """In which direction and how strongly each feature moves the odds that an offer works."""
     rows = complete_rows(open_campaign(spark, data_dir).model_table)
-    return inspection.coefficients(spark, LogisticClassifier().fit(rows, classifiers.LABEL))
+    return inspection.coefficients(spark, LogisticClassifier().fit(rows))
 
 
 def boosted_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features ranked by how much the boosted classifier relies on them."""
     training = _classifier_rows(spark, data_dir).where("NOT is_test")
-    return inspection.feature_importance(spark, SHORT_BOOSTING.fit(training, classifiers.LABEL))
+    return inspection.feature_importance(spark, SHORT_BOOSTING.fit(training))

@@ -16,13 +16,14 @@ NO_OFFER = "0"
 UNKNOWN_AGE = 118
 UNKNOWN_GENDER = "None"
 
-# The channels and offer types that the models know as flags.
+# The channels and offer types that the models know as flags, unless they are given others.
 CHANNELS = ("email", "mobile", "social", "web")
 OFFER_TYPES = ("bogo", "discount", "informational")
 
 BASELINE = "no_influence_avg_daily_spend"
 MEASURES = ("offer_daily_spend", BASELINE, "lift")
 RUN_KEY = ("person", "run")
+RECEIPT_KEY = ("person", "offer", "received_hour")
 DEMOGRAPHICS = ("gender", "age", "income", "months_since_join")
 OFFER_TERMS = ("reward", "difficulty", "duration")
 MEMBER_FEATURES = (BASELINE, *DEMOGRAPHICS)
@@ -66,4 +67,12 @@ TABLES = {
         probability=DoubleType(),
         predicted_lift=DoubleType(),
     ),
+    "member_economics": _schema(
+        estimate_id=LongType(),
+        person=StringType(),
+        margin=DoubleType(),
+        lasting_share=DoubleType(),
+        remaining_months=DoubleType(),
+    ),
+    "reward_budgets": _schema(pledge_id=LongType(), amount=DoubleType()),
 }

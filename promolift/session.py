@@ -1,7 +1,8 @@
 """Building a Spark session, and using the capacity of the one at hand."""
 
+import uuid
 from collections.abc import Callable, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import ThreadPoolExecutor, as_completed, wait
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -38,8 +39,24 @@ def parallelism(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
-def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
-    """Submit independent Spark actions side by side and return their results in order."""
-    with ThreadPoolExecutor(max(1, len(actions))) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+def concurrently(spark: SparkSession, *actions: Callable[[], object], at_once: int | None = None) -> list:
+    """Submit independent Spark actions side by side, or ``at_once`` of them, and return their results in order.
+
+    If one fails or the caller is interrupted, the others are cancelled rather than left to run for hours.
+    """
+    context, tag = spark.sparkContext, f"side-by-side-{uuid.uuid4().hex}"
+
+    def tagged(action: Callable[[], object]) -> object:
+        context.addJobTag(tag)
+        return action()
+
+    with ThreadPoolExecutor(at_once or max(1, len(actions))) as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(tagged), action) for action in actions]
+        try:
+            for future in as_completed(futures):
+                future.result()
+        finally:
+            while running := [future for future in futures if not future.cancel() and not future.done()]:
+                context.cancelJobsWithTag(tag)
+                wait(running, timeout=0.1)
         return [future.result() for future in futures]

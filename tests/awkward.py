@@ -32,6 +32,7 @@ DRAFTS = [
     ("d2", "b.go", 4, 2, math.nan, [None]),
 ]
 AMOUNTS = ["4.10", "0", "-3", "12,50", "NaN", "", None, " 1.005 ", "2.5e1", "-0.005", ".5", "7.", "1e17", "9", "15.75"]
+ASSUMPTIONS = [0.0, 0.3, 0.5, 1.0] * 5 + [None, math.nan, -0.1, 1.1, math.inf]
 ODD_LINES = [None, "", " \t", "null", "42", "[1, 2]", "{", "{}", '{"id": 5, "time": 1.5}', '{"id": "x"} trailing']
 
 
@@ -86,6 +87,9 @@ def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
         "transcript_updates": updates + updates[:3],
         "feed_lines": [(number, *line) for number, line in enumerate(lines)],
         "past_forecasts": forecasts,
+        "member_economics": [
+            (number, draw.choice([*persons, None]), *draw.choices(ASSUMPTIONS, k=3)) for number in range(120)
+        ],
     }
 
 

@@ -1,19 +1,35 @@
 """Queries that fit, sample or sketch: their rows, their laws, and their quality on held-out data."""
 
 import math
+from dataclasses import replace
 from types import SimpleNamespace
 
 import numpy as np
 import pandas as pd
 import pytest
 
+from promolift.models.learners import UNTUNED_BOOSTING, BoostedClassifier, BoostedRegressor, ForestRegressor
 from promolift.queries.catalogue import all_queries
 from promolift.queries.statements import has_statement
-from promolift.schemas import BASELINE, CHANNELS, DEMOGRAPHICS, FEATURES, MEASURES
+from promolift.schemas import BASELINE, CHANNELS, DEMOGRAPHICS, FEATURES, MEASURES, OFFER_TERMS, OFFER_TYPES
 from tests.support import data_dir, pairwise_auc, run_sql, stated
 
 QUERIES = {name: query for name, query in all_queries().items() if not has_statement(name)}
 KEY = ["person", "run"]
+RECEIPT = ["person", "offer", "received_hour"]
+
+# The full searches take hours, so the tests ask for smaller ones.
+ARGUMENTS = {
+    "tune_boosted_classifier": {"rounds": 5},
+    "train_completion_classifiers": {"rounds": 100},
+    "exploratory_study_run": {
+        "forest": ForestRegressor(trees=20),
+        "boosted_regressor": BoostedRegressor(rounds=10),
+        "untuned": replace(UNTUNED_BOOSTING, rounds=10),
+        "boosted": BoostedClassifier(rounds=10),
+        "grid": {"max_depth": (2, 5), "gamma": (0.0, 0.4)},
+    },
+}
 
 
 @pytest.fixture(scope="module")
@@ -28,7 +44,7 @@ def run(request, spark, pool, folder):
 
     def start(name):
         if name not in started:
-            started[name] = pool.submit(lambda: QUERIES[name](spark, folder).toPandas())
+            started[name] = pool.submit(lambda: QUERIES[name](spark, folder, **ARGUMENTS.get(name, {})).toPandas())
         return started[name]
 
     selected = [item.name.removeprefix("test_") for item in request.session.items if item.module is request.module]
@@ -76,12 +92,12 @@ def beside(result, expected, on):
     return joined
 
 
-def design(rows):
-    return np.column_stack([np.ones(len(rows)), rows[list(FEATURES)].to_numpy(float)])
+def design(rows, features=FEATURES):
+    return np.column_stack([np.ones(len(rows)), rows[list(features)].to_numpy(float)])
 
 
-def chance(rows, weights):
-    return 1 / (1 + np.exp(-design(rows) @ weights))
+def chance(rows, weights, features=FEATURES):
+    return 1 / (1 + np.exp(-design(rows, features) @ weights))
 
 
 def penalised_loss(rows, weights):
@@ -89,18 +105,18 @@ def penalised_loss(rows, weights):
     return (np.logaddexp(0, margins) - rows.binary_lift * margins).sum() + (weights[1:] ** 2).sum() / 2
 
 
-def newton_weights(rows):
+def newton_weights(rows, label="binary_lift", features=FEATURES):
     """The exact minimiser of ``penalised_loss``."""
-    x, weights, penalty = design(rows), np.zeros(16), np.diag([0.0] + [1.0] * 15)
+    x, weights, penalty = design(rows, features), np.zeros(1 + len(features)), np.diag([0.0] + [1.0] * len(features))
     for _ in range(30):
-        p = chance(rows, weights)
-        gradient = x.T @ (p - rows.binary_lift.to_numpy(float)) + penalty @ weights
+        p = chance(rows, weights, features)
+        gradient = x.T @ (p - rows[label].to_numpy(float)) + penalty @ weights
         weights -= np.linalg.solve((x.T * p * (1 - p)) @ x + penalty, gradient)
     return weights
 
 
-def checked_holdout(result, rows, label, share):
-    joined = beside(result, rows, [*KEY, label])
+def checked_holdout(result, rows, label, share, key=KEY):
+    joined = beside(result, rows, [*key, label])
     assert_random_share(joined.is_test, share)
     assert joined.probability.between(0, 1).all() and (joined.predicted == (joined.probability > 0.5)).all()
     test = joined[joined.is_test]
@@ -143,6 +159,7 @@ def test_tune_boosted_classifier(result, exact):
     (best,) = result[result.is_best].itertuples()
     assert floor_for(0.8 * len(exact.complete), {1_500: 0.65}) <= best.mean_auc == result.mean_auc.max() <= 0.9
     assert list(result.test_accuracy.notna()) == list(result.is_best)
+    assert set(result.rounds) == {5} and result.mean_auc.nunique() > 3
 
 
 def test_predict_with_saved_models(result, exact):
@@ -218,10 +235,77 @@ def test_tailor_offer_terms(result, run, folder):
     assert result.query("probability > base_probability")[list(CHANNELS)].any(axis=1).all()
 
 
-def test_profit_offer_allocation(result, exact):
-    sent = beside(result, exact.members, "person").dropna(subset="offer")
+@pytest.fixture(scope="module")
+def receipts(exact, folder):
+    sent = stated(folder, "receipt_windows").merge(exact.members).merge(exact.offers)
+    return sent.assign(viewed=sent.viewed_hour.notna(), completed=sent.completed_hour.notna())
+
+
+def test_train_completion_classifiers(result, receipts):
+    assert set(result.model_name) == {"boosted", "logistic"}
+    for name, rows in result.groupby("model_name"):
+        joined, test = checked_holdout(rows, receipts, "completed", 0.2, RECEIPT)
+        assert floor_for(len(test), {1_000: 0.74}) <= pairwise_auc(test.completed, test.probability) <= 0.95
+        if name == "logistic":
+            weights = newton_weights(joined[~joined.is_test], "completed")
+            assert np.abs(joined.probability - chance(joined, weights)).max() < 0.01
+
+
+def test_following_spend_regression(result, exact, run, folder):
+    segments = run("member_segments").rename(columns={"id": "person"})
+    expected = stated(folder, "following_spend").merge(segments).merge(exact.offers)
+    joined = beside(result, expected, [*RECEIPT, "segment", "spend"])
+    assert list(joined.target) == pytest.approx(list(joined.spend.clip(upper=joined.spend.quantile(0.98))))
+    assert joined.groupby(["segment", *OFFER_TERMS, *CHANNELS]).predicted_spend.nunique().max() == 1
+    assert_random_share(joined.is_test, 0.3)
+    test = joined[joined.is_test]
+    r2 = 1 - ((test.target - test.predicted_spend) ** 2).mean() / test.target.var(ddof=0)
+    assert list(result.test_r2.unique()) == pytest.approx([r2])
+    assert test.target.corr(test.predicted_spend) >= floor_for(len(test), {1_500: 0.15})
+
+
+def test_offer_response_estimates(result, exact, receipts):
+    offers = pd.concat([exact.offers.assign(is_draft=False), exact.drafts.assign(is_draft=True)])
+    variants = pd.concat(offers.assign(difficulty=np.ceil(offers.difficulty * factor)) for factor in (0.5, 1, 1.5))
+
+    def is_untried(offer):
+        alike = receipts[(receipts[list(OFFER_TYPES)] == offer[list(OFFER_TYPES)]).all(axis=1)]
+        return alike.empty or not all(alike[term].min() <= offer[term] <= alike[term].max() for term in OFFER_TERMS)
+
+    variants = variants.assign(extrapolated=variants.apply(is_untried, axis=1)).drop_duplicates()
+    key = ["person", "offer", "is_draft", "difficulty", "extrapolated"]
+    joined = beside(result, exact.members.merge(variants.astype({"difficulty": int}), how="cross"), key)
+    fits = {"probability": (exact.complete, "binary_lift"), "view_chance": (receipts, "viewed")}
+    for name, fit in (fits | {"completion_chance": (receipts, "completed")}).items():
+        assert np.quantile(np.abs(joined[name] - chance(joined, newton_weights(*fit))), 0.99) < 0.01
+    if_not, if_works = exact.table.groupby("binary_lift").lift.mean()
+    assert np.abs(result.expected_lift - if_not - result.probability * (if_works - if_not)).max() < 1e-9
+
+
+def test_score_with_catalogue_terms(result, exact, folder):
+    def flagged(offers, source):
+        flags = stated(folder, "encode_draft_offers", draft_offers=source)
+        wide = flags.assign(offer=flags.id, name=flags.kind + ":" + flags.term).pivot_table("flag", "offer", "name")
+        return offers[["offer", *OFFER_TERMS]].merge(wide.reset_index()).assign(is_draft=source == "draft_offers")
+
+    catalogue, drafts = flagged(exact.offers, "portfolio"), flagged(exact.drafts, "draft_offers")
+    flags = [name for name in catalogue if ":" in name]
+    features = [BASELINE, *DEMOGRAPHICS, *OFFER_TERMS, *flags]
+    pairs = exact.members.merge(pd.concat([catalogue, drafts]), how="cross")
+    joined = beside(result, pairs, ["person", "offer", "is_draft"])
+    assert set(joined.feature_count) == {len(features)} and (joined.flags_set == joined[flags].sum(axis=1)).all()
+    weights = newton_weights(exact.complete.merge(catalogue[["offer", *flags]]), features=features)
+    assert np.quantile(np.abs(joined.probability - chance(joined, weights, features)), 0.99) < 0.01
+
+
+def test_profit_offer_allocation(result, exact, run, folder):
+    sent = beside(result, exact.members, "person").dropna(subset="offer").astype({"is_draft": bool, "difficulty": int})
     assert len(sent) > 0 and (sent.expected_value > 0).all() and (result[result.offer.isna()].expected_value == 0).all()
-    assert set(sent.offer) <= {*exact.offers.offer, *exact.drafts.offer}
+    assert set(sent.person) <= set(stated(folder, "member_lifetime_value").person)
+    tried = run("offer_response_estimates").query("not extrapolated")
+    assert len(sent.merge(tried, on=["person", "offer", "is_draft", "difficulty"])) == len(sent)
+    [(budget,)] = run_sql(folder, "SELECT sum(amount) FROM reward_budgets WHERE amount > 0").fetchall()
+    assert 0.9 * budget < sent.expected_reward_cost.sum() <= budget
 
 
 def test_score_prospects(result, exact, folder):

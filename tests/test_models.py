@@ -3,31 +3,37 @@
 import itertools
 import math
 from dataclasses import replace
+from unittest.mock import patch
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.classification import GBTClassifier
 from pyspark.sql import functions as F
 
 from promolift.models import classifiers, inspection, regressors, scoring
-from promolift.models.allocation import Economics, allocate_offers
 from promolift.models.learners import (
+    SUCCESS,
     BoostedClassifier,
     BoostedRegressor,
     ForestRegressor,
     LogisticClassifier,
     NoTrainingRowsError,
+    Task,
     with_probability,
 )
 from promolift.models.segments import segment_members
 from promolift.operators.training_table import is_success, standardize, with_folds, with_holdout
-from promolift.schemas import BASELINE, CHANNELS, FEATURES, MEMBER_FEATURES
+from promolift.plans.campaign import Campaign
+from promolift.plans.catalogue_model import score_with_catalogue_model, train_catalogue_model
+from promolift.queries.common import AS_OF
+from promolift.schemas import CHANNELS, FEATURES, MEMBER_FEATURES
 from promolift.sources.saved import NothingSavedError, SavedModel, SavedTable
 from promolift.sources.scratch import materialize
 from promolift.sources.tables import small_table
 from promolift.streaming.runs import catch_up, event_stream
 from promolift.streaming.scoring import track_receipt_scores
-from tests.support import assert_rows, log, plan_of, stop_after_next_write, table
+from tests.support import assert_rows, log, plan_of, stop_after_next_write, table, without_broadcasts
 
 FEW_TREES = BoostedClassifier(rounds=4)
 OFFERS = [
@@ -128,6 +134,32 @@ def test_the_search_rejects_settings_that_forbid_every_split(spark, rows):
     assert search.classifier.test_accuracy > 0.85
 
 
+def test_every_setting_of_the_search_reaches_its_fits(rows):
+    with patch.object(GBTClassifier, "_fit", autospec=True, side_effect=GBTClassifier._fit) as fit:
+        classifiers.tune(rows, replace(FEW_TREES, rounds=3), {"gamma": (0.2, 0.6), "min_child_weight": (2, 4)}, folds=2)
+    fits = [
+        (trees.getMaxIter(), round(trees.getMinInfoGain() * data.count() / 4, 9), trees.getMinInstancesPerNode() / 4)
+        for trees, data in (call.args for call in fit.call_args_list)
+    ]
+    assert sorted(fits[:-1]) == sorted(2 * list(itertools.product([3], (0.2, 0.6), (2, 4)))) and fits[-1] in fits[:-1]
+
+
+def test_any_table_features_and_label_can_be_trained(spark, location):
+    task = Task("is_large", ["size"], key=["id"])
+    sizes = spark.range(500).selectExpr("id", "nullif(id % 50, 0) AS size", "int(nullif(id % 50, 1) > 25) AS is_large")
+    rows = classifiers.split_rows(sizes, task=task)
+    classifiers.load_or_train(rows, LogisticClassifier(), location, retrain=True, task=task)
+    loaded = classifiers.load_or_train(rows, LogisticClassifier(), location, task=task)
+    assert (loaded.row_count, loaded.test_accuracy) == (480, 1)
+    with pytest.raises(ValueError, match="both the label and a feature"):
+        Task("size", ["size"])
+
+
+def test_logistic_regression_learns_from_the_rows_where_they_lie(rows):
+    plan = plan_of(LogisticClassifier().training_set(rows, SUCCESS)[0])
+    assert "Scan parquet" in plan and "Exchange" not in plan
+
+
 @pytest.mark.parametrize("learner", [ForestRegressor(trees=5, max_depth=3), BoostedRegressor(rounds=2, max_depth=3)])
 def test_regressors_learn_the_signal(planted, learner):
     rows = regressors.split_rows(planted.withColumn("lift", F.expr("IF(person = 'p1', double('inf'), lift)")))
@@ -157,36 +189,29 @@ def test_tailoring_finds_the_variant_that_the_coefficients_favour(spark, logisti
     assert len(tailored) == 999 and list(np.log(odds)) == pytest.approx([gain] * 999, abs=1e-6)
 
 
-@pytest.fixture(scope="module")
-def allocated(spark, planted, logistic, people):
-    offers = scoring.scorable_offers(table(spark, "portfolio", OFFERS), table(spark, "draft_offers", []))
-
-    def allocate(economics):
-        return allocate_offers(logistic, planted, people, offers, economics).toPandas().set_index("person")
-
-    return allocate
-
-
-def test_allocation_picks_the_most_valuable_variant_or_nothing(spark, planted, logistic, people, allocated):
-    offers = scoring.scorable_offers(table(spark, "portfolio", OFFERS)).toPandas()
-    pairs = people.toPandas().merge(pd.concat([offers, offers.eval("difficulty = 2 * difficulty")]), how="cross")
-    fitted, (if_not, if_works) = logistic.stages[-1], planted.toPandas().groupby("binary_lift").lift.mean()
-    chance = 1 / (1 + np.exp(-pairs[list(FEATURES)] @ fitted.coefficients.toArray() - fitted.intercept))
-    usual, lift = pairs[BASELINE], chance * if_works + (1 - chance) * if_not
-    cost = pairs.reward * np.exp(-pairs.difficulty / (usual * lift * pairs.duration))
-    best = (0.1 * usual * (lift - 1) * (pairs.duration + 0.1 * 30) - cost).groupby(pairs.person).max()
-
-    found = allocated(Economics(margin=0.1, carry_over=0.1, lifetime_days=30, difficulty_factors=(1, 2))).sort_index()
-    assert list(found.expected_value) == pytest.approx(list(best.clip(lower=0)))
-    assert list(found.offer.notna()) == list(best > 0) and 0 < found.offer.count() < 999
-
-
-def test_allocation_funds_the_cheapest_value_first(allocated):
-    sent = allocated(Economics()).dropna(subset="offer")
-    budget = sent.expected_reward_cost.sum() / 3
-    cheapest_first = sent.assign(price=sent.expected_reward_cost / sent.expected_value).sort_values("price")
-    funded = cheapest_first[cheapest_first.expected_reward_cost.cumsum() <= budget]
-    assert set(allocated(Economics(reward_budget=budget)).dropna(subset="offer").index) == set(funded.index)
+@pytest.mark.parametrize("learner", [FEW_TREES, LogisticClassifier()])
+def test_a_channel_of_the_catalogue_is_learnt_saved_and_scored(spark, location, learner):
+    offers = [("texted", "a.b `c`", 1, 1, 1.0, ["sms", "age"]), ("silent", "a.b `c`", 1, 1, 1.0, ["age"])]
+    spends = {"texted": 20, "silent": 2}
+    histories = {f"{sent}{n}": f"t0:2 r24:{sent} v24:{sent} t30:{spends[sent]}" for sent in spends for n in range(40)}
+    profiles = table(spark, "member_profiles", [(person, "F", 30, 1.0, 20240101) for person in histories])
+    campaign = Campaign(log(spark, **histories), table(spark, "portfolio", offers), profiles, AS_OF)
+    train_catalogue_model(campaign, learner, location)
+
+    planned = [("new", None, 1, 1, 1.0, ["sms", "fax"]), ("loud", None, 1, 1, 1.0, ["SMS"])]
+    drafts = table(spark, "draft_offers", planned)
+    scored = score_with_catalogue_model(location, campaign.scorable_members.limit(1), drafts.limit(0), drafts)
+    expected = [("new", 11, 1, True), ("loud", 11, 0, False)]
+    assert_rows(scored.select("offer", "feature_count", "flags_set", "predicted"), expected)
+
+
+def test_scoring_receipts_thins_out_the_members_before_they_are_shuffled(spark, logistic, people):
+    receipts = small_table(spark, [(1, "p1", "generous")], "event_id long, person string, offer string")
+    offers = scoring.scorable_offers(table(spark, "portfolio", OFFERS))
+    with without_broadcasts(spark):
+        plan = plan_of(scoring.score_receipts(logistic, receipts, people, offers))
+    (after_the_scan,) = plan.split("InMemoryFileIndex")[1:]
+    assert after_the_scan.index("Join type: LeftSemi") < after_the_scan.index("hashpartitioning(_key")
 
 
 def test_streamed_receipts_are_scored_once_and_unknown_ones_kept(spark, tmp_path, logistic, people):
