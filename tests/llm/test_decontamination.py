@@ -81,7 +81,8 @@ def test_planted_passages_are_found_and_clean_documents_stay(spark, block_chars)
 
     searched = with_leaks(documents, benchmark, block_chars=block_chars)
     leaks = dict(searched.where("size(leaks) > 0").select("doc_id", "leaks").collect())
-    assert {key: [leak.item_id for leak in found] for key, found in leaks.items()} == {0: [1], 1: [2], 2: [2], 3: [1, 3]}
+    quoted = {key: [leak.item_id for leak in found] for key, found in leaks.items()}
+    assert quoted == {0: [1], 1: [2], 2: [2], 3: [1, 3]}
     assert tuple(leaks[0][0]) == (1, 2, 2 + len(first), 0, 1.0)
     assert leaks[2][0].coverage < 0.3
     assert_rows(decontaminate(documents, benchmark, block_chars=block_chars), with_clashes(corpus_table(spark, clean)))
@@ -96,7 +97,8 @@ def test_empty_tables_and_items_without_an_id(spark):
 
 
 def test_the_query_finds_the_quoting_documents_without_a_shuffle(spark):
-    result, items = queries.benchmark_leaks(spark, SAMPLE), [folded(text).strip() for _, text in sample_rows("benchmark")]
+    result = queries.benchmark_leaks(spark, SAMPLE)
+    items = [folded(text).strip() for _, text in sample_rows("benchmark")]
     assert "Exchange" not in plan_of(result)
     texts = {row[0]: folded(row[1]) for row in sample_rows()}
     expected = [(doc_id, any(item in text for item in items)) for doc_id, text in texts.items()]

@@ -61,7 +61,8 @@ def test_documents_unlike_their_language_go_unless_there_is_no_reference(spark):
         " ".join(str(number**3) for number in range(300)),
         " ".join(word for word in prose(3, 900).split() if len(word) > 4),
     ]
-    rows = document_rows(junk + [prose(seed, 50 + 5 * seed) for seed in range(4, 100)]) + [(100, junk[2], "xx", "web", 1)]
+    rows = document_rows(junk + [prose(seed, 50 + 5 * seed) for seed in range(4, 100)])
+    rows.append((100, junk[2], "xx", "web", 1))
     judged = {row.doc_id: row for row in judge_quality(corpus_table(spark, rows)).collect()}
     assert not any(row.base_failed for row in judged.values())
     assert sorted(key for key, row in judged.items() if not row.kept) == [0, 1, 2, 3]

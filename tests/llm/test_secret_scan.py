@@ -64,10 +64,10 @@ def test_ownership_separates_examples_from_live_credentials(spark):
         (5, own, "en", "first", 1),
     ]
     scanned = scan_secrets(with_clashes(corpus_table(spark, rows)), "doc_id", "source").collect()
-    found = [(key, [(hit.kind, hit.verdict, hit.n_owners, hit.n_repositories) for hit in hits]) for key, hits in scanned]
+    found = [[(hit.kind, hit.verdict, hit.n_owners, hit.n_repositories) for hit in hits] for _, hits in sorted(scanned)]
     example, shared, live = ("assign", "example", 3, 3), ("assign", "shared", 2, 2), ("assign", "live", 1, 2)
     fourth = [live, ("opaque", "live", 1, 1), ("assign", "placeholder", 1, 1)]
-    assert_rows(found, zip([1, 2, 3, 4, 5, 5], [[example], [example, shared], [example, shared], fourth, [live], [live]]))
+    assert found == [[example], [example, shared], [example, shared], fourth, [live], [live]]
 
 
 def test_many_repositories_make_an_example_only_under_several_owners(spark):

@@ -10,7 +10,16 @@ from promolift.llm.components import connected_components
 from promolift.llm.pivots import deal_into_cells, link_fingerprints
 from promolift.llm.simhash import drop_near_duplicates, near_duplicate_groups
 from promolift.sources.tables import small_table
-from tests.llm.corpus import corpus_table, document_rows, odd_rows, prose, sample_rows, with_clashes, words, write_corpus
+from tests.llm.corpus import (
+    corpus_table,
+    document_rows,
+    odd_rows,
+    prose,
+    sample_rows,
+    with_clashes,
+    words,
+    write_corpus,
+)
 from tests.support import assert_rows
 
 
