@@ -1,18 +1,23 @@
-"""One interface over the two tokenizer libraries, which also tells where an encoding can be cut."""
+"""One interface over the tokenizer libraries, which also tells where an encoding can be cut."""
 
 import json
-import re
-from collections import Counter
-from collections.abc import Iterable, Sequence
+import unicodedata
+from collections.abc import Callable
+from functools import partial
+from itertools import pairwise
+from pathlib import Path
 from typing import NamedTuple
 
+import numpy as np
+import regex
 from sentencepiece import SentencePieceProcessor
+from tiktoken import Encoding
 from tokenizers import Tokenizer
 
 # No splitting pattern in use looks further ahead than this many characters.
 _LOOKAHEAD = 16
-_BEFORE_SPACE = re.compile(r"(?<=\S)(?= )")
-_REMEMBERED_CHARS = 1 << 22
+# How the byte-level pre-tokenizer splits: contractions, letters, numbers, other marks, white space.
+_BYTE_LEVEL_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 
 class Chunk(NamedTuple):
@@ -34,10 +39,8 @@ class JsonEncoder:
         self.tokenizer = Tokenizer.from_buffer(content)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        definition = json.loads(content)
-        self.guard = _LOOKAHEAD + max((len(token["content"]) for token in definition["added_tokens"]), default=0)
-        self.has_independent_words = _has_independent_words(definition)
-        self.known, self.known_chars = {}, 0
+        self.added = {token.content for token in self.tokenizer.get_added_tokens_decoder().values()}
+        self.guard = _LOOKAHEAD + max(map(len, self.added), default=0)
 
     def chunk(self, text: str, start: int, end: int) -> Chunk:
         encoding = self.tokenizer.encode(text[start:end], add_special_tokens=False)
@@ -47,20 +50,43 @@ class JsonEncoder:
         firsts = (index for index in apart if words[index] != words[index - 1])
         return Chunk(start, end, encoding.ids, {start + offsets[index][0]: index for index in firsts})
 
-    def count(self, texts: Sequence[str]) -> list[int]:
-        """Most of the library's time goes into words that it has seen before, so their counts are remembered."""
-        if not self.has_independent_words:
-            return self._count_afresh(texts)
-        if self.known_chars > _REMEMBERED_CHARS:
-            self.known, self.known_chars = {}, 0
-        bags = [Counter(_BEFORE_SPACE.split(text)) for text in texts]
-        new = {word for bag in bags for word in bag if word not in self.known}
-        self.known.update(zip(new, self._count_afresh(new)))
-        self.known_chars += sum(map(len, new))
-        return [sum(self.known[word] * times for word, times in bag.items()) for bag in bags]
+    def count(self, text: str) -> int:
+        return len(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0])
 
-    def _count_afresh(self, texts: Iterable[str]) -> list[int]:
-        return list(map(len, self.tokenizer.encode_batch_fast(list(texts), add_special_tokens=False)))
+
+class ByteLevelEncoder(JsonEncoder):
+    """A ``tokenizers`` file with a plain byte-level BPE, which tiktoken applies several times as fast.
+
+    The two libraries could differ on special strings, and on letters that only some versions of
+    Unicode know. Text with either is left to ``tokenizers``, so the tokens are always the ones it gives.
+    """
+
+    def __init__(self, content: bytes):
+        super().__init__(content)
+        ids, as_bytes = self.tokenizer.get_vocab(), _byte_alphabet()
+        ranks = {token.translate(as_bytes).encode("latin-1"): ids[token] for token in ids.keys() - self.added}
+        self.encoding = Encoding("byte-level", pat_str=_BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens={})
+        self.token_bytes = np.zeros(max(ranks.values()) + 1, np.int64)
+        self.token_bytes[list(ranks.values())] = list(map(len, ranks))
+        self.settled = set()
+
+    def chunk(self, text: str, start: int, end: int) -> Chunk:
+        piece = text[start:end]
+        if not self._is_ordinary(piece):
+            return super().chunk(text, start, end)
+        ids = self.encoding.encode_ordinary(piece)
+        offsets = np.cumsum(list(map(len, regex.findall(_BYTE_LEVEL_SPLIT, piece))), dtype=np.int64)[:-1]
+        first_bytes = np.flatnonzero(np.frombuffer(piece.encode(), np.uint8) & 0xC0 != 0x80)
+        indices = np.searchsorted(np.cumsum(self.token_bytes[ids]), first_bytes[offsets], side="right")
+        return Chunk(start, end, ids, dict(zip((start + offsets).tolist(), indices.tolist())))
+
+    def count(self, text: str) -> int:
+        return len(self.encoding.encode_ordinary(text)) if self._is_ordinary(text) else super().count(text)
+
+    def _is_ordinary(self, text: str) -> bool:
+        characters = set(text)
+        self.settled.update(filter(_is_settled, characters - self.settled))
+        return characters <= self.settled and not any(special in text for special in self.added)
 
 
 class PieceEncoder:
@@ -80,21 +106,57 @@ class PieceEncoder:
         boundaries = {start + offsets[index][0]: index for index in firsts} if self.stops_at_spaces else {}
         return Chunk(start, end, encoding["ids"], boundaries)
 
-    def count(self, texts: Sequence[str]) -> list[int]:
-        return list(map(len, self.processor.encode(list(texts), num_threads=1)))
+    def count(self, text: str) -> int:
+        return len(self.processor.encode(text))
 
 
 Encoder = JsonEncoder | PieceEncoder
-ENCODER_OF_SUFFIX = {".json": JsonEncoder, ".model": PieceEncoder}
 
 
-def _has_independent_words(definition: dict) -> bool:
-    """With plain byte-level splitting, a word and the space before it encode the same wherever they stand."""
-    splitter, added = definition["pre_tokenizer"] or {}, definition["added_tokens"]
+def encoder_loader(tokenizer_file: str) -> Callable[[], Encoder]:
+    """Read a ``.json`` or ``.model`` file, and return a function that builds its encoder on any machine."""
+    path = Path(tokenizer_file)
+    if path.suffix not in (".json", ".model"):
+        raise ValueError(f"{path} is neither a tokenizers file (.json) nor a sentencepiece model (.model)")
+    content = path.read_bytes()
+    if path.suffix == ".model":
+        return partial(PieceEncoder, content)
+    return partial(ByteLevelEncoder if _is_plain_byte_level(content) else JsonEncoder, content)
+
+
+def _is_plain_byte_level(content: bytes) -> bool:
+    """Whether merging by token id, as tiktoken does, must give the same as merging by the file's list.
+
+    It must if the ids rise with the merges and every token encodes to itself. Two neighbours that
+    spell a token are then the very pair that the list makes it from.
+    """
+    tokenizer = Tokenizer.from_buffer(content)
+    definition = json.loads(tokenizer.to_str())
+    model, splitter = definition["model"], definition["pre_tokenizer"] or {}
+    if definition["normalizer"] or model["type"] != "BPE" or splitter.get("type") != "ByteLevel":
+        return False
+    if model["dropout"] or model["continuing_subword_prefix"] or model["end_of_word_suffix"]:
+        return False
+    merged = ["".join(pair) for pair in model["merges"]]
+    unmerged = model["vocab"].keys() - {*merged, *(token["content"] for token in definition["added_tokens"])}
     return (
-        definition["normalizer"] is None
-        and splitter.get("type") == "ByteLevel"
-        and splitter.get("use_regex", True)
+        splitter["use_regex"]
         and not splitter["add_prefix_space"]
-        and not any(token["lstrip"] or token["rstrip"] or " " in token["content"] for token in added)
+        and unmerged == set(map(chr, _byte_alphabet()))
+        and all(model["vocab"][first] < model["vocab"][second] for first, second in pairwise(merged))
+        and all(len(parts) == 1 for parts in map(tokenizer.model.tokenize, merged))
     )
+
+
+def _byte_alphabet() -> dict[int, int]:
+    """The byte behind each character of a byte-level vocabulary. Invisible bytes are written from 256 on."""
+    visible = [byte for byte in range(33, 256) if chr(byte).isprintable()]
+    return dict(zip(visible, visible)) | dict(enumerate(sorted(set(range(256)) - set(visible)), 256))
+
+
+def _is_settled(character: str) -> bool:
+    """Whether old and new Unicode, and all regex engines, agree if this is a letter, a number or white space."""
+    old, new = unicodedata.ucd_3_2_0.category(character), unicodedata.category(character)
+    if new == "Cn" or "\x1c" <= character <= "\x1f" or character == "\u180e":
+        return False
+    return old[0] == new[0] or not {old[0], new[0]} & set("LNZ")

@@ -5,14 +5,12 @@ overlapping chunks. Near a cut both chunks may be wrong; they are spliced where
 """
 
 from collections.abc import Iterator
-from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from promolift.llm.encoders import ENCODER_OF_SUFFIX, Chunk, Encoder
-from promolift.llm.text import in_portions
+from promolift.llm.encoders import Chunk, Encoder, encoder_loader
 
 CHUNK_CHARS = 16_384
 OVERLAP = 128
@@ -29,16 +27,15 @@ def with_token_counts(
     Null and empty texts have no tokens. Every row is counted where it is read, so ids may be null or
     repeated. A column called ``n_tokens`` is replaced and all others are kept.
     """
-    path = Path(tokenizer_file)
-    if path.suffix not in ENCODER_OF_SUFFIX or not 0 < overlap < chunk_chars:
-        raise ValueError("Expected a .json or .model file, and an overlap that is shorter than a chunk")
-    load, content = ENCODER_OF_SUFFIX[path.suffix], documents.sparkSession.sparkContext.broadcast(path.read_bytes())
+    if not 0 < overlap < chunk_chars:
+        raise ValueError("The overlap must be positive, and shorter than a chunk")
+    load_encoder = encoder_loader(tokenizer_file)
 
     @F.arrow_udf("long")
     def count_tokens(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = load(content.value)
+        encoder = load_encoder()
         for texts in batches:
-            yield pa.array(_counts(encoder, texts, chunk_chars, overlap), pa.int64())
+            yield pa.array([_count(encoder, text.as_py() or "", chunk_chars, overlap) for text in texts], pa.int64())
 
     return documents.withColumn("n_tokens", count_tokens("text"))
 
@@ -71,11 +68,8 @@ def _seam(left: Chunk, right: Chunk, done: int, guard: int) -> int | None:
     return min((at for at in shared if left.boundaries[at] >= done and at + guard <= left.end), default=None)
 
 
-def _counts(encoder: Encoder, texts: pa.Array, chunk_chars: int, overlap: int) -> Iterator[int]:
-    for portion in in_portions(texts):
-        single_chunks = iter(encoder.count([text for text in portion if len(text) <= chunk_chars]))
-        for text in portion:
-            if len(text) <= chunk_chars:
-                yield next(single_chunks)
-            else:
-                yield sum(map(len, spliced_ids(encoder, text, chunk_chars, overlap)))
+def _count(encoder: Encoder, text: str, chunk_chars: int, overlap: int) -> int:
+    if len(text) <= chunk_chars:
+        # A single chunk is spliced to nothing, and so needs no offsets.
+        return encoder.count(text)
+    return sum(map(len, spliced_ids(encoder, text, chunk_chars, overlap)))
