@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from promolift.llm.qgrams import QgramIndex, Tolerance
-from promolift.llm.text import in_portions, text_or_empty
+from promolift.llm.text import text_or_empty
 from promolift.sources.scratch import materialize
 
 BLOCK_CHARS = 4_000_000
@@ -34,8 +34,8 @@ def with_leaks(
     points, of the stretch that holds the best match of each window found; the fewest edits of any
     window; and as coverage the share of the item's windows found.
 
-    Every row is judged by its text alone, so ids may be null or repeated. Null and empty texts quote
-    nothing and are quoted by nothing, and neither is an empty benchmark. Repeated items count once.
+    Every row is judged by its text alone, so ids may be null or repeated. Null and empty texts, on
+    either side, match nothing. An empty benchmark gives no leaks, and repeated items count once.
     A column called ``leaks`` is replaced and all others are kept.
     """
     first, *others = (_search(block, tolerance) for block in _blocks(benchmark, block_chars))
@@ -45,7 +45,7 @@ def with_leaks(
         return materialize(searched, "leaks").withColumn("leaks", F.concat("leaks", leaks))
 
     searched = reduce(search_again, others, documents.withColumn("leaks", first))
-    return searched.withColumn("leaks", F.sort_array("leaks"))
+    return searched.withColumn("leaks", F.sort_array(F.array_distinct("leaks")))
 
 
 def decontaminate(
@@ -60,7 +60,7 @@ def decontaminate(
 
 def _blocks(benchmark: DataFrame, block_chars: int) -> Iterator[list[tuple]]:
     """At least one block of items. Only a block of a single item can exceed ``block_chars``."""
-    items = benchmark.select(F.col("item_id").cast("long"), text_or_empty()).distinct()
+    items = benchmark.select(F.col("item_id").cast("long"), text_or_empty())
     block, size = [], 0
     for item_id, text in items.toLocalIterator():
         if block and size + len(text) >= block_chars:
@@ -76,6 +76,6 @@ def _search(block: list[tuple], tolerance: Tolerance) -> Column:
 
     @F.arrow_udf(from_arrow_type(_LEAKS))
     def find_leaks(texts: pa.Array) -> pa.Array:
-        return pa.array([leaks for portion in in_portions(texts) for leaks in index.search(portion)], _LEAKS)
+        return pa.array(index.search(texts.to_pylist()), _LEAKS)
 
-    return find_leaks("text")
+    return find_leaks(text_or_empty())

@@ -5,6 +5,7 @@ m + 1 - q(k + 1) of its q-grams with the text, and they lie on k + 1 neighbourin
 with fewer cannot hold a match, so the filter loses nothing (Rasmussen, Stoye and Myers, 2006).
 """
 
+import re
 import sys
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
@@ -15,6 +16,7 @@ import numpy as np
 
 _GAP, _SPACE = 0, ord(" ")
 _MIXER = np.uint32(0x9E3779B1)
+_CHARS_AT_ONCE = 1 << 18
 _HITS_AT_ONCE = 1 << 20
 _ALIGNMENTS_AT_ONCE = 1 << 12
 
@@ -45,6 +47,12 @@ class Tolerance:
         return length + 1 - self.q * (self.budget(length) + 1)
 
 
+class Piece(NamedTuple):
+    text: int
+    offset: int
+    content: str
+
+
 class Folded(NamedTuple):
     """Texts in lower case, with one space after each word, laid end to end with gaps between them."""
 
@@ -120,13 +128,12 @@ class QgramIndex:
 
     def search(self, texts: Sequence[str]) -> list[list[tuple]]:
         """For each text its leaks: item id, start, end, fewest edits of a window, share of windows found."""
-        folded = _fold(texts, self.table, self.band)
         best = defaultdict(dict)
-        for hits in self._hits(folded.symbols):
-            regions = self._regions(*hits, len(folded.symbols))
-            for first in range(0, regions.shape[1], _ALIGNMENTS_AT_ONCE):
-                for text, item, window, *match in self._verify(folded, *regions[:, first:][:, :_ALIGNMENTS_AT_ONCE]):
-                    best[text, item][window] = min(match, best[text, item].get(window, match))
+        for pieces in self._portions(texts):
+            for number, item, window, edits, end, start in self._matches([piece.content for piece in pieces]):
+                text, offset, _ = pieces[number]
+                match = (edits, offset + end, offset + start)
+                best[text, item][window] = min(match, best[text, item].get(window, match))
         leaks = [[] for _ in texts]
         for (text, item), windows in sorted(best.items()):
             edits, ends, starts = zip(*windows.values())
@@ -134,6 +141,30 @@ class QgramIndex:
             leaks[text].append((self.ids[item], min(starts), max(ends), min(edits), coverage))
         return leaks
 
+    def _portions(self, texts: Sequence[str]) -> Iterator[list[Piece]]:
+        """Gather short texts and cut long ones, so that working memory follows neither their number nor length.
+
+        Each piece runs on into the next by more letters than a match can have.
+        """
+        overlap = re.compile(rf"(?:[\W_]*+[^\W_]){{0,{self.tolerance.window + self.lane}}}[\W_]?")
+        portion, size = [], 0
+        for number, text in enumerate(texts):
+            for start in range(0, len(text), _CHARS_AT_ONCE):
+                end = overlap.match(text, min(start + _CHARS_AT_ONCE, len(text))).end()
+                portion.append(Piece(number, start, text[start:end]))
+                size += end - start + self.band
+                if size >= _CHARS_AT_ONCE:
+                    yield portion
+                    portion, size = [], 0
+        yield portion
+
+    def _matches(self, texts: Sequence[str]) -> Iterator[list[int]]:
+        folded = _fold(texts, self.table, self.band)
+        for hits in self._hits(folded.symbols):
+            regions = self._regions(*hits, len(folded.symbols))
+            for first in range(0, regions.shape[1], _ALIGNMENTS_AT_ONCE):
+                yield from self._verify(folded, *regions[:, first : first + _ALIGNMENTS_AT_ONCE])
+
     def _hits(self, symbols: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """Shared q-grams as (item, offset in it, position in the text), in stretches that overlap by a match."""
         hashes = _gram_hashes(symbols, self.tolerance.q)

@@ -43,10 +43,11 @@ def leak_by_full_alignment(item, text, tolerance):
     st.lists(st.text("abC .", max_size=30), max_size=3),
     st.lists(st.text("abc !", max_size=70), min_size=1, max_size=4),
     st.sampled_from([5, 1 << 20]),
+    st.sampled_from([7, 1 << 18]),
 )
-def test_the_filter_and_the_band_lose_nothing_against_full_alignment(items, texts, hits_at_once):
+def test_the_filter_and_the_band_lose_nothing_against_full_alignment(items, texts, hits_at_once, chars_at_once):
     texts += [item[1:8] + "b" + item[8:] + texts[0] for item in items]
-    with patch.object(qgrams, "_HITS_AT_ONCE", hits_at_once):
+    with patch.multiple(qgrams, _HITS_AT_ONCE=hits_at_once, _CHARS_AT_ONCE=chars_at_once):
         found = QgramIndex(list(enumerate(items)), TINY).search(texts)
     for text, leaks in zip(texts, found, strict=True):
         expected = {number: leak_by_full_alignment(item, text, TINY) for number, item in enumerate(items)}
