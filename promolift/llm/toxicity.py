@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from promolift.functions.bits import uniform
 from promolift.llm.grammar import ABUSE, CLASS_OF, STEM_LENGTHS, STEM_MARK, WORDS, AttackGrammar, Term, stems_of
 from promolift.llm.text import text_or_empty
 from promolift.sources.scratch import materialize
@@ -93,8 +94,9 @@ def fit_toxicity(
 
 def _examples(documents: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
     verdicts = labels.select("doc_id", F.col("toxic").cast("boolean")).dropna()
-    per_id = verdicts.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    sample = per_id.orderBy(F.xxhash64("doc_id")).limit(max_examples)
+    per_id, lot = verdicts.groupBy("doc_id").agg(F.max("toxic").alias("toxic")), uniform(0, "doc_id")
+    # Without thinning, every task would send a whole sample to the one that picks the lowest lots.
+    sample = per_id.where(lot * per_id.count() < 2 * max_examples).orderBy(lot).limit(max_examples)
     texts = documents.select("doc_id", text_or_empty().alias("text"))
     return materialize(texts.join(F.broadcast(sample), "doc_id").drop("doc_id"), "labelled_texts")
 
