@@ -5,10 +5,13 @@ folder. Its result is written to shared storage before the next one starts. Each
 repeated rows, empty tables and further columns as the docstring of its operator says.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from promolift.llm import decontamination, mixing, sharding, simhash, toxicity
 from promolift.llm.queries import N_SHARDS, RECIPE, read_corpus_table, training_labels
+from promolift.session import build_session
 from promolift.sources.scratch import materialize
 
 
@@ -52,3 +55,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Clean, mix and shard the documents of a data folder.")
+    parser.add_argument("--data", required=True, help="the folder with documents, labels and benchmark")
+    parser.add_argument("--output", required=True, help="a new folder for the shards")
+    arguments = parser.parse_args()
+    sharding.write_shards(run(build_session(), arguments.data), arguments.output)
