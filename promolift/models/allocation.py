@@ -13,6 +13,7 @@ is optimal but for the one step at which the money runs out (Sinha and Zoltners,
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from promolift.functions.numeric import is_finite
 from promolift.operators.skew import running_sums, with_slice
 from promolift.schemas import BASELINE
 from promolift.sources.scratch import materialize
@@ -66,7 +67,8 @@ def _ladders(valued: DataFrame) -> DataFrame:
 
     option, previous = F.col("option"), F.get("ladder", F.col("step") - 1)
     return (
-        valued.withColumn("best_cheaper", best_cheaper)
+        valued.where(is_finite(F.col(_VALUE)))
+        .withColumn("best_cheaper", best_cheaper)
         .where(F.col(_VALUE) > F.greatest("best_cheaper", F.lit(0.0)))
         .groupBy("person")
         .agg(F.sort_array(F.collect_list(F.struct(*_MONEY, *_CHOICE))).alias("options"))

@@ -1,5 +1,7 @@
 """Intermediate results on shared storage, where the loss of an executor cannot touch them."""
 
+import atexit
+import shutil
 import tempfile
 import threading
 import uuid
@@ -16,7 +18,7 @@ _setup = threading.Lock()
 def shared_folder(spark: SparkSession) -> str:
     """This application's own folder inside the one that ``spark.checkpoint.dir`` names.
 
-    Only a single-machine session may leave the setting out, and then gets a temporary folder.
+    Only a single-machine session may leave the setting out, and then gets a temporary folder until it ends.
     """
     context = spark.sparkContext
     with _setup:
@@ -26,6 +28,7 @@ def shared_folder(spark: SparkSession) -> str:
                 if not context.master.startswith("local"):
                     raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
                 location = tempfile.mkdtemp(prefix="promolift-")
+                atexit.register(shutil.rmtree, location, ignore_errors=True)
             context.setCheckpointDir(location)
         return context.getCheckpointDir()
 
