@@ -86,14 +86,14 @@ def _common_words(texts: DataFrame, count: int) -> DataFrame:
     counts = counts.withColumn("count", F.when(F.col("word").rlike(r"^[\p{L}\p{M}]+\z"), F.col("count")))
     ranked = counts.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word")))
     best = ranked.where(F.col("rank") <= count).where("count is not null").groupBy(F.struct("lang").alias("language"))
-    return best.agg(F.sort_array(F.collect_list(F.struct("rank", "word"))).word.alias("common"))
+    return best.agg(F.array_join(F.sort_array(F.collect_list(F.struct("rank", "word"))).word, ",").alias("common"))
 
 
 def _profiles(texts: DataFrame, rules: QualityRules) -> DataFrame:
     parts = texts.select(
         "doc_id",
         "language",
-        F.coalesce("common", F.array()).alias("common"),
+        F.coalesce("common", F.lit("")).alias("common"),
         F.length("text").alias("n_chars"),
         words_of(F.col("text")).alias("words"),
         F.filter(F.split("text", "\n"), lambda line: line.rlike(f"[^{BLANKS}]")).alias("lines"),
@@ -130,8 +130,8 @@ def _profiles(texts: DataFrame, rules: QualityRules) -> DataFrame:
 
 
 def _word_histogram(words: Column, common: Column, size: int) -> Column:
-    """The number of all other words, then that of each common word."""
-    ranks = F.array_remove(F.transform(words, lambda word: F.array_position(common, word)), 0)
+    """The number of all other words, then that of each word in a comma-separated list."""
+    ranks = F.array_remove(F.transform(words, lambda word: F.find_in_set(word, common)), 0)
 
     def count(found: Column) -> Column:
         each = (F.size(found) - F.size(F.array_remove(found, rank)) for rank in range(1, size + 1))
