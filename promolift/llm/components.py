@@ -1,38 +1,73 @@
-"""Connected components by alternating large-star and small-star steps (Kiveris and others, 2014)."""
+"""Connected components by repeated contraction.
 
-from pyspark.sql import DataFrame, Window
+Each task merges what its own edges connect, and claims the nodes for those partial components.
+Where several claim one node they are linked, and these links form the next, smaller graph. What is
+settled drops out, so the work shrinks from level to level, and no task holds more than a batch of edges.
+"""
+
+import math
+from collections.abc import Iterable, Iterator
+from functools import reduce
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from promolift.operators.skew import lookup_join
 from promolift.sources.scratch import materialize
 
+MIN_EDGES_PER_TASK = 20_000
+_EDGES_AT_ONCE = 1_000_000
+
 
-def connected_components(links: DataFrame) -> DataFrame:
-    """From links (a, b), every linked ``node`` with the lowest node of its component as ``root``.
+def connected_components(links: DataFrame, min_edges_per_task: int = MIN_EDGES_PER_TASK) -> DataFrame:
+    """From links (a, b) between 64-bit numbers, every linked ``node`` with a number for its ``component``.
 
-    Roots themselves have no row. The number of passes grows with the logarithm of the longest chain,
-    the number of edges never grows, and each pass is written to shared storage.
+    Any number of links may end in one ``b``, while each ``a`` should have few, as in a forest.
     """
-    edges = links.where("a != b").select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root"))
-    edges = materialize(edges.withColumn("moved", F.lit(True)), "edges")
-    while not edges.where("moved").isEmpty():
-        edges = materialize(_small_star(_large_star(edges.drop("moved"))), "edges")
-    return edges.drop("moved")
-
-
-def _large_star(edges: DataFrame) -> DataFrame:
-    """Move each edge on to the lowest neighbour of its lower end. The centres of big stars are salted."""
-    lowest = edges.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("lower"))
-    moved = lookup_join(edges, lowest, "root", spread_by="node")
-    distinct = moved.groupBy("node", F.coalesce("lower", "root").alias("root"))
-    return distinct.agg(F.max(F.col("lower").isNotNull()).alias("moved"))
-
-
-def _small_star(edges: DataFrame) -> DataFrame:
-    """Leave each node its lowest neighbour, and tie its other lower neighbours to that one."""
-    is_lowest = F.col("root") == F.col("lowest")
-    return edges.withColumn("lowest", F.min("root").over(Window.partitionBy("node"))).select(
-        F.when(is_lowest, F.col("node")).otherwise(F.col("root")).alias("node"),
-        F.col("lowest").alias("root"),
-        (F.col("moved") | ~is_lowest).alias("moved"),
-    )
+    # XXH64 permutes the 64-bit numbers. In so random an order, even a chain takes only logarithmically many levels.
+    claims = links.select(F.explode(F.array("a", "b")).alias("node"), F.xxhash64("b").alias("component"))
+    levels = []
+    while True:
+        level = materialize(claims.groupBy("node").agg(F.collect_set("component").alias("claims")), "claims")
+        level = level.withColumn("component", F.array_min("claims"))
+        levels.append(level.drop("claims"))
+        edges = level.select(F.explode("claims").alias("rival"), "component").where("rival != component")
+        if not (count := edges.count()):
+            return reduce(_renamed, reversed(levels))
+        tasks = math.ceil(count / min_edges_per_task)
+        claims = edges.coalesce(tasks).mapInArrow(_contract, "node long, component long")
+
+
+def unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
+    """Merge the sets of each pair of positions. ``roots`` holds the lowest position of every one's set."""
+    while (roots[left] != roots[right]).any():
+        np.minimum.at(roots, np.maximum(roots[left], roots[right]), np.minimum(roots[left], roots[right]))
+        while (roots[roots] != roots).any():
+            roots[:] = roots[roots]
+
+
+def _contract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    held, size = [], 0
+    for batch in batches:
+        held.append(np.stack([column.to_numpy() for column in batch.columns]))
+        size += len(batch)
+        if size >= _EDGES_AT_ONCE:
+            yield _claims(np.hstack(held))
+            held, size = [], 0
+    if held:
+        yield _claims(np.hstack(held))
+
+
+def _claims(edges: np.ndarray) -> pa.RecordBatch:
+    nodes, ends = np.unique(edges.ravel(), return_inverse=True)
+    roots = np.arange(len(nodes))
+    unite(roots, *ends.reshape(2, -1))
+    return pa.record_batch([nodes, nodes[roots]], names=["node", "component"])
+
+
+def _renamed(merged: DataFrame, level: DataFrame) -> DataFrame:
+    """Carry the components of the level above down to this one. Large ones are salted."""
+    joined = lookup_join(level, merged.toDF("component", "merged"), "component", spread_by="node")
+    return joined.select("node", F.coalesce("merged", "component").alias("component"))

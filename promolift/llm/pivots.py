@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from promolift.llm.components import unite
 from promolift.operators.skew import lookup_join
 from promolift.sources.scratch import materialize
 
@@ -97,7 +98,7 @@ def _whole_cells(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
 def _spanning_links(cells: np.ndarray, values: np.ndarray, pivots: np.ndarray, max_distance: int) -> tuple:
     """Sweep each cell in the order of the first pivot, comparing every row with the one ``step`` further on."""
     table = np.bitwise_count(values.view(np.uint64)[:, None] ^ pivots).astype(np.int8)
-    order = np.lexsort((table[:, 0], cells))
+    order = np.lexsort((values, table[:, 0], cells))
     values, table = values[order], table[order]
     sweep = np.unique(cells, return_inverse=True)[1] * 4 * BITS + table[:, 0]
     reach = np.searchsorted(sweep, sweep + max_distance, side="right")
@@ -108,13 +109,6 @@ def _spanning_links(cells: np.ndarray, values: np.ndarray, pivots: np.ndarray, m
         survivors = apart[np.abs(table[apart] - table[apart + step]).max(axis=1) <= max_distance]
         differing = np.bitwise_count((values[survivors] ^ values[survivors + step]).view(np.uint64))
         close = survivors[differing <= max_distance]
-        _unite(roots, close, close + step)
+        unite(roots, close, close + step)
     linked = np.flatnonzero(roots != np.arange(len(values)))
     return values[linked], values[roots[linked]]
-
-
-def _unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
-    while (roots[left] != roots[right]).any():
-        np.minimum.at(roots, np.maximum(roots[left], roots[right]), np.minimum(roots[left], roots[right]))
-        while (roots[roots] != roots).any():
-            roots[:] = roots[roots]

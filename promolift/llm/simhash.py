@@ -45,9 +45,9 @@ def near_duplicate_groups(documents: DataFrame, settings: SimHash = SimHash()) -
     null component_id. Other columns are ignored, and an empty table gives no rows.
     """
     rows = materialize(documents.select("doc_id", fingerprint(settings).alias("fingerprint")), "fingerprints")
-    classes = materialize(_with_root(rows, F.col("doc_id"), settings), "fingerprint_groups")
-    lowest = classes.groupBy("root").agg(F.min("first").alias("component_id"))
-    named = lookup_join(classes, lowest, "root", spread_by="fingerprint").select("fingerprint", "component_id")
+    classes = materialize(_with_group(rows, F.col("doc_id"), settings), "fingerprint_groups")
+    lowest = classes.groupBy("group").agg(F.min("first").alias("component_id"))
+    named = lookup_join(classes, lowest, "group", spread_by="fingerprint").select("fingerprint", "component_id")
     return lookup_join(rows, named, "fingerprint", spread_by="doc_id")
 
 
@@ -58,7 +58,7 @@ def drop_near_duplicates(documents: DataFrame, settings: SimHash = SimHash()) ->
     """
     precedence = F.struct(F.isnull("doc_id").alias("lacks_id"), "doc_id", row_key(documents).alias("row_key"))
     rows = documents.select(precedence.alias("precedence"), fingerprint(settings).alias("fingerprint"))
-    winners = _with_root(rows, F.col("precedence"), settings).groupBy("root").agg(F.min("first").alias("winner"))
+    winners = _with_group(rows, F.col("precedence"), settings).groupBy("group").agg(F.min("first").alias("winner"))
     return repeat_rows(documents, winners.select("winner.row_key", F.lit(1).alias("times")))
 
 
@@ -72,15 +72,16 @@ def fingerprint(settings: SimHash = SimHash()) -> Column:
     return simhash(text_or_empty().cast("binary"))
 
 
-def _with_root(rows: DataFrame, precedence: Column, settings: SimHash) -> DataFrame:
-    """Each distinct fingerprint with the ``first`` of its rows and the ``root`` fingerprint of its group.
+def _with_group(rows: DataFrame, precedence: Column, settings: SimHash) -> DataFrame:
+    """Each distinct fingerprint with the ``first`` of its rows and a key for its ``group``.
 
     Copies are merged before the first shuffle, so their number costs nothing afterwards.
     """
     distinct = materialize(rows.groupBy("fingerprint").agg(F.min(precedence).alias("first")), "distinct_fingerprints")
     links = link_fingerprints(distinct, settings.max_distance, settings.n_pivots, settings.max_cell)
-    roots = connected_components(links).withColumnRenamed("node", "fingerprint")
-    return distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
+    linked = distinct.join(connected_components(links).toDF("fingerprint", "component"), "fingerprint", "left")
+    alone = F.when(F.isnull("component"), F.col("fingerprint")).alias("alone")
+    return linked.select("fingerprint", "first", F.struct("component", alone).alias("group"))
 
 
 def _shingles(text: bytes, length: int) -> Iterator[list[bytes]]:

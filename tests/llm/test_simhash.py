@@ -20,7 +20,7 @@ from tests.llm.corpus import (
     words,
     write_corpus,
 )
-from tests.support import assert_rows
+from tests.support import assert_rows, without_broadcasts
 
 
 def plain_fingerprint(text):
@@ -38,6 +38,11 @@ def lowest_reachable(fingerprints, labels, max_distance=3):
     return labels.tolist()
 
 
+def lowest_nodes(components):
+    lowest = {}
+    return {node: lowest.setdefault(component, node) for node, component in sorted(components.collect())}
+
+
 def crowded_fingerprints():
     """A dense cloud around one centre, a long chain of links, and loners."""
     draw = random.Random(3)
@@ -57,7 +62,7 @@ def test_links_connect_what_all_pairs_would(spark, max_distance, n_pivots, max_c
     table = small_table(spark, zip(values), "fingerprint long")
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "97")
     try:
-        roots = dict(connected_components(link_fingerprints(table, max_distance, n_pivots, max_cell)).collect())
+        roots = lowest_nodes(connected_components(link_fingerprints(table, max_distance, n_pivots, max_cell)))
     finally:
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
     assert [roots.get(value, value) for value in values] == lowest_reachable(values, values, max_distance)
@@ -68,10 +73,13 @@ def test_no_cell_exceeds_its_bound(spark):
     assert cells.groupBy("cell").count().where("count > 40").isEmpty()
 
 
-def test_components_of_a_long_ordered_path_and_of_a_star(spark):
+@pytest.mark.parametrize("min_edges_per_task", [10, 10_000])
+def test_components_of_a_long_ordered_path_and_of_a_star(spark, min_edges_per_task):
     links = [(node, node + 1) for node in range(500)] + [(2_000, leaf) for leaf in range(1_000, 1_500)] * 2 + [(-1, -1)]
-    expected = [(node, 0) for node in range(1, 501)] + [(node, 1_000) for node in [*range(1_001, 1_500), 2_000]]
-    assert_rows(connected_components(small_table(spark, links, "a long, b long")), expected)
+    expected = dict.fromkeys(range(501), 0) | dict.fromkeys([*range(1_000, 1_500), 2_000], 1_000) | {-1: -1}
+    with without_broadcasts(spark):
+        components = connected_components(small_table(spark, links, "a long, b long"), min_edges_per_task)
+        assert lowest_nodes(components) == expected
 
 
 def test_the_query_equals_a_comparison_of_all_pairs(spark, tmp_path):
