@@ -45,16 +45,15 @@ def assign_shards(
     if n_shards < 1:
         raise ValueError("There must be at least one shard")
     group = F.xxhash64(text_or_empty() if together is None else together)
-    member = F.struct(group.alias("group"), "doc_id")
-    members = documents.select(member.alias("member"), (document_size() if size is None else size).alias("size"))
-    members = members.groupBy("member").agg(F.sum("size").alias("size"), F.count("*").alias("rows"))
-    members = materialize(members.select("member.*", "size", "rows"), "shard_members")
+    sized = documents.select(group.alias("group"), "doc_id", (document_size() if size is None else size).alias("size"))
+    members = sized.groupBy("group", "doc_id").agg(F.sum("size").alias("size"), F.count("*").alias("rows"))
+    members = materialize(members, "shard_members")
 
     key, place = unused_name(documents, "member"), unused_name(documents, "place")
     places = _places(members, _shards_of_groups(members, n_shards)).toDF(key, place)
     repeats_before = F.row_number().over(Window.partitionBy(key).orderBy(key)) - 1
     return (
-        documents.withColumn(key, member)
+        documents.withColumn(key, _member_key(group))
         .join(places, key)
         .withColumns({"shard": F.col(place).shard, "slot": F.col(place).first_slot + repeats_before})
         .drop(key, place)
@@ -92,10 +91,14 @@ def _level_up(heap: list[tuple[int, int]], size: int, count: int) -> Counter:
     return needed(levels[bisect_right(levels, count, key=lambda level: needed(level).total()) - 1])
 
 
+def _member_key(group: Column) -> Column:
+    return F.concat_ws(":", group, "doc_id")
+
+
 def _plan(groups: DataFrame, n_shards: int) -> DataFrame:
     """Per size, the shards that take groups of it, and the rank at which each one's share ends."""
     spark = groups.sparkSession
-    counts = groups.groupBy("size").count().orderBy(F.desc("size")).toLocalIterator(prefetchPartitions=True)
+    counts = groups.groupBy("size").count().repartition(1).sortWithinPartitions(F.desc("size")).toLocalIterator()
     shares = ((size, list(taken), list(accumulate(taken.values()))) for size, taken in deal_by_size(counts, n_shards))
     location = scratch_location(spark, "shard_plan")
     while True:
@@ -128,4 +131,4 @@ def _places(members: DataFrame, shards: DataFrame) -> DataFrame:
     slices, order = ["large_group", "slice", "piece"], ["group", "doc_id"]
     counted = running_sums(materialize(placed, "placed_members"), ["shard"], slices, order, {"filled": F.col("rows")})
     first_slot = (F.col("filled") - F.col("rows")).alias("first_slot")
-    return counted.select(F.struct("group", "doc_id"), F.struct("shard", first_slot))
+    return counted.select(_member_key(F.col("group")), F.struct("shard", first_slot))
