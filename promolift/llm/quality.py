@@ -6,6 +6,7 @@ text is shuffled: one scan counts words, and one reduces each document to a few
 """
 
 import math
+import string
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -19,7 +20,7 @@ from promolift.sources.scratch import materialize
 SYMBOLS = "#*$%&|<>"
 # Capitals, digits, sentence punctuation and symbols. Small letters, blanks and all else are three more classes.
 _MARKED_CLASSES = (r"\p{Lu}", r"\p{N}", ".,;:!?", SYMBOLS)
-_SMALL_LETTERS = r"a-z\p{Ll}\p{Lo}\p{M}"
+_SMALL_LETTERS = r"\p{Ll}\p{Lo}\p{M}"
 _HISTOGRAMS = ("char", "word")
 _MAX_BROADCAST_LANGUAGES = 20_000
 
@@ -90,6 +91,7 @@ def _common_words(texts: DataFrame, count: int) -> DataFrame:
 
 
 def _profiles(texts: DataFrame, rules: QualityRules) -> DataFrame:
+    not_commonest = F.regexp_replace("text", f"[{BLANKS}{string.ascii_lowercase}]+", "")
     parts = texts.select(
         "doc_id",
         "language",
@@ -97,7 +99,7 @@ def _profiles(texts: DataFrame, rules: QualityRules) -> DataFrame:
         F.length("text").alias("n_chars"),
         words_of(F.col("text")).alias("words"),
         F.filter(F.split("text", "\n"), lambda line: line.rlike(f"[^{BLANKS}]")).alias("lines"),
-        F.regexp_replace("text", f"[{BLANKS}{_SMALL_LETTERS}]+", "").alias("marked"),
+        F.regexp_replace(not_commonest, f"[{_SMALL_LETTERS}]+", "").alias("marked"),
     )
     marked = [F.length(F.regexp_replace("marked", f"[^{members}]+", "")) for members in _MARKED_CLASSES]
     counted = parts.select(

@@ -5,7 +5,8 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-BLANKS = r"\x20\x09-\x0D"
+# Java tests listed characters in one step, and ranges one after the other.
+BLANKS = r" \t\n\x0B\f\r"
 
 
 def text_or_empty(name: str = "text") -> Column:
