@@ -2,7 +2,7 @@
 
 Unlikeness is the Jensen-Shannon distance between a document's histograms, of character classes and
 of common words, and those of its language in the corpus. Everything here runs in the JVM, and no
-text is shuffled: one scan counts words, and one reduces each document to a few dozen numbers.
+text is shuffled: words are counted, and then each document is reduced to a few dozen numbers.
 """
 
 import math
@@ -23,6 +23,8 @@ _MARKED_CLASSES = (r"\p{Lu}", r"\p{N}", ".,;:!?", SYMBOLS)
 _SMALL_LETTERS = r"\p{Ll}\p{Lo}\p{M}"
 _HISTOGRAMS = ("char", "word")
 _MAX_BROADCAST_LANGUAGES = 20_000
+_SHORT_WORD = 6
+_BUCKETS = 1024
 
 
 @dataclass(frozen=True)
@@ -81,15 +83,34 @@ def _per_language(table: DataFrame) -> DataFrame:
 
 
 def _common_words(texts: DataFrame, count: int) -> DataFrame:
-    """Spark keeps only each task's commonest words before it ranks a language's, so no task sorts a vocabulary."""
-    words = texts.select("language.lang", F.explode(words_of(F.col("text"))).alias("word"))
-    counts = words.groupBy("lang", "word").count()
-    counts = counts.withColumn("count", F.when(F.col("word").rlike(r"^[\p{L}\p{M}]+\z"), F.col("count")))
-    ranked = counts.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word")))
-    best = ranked.where(F.col("rank") <= count).where("count is not null").groupBy(F.struct("lang").alias("language"))
+    """Each language's commonest words of letters, exactly, as a comma-separated list.
+
+    Long words are most of a vocabulary and hardly ever common. They are counted in buckets, and
+    singly only where a bucket's total shows that one of them could rank.
+    """
+    bucket = F.when(F.length("word") > _SHORT_WORD, F.pmod(F.hash("word"), F.lit(_BUCKETS)))
+
+    def words(table: DataFrame) -> DataFrame:
+        return table.withColumn("word", F.explode(words_of(F.col("text")))).withColumn("bucket", bucket)
+
+    short = F.when(F.isnull("bucket"), F.col("word")).alias("word")
+    counts = materialize(words(texts).groupBy("language.lang", "bucket", short).count(), "word_counts")
+    bars = _ranked(counts, count).where(F.col("rank") == count).select("language", F.col("count").alias("bar"))
+    buckets = counts.where("bucket is not null").withColumn("language", F.struct("lang")).join(bars, "language", "left")
+    heavy = buckets.where(F.col("count") >= F.zeroifnull("bar")).groupBy("language")
+    doubtful = texts.join(_per_language(heavy.agg(F.collect_list("bucket").alias("heavy"))), "language")
+    singly = words(doubtful).where("array_contains(heavy, bucket)").groupBy("language.lang", "bucket", "word").count()
+    best = _ranked(counts.unionByName(singly), count).groupBy("language")
     return best.agg(F.array_join(F.sort_array(F.collect_list(F.struct("rank", "word"))).word, ",").alias("common"))
 
 
+def _ranked(counts: DataFrame, count: int) -> DataFrame:
+    """Spark keeps only each task's commonest words before it ranks a language's, so no task sorts a vocabulary."""
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
+    ranked = counts.where(F.col("word").rlike(r"^[\p{L}\p{M}]+\z")).withColumn("rank", rank)
+    return ranked.where(F.col("rank") <= count).withColumn("language", F.struct("lang"))
+
+
 def _profiles(texts: DataFrame, rules: QualityRules) -> DataFrame:
     not_commonest = F.regexp_replace("text", f"[{BLANKS}{string.ascii_lowercase}]+", "")
     parts = texts.select(

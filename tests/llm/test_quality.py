@@ -5,7 +5,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from promolift.llm import queries
-from promolift.llm.quality import jensen_shannon_distance, judge_quality
+from promolift.llm.quality import _common_words, jensen_shannon_distance, judge_quality
 from promolift.sources.tables import small_table
 from tests.llm.corpus import (
     SAMPLE,
@@ -45,6 +45,21 @@ def test_figures_equal_plain_counting(spark):
     assert judged.where("kept is null or (kept and base_failed)").isEmpty()
 
 
+def test_repeats_are_exact_in_a_text_so_long_that_hashes_of_different_windows_collide(spark):
+    text = " ".join(map(str, [*range(400_000), *range(1_000, 1_010)]))
+    assert judge_quality(corpus_table(spark, document_rows([text]))).first().n_repeat_words == 20
+
+
+def test_the_common_words_are_exact_even_if_they_are_long(spark):
+    rows = sample_rows() + odd_rows() + document_rows(["nevertheless | " * 9_000])
+    texts = corpus_table(spark, rows).select(F.struct("lang").alias("language"), "text")
+    counts = Counter((row[2], word) for row in rows for word in words(row[1]) if word.replace("\u0301", "").isalpha())
+    ranked = sorted(counts, key=lambda key: (-counts[key], key[1]))
+    languages = {row[2] for row in rows}
+    expected = {wanted: [word for lang, word in ranked if lang == wanted][:16] for wanted in languages}
+    assert {row.language.lang: row.common.split(",") for row in _common_words(texts, 16).collect()} == expected
+
+
 def test_distances_by_hand(spark):
     rows = [([2, 2], [0.5, 0.5]), ([3, 0], [0.0, 1.0]), ([4, 0], [0.5, 0.5]), ([0, 0], [0.5, 0.5]), ([1, 1], None)]
     table = small_table(spark, rows, "counts array<int>, reference array<double>")
