@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from promolift.llm.text import text_or_empty
-from promolift.operators.skew import lookup_join, running_sums
+from promolift.operators.skew import broadcast_if_small, lookup_join, running_sums
 from promolift.sources.scratch import materialize
 
 UNKNOWN_ROLE = "unknown"
@@ -43,16 +43,19 @@ def format_chats(turns: DataFrame, template: ChatTemplate = ChatTemplate(), turn
     """
     said = _with_identity(turns)
     prefixes = materialize(_prefix_hashes(said), "turn_prefixes")
-    kept = lookup_join(prefixes, _maximal(prefixes), "conversation", spread_by="position", how="inner")
-    placed = said.dropDuplicates(["identity"]).join(kept.select("identity", "position", "n_copies"), "identity")
-    parts = placed.groupBy(
-        F.col("identity.conv_id").alias("conv_id"),
-        F.floor((F.col("position") - 1) / turns_per_part).alias("part"),
-        "n_copies",
-    ).agg(F.sort_array(F.collect_list(F.struct("position", "role", "text"))).alias("turns"))
+    places = prefixes.withColumn("part", F.floor((F.col("position") - 1) / turns_per_part))
+    openings = places.where((F.col("position") - 1) % turns_per_part == 0).select("conversation", "part")
+    kept = lookup_join(openings, _maximal(prefixes), "conversation", spread_by="part", how="inner")
+    in_order = F.struct(F.isnull("identity.turn"), "identity.turn", F.hex("identity.content"), "role", "text")
+    parts = (
+        _with_part(said, places)
+        .groupBy("conversation", "part")
+        .agg(F.sort_array(F.collect_set(in_order)).alias("turns"))
+        .join(kept, ["conversation", "part"])
+    )
     rendered = F.transform("turns", lambda turn: F.concat(_header(turn, template), turn.text, F.lit(template.closing)))
     return parts.select(
-        "conv_id",
+        "conversation.conv_id",
         "part",
         F.size("turns").cast("long").alias("n_turns"),
         "n_copies",
@@ -102,6 +105,16 @@ def _maximal(prefixes: DataFrame) -> DataFrame:
     return whole.join(continued, "prefix", "left_anti").drop("prefix")
 
 
+def _with_part(said: DataFrame, places: DataFrame) -> DataFrame:
+    """Only the turns of overlong conversations must look up their part, so all other texts are shuffled just once."""
+    overlong = broadcast_if_small(places.where("is_whole AND part > 0").select("conversation"))
+    turns = said.withColumn("conversation", F.struct("identity.conv_id"))
+    divided = turns.join(overlong, "conversation", "left_semi").dropDuplicates(["identity"])
+    whole = turns.join(overlong, "conversation", "left_anti").withColumn("part", F.lit(0).cast("long"))
+    later_parts = places.where("part > 0").select("identity", "part")
+    return whole.unionByName(divided.join(later_parts, "identity", "left").fillna({"part": 0}))
+
+
 def _header(turn: Column, template: ChatTemplate) -> Column:
     return F.concat(F.lit(template.opening), turn.role, F.lit(template.separator))
 
