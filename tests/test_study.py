@@ -51,7 +51,7 @@ def test_the_command_line_lists_every_query_with_its_purpose(capsys):
 def test_the_command_line_goes_from_raw_files_to_a_study_and_a_query(spark, tmp_path, capsys):
     folder = data_dir("sf0.001")
     files = restore_files(read_table(spark, folder, "feed_lines"), str(tmp_path / "raw"))
-    sources = [f"--{feed}={files[feed]}" for feed in ("portfolio", "profile", "transcript")]
+    sources = [f"--{feed}={files.folders[feed]}" for feed in ("portfolio", "profile", "transcript")]
 
     main(["import", *sources, f"--output={tmp_path}/data"])
     main(["study", f"--data={tmp_path}/data", f"--output={tmp_path}/study", "--rounds=2", "--as-of=2024-01-31"])
