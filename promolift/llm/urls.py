@@ -14,10 +14,11 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from promolift.llm.text import text_or_empty
+from promolift.sources.scratch import materialize
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -84,10 +85,15 @@ def path_of(url: Column) -> Column:
 
 
 def learn_segmenter(prose: DataFrame, max_words: int = 200_000) -> Segmenter:
-    """Count the words of every ``text``. The ``max_words`` commonest form the model; rarer ones cost by length."""
+    """Count the words of every ``text``. At most ``max_words`` common ones form the model; others cost by length.
+
+    The cut is found from how many words have each count, because a top-k would bring k rows from every task.
+    """
     words = prose.select(F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), 0)).alias("word"))
-    counts = words.where(F.length("word") <= MAX_WORD_LENGTH).groupBy("word").count()
-    return Segmenter(dict(counts.orderBy(F.desc("count"), "word").limit(max_words).collect()))
+    counts = materialize(words.where(F.length("word") <= MAX_WORD_LENGTH).groupBy("word").count(), "word_counts")
+    as_common = F.sum(F.count("*")).over(Window.orderBy(F.desc("count"))).alias("as_common")
+    cut = counts.groupBy("count").agg(as_common).where(F.col("as_common") > max_words).agg(F.max("count")).first()[0]
+    return Segmenter(dict(counts.where(F.col("count") > (cut or 0)).collect()))
 
 
 def label_by_words(pages: DataFrame, segmenter: Segmenter, unwanted: Sequence[str] = UNWANTED_WORDS) -> DataFrame:

@@ -30,6 +30,7 @@ def test_words_from_prose_keep_an_innocent_name_from_being_misread(spark):
     segmenter = urls.learn_segmenter(prose)
     assert segmenter.split("oldroadsmaps") == ["old", "roads", "maps"]
     assert segmenter.split("bestcasinobonus") == ["best", "casino", "bonus"]
+    assert urls.learn_segmenter(prose, max_words=3).costs.keys() - Segmenter({}).costs.keys() == {"roads"}
 
 
 def test_naive_bayes_by_hand(spark):
