@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 
 from promolift.session import parallelism
 
+# JSON would otherwise cut times off after the milliseconds.
+_EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
+
 
 def unused_name(table: DataFrame, name: str) -> str:
     """A name for a helper column that hides none of the table's own."""
@@ -20,8 +23,8 @@ def unused_name(table: DataFrame, name: str) -> str:
 def row_key(documents: DataFrame) -> Column:
     """Sixteen bytes that two rows share if they are equal in all columns."""
     others = [f"`{name.replace('`', '``')}`" for name in documents.columns if name != "text"]
-    text = F.when(F.col("text").isNotNull(), F.xxhash64("text")).alias("text")
-    return F.unhex(F.md5(F.to_json(F.struct(text, *others))))
+    text = [F.when(F.col("text").isNotNull(), F.xxhash64("text")).alias("text")] if "text" in documents.columns else []
+    return F.unhex(F.md5(F.to_json(F.struct(*text, *others), _EXACT_TIMES)))
 
 
 def repeat_rows(documents: DataFrame, wanted: DataFrame) -> DataFrame:

@@ -14,15 +14,16 @@ from itertools import accumulate, islice
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from promolift.llm.rows import hash_slice, unused_name
+from promolift.llm.rows import hash_slice, row_key, unused_name
 from promolift.llm.text import text_or_empty
-from promolift.operators.skew import lookup_join, running_sums
+from promolift.operators.skew import MAX_SALTED_KEYS, lookup_join, running_sums
 from promolift.sources.scratch import materialize, scratch_location
 from promolift.sources.tables import small_table
 
 _PLAN = "size long, shards array<int>, ends array<long>"
 _SIZES_PER_PAGE = 50_000
 _ROWS_PER_PIECE = 256
+_REPEATS_PER_TASK = 20_000
 
 
 def document_size() -> Column:
@@ -45,19 +46,11 @@ def assign_shards(
     if n_shards < 1:
         raise ValueError("There must be at least one shard")
     group = F.xxhash64(text_or_empty() if together is None else together)
-    sized = documents.select(group.alias("group"), "doc_id", (document_size() if size is None else size).alias("size"))
-    members = sized.groupBy("group", "doc_id").agg(F.sum("size").alias("size"), F.count("*").alias("rows"))
+    size = document_size() if size is None else size
+    sized = documents.select(group.alias("group"), "doc_id", row_key(documents).alias("member"), size.alias("size"))
+    members = sized.groupBy("group", "doc_id", "member").agg(F.sum("size").alias("size"), F.count("*").alias("rows"))
     members = materialize(members, "shard_members")
-
-    key, place = unused_name(documents, "member"), unused_name(documents, "place")
-    places = _places(members, _shards_of_groups(members, n_shards)).toDF(key, place)
-    repeats_before = F.row_number().over(Window.partitionBy(key).orderBy(key)) - 1
-    return (
-        documents.withColumn(key, _member_key(group))
-        .join(places, key)
-        .withColumns({"shard": F.col(place).shard, "slot": F.col(place).first_slot + repeats_before})
-        .drop(key, place)
-    )
+    return _with_slots(documents, members, _places(members, _shards_of_groups(members, n_shards)))
 
 
 def write_shards(sharded: DataFrame, location: str) -> None:
@@ -91,10 +84,6 @@ def _level_up(heap: list[tuple[int, int]], size: int, count: int) -> Counter:
     return needed(levels[bisect_right(levels, count, key=lambda level: needed(level).total()) - 1])
 
 
-def _member_key(group: Column) -> Column:
-    return F.concat_ws(":", group, "doc_id")
-
-
 def _plan(groups: DataFrame, n_shards: int) -> DataFrame:
     """Per size, the shards that take groups of it, and the rank at which each one's share ends."""
     spark = groups.sparkSession
@@ -119,16 +108,46 @@ def _shards_of_groups(members: DataFrame, n_shards: int) -> DataFrame:
 
 
 def _places(members: DataFrame, shards: DataFrame) -> DataFrame:
-    """Each member's shard and first slot. Large groups follow the small ones, and are numbered in pieces."""
+    """Each distinct row's shard and first slot. Large groups follow the small ones, and are numbered in pieces."""
     pieces = F.ceil(F.col("members") / _ROWS_PER_PIECE)
-    placed = lookup_join(members, shards, "group", spread_by="doc_id", rows_per_salt=_ROWS_PER_PIECE).withColumns(
+    placed = lookup_join(members, shards, "group", spread_by="member", rows_per_salt=_ROWS_PER_PIECE).withColumns(
         {
             "slice": hash_slice(members, "group"),
             "large_group": F.when(pieces > 1, F.col("group")),
-            "piece": F.pmod(F.xxhash64("doc_id"), F.least(pieces, F.lit(1 << 14))),
+            "piece": F.pmod(F.xxhash64("member"), F.least(pieces, F.lit(1 << 14))),
         }
     )
-    slices, order = ["large_group", "slice", "piece"], ["group", "doc_id"]
+    slices, order = ["large_group", "slice", "piece"], ["group", "doc_id", "member"]
     counted = running_sums(materialize(placed, "placed_members"), ["shard"], slices, order, {"filled": F.col("rows")})
     first_slot = (F.col("filled") - F.col("rows")).alias("first_slot")
-    return counted.select(_member_key(F.col("group")), F.struct("shard", first_slot))
+    return counted.select("member", F.struct("shard", first_slot).alias("place"))
+
+
+def _with_slots(documents: DataFrame, members: DataFrame, places: DataFrame) -> DataFrame:
+    """Bring the places to the rows. Equal rows meet in one task to be numbered, unless there are very many."""
+    key, place, copy = (unused_name(documents, name) for name in ("member", "place", "copy"))
+    keyed = documents.withColumn(key, row_key(documents))
+
+    def numbered(rows: DataFrame) -> DataFrame:
+        equal_rows = Window.partitionBy(key).orderBy(key)
+        return rows.join(places.toDF(key, place), key).withColumn(copy, F.row_number().over(equal_rows))
+
+    crowded = members.where(F.col("rows") > _REPEATS_PER_TASK)
+    if crowded.isEmpty():
+        placed = numbered(keyed)
+    else:
+        most_crowded = crowded.orderBy(F.desc("rows"), "member").limit(MAX_SALTED_KEYS)
+        hot = F.broadcast(materialize(places.join(most_crowded, "member", "left_semi"), "hot_places").toDF(key, place))
+        many = _numbered_in_slices(keyed.join(hot, key), key, copy)
+        placed = numbered(keyed.join(hot, key, "left_anti")).unionByName(many)
+    slot = F.col(place).first_slot + F.col(copy) - 1
+    return placed.withColumns({"shard": F.col(place).shard, "slot": slot}).drop(key, place, copy)
+
+
+def _numbered_in_slices(rows: DataFrame, key: str, name: str) -> DataFrame:
+    """Add a column ``name`` that numbers each key's rows from 1, with a bounded number of them in any window."""
+    position = F.monotonically_increasing_id().alias("position")
+    stored = materialize(rows.select(F.col(key).alias("key"), position, F.struct("*").alias("row")), "repeated_rows")
+    sliced = stored.withColumn("slice", F.expr(f"position div {_REPEATS_PER_TASK}"))
+    counted = running_sums(sliced, ["key"], ["slice"], ["position"], {"number": F.lit(1)})
+    return counted.select("row.*", F.col("number").alias(name))
