@@ -112,6 +112,7 @@ def _ranked(counts: DataFrame, count: int) -> DataFrame:
 
 
 def _profiles(texts: DataFrame, rules: QualityRules) -> DataFrame:
+    """Arrays of numbers get columns of their own: Spark compiles what is done to those, but not inside a lambda."""
     not_commonest = F.regexp_replace("text", f"[{BLANKS}{string.ascii_lowercase}]+", "")
     parts = texts.select(
         "doc_id",
@@ -123,7 +124,8 @@ def _profiles(texts: DataFrame, rules: QualityRules) -> DataFrame:
         F.regexp_replace(not_commonest, f"[{_SMALL_LETTERS}]+", "").alias("marked"),
     )
     marked = [F.length(F.regexp_replace("marked", f"[^{members}]+", "")) for members in _MARKED_CLASSES]
-    counted = parts.select(
+    ranks = F.array_remove(F.transform("words", lambda word: F.find_in_set(word, F.col("common"))), 0)
+    counted = parts.withColumns({"ranks": ranks, "windows": _sorted_windows(F.col("words"))}).select(
         "doc_id",
         "language",
         "n_chars",
@@ -132,8 +134,8 @@ def _profiles(texts: DataFrame, rules: QualityRules) -> DataFrame:
         F.size("words").cast("long").alias("n_words"),
         F.length(F.concat_ws("", "words")).cast("long").alias("word_chars"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
-        _repeated_words(F.col("words")).cast("long").alias("n_repeat_words"),
-        _word_histogram(F.col("words"), F.col("common"), rules.common_words).alias("word_counts"),
+        _repeated_words(F.col("words"), F.col("windows")).cast("long").alias("n_repeat_words"),
+        _word_histogram(F.col("words"), F.col("ranks"), rules.common_words).alias("word_counts"),
     )
     n_words, word_chars, n_marked = F.col("n_words"), F.col("word_chars"), F.col("n_marked")
     rest = F.array(word_chars - n_marked, F.col("n_chars") - word_chars, n_marked - _total(F.col("marked_counts")))
@@ -152,45 +154,47 @@ def _profiles(texts: DataFrame, rules: QualityRules) -> DataFrame:
     )
 
 
-def _word_histogram(words: Column, common: Column, size: int) -> Column:
-    """The number of all other words, then that of each word in a comma-separated list."""
-    ranks = F.array_remove(F.transform(words, lambda word: F.find_in_set(word, common)), 0)
+def _word_histogram(words: Column, ranks: Column, size: int) -> Column:
+    """The number of words without a rank, then that of each rank."""
+    each = (F.size(ranks) - F.size(F.array_remove(ranks, rank)) for rank in range(1, size + 1))
+    return F.array(F.size(words) - F.size(ranks), *each)
 
-    def count(found: Column) -> Column:
-        each = (F.size(found) - F.size(F.array_remove(found, rank)) for rank in range(1, size + 1))
-        return F.array(F.size(words) - F.size(found), *each)
 
-    return let(ranks, count)
+def _window(words: Column, start: Column) -> list[Column]:
+    return [words[start], words[start + 1], words[start + 2]]
 
 
-def _with_equal(entries: Column, key: Callable[[Column], Column]) -> Column:
-    """The entries that share their key with another. Sorting the entries must bring equal keys together."""
+def _sorted_windows(words: Column) -> Column:
+    """Each run of three words as one number, a hash above its position. Null if there are not even two."""
+    starts = F.sequence(F.lit(0), F.size(words) - 3)
+    packed = F.transform(starts, lambda start: F.shiftleft(F.xxhash64(*_window(words, start)), 32).bitwiseOR(start))
+    return F.when(F.size(words) > 3, F.sort_array(packed))
 
-    def beside_equal(ordered: Column) -> Column:
-        def is_repeated(entry: Column, place: Column) -> Column:
-            return (key(entry) == key(F.get(ordered, place - 1))) | (key(entry) == key(F.get(ordered, place + 1)))
 
-        return F.filter(ordered, is_repeated)
+def _beside_equal(ordered: Column, are_equal: Callable[[Column, Column], Column]) -> Column:
+    """The entries that equal the one before or after them."""
 
-    return let(F.sort_array(entries), beside_equal)
+    def is_repeated(entry: Column, place: Column) -> Column:
+        return are_equal(entry, F.get(ordered, place - 1)) | are_equal(entry, F.get(ordered, place + 1))
 
+    return F.filter(ordered, is_repeated)
 
-def _repeated_words(words: Column) -> Column:
-    """Windows are first sorted as numbers, a hash above a position; only those that collide are compared as text."""
 
-    def window(start: Column) -> list[Column]:
-        return [words[start], words[start + 1], words[start + 2]]
+def _repeated_words(words: Column, windows: Column) -> Column:
+    """How many words lie in a repeated window. Only windows whose hashes agree are compared as text."""
 
     def spelled_out(packed: Column) -> Column:
         start = packed.bitwiseAND(0xFFFFFFFF).cast("int")
-        return F.struct(F.concat_ws(" ", *window(start)).alias("window"), start.alias("start"))
+        return F.struct(F.concat_ws(" ", *_window(words, start)).alias("window"), start.alias("start"))
 
-    starts = F.sequence(F.lit(0), F.size(words) - 3)
-    packed = F.transform(starts, lambda start: F.shiftleft(F.xxhash64(*window(start)), 32).bitwiseOR(start))
-    suspects = _with_equal(packed, lambda entry: F.shiftright(entry, 32))
-    repeated = _with_equal(F.transform(suspects, spelled_out), lambda entry: entry.window)
-    covered = F.flatten(F.transform(repeated, lambda entry: F.sequence(entry.start, entry.start + 2)))
-    return F.when(F.size(words) > 3, F.size(F.array_distinct(covered))).otherwise(0)
+    def repeated_starts(ordered: Column) -> Column:
+        return F.sort_array(_beside_equal(ordered, lambda one, other: one.window == other.window).start)
+
+    def covered(starts: Column) -> Column:
+        return _total(F.transform(starts, lambda start, place: F.least(F.get(starts, place + 1) - start, F.lit(3))))
+
+    suspects = _beside_equal(windows, lambda one, other: F.shiftright(one.bitwiseXOR(other), 32) == 0)
+    return F.zeroifnull(let(let(F.sort_array(F.transform(suspects, spelled_out)), repeated_starts), covered))
 
 
 def _references(profiles: DataFrame, rules: QualityRules) -> DataFrame:

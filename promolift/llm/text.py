@@ -1,12 +1,13 @@
 """What the operators agree on about texts: a null text is empty, and words end at ASCII white space."""
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Java tests listed characters in one step, and ranges one after the other.
-BLANKS = r" \t\n\x0B\f\r"
+BLANKS = " \t\n\v\f\r"
 
 
 def text_or_empty(name: str = "text") -> Column:
@@ -14,7 +15,9 @@ def text_or_empty(name: str = "text") -> Column:
 
 
 def words_of(text: Column) -> Column:
-    return F.array_remove(F.split(text, f"[{BLANKS}]"), "")
+    """All blanks become spaces first, because Java splits at a single character without a regular expression."""
+    spaced = reduce(lambda so_far, blank: F.replace(so_far, F.lit(blank), F.lit(" ")), BLANKS.strip(" "), text)
+    return F.array_remove(F.split(spaced, " "), "")
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
