@@ -177,4 +177,5 @@ class AttackGrammar:
 
 
 def stems_of(word: str) -> list[str]:
-    return [word[:length] + STEM_MARK for length in STEM_LENGTHS if length <= len(word)]
+    """The stems that a word continues. It is not one of its own, because a bare stem is often a harmless word."""
+    return [word[:length] + STEM_MARK for length in STEM_LENGTHS if length < len(word)]

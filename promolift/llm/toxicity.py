@@ -39,6 +39,7 @@ class ToxicityModel(NamedTuple):
 
     Such clauses turn up in any long text, only far more often in toxic ones. Taking both rates as
     Poisson, a text's log-odds are a prior, a gain for each clause, and a loss for each character.
+    They are fitted to the texts that they must decide, which are those without a plain attack.
     """
 
     lexicon: Mapping[str, Term]
@@ -81,12 +82,14 @@ def fit_toxicity(
         return ToxicityModel(lexicon)
 
     def count_and_rate(label: bool) -> Column:
+        is_undecided = (F.col("toxic") == label) & (F.col("toxicity.score") < THRESHOLD)
+
         def total(value: Column) -> Column:
-            return F.sum(F.when(F.col("toxic") == label, value).otherwise(0)) + 1
+            return F.zeroifnull(F.sum(F.when(is_undecided, value))) + 1
 
         return F.struct(total(F.lit(1)), total(F.col("toxicity.n_doubtful")) / total(F.length("text")))
 
-    parsed = with_toxicity(examples, ToxicityModel(lexicon))
+    parsed = with_toxicity(examples, ToxicityModel(lexicon, prior=-math.inf))
     (n_toxic, toxic_rate), (n_clean, clean_rate) = parsed.agg(count_and_rate(True), count_and_rate(False)).first()
     gain, loss = math.log(toxic_rate / clean_rate), toxic_rate - clean_rate
     return ToxicityModel(lexicon, math.log(n_toxic / n_clean), gain, loss)
@@ -125,7 +128,7 @@ def _word_counts(examples: DataFrame) -> DataFrame:
 
 def _stem_counts(words: DataFrame) -> DataFrame:
     """The same counts for stems, through which forms that no example holds are recognised."""
-    cut = words.withColumn("cut", F.explode(F.lit(list(STEM_LENGTHS)))).where(F.length("term") >= F.col("cut"))
+    cut = words.withColumn("cut", F.explode(F.lit(list(STEM_LENGTHS)))).where(F.length("term") > F.col("cut"))
     branch = F.when(F.col("toxic") > 0, F.substring("term", F.col("cut") + 1, 1))
     stems = cut.groupBy(F.concat(F.left("term", "cut"), F.lit(STEM_MARK)).alias("stem")).agg(
         *(F.sum(name).alias(name) for name in ("toxic", "clean", "contexts")),

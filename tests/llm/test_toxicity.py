@@ -52,6 +52,11 @@ def test_context_outweighs_the_strongest_word_and_offsets_are_code_points():
     assert text[bare.start : bare.end] == " Grobnaks everywhere"
 
 
+def test_a_stem_matches_the_words_that_continue_it_but_not_itself():
+    grammar = AttackGrammar({"grob*": Term(True, 2.0)})
+    assert [len(grammar.clauses(text)) for text in ("you grobs", "you grob")] == [1, 0]
+
+
 def sprinkled(seed, *added):
     parts = prose(seed, 24 * len(added)).split()
     return " ".join(" ".join([*parts[24 * place : 24 * place + 24], word]) for place, word in enumerate(added))
@@ -85,6 +90,14 @@ def test_a_word_with_harmless_uses_counts_by_its_density(spark):
     assert rejected(spark, fitted(spark, toxic, clean), dense, diluted) == [True, False]
 
 
+def test_plainly_toxic_examples_do_not_make_one_doubtful_word_look_like_many(spark):
+    doubtful = [sprinkled(seed, "zuxq", "zuxq", "zuxq") for seed in range(40)]
+    plain = [sprinkled(seed, "idiot", "moron", "idiot") for seed in range(500, 700)]
+    clean = [prose(seed, 100) + " zuxq" * (seed % 40 == 0) for seed in range(100, 400)]
+    dense, single = sprinkled(7, "zuxq", "zuxq", "zuxq"), f"{prose(8, 100)} zuxq"
+    assert rejected(spark, fitted(spark, doubtful + plain, clean), dense, single, plain[0]) == [True, False, True]
+
+
 def test_odd_rows_stay_with_all_their_columns_and_nothing_is_shuffled(spark):
     documents = with_clashes(corpus_table(spark, odd_rows() + document_rows(["you idiot"])))
     kept = drop_toxic(documents, ToxicityModel({}))
