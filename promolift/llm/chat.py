@@ -2,11 +2,15 @@
 
 Many loggers store the whole history again after every turn, so the first turns of a conversation
 would be trained on many times over. Everything here runs in the JVM.
+
+An ordinary conversation is shuffled once as hashes and once as text. An overlong one gets the same
+hashes slice by slice, so that no task holds all of it.
 """
 
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from promolift.llm.text import text_or_empty
@@ -15,6 +19,7 @@ from promolift.sources.scratch import materialize
 
 UNKNOWN_ROLE = "unknown"
 _SLICE_BITS = 12
+_HASHED = ("conversation", "identity")
 
 
 @dataclass(frozen=True)
@@ -41,18 +46,15 @@ def format_chats(turns: DataFrame, template: ChatTemplate = ChatTemplate(), turn
     ``unknown``, and the rows without a conv_id form one conversation. Other columns are ignored, and
     an empty log gives no rows.
     """
-    said = _with_identity(turns)
-    prefixes = materialize(_prefix_hashes(said), "turn_prefixes")
+    ordinary, overlong = _by_length(_with_identity(turns), turns_per_part)
+    at_once = _prefix_hashes(ordinary.select(*_HASHED).repartition("conversation"), _summed_at_once).drop("identity")
+    in_slices = _prefix_hashes(overlong.select(*_HASHED), _summed_in_slices)
+    prefixes = materialize(in_slices.unionByName(at_once, allowMissingColumns=True), "turn_prefixes")
     places = prefixes.withColumn("part", F.floor((F.col("position") - 1) / turns_per_part))
     openings = places.where((F.col("position") - 1) % turns_per_part == 0).select("conversation", "part")
-    kept = lookup_join(openings, _maximal(prefixes), "conversation", spread_by="part", how="inner")
-    in_order = F.struct(F.isnull("identity.turn"), "identity.turn", F.hex("identity.content"), "role", "text")
-    parts = (
-        _with_part(said, places)
-        .groupBy("conversation", "part")
-        .agg(F.sort_array(F.collect_set(in_order)).alias("turns"))
-        .join(kept, ["conversation", "part"])
-    )
+    n_parts = places.where("is_whole").withColumn("count", F.col("part") + 1)
+    kept = lookup_join(openings, _maximal(prefixes), "conversation", spread_by="part", how="inner", counts=n_parts)
+    parts = _parts(ordinary, overlong, places).join(kept, ["conversation", "part"])
     rendered = F.transform("turns", lambda turn: F.concat(_header(turn, template), turn.text, F.lit(template.closing)))
     return parts.select(
         "conversation.conv_id",
@@ -64,31 +66,51 @@ def format_chats(turns: DataFrame, template: ChatTemplate = ChatTemplate(), turn
     )
 
 
+def _content_hash(role: Column, text: Column) -> Column:
+    return F.unhex(F.md5(F.concat(F.md5(role), text))).alias("content")
+
+
 def _with_identity(turns: DataFrame) -> DataFrame:
     role, text = F.coalesce("role", F.lit(UNKNOWN_ROLE)), text_or_empty()
-    content = F.unhex(F.md5(F.concat(F.md5(role), text))).alias("content")
-    return turns.select(F.struct("conv_id", "turn", content).alias("identity"), role.alias("role"), text.alias("text"))
+    identity = F.struct("conv_id", "turn", _content_hash(role, text)).alias("identity")
+    conversation = F.struct("conv_id").alias("conversation")
+    return turns.select(conversation, identity, "turn", role.alias("role"), text.alias("text"))
 
 
-def _prefix_hashes(said: DataFrame) -> DataFrame:
-    """Each turn's position, and a hash of its conversation up to there.
+def _by_length(said: DataFrame, most_turns: int) -> tuple[DataFrame, DataFrame]:
+    """The rows of the conversations that have at most so many, and those of the others."""
+    too_many = said.groupBy("conversation").count().where(F.col("count") > most_turns)
+    overlong = broadcast_if_small(materialize(too_many.select("conversation"), "overlong_conversations"))
+    return said.join(overlong, "conversation", "left_anti"), said.join(overlong, "conversation", "left_semi")
 
-    The rolling hash is a sum of hashes of position and content. A sum can be taken slice by slice,
-    so that even an endless conversation is spread over tasks.
+
+def _summed_at_once(turns: DataFrame, values: Mapping[str, Column]) -> DataFrame:
+    in_order = Window.partitionBy("conversation").orderBy(F.asc_nulls_last("identity.turn"), "identity.content")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    running = {name: F.sum(value).over(so_far) for name, value in values.items()}
+    return turns.withColumns(running | {f"total_{name}": F.sum(value).over(whole) for name, value in values.items()})
+
+
+def _summed_in_slices(turns: DataFrame, values: Mapping[str, Column]) -> DataFrame:
+    slices = {
+        "unnumbered_slice": F.when(F.isnull("identity.turn"), F.substring("identity.content", 1, 1)),
+        "slice": F.shiftright("identity.turn", _SLICE_BITS),
+    }
+    sliced = materialize(turns, "overlong_turns").withColumns(slices)
+    return running_sums(sliced, ["conversation"], list(slices), ["identity"], values)
+
+
+def _prefix_hashes(turns: DataFrame, summed: Callable[[DataFrame, Mapping[str, Column]], DataFrame]) -> DataFrame:
+    """Each distinct turn's position, and a hash of its conversation up to there.
+
+    The rolling hash is a sum of hashes of position and content, which ``summed`` may take in any grouping.
     """
-    unnumbered = F.col("identity.turn").isNull()
-    turns = materialize(said.select("identity").distinct(), "turns").select(
-        "identity",
-        F.struct("identity.conv_id").alias("conversation"),
-        F.when(unnumbered, F.substring("identity.content", 1, 1)).alias("unnumbered_slice"),
-        F.shiftright("identity.turn", _SLICE_BITS).alias("slice"),
-    )
-    layout = (["conversation"], ["unnumbered_slice", "slice"], ["identity"])
-    numbered = materialize(running_sums(turns, *layout, {"position": F.lit(1)}), "numbered_turns")
+    numbered = summed(turns.distinct(), {"position": F.lit(1)})
     terms = {
         lane: F.xxhash64(F.lit(lane), "position", "identity.content").cast("decimal(20,0)") for lane in ("high", "low")
     }
-    return running_sums(numbered, *layout, terms).select(
+    return summed(numbered, terms).select(
         "identity",
         "conversation",
         "position",
@@ -105,14 +127,18 @@ def _maximal(prefixes: DataFrame) -> DataFrame:
     return whole.join(continued, "prefix", "left_anti").drop("prefix")
 
 
-def _with_part(said: DataFrame, places: DataFrame) -> DataFrame:
-    """Only the turns of overlong conversations must look up their part, so all other texts are shuffled just once."""
-    overlong = broadcast_if_small(places.where("is_whole AND part > 0").select("conversation"))
-    turns = said.withColumn("conversation", F.struct("identity.conv_id"))
-    divided = turns.join(overlong, "conversation", "left_semi").dropDuplicates(["identity"])
-    whole = turns.join(overlong, "conversation", "left_anti").withColumn("part", F.lit(0).cast("long"))
+def _parts(ordinary: DataFrame, overlong: DataFrame, places: DataFrame) -> DataFrame:
+    """The ``turns`` of each part, in order. Only those of overlong conversations must look their part up."""
+
+    def sortable(said: Column) -> Column:
+        place = F.struct(F.isnull(said.turn), said.turn, _content_hash(said.role, said.text))
+        return F.struct(place, said.role.alias("role"), said.text.alias("text"))
+
     later_parts = places.where("part > 0").select("identity", "part")
-    return whole.unionByName(divided.join(later_parts, "identity", "left").fillna({"part": 0}))
+    divided = overlong.dropDuplicates(["identity"]).join(later_parts, "identity", "left")
+    turns = divided.unionByName(ordinary, allowMissingColumns=True).fillna({"part": 0})
+    gathered = turns.groupBy("conversation", "part").agg(F.collect_set(F.struct("turn", "role", "text")).alias("turns"))
+    return gathered.withColumn("turns", F.sort_array(F.transform("turns", sortable)))
 
 
 def _header(turn: Column, template: ChatTemplate) -> Column:

@@ -1,4 +1,5 @@
 import random
+from collections import defaultdict
 
 import duckdb
 
@@ -56,6 +57,17 @@ def test_an_endless_conversation_comes_in_parts_and_still_absorbs_its_snapshot(s
     assert "".join(row.text for row in parts) == "".join(f"[{role}]{text};" for _, _, role, text in turns(2, *texts))
 
 
+def test_overlong_conversations_absorb_ordinary_ones_so_the_part_size_changes_no_text(spark):
+    draw = random.Random(2)
+    choices = ([None, *range(150)], [None, -1, 0, 5_000], ["me"], [None, "a"])
+    rows = [tuple(map(draw.choice, choices)) for _ in range(600)]
+    joined = defaultdict(str)
+    for row in chats(spark, rows, turns_per_part=3).orderBy("part").collect():
+        assert row.n_turns <= 3
+        joined[row.conv_id, row.n_copies] += row.text
+    assert joined == {(row.conv_id, row.n_copies): row.text for row in chats(spark, rows).collect()}
+
+
 def test_the_query_equals_its_statement_also_with_ties_and_nulls(spark, tmp_path):
     draw = random.Random(1)
     choices = ([None, *range(1_000, 1_200)], [None, 0, 1, 2], [None, "user", "assistant"], [None, "", "a"])
