@@ -50,7 +50,8 @@ def assign_shards(
     sized = documents.select(group.alias("group"), "doc_id", row_key(documents).alias("member"), size.alias("size"))
     members = sized.groupBy("group", "doc_id", "member").agg(F.sum("size").alias("size"), F.count("*").alias("rows"))
     members = materialize(members, "shard_members")
-    return _with_slots(documents, members, _places(members, _shards_of_groups(members, n_shards)))
+    groups = members.groupBy("group").agg(F.sum("size").alias("size"), F.count("*").alias("members"))
+    return _with_slots(documents, members, _places(members, materialize(groups, "shard_groups"), n_shards))
 
 
 def write_shards(sharded: DataFrame, location: str) -> None:
@@ -97,20 +98,21 @@ def _plan(groups: DataFrame, n_shards: int) -> DataFrame:
             return spark.read.schema(_PLAN).parquet(location)
 
 
-def _shards_of_groups(members: DataFrame, n_shards: int) -> DataFrame:
-    groups = members.groupBy("group").agg(F.sum("size").alias("size"), F.count("*").alias("members"))
-    groups = materialize(groups, "shard_groups")
+def _shards_of_groups(groups: DataFrame, n_shards: int) -> DataFrame:
     sliced = groups.withColumn("slice", hash_slice(groups, "group"))
-    ranked = materialize(running_sums(sliced, ["size"], ["slice"], ["group"], {"rank": F.lit(1)}), "ranked_groups")
+    ranked = running_sums(sliced, ["size"], ["slice"], ["group"], {"rank": F.lit(1)})
+    plan = _plan(groups, n_shards)
+    planned = lookup_join(ranked, plan, "size", spread_by="group", counts=plan.withColumn("count", F.array_max("ends")))
     shard = F.get("shards", F.size(F.filter("ends", lambda end: end < F.col("rank"))))
-    planned = lookup_join(ranked, _plan(groups, n_shards), "size", spread_by="group")
     return planned.select("group", "members", shard.alias("shard"))
 
 
-def _places(members: DataFrame, shards: DataFrame) -> DataFrame:
+def _places(members: DataFrame, groups: DataFrame, n_shards: int) -> DataFrame:
     """Each distinct row's shard and first slot. Large groups follow the small ones, and are numbered in pieces."""
+    shards, counts = _shards_of_groups(groups, n_shards), groups.withColumnRenamed("members", "count")
+    joined = lookup_join(members, shards, "group", spread_by="member", rows_per_salt=_ROWS_PER_PIECE, counts=counts)
     pieces = F.ceil(F.col("members") / _ROWS_PER_PIECE)
-    placed = lookup_join(members, shards, "group", spread_by="member", rows_per_salt=_ROWS_PER_PIECE).withColumns(
+    placed = joined.withColumns(
         {
             "slice": hash_slice(members, "group"),
             "large_group": F.when(pieces > 1, F.col("group")),
