@@ -57,11 +57,12 @@ def deal_into_cells(fingerprints: DataFrame, max_distance: int, max_cell: int) -
         cell = F.xxhash64("cell", "block", F.col("fingerprint").bitwiseAND(F.col("block"))).alias("cell")
         dealt = crowded.withColumn("block", F.explode("blocks")).select(cell, "fingerprint")
         varying = F.bit_or("fingerprint").bitwiseXOR(F.bit_and("fingerprint")).alias("varying")
-        too_full = dealt.groupBy("cell").agg(F.count("*").alias("size"), varying).where(F.col("size") > max_cell)
-        splits = materialize(too_full.select("cell", _varying_blocks(max_distance + 1).alias("blocks")), "full_cells")
+        too_full = dealt.groupBy("cell").agg(F.count("*").alias("count"), varying).where(F.col("count") > max_cell)
+        splits = materialize(too_full.withColumn("blocks", _varying_blocks(max_distance + 1)), "full_cells")
         if splits.isEmpty():
             return reduce(DataFrame.unionByName, settled, dealt)
-        marked = materialize(lookup_join(dealt, splits, "cell", spread_by="fingerprint"), "cells")
+        marked = lookup_join(dealt, splits.select("cell", "blocks"), "cell", spread_by="fingerprint", counts=splits)
+        marked = materialize(marked, "cells")
         settled.append(marked.where("blocks is null").drop("blocks"))
         crowded = marked.where("blocks is not null")
 
