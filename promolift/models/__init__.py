@@ -1 +1 @@
-"""Fitting, tuning, inspecting and applying MLlib models of offer response."""
+"""Fitting, tuning, inspecting and applying models of offer response."""

@@ -4,15 +4,17 @@ import itertools
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial, reduce
+from statistics import fmean
 from types import MappingProxyType
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from promolift.models.learners import SUCCESS, BoostedClassifier, Learner, Task, complete_rows, with_verdict
-from promolift.models.validation import cross_validate
+from promolift.boosting.ensemble import Ensemble
+from promolift.boosting.training import Execution
+from promolift.models.learners import BoostedClassifier, Learner, Model, complete_rows, with_verdict
+from promolift.models.task import SUCCESS, Task
+from promolift.models.validation import cross_predict
 from promolift.operators import metrics
 from promolift.operators.training_table import FOLDS, SEED, with_holdout
 from promolift.session import concurrently
@@ -30,11 +32,15 @@ WIDE_GRID = MappingProxyType({**GRID, "gamma": (0.0, 0.1, 0.2, 0.3, 0.4)})
 
 @dataclass(frozen=True)
 class Classifier:
-    """A fitted model, the number of rows it was trained and tested on, and its holdout accuracy."""
+    """A fitted model, the number of rows it was trained and tested on, and its holdout accuracy.
 
-    model: PipelineModel
+    ``reused_rounds`` counts the trees that its fit took over from saved progress.
+    """
+
+    model: Model
     row_count: int
     test_accuracy: float | None
+    reused_rounds: int = 0
 
     def save(self, store: SavedModel, **notes) -> None:
         store.save(self.model, row_count=self.row_count, test_accuracy=self.test_accuracy, **notes)
@@ -46,9 +52,12 @@ class Classifier:
 
 @dataclass(frozen=True)
 class Search:
-    """The mean cross-validated ROC AUC of every candidate, and the best one refitted."""
+    """The mean cross-validated ROC AUC of every candidate, and the best one refitted.
+
+    A fold that lacks a class has no AUC and is left out of the mean.
+    """
 
-    mean_auc: dict[BoostedClassifier, float]
+    mean_auc: dict[BoostedClassifier, float | None]
     best: BoostedClassifier
     classifier: Classifier
 
@@ -68,7 +77,7 @@ def split_rows(table: DataFrame, test_share: float = TEST_SHARE, seed: int = SEE
     return with_holdout(complete_rows(table, [*task.features, task.label]), test_share, seed, task.key)
 
 
-def _tested(model: PipelineModel, rows: DataFrame, task: Task) -> Classifier:
+def _tested(model: Model, rows: DataFrame, task: Task) -> Classifier:
     is_right = F.when(F.col("is_test"), (F.col("predicted") == F.col(task.label).cast("boolean")).cast("int"))
     return Classifier(model, *with_verdict(model, rows).agg(F.count("*"), F.avg(is_right)).first())
 
@@ -78,19 +87,44 @@ def train(rows: DataFrame, learner: Learner, task: Task = SUCCESS) -> Classifier
     return _tested(learner.fit(rows.where("NOT is_test"), task), rows, task)
 
 
+def train_boosted(rows: DataFrame, learner: BoostedClassifier, execution: Execution, task: Task = SUCCESS) -> Classifier:
+    """Like ``train``, but saving progress and going on from it as ``execution`` says."""
+    training = learner.train(rows.where("NOT is_test"), task, execution)
+    return replace(_tested(training.ensembles()[0], rows, task), reused_rounds=training.reused_rounds)
+
+
 def tune(
-    rows: DataFrame, base: BoostedClassifier, grid: Grid = GRID, task: Task = SUCCESS, folds: int = FOLDS
+    rows: DataFrame,
+    base: BoostedClassifier,
+    grid: Grid = GRID,
+    task: Task = SUCCESS,
+    folds: int = FOLDS,
+    execution: Execution = Execution(),
 ) -> Search:
-    """Try every combination in ``grid`` on the same stratified folds of the training rows."""
+    """Try every combination in ``grid`` on the same stratified folds of the training rows, in shared passes."""
     candidates = [replace(base, **dict(zip(grid, values))) for values in itertools.product(*grid.values())]
-
-    def roc_auc(rated: DataFrame) -> float:
-        return BinaryClassificationEvaluator(numBins=0).evaluate(rated)
-
-    scores = cross_validate(rows.where("NOT is_test"), candidates, task, F.col(task.label), folds, roc_auc)
-    mean_auc = dict(zip(candidates, scores))
-    best = max(mean_auc, key=mean_auc.get)
-    return Search(mean_auc, best, train(rows, best, task))
+    scored = cross_predict(rows.where("NOT is_test"), candidates, task, F.col(task.label), folds, execution)
+    by_fold = metrics.roc_auc(scored.withColumn("label", F.col("label") > 0), "label", "score", ["candidate", "fold"])
+    # An exact sum lets equally good candidates tie, so that the first of them wins.
+    listed = dict(by_fold.groupBy("candidate").agg(F.collect_list("roc_auc")).collect())
+    mean_auc = {each: fmean(listed[place]) if listed[place] else None for place, each in enumerate(candidates)}
+    best = max(mean_auc, key=lambda each: mean_auc[each] or 0.0)
+    return Search(mean_auc, best, train_boosted(rows, best, execution, task))
+
+
+def learning_curve(model: Ensemble, rows: DataFrame, label: str = SUCCESS.label) -> DataFrame:
+    """For the trees up to each ``round_no``: the mean ``train_loss`` and ``test_loss``, and the exact ``test_auc``."""
+    staged = rows.select("is_test", F.col(label).cast("boolean").alias("label"), model.staged_margins().alias("all"))
+    staged = staged.select("is_test", "label", F.posexplode("all").alias("trees_before", "margin"))
+    error = F.when(F.col("label"), -F.col("margin")).otherwise(F.col("margin"))
+    loss = F.greatest(error, F.lit(0.0)) + F.log1p(F.exp(-F.abs("margin")))
+    losses = staged.groupBy("trees_before").agg(
+        F.avg(F.when(~F.col("is_test"), loss)).alias("train_loss"),
+        F.avg(F.when(F.col("is_test"), loss)).alias("test_loss"),
+    )
+    ranked = metrics.roc_auc(staged.where("is_test"), "label", "margin", ["trees_before"])
+    curve = losses.join(ranked, "trees_before", "left")
+    return curve.selectExpr("trees_before + 1 AS round_no", "train_loss", "test_loss", "roc_auc AS test_auc")
 
 
 def load_or_train(
@@ -115,7 +149,7 @@ def load_or_train(
     return classifier
 
 
-def compare(rows: DataFrame, models: Mapping[str, PipelineModel], label: str = SUCCESS.label) -> DataFrame:
+def compare(rows: DataFrame, models: Mapping[str, Model], label: str = SUCCESS.label) -> DataFrame:
     """Confusion counts, accuracy and ROC AUC on the holdout, next to a ``majority`` guess."""
     mostly_true = bool(rows.where("NOT is_test").agg(F.avg(F.col(label).cast("int")) > 0.5).first()[0])
     holdout = rows.where("is_test")

@@ -1,31 +1,34 @@
-"""The settings of each kind of model, and how they become MLlib pipelines."""
+"""The settings of each kind of model, how it is fitted, and how it is applied."""
 
 import math
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import ClassVar
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier, LogisticRegression
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from promolift.boosting.ensemble import Ensemble
+from promolift.boosting.growth import Boosting, Fit
+from promolift.boosting.training import Execution, Training, boost
+from promolift.models.task import SUCCESS, NoTrainingRowsError, Task
 from promolift.operators.training_table import SEED
-from promolift.schemas import FEATURES, RUN_KEY
+from promolift.schemas import FEATURES
 from promolift.sources.scratch import checkpoint
 
+Model = PipelineModel | Ensemble
+
 # Fitting takes hundreds of short passes, so the number of tasks and their size grow together.
 MIN_ROWS_PER_TASK = 2_500
 MAX_ROWS_PER_TASK = 1_000_000
 
 
-class NoTrainingRowsError(ValueError):
-    """There is nothing to learn from."""
-
-
 def assembler(columns: Sequence[str] = FEATURES) -> VectorAssembler:
     return VectorAssembler(inputCols=list(columns), outputCol="features")
 
@@ -33,7 +36,7 @@ def assembler(columns: Sequence[str] = FEATURES) -> VectorAssembler:
 def _counted(rows: DataFrame) -> int:
     if count := rows.count():
         return count
-    raise NoTrainingRowsError("No rows are left to fit a model to")
+    raise NoTrainingRowsError
 
 
 def laid_out(rows: DataFrame, key: Sequence[str], *columns: Column | str) -> tuple[DataFrame, int]:
@@ -47,35 +50,26 @@ def laid_out(rows: DataFrame, key: Sequence[str], *columns: Column | str) -> tup
     return checkpoint(rows.repartition(tasks, *key).sortWithinPartitions(*key).select(*columns)), count
 
 
-@dataclass(frozen=True)
-class Task:
-    """What to learn from a table: its ``label`` column, from ``features`` alone. ``key`` tells its rows apart."""
-
-    label: str
-    features: Sequence[str] = FEATURES
-    key: Sequence[str] = RUN_KEY
-
-    def __post_init__(self):
-        if self.label in self.features:
-            raise ValueError(f"{self.label} cannot be both the label and a feature")
-
-
-# Whether an offer lifts a member's spend beyond the threshold.
-SUCCESS = Task("binary_lift")
-
-
 def _vectors(rows: DataFrame, task: Task) -> DataFrame:
     return assembler(task.features).transform(rows).withColumn("label", F.col(task.label).cast("double"))
 
 
-def examples(rows: DataFrame, task: Task, *keep: str) -> tuple[DataFrame, int]:
+def examples(rows: DataFrame, task: Task) -> tuple[DataFrame, int]:
     """The rows laid out as ``features`` and ``label``, and their number."""
-    return laid_out(_vectors(rows, task), task.key, "features", "label", *keep)
+    return laid_out(_vectors(rows, task), task.key, "features", "label")
 
 
 class Learner(ABC):
     """Settings from which a model can be fitted."""
 
+    @abstractmethod
+    def fit(self, rows: DataFrame, task: Task = SUCCESS) -> Model:
+        """A model that applies to any table with the task's feature columns."""
+
+
+class PipelineLearner(Learner):
+    """A learner made of MLlib stages."""
+
     @abstractmethod
     def stages(self, row_count: int) -> list:
         """The pipeline stages that learn from so many ``examples``."""
@@ -84,43 +78,46 @@ class Learner(ABC):
         return examples(rows, task)
 
     def fit(self, rows: DataFrame, task: Task = SUCCESS) -> PipelineModel:
-        """A model that applies to any table with the task's feature columns."""
+        if task.weight:
+            raise ValueError("Only boosted trees can weigh their rows")
         training, count = self.training_set(rows, task)
         return PipelineModel([assembler(task.features), *Pipeline(stages=self.stages(count)).fit(training).stages])
 
 
 @dataclass(frozen=True)
-class BoostedClassifier(Learner):
-    """Gradient-boosted trees with logistic loss.
+class BoostedLearner(Boosting, Learner):
+    """Gradient-boosted trees. They learn from rows with missing features too, and rate them."""
 
-    ``min_child_weight`` and ``gamma`` are the settings of second-order boosting, translated with a
-    row's Hessian at its largest, 1/4. A child of weight w then has 4w rows, and a loss reduction of
-    gamma at the root is a reduction of 4 * gamma / n in the variance of MLlib's residuals.
-    """
+    logistic: ClassVar[bool]
+
+    def fit(self, rows: DataFrame, task: Task = SUCCESS, execution: Execution = Execution()) -> Ensemble:
+        return self.train(rows, task, execution).ensembles()[0]
+
+    def train(self, rows: DataFrame, task: Task = SUCCESS, execution: Execution = Execution()) -> Training:
+        return boost(rows, task, [Fit(self)], self.logistic, execution)
+
+
+@dataclass(frozen=True)
+class BoostedClassifier(BoostedLearner):
+    """Boosted trees with logistic loss. The defaults are those tuned for predicting lift."""
+
+    logistic: ClassVar[bool] = True
 
     rounds: int = 1000
     learning_rate: float = 0.1
     max_depth: int = 2
-    min_child_weight: int = 3
+    min_child_weight: float = 3
     gamma: float = 0.4
     row_sampling: float = 0.8
     feature_sampling: float = 0.8
-    seed: int = SEED
+    seed: int = 27
 
-    def parameters(self, row_count: int) -> dict:
-        return {
-            "maxIter": self.rounds,
-            "stepSize": self.learning_rate,
-            "maxDepth": self.max_depth,
-            "minInstancesPerNode": max(1, 4 * self.min_child_weight),
-            "minInfoGain": 4 * self.gamma / row_count,
-            "subsamplingRate": self.row_sampling,
-            "featureSubsetStrategy": str(float(self.feature_sampling)),
-            "seed": self.seed,
-        }
 
-    def stages(self, row_count: int) -> list:
-        return [GBTClassifier(**self.parameters(row_count)).setProbabilityCol("chances")]
+@dataclass(frozen=True)
+class BoostedRegressor(BoostedLearner):
+    """Boosted trees with squared loss."""
+
+    logistic: ClassVar[bool] = False
 
 
 UNTUNED_BOOSTING = BoostedClassifier(
@@ -129,7 +126,7 @@ UNTUNED_BOOSTING = BoostedClassifier(
 
 
 @dataclass(frozen=True)
-class LogisticClassifier(Learner):
+class LogisticClassifier(PipelineLearner):
     """Minimises the summed log loss plus ``penalty`` / 2 times the squared, unscaled coefficients."""
 
     max_iterations: int = 100
@@ -152,7 +149,7 @@ class LogisticClassifier(Learner):
 
 
 @dataclass(frozen=True)
-class ForestRegressor(Learner):
+class ForestRegressor(PipelineLearner):
     """A random forest on features standardised by the rows it is fitted to."""
 
     trees: int = 100
@@ -160,6 +157,7 @@ class ForestRegressor(Learner):
     row_sampling: float = 0.8
     feature_sampling: float = 0.8
     seed: int = SEED
+    bins: int = Boosting.bins
 
     def stages(self, row_count: int) -> list:
         return [
@@ -168,6 +166,7 @@ class ForestRegressor(Learner):
                 featuresCol="scaled",
                 numTrees=self.trees,
                 maxDepth=self.max_depth,
+                maxBins=self.bins,
                 bootstrap=False,
                 subsamplingRate=self.row_sampling,
                 featureSubsetStrategy=str(float(self.feature_sampling)),
@@ -176,43 +175,33 @@ class ForestRegressor(Learner):
         ]
 
 
-@dataclass(frozen=True)
-class BoostedRegressor(Learner):
-    """Gradient-boosted trees with squared loss."""
-
-    rounds: int = 100
-    learning_rate: float = 0.3
-    max_depth: int = 6
-    seed: int = SEED
-
-    def stages(self, row_count: int) -> list:
-        # MLlib fits each tree to twice the residual, so half the step adds learning_rate of it.
-        return [
-            GBTRegressor(
-                lossType="squared",
-                maxIter=self.rounds,
-                stepSize=self.learning_rate / 2,
-                maxDepth=self.max_depth,
-                seed=self.seed,
-            )
-        ]
-
-
 def complete_rows(table: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
-    """The rows that have all features. Models neither learn from nor rate the others."""
+    """The rows that have all features. Only boosted trees can learn from the others, or rate them."""
     return table.dropna(subset=list(features))
 
 
-def with_probability(model: PipelineModel, rows: DataFrame, name: str = "probability") -> DataFrame:
+def features_of(model: Model) -> Sequence[str]:
+    return model.features if isinstance(model, Ensemble) else model.stages[0].getInputCols()
+
+
+def with_probability(model: Model, rows: DataFrame, name: str = "probability") -> DataFrame:
     """Add a classifier's chance of the positive class."""
-    return model.transform(rows).select(*rows.columns, vector_to_array(F.col("chances"))[1].alias(name))
+    return with_prediction(model, rows, name)
 
 
-def with_verdict(model: PipelineModel, rows: DataFrame) -> DataFrame:
+def with_verdict(model: Model, rows: DataFrame) -> DataFrame:
     """Add a classifier's ``probability`` and whether it is above one half (``predicted``)."""
-    return with_probability(model, rows).withColumn("predicted", F.col("probability") > 0.5)
+    return decided(with_probability(model, rows))
+
+
+def decided(rated: DataFrame) -> DataFrame:
+    return rated.withColumn("predicted", F.col("probability") > 0.5)
 
 
-def with_prediction(model: PipelineModel, rows: DataFrame, name: str = "predicted_lift") -> DataFrame:
-    """Add a regressor's estimate."""
-    return model.transform(rows).select(*rows.columns, F.col("prediction").alias(name))
+def with_prediction(model: Model, rows: DataFrame, name: str = "predicted_lift") -> DataFrame:
+    """Add a regressor's estimate, or a classifier's chance of the positive class."""
+    if isinstance(model, Ensemble):
+        return rows.withColumn(name, model.prediction())
+    is_classifier = model.stages[-1].hasParam("probabilityCol")
+    estimate = vector_to_array(F.col("chances"))[1] if is_classifier else F.col("prediction")
+    return model.transform(rows).select(*rows.columns, estimate.alias(name))

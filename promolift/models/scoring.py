@@ -2,12 +2,13 @@
 
 from collections.abc import Mapping
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from promolift.boosting.ensemble import Ensemble
+from promolift.boosting.pairs import predict_pairs
 from promolift.functions.numeric import nan_to_null
-from promolift.models.learners import with_probability, with_verdict
+from promolift.models.learners import Model, decided, with_probability
 from promolift.operators.bloom import possibly_among
 from promolift.operators.offers import MODEL_VOCABULARY, Vocabulary, offer_features
 from promolift.operators.outliers import Fences, apply_fences
@@ -44,16 +45,22 @@ def scorable_offers(
     return existing.unionByName(encoded(drafts).withColumn("is_draft", F.lit(True)))
 
 
-def score_pairs(model: PipelineModel, people: DataFrame, offers: DataFrame) -> DataFrame:
+def _rated_pairs(model: Model, rows: DataFrame, options: DataFrame) -> DataFrame:
+    if isinstance(model, Ensemble):
+        return predict_pairs(model, rows, options, "probability")
+    return with_probability(model, pair_with_each(rows, options))
+
+
+def score_pairs(model: Model, people: DataFrame, offers: DataFrame) -> DataFrame:
     """The model's verdict on every person and offer.
 
     People are partitioned before they are expanded, so choosing per person later shuffles no pairs.
     """
     spread = people.repartition(parallelism(people.sparkSession), "person")
-    return with_verdict(model, pair_with_each(spread, offers))
+    return decided(_rated_pairs(model, spread, offers))
 
 
-def score_receipts(model: PipelineModel, receipts: DataFrame, people: DataFrame, offers: DataFrame) -> DataFrame:
+def score_receipts(model: Model, receipts: DataFrame, people: DataFrame, offers: DataFrame) -> DataFrame:
     """Every receipt with ``scored`` and, if both its person and its offer are known, a ``probability``.
 
     People without a receipt are dropped where they are read, so a small batch shuffles few of them.
@@ -71,26 +78,26 @@ def best_per_person(rated: DataFrame, n: int, *order) -> DataFrame:
     return rated.withColumn("offer_rank", rank).where(F.col("offer_rank") <= n)
 
 
-def best_offers(model: PipelineModel, people: DataFrame, offers: DataFrame, n: int = 3) -> DataFrame:
+def best_offers(model: Model, people: DataFrame, offers: DataFrame, n: int = 3) -> DataFrame:
     """The ``n`` offers most likely to lift each person's spend; ties go to the smaller offer id."""
     return best_per_person(score_pairs(model, people, offers), n, F.desc("probability"), "offer")
 
 
-def tailor_terms(model: PipelineModel, people: DataFrame, catalogue: DataFrame) -> DataFrame:
+def tailor_terms(model: Model, people: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Each person's best offer with the duration and channels that the model rates highest for them.
 
     Any duration in the catalogue may be combined with any non-empty set of channels. The offer is
     left unchanged unless a variant is strictly better.
     """
     best = best_offers(model, people, scorable_offers(catalogue), n=1)
-    best = best.withColumnRenamed("probability", "base_probability")
-    durations = catalogue.select(nan_to_null(F.col("duration")).alias("new_duration")).dropna().distinct()
-    # A set of channels is a bit mask. The one variant without a mask keeps the offer as it is.
+    outcome = F.struct(*TAILORED_TERMS, "probability")
+    best = best.withColumn("unchanged", outcome).drop(*TAILORED_TERMS, "probability")
+    durations = catalogue.select(nan_to_null(F.col("duration")).alias("duration")).dropna().distinct()
+    # A set of channels is a bit mask.
     changes = durations.withColumn("mask", F.explode(F.sequence(F.lit(1), F.lit(2 ** len(CHANNELS) - 1))))
-    unchanged = catalogue.sparkSession.range(1, numPartitions=1).select()
-    flags = {name: F.coalesce(F.getbit("mask", F.lit(bit)), name) for bit, name in enumerate(CHANNELS)}
-    variants = pair_with_each(best, changes.unionByName(unchanged, allowMissingColumns=True)).withColumns(
-        {"duration": F.coalesce("new_duration", "duration"), **flags}
-    )
-    chosen = best_per_person(with_probability(model, variants), 1, F.desc("probability"), "mask", "duration")
-    return chosen.select("person", "offer", "base_probability", *TAILORED_TERMS, "probability")
+    flags = {name: F.getbit("mask", F.lit(bit)).cast("int") for bit, name in enumerate(CHANNELS)}
+    variants = _rated_pairs(model, best, changes.withColumns(flags))
+    chosen = best_per_person(variants, 1, F.desc("probability"), "mask", "duration")
+    base = F.col("unchanged.probability")
+    tailored = chosen.withColumn("terms", F.when(F.col("probability") > base, outcome).otherwise(F.col("unchanged")))
+    return tailored.select("person", "offer", base.alias("base_probability"), "terms.*")

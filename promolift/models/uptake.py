@@ -5,14 +5,14 @@ from dataclasses import dataclass
 from functools import reduce
 from operator import and_
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from promolift.functions.numeric import is_finite
-from promolift.models.learners import Learner, LogisticClassifier, Task, complete_rows, with_probability
+from promolift.models.learners import Learner, LogisticClassifier, Model, complete_rows, with_probability
 from promolift.models.scoring import score_pairs
 from promolift.models.segments import SEGMENTS
+from promolift.models.task import Task
 from promolift.operators.outliers import cap_upper_tail
 from promolift.operators.skew import broadcast_if_small
 from promolift.schemas import CHANNELS, OFFER_TERMS, OFFER_TYPES, RECEIPT_KEY
@@ -21,13 +21,12 @@ from promolift.sources.scratch import materialize
 
 VIEWING = Task("viewed", key=RECEIPT_KEY)
 COMPLETION = Task("completed", key=RECEIPT_KEY)
-FOLLOWING_SPEND = Task("target", ("segment_code", *OFFER_TERMS, *CHANNELS), RECEIPT_KEY)
+# Segments have no order, so each gets a flag of its own.
+_SEGMENT_FLAGS = tuple(f"in_segment_{number}" for number in range(SEGMENTS))
+FOLLOWING_SPEND = Task("target", (*_SEGMENT_FLAGS, *OFFER_TERMS, *CHANNELS), RECEIPT_KEY)
 
 DIFFICULTY_FACTORS = (0.5, 1.0, 1.5)
 
-# Makes MLlib's trees split the segments into sets, rather than by their numbers.
-_CATEGORY = {"ml_attr": {"type": "nominal", "num_vals": SEGMENTS}}
-
 
 def labelled_receipts(receipts: DataFrame, people: DataFrame, offers: DataFrame) -> DataFrame:
     """The receipts of the given people and offers with their features, and whether they were viewed and completed."""
@@ -37,8 +36,8 @@ def labelled_receipts(receipts: DataFrame, people: DataFrame, offers: DataFrame)
 
 def spend_examples(spends: DataFrame, segments: DataFrame, offers: DataFrame) -> DataFrame:
     """The ``spend`` after each receipt, with the member's segment, the offer's terms, and a capped ``target``."""
-    code = F.col("segment").cast("double").alias("segment_code", metadata=_CATEGORY)
-    members = segments.select(F.col("id").alias("person"), "segment", code)
+    flags = ((F.col("segment") == number).cast("int").alias(name) for number, name in enumerate(_SEGMENT_FLAGS))
+    members = segments.select(F.col("id").alias("person"), "segment", *flags)
     joined = spends.join(members, "person").join(broadcast_if_small(offers), "offer")
     return cap_upper_tail(materialize(joined, "following-spend"), "spend", FOLLOWING_SPEND.label)
 
@@ -47,9 +46,9 @@ def spend_examples(spends: DataFrame, segments: DataFrame, offers: DataFrame) ->
 class ResponseModel:
     """Classifiers of lift, viewing and completion, with the range of terms that they have seen of each offer type."""
 
-    success: PipelineModel
-    viewing: PipelineModel
-    completion: PipelineModel
+    success: Model
+    viewing: Model
+    completion: Model
     mean_lifts: tuple[float, float]
     observed_terms: DataFrame
 

@@ -4,17 +4,16 @@ from dataclasses import dataclass
 from datetime import date
 from functools import cached_property
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
-from promolift.models.learners import Learner, complete_rows
+from promolift.models.learners import Learner, Model, complete_rows
 from promolift.models.scoring import scorable_members, scorable_offers
 from promolift.models.uptake import labelled_receipts
 from promolift.operators import lift
 from promolift.operators.attribution import purchase_hours
 from promolift.operators.offers import MODEL_VOCABULARY, encode_offers
 from promolift.operators.outliers import Fences, apply_fences, iqr_fences
-from promolift.operators.profiles import clean_profiles
+from promolift.operators.profiles import clean_profiles, profile_features
 from promolift.operators.receipts import receipt_windows
 from promolift.operators.training_table import LIFT_THRESHOLD, model_table
 from promolift.schemas import MEASURES
@@ -74,6 +73,13 @@ class Campaign:
     def model_table(self) -> DataFrame:
         return materialize(self.labelled_runs, "model-table")
 
+    @cached_property
+    def model_table_with_gaps(self) -> DataFrame:
+        """The model table without imputation: what a member did not tell stays null."""
+        members = profile_features(self.profiles, self.as_of or date.today())
+        offers = encode_offers(self.portfolio, MODEL_VOCABULARY)
+        return materialize(model_table(self.capped_impact, members, offers, self.threshold), "model-table")
+
     @cached_property
     def scorable_members(self) -> DataFrame:
         """The model features of every cleaned member who has a baseline."""
@@ -91,6 +97,6 @@ class Campaign:
         receipts, people = concurrently(self.spark, lambda: self.receipts, lambda: self.scorable_members)
         return materialize(labelled_receipts(receipts, people, scorable_offers(self.portfolio)), "receipt-table")
 
-    def fit(self, learner: Learner) -> PipelineModel:
+    def fit(self, learner: Learner) -> Model:
         """A classifier of ``binary_lift`` fitted to all complete rows, for use rather than for testing."""
         return learner.fit(complete_rows(self.model_table))

@@ -5,8 +5,9 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from promolift.models.learners import SUCCESS, Learner, Task, complete_rows
+from promolift.models.learners import Learner, complete_rows, features_of
 from promolift.models.scoring import scorable_offers, score_pairs
+from promolift.models.task import SUCCESS, Task
 from promolift.operators.offers import Vocabulary, offer_features
 from promolift.operators.training_table import model_table
 from promolift.plans.campaign import Campaign
@@ -35,7 +36,7 @@ def score_with_catalogue_model(location: str, people: DataFrame, catalogue: Data
     store = SavedModel(people.sparkSession, location)
     model = store.load()
     vocabulary = Vocabulary(**{kind: tuple(terms) for kind, terms in store.note("vocabulary").items()})
-    features = model.stages[0].getInputCols()
+    features = features_of(model)
     flags = F.array(F.lit(0), *(name for name in features if name not in (*MEMBER_FEATURES, *OFFER_TERMS)))
     offers = scorable_offers(catalogue, drafts, vocabulary).withColumn("flags_set", F.size(F.array_remove(flags, 0)))
     return score_pairs(model, people, offers).withColumn("feature_count", F.lit(len(features)))

@@ -1,10 +1,9 @@
 """Using the models to decide whom to send which offer."""
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from promolift.models import scoring
-from promolift.models.learners import BoostedClassifier, LogisticClassifier
+from promolift.models.learners import BoostedClassifier, LogisticClassifier, Model
 from promolift.operators.profiles import clean_outsiders
 from promolift.plans.campaign import Campaign
 from promolift.plans.catalogue_model import score_with_catalogue_model, train_catalogue_model
@@ -19,7 +18,7 @@ from promolift.sources.tables import read_table
 TARGETING_MODEL = BoostedClassifier(rounds=40, max_depth=3)
 
 
-def _targeting_model(campaign: Campaign) -> PipelineModel:
+def _targeting_model(campaign: Campaign) -> Model:
     store = SavedModel(campaign.spark, scratch_location(campaign.spark, "model"))
     store.save(campaign.fit(TARGETING_MODEL))
     return store.load()

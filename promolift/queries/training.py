@@ -2,12 +2,13 @@
 
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from promolift.boosting import shapley
+from promolift.boosting.training import Execution
 from promolift.models import classifiers, inspection, regressors
 from promolift.models.learners import (
-    SUCCESS,
     UNTUNED_BOOSTING,
     BoostedClassifier,
     BoostedRegressor,
@@ -19,6 +20,7 @@ from promolift.models.learners import (
     with_probability,
     with_verdict,
 )
+from promolift.models.task import SUCCESS
 from promolift.operators.outliers import cap_upper_tail
 from promolift.operators.training_table import standardize, with_folds, with_holdout
 from promolift.plans.exploration import ANY_LIFT, any_lift_rows
@@ -35,10 +37,11 @@ def _constant(value: float | None, name: str):
     return F.lit(value).cast("double").alias(name)
 
 
-def _holdout_report(classifier: classifiers.Classifier, rows: DataFrame, label: str = SUCCESS.label) -> DataFrame:
-    return with_verdict(classifier.model, rows).select(
-        *RUN_KEY, label, "is_test", "probability", "predicted", _constant(classifier.test_accuracy, "test_accuracy")
-    )
+def _holdout_report(
+    classifier: classifiers.Classifier, rows: DataFrame, label: str = SUCCESS.label, *details: Column
+) -> DataFrame:
+    rated, accuracy = with_verdict(classifier.model, rows), _constant(classifier.test_accuracy, "test_accuracy")
+    return rated.select(*RUN_KEY, *details, label, "is_test", "probability", "predicted", accuracy)
 
 
 def _classifier_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,6 +54,18 @@ def _train_and_save(spark: SparkSession, data_dir: str, learner: Learner) -> Dat
     return _holdout_report(classifier, rows)
 
 
+def _saved_and_loaded(rows: DataFrame) -> classifiers.Classifier:
+    """The full boosted classifier of these rows, as it comes back from storage."""
+    saved = partial(classifiers.load_or_train, rows, BoostedClassifier(), scratch_location(rows.sparkSession, "model"))
+    saved(retrain=True)
+    return saved()
+
+
+def _inspected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The complete rows of ``holdout_split``, with their features."""
+    return classifiers.split_rows(open_campaign(spark, data_dir).model_table, regressors.TEST_SHARE)
+
+
 def model_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled training table: capped impact joined to cleaned profiles and encoded offers."""
     return open_campaign(spark, data_dir).labelled_runs
@@ -82,10 +97,7 @@ def train_logistic_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tune_boosted_classifier(spark: SparkSession, data_dir: str, rounds: int = BoostedClassifier.rounds) -> DataFrame:
-    """The cross-validated ROC AUC of 27 settings. The best is refitted, tested and saved.
-
-    That is 136 fits of 1,000 trees, which take hours even on little data. Fewer ``rounds`` give a first look.
-    """
+    """The cross-validated ROC AUC of 27 settings. The best is refitted, tested and saved."""
     search = classifiers.tune(_classifier_rows(spark, data_dir), BoostedClassifier(rounds=rounds))
     search.classifier.save(SavedModel(spark, scratch_location(spark, "model")))
     return search.report(spark)
@@ -148,3 +160,33 @@ def boosted_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features ranked by how much the boosted classifier relies on them."""
     training = _classifier_rows(spark, data_dir).where("NOT is_test")
     return inspection.feature_importance(spark, SHORT_BOOSTING.fit(training))
+
+
+def boosted_tree_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every node of the 1,000 trees that are fitted to the training rows of ``holdout_split``."""
+    return _saved_and_loaded(_inspected_rows(spark, data_dir)).model.as_table(spark).drop("missing_left")
+
+
+def explain_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every run and feature, by how much it moved the log-odds that the trees of ``boosted_tree_nodes`` give."""
+    rows = _inspected_rows(spark, data_dir)
+    explained = shapley.explain(_saved_and_loaded(rows).model, rows).withColumnRenamed("margin", "log_odds")
+    return explained.select(*RUN_KEY, "feature", "feature_value", "contribution", "base_value", "log_odds")
+
+
+def resume_boosted_training(spark: SparkSession, data_dir: str, stop_after: int = 400) -> DataFrame:
+    """The learning curve of the fit behind ``boosted_tree_nodes``, when it is stopped once and continued."""
+    rows, execution = _inspected_rows(spark, data_dir), Execution(progress=scratch_location(spark, "progress"))
+    BoostedClassifier(rounds=stop_after).train(rows.where("NOT is_test"), execution=execution)
+    classifier = classifiers.train_boosted(rows, BoostedClassifier(), execution)
+    classifier.save(SavedModel(spark, scratch_location(spark, "model")))
+    curve = classifiers.learning_curve(classifier.model, rows)
+    reused = (F.col("round_no") <= classifier.reused_rounds).alias("reused")
+    return curve.select("round_no", reused, "train_loss", "test_loss", "test_auc")
+
+
+def classify_with_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The verdict on every run, complete or not, of trees that learnt which way missing values should go."""
+    rows = with_holdout(open_campaign(spark, data_dir).model_table_with_gaps, classifiers.TEST_SHARE)
+    gaps = sum(F.isnull(name).cast("int") for name in FEATURES).alias("missing_features")
+    return _holdout_report(_saved_and_loaded(rows), rows, SUCCESS.label, gaps)

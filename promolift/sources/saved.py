@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from promolift.boosting.ensemble import Ensemble
 from promolift.sources.folders import Folder
 
 # Changes of similar size are merged once there are this many, so that readers open few folders.
@@ -104,12 +105,20 @@ class SavedResult:
 
 
 class SavedModel(SavedResult):
-    def save(self, model: PipelineModel, **notes) -> None:
+    """An MLlib pipeline in its own format, or boosted trees as a Parquet table of their nodes."""
+
+    def save(self, model: PipelineModel | Ensemble, **notes) -> None:
         """Replace the saved model."""
-        self._publish(model.save, notes)
+        if isinstance(model, Ensemble):
+            self._publish(model.as_table(self.spark).coalesce(1).write.parquet, notes | {"trees": model.description()})
+        else:
+            self._publish(model.save, notes)
 
-    def load(self) -> PipelineModel:
-        return PipelineModel.load(self.latest().data)
+    def load(self) -> PipelineModel | Ensemble:
+        version = self.latest()
+        if "trees" in version.notes:
+            return Ensemble.from_table(self.spark.read.parquet(version.data), **version.notes["trees"])
+        return PipelineModel.load(version.data)
 
 
 class SavedTable(SavedResult):

@@ -1,14 +1,12 @@
 """Queries that fit, sample or sketch: their rows, their laws, and their quality on held-out data."""
 
 import math
-from dataclasses import replace
 from types import SimpleNamespace
 
 import numpy as np
 import pandas as pd
 import pytest
 
-from promolift.models.learners import UNTUNED_BOOSTING, BoostedClassifier, BoostedRegressor, ForestRegressor
 from promolift.queries.catalogue import all_queries
 from promolift.queries.statements import has_statement
 from promolift.schemas import BASELINE, CHANNELS, DEMOGRAPHICS, FEATURES, MEASURES, OFFER_TERMS, OFFER_TYPES
@@ -18,19 +16,6 @@ QUERIES = {name: query for name, query in all_queries().items() if not has_state
 KEY = ["person", "run"]
 RECEIPT = ["person", "offer", "received_hour"]
 
-# The full searches take hours, so the tests ask for smaller ones.
-ARGUMENTS = {
-    "tune_boosted_classifier": {"rounds": 5},
-    "train_completion_classifiers": {"rounds": 100},
-    "exploratory_study_run": {
-        "forest": ForestRegressor(trees=20),
-        "boosted_regressor": BoostedRegressor(rounds=10),
-        "untuned": replace(UNTUNED_BOOSTING, rounds=10),
-        "boosted": BoostedClassifier(rounds=10),
-        "grid": {"max_depth": (2, 5), "gamma": (0.0, 0.4)},
-    },
-}
-
 
 @pytest.fixture(scope="module")
 def folder(request):
@@ -44,7 +29,7 @@ def run(request, spark, pool, folder):
 
     def start(name):
         if name not in started:
-            started[name] = pool.submit(lambda: QUERIES[name](spark, folder, **ARGUMENTS.get(name, {})).toPandas())
+            started[name] = pool.submit(lambda: QUERIES[name](spark, folder).toPandas())
         return started[name]
 
     selected = [item.name.removeprefix("test_") for item in request.session.items if item.module is request.module]
@@ -159,7 +144,7 @@ def test_tune_boosted_classifier(result, exact):
     (best,) = result[result.is_best].itertuples()
     assert floor_for(0.8 * len(exact.complete), {1_500: 0.65}) <= best.mean_auc == result.mean_auc.max() <= 0.9
     assert list(result.test_accuracy.notna()) == list(result.is_best)
-    assert set(result.rounds) == {5} and result.mean_auc.nunique() > 3
+    assert set(result.rounds) == {1_000} and result.mean_auc.nunique() > 3
 
 
 def test_predict_with_saved_models(result, exact):
@@ -212,6 +197,65 @@ def test_boosted_feature_importance(result):
     assert BASELINE in set(result.query("feature_rank <= 3").feature)
 
 
+def margins_by_tree(nodes, rows):
+    """By round and row, the log-odds that a table of nodes gives."""
+    steps = []
+    for _, tree in nodes.sort_values("node").groupby("tree"):
+        reached = np.ones(len(rows), int)
+        for split in tree.dropna(subset="feature").itertuples():
+            onwards = 2 * split.node + (rows[split.feature].to_numpy() >= split.threshold)
+            reached = np.where(reached == split.node, onwards, reached)
+        steps.append(tree.leaf_value.to_numpy()[tree.node.searchsorted(reached)])
+    return np.cumsum(steps, axis=0)
+
+
+def test_boosted_tree_nodes(result, exact, run):
+    nodes = result.assign(score=result.gradient**2 / (result.hessian + 1))
+    splits, leaves = nodes[nodes.feature.notna()], nodes[nodes.feature.isna()]
+    assert set(nodes.tree) == set(range(1, 1_001)) and set(nodes.node) == set(range(1, 8))
+    assert splits.leaf_value.isna().all() and leaves[["threshold", "gain"]].isna().all(axis=None)
+    assert list(leaves.leaf_value) == pytest.approx(list(-0.1 * leaves.gradient / (leaves.hessian + 1)))
+    children = nodes.query("node > 1").eval("node = node // 2").groupby(["tree", "node"], as_index=False)
+    families = beside(splits, children[["gradient", "hessian", "score"]].sum(), ["tree", "node", "gradient", "hessian"])
+    assert list(families.gain) == pytest.approx(list(families.score_expected - families.score))
+    assert splits.gain.min() >= 0.4 and nodes.query("node > 1").hessian.min() >= 3
+    test = exact.complete.merge(run("holdout_split")).query("is_test")
+    auc = pairwise_auc(test.binary_lift, margins_by_tree(result, test)[-1])
+    assert auc >= floor_for(len(test), {600: 0.62, 6_000: 0.72})
+
+
+def test_explain_predictions(result, exact, run):
+    values = exact.complete.melt(KEY, list(FEATURES), "feature", "feature_value")
+    joined = beside(result, values, [*KEY, "feature"])
+    assert np.allclose(joined.feature_value, joined.feature_value_expected) and result.base_value.nunique() == 1
+    sums = beside(result.groupby([*KEY, "log_odds"], as_index=False).contribution.sum(), exact.complete, KEY)
+    assert np.abs(sums.log_odds - margins_by_tree(run("boosted_tree_nodes"), sums)[-1]).max() < 1e-9
+    assert np.abs(sums.log_odds - sums.contribution - result.base_value[0]).max() < 1e-9
+
+
+def test_resume_boosted_training(result, exact, run):
+    curve, rows = result.sort_values("round_no"), exact.complete.merge(run("holdout_split"))
+    assert list(curve.round_no) == list(range(1, 1_001)) and list(curve.reused) == [True] * 400 + [False] * 600
+    margins, labels = margins_by_tree(run("boosted_tree_nodes"), rows), rows.binary_lift.to_numpy()
+    losses = np.logaddexp(0, margins) - labels * margins
+    assert list(curve.train_loss) == pytest.approx(losses[:, ~rows.is_test].mean(axis=1), abs=1e-9)
+    assert list(curve.test_loss) == pytest.approx(losses[:, rows.is_test].mean(axis=1), abs=1e-9)
+    aucs = [pairwise_auc(labels[rows.is_test], scores) for scores in margins[::37, rows.is_test]]
+    assert list(curve.test_auc)[::37] == pytest.approx(aucs, abs=1e-9)
+
+
+def test_classify_with_gaps(result, folder):
+    members = stated(folder, "profile_features").rename(columns={"id": "person"})
+    offers = stated(folder, "encode_offers").rename(columns={"id": "offer"})
+    rows = stated(folder, "cap_impact_outliers").merge(members).merge(offers).eval("binary_lift = lift > 1.25 + 1e-9")
+    joined, test = checked_holdout(result, rows, "binary_lift", 0.2)
+    assert list(joined.missing_features) == list(joined[list(FEATURES)].isna().sum(axis=1))
+    assert joined.groupby(list(FEATURES), dropna=False).probability.nunique().max() == 1
+    gappy = test.query("missing_features > 0")
+    assert pairwise_auc(test.binary_lift, test.probability) >= floor_for(len(test), {400: 0.58, 4_000: 0.71})
+    assert pairwise_auc(gappy.binary_lift, gappy.probability) >= floor_for(len(test), {4_000: 0.65})
+
+
 def test_score_member_offers(result, exact):
     offers = pd.concat([exact.offers.assign(is_draft=False), exact.drafts.assign(is_draft=True)])
     beside(result, exact.members.merge(offers, how="cross"), ["person", "offer", "is_draft"])

@@ -8,21 +8,18 @@ from unittest.mock import patch
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.ml.classification import GBTClassifier
 from pyspark.sql import functions as F
 
-from promolift.models import classifiers, inspection, regressors, scoring
+from promolift.models import classifiers, inspection, regressors, scoring, validation
 from promolift.models.learners import (
-    SUCCESS,
     BoostedClassifier,
     BoostedRegressor,
     ForestRegressor,
     LogisticClassifier,
-    NoTrainingRowsError,
-    Task,
     with_probability,
 )
 from promolift.models.segments import segment_members
+from promolift.models.task import SUCCESS, NoTrainingRowsError, Task
 from promolift.operators.training_table import is_success, standardize, with_folds, with_holdout
 from promolift.plans.campaign import Campaign
 from promolift.plans.catalogue_model import score_with_catalogue_model, train_catalogue_model
@@ -135,13 +132,13 @@ def test_the_search_rejects_settings_that_forbid_every_split(spark, rows):
 
 
 def test_every_setting_of_the_search_reaches_its_fits(rows):
-    with patch.object(GBTClassifier, "_fit", autospec=True, side_effect=GBTClassifier._fit) as fit:
-        classifiers.tune(rows, replace(FEW_TREES, rounds=3), {"gamma": (0.2, 0.6), "min_child_weight": (2, 4)}, folds=2)
-    fits = [
-        (trees.getMaxIter(), round(trees.getMinInfoGain() * data.count() / 4, 9), trees.getMinInstancesPerNode() / 4)
-        for trees, data in (call.args for call in fit.call_args_list)
-    ]
-    assert sorted(fits[:-1]) == sorted(2 * list(itertools.product([3], (0.2, 0.6), (2, 4)))) and fits[-1] in fits[:-1]
+    grid = {"gamma": (0.2, 0.6), "min_child_weight": (2, 4)}
+    with patch.object(validation, "boost", wraps=validation.boost) as boost:
+        search = classifiers.tune(rows, replace(FEW_TREES, rounds=3), grid, folds=2)
+    (call,) = boost.call_args_list
+    fits = [(settings.rounds, settings.gamma, settings.min_child_weight, fold) for settings, fold in call.args[2]]
+    assert sorted(fits) == list(itertools.product([3], *grid.values(), (0, 1)))
+    assert (search.classifier.model.nodes == search.best.fit(rows.where("NOT is_test")).nodes).all()
 
 
 def test_any_table_features_and_label_can_be_trained(spark, location):
@@ -160,7 +157,7 @@ def test_logistic_regression_learns_from_the_rows_where_they_lie(rows):
     assert "Scan parquet" in plan and "Exchange" not in plan
 
 
-@pytest.mark.parametrize("learner", [ForestRegressor(trees=5, max_depth=3), BoostedRegressor(rounds=2, max_depth=3)])
+@pytest.mark.parametrize("learner", [ForestRegressor(trees=5, max_depth=3), BoostedRegressor()])
 def test_regressors_learn_the_signal(planted, learner):
     rows = regressors.split_rows(planted.withColumn("lift", F.expr("IF(person = 'p1', double('inf'), lift)")))
     fitted = regressors.train(rows, learner)
