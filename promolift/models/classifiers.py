@@ -87,7 +87,9 @@ def train(rows: DataFrame, learner: Learner, task: Task = SUCCESS) -> Classifier
     return _tested(learner.fit(rows.where("NOT is_test"), task), rows, task)
 
 
-def train_boosted(rows: DataFrame, learner: BoostedClassifier, execution: Execution, task: Task = SUCCESS) -> Classifier:
+def train_boosted(
+    rows: DataFrame, learner: BoostedClassifier, execution: Execution, task: Task = SUCCESS
+) -> Classifier:
     """Like ``train``, but saving progress and going on from it as ``execution`` says."""
     training = learner.train(rows.where("NOT is_test"), task, execution)
     return replace(_tested(training.ensembles()[0], rows, task), reused_rounds=training.reused_rounds)

@@ -222,7 +222,9 @@ def rank_errors(summary, values, weights):
     return (np.cumsum(np.bincount(places, weights)) - estimated) / weights.sum()
 
 
-@given(st.lists(st.lists(st.tuples(st.integers(0, 60), st.integers(1, 99)), min_size=1), min_size=1), st.integers(2, 20))
+@given(
+    st.lists(st.lists(st.tuples(st.integers(0, 60), st.integers(1, 99)), min_size=1), min_size=1), st.integers(2, 20)
+)
 def test_merged_sketches_keep_their_rank_bound_and_their_number_of_bins(parts, size):
     merged = sketch.merge([sketch.merge([np.array(part, float).T], size) for part in parts], size)
     errors = rank_errors(merged, *np.concatenate(parts, dtype=float).T)
