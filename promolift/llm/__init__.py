@@ -1,4 +1,4 @@
-"""Preparing a text corpus for training language models: filters, deduplication, mixing and sharding.
+"""Preparing texts and embeddings for training language models: filters, deduplication, mining, mixing and sharding.
 
 Nothing else in the library depends on this package.
 """

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from promolift.llm import chat, decontamination, mixing, quality, secret_scan, sharding, simhash, tokens, toxicity, urls
+from promolift.llm.embedding_dedup import near_duplicate_vectors
 from promolift.llm.text import text_or_empty
 
 TABLES = {
@@ -14,6 +15,7 @@ TABLES = {
     "benchmark": "item_id long, text string",
     "pages": "page_id long, url string, html string",
     "conversations": "conv_id long, turn long, role string, text string",
+    "embeddings": "vec_id long, embedding array<float>, label int",
 }
 URL_RULES = (
     urls.Rule(urls.BLOCK, "net", "/"),
@@ -52,6 +54,25 @@ SELECT conv_id, part, count(*) AS n_turns, n_copies, string_agg(shown, '' ORDER
 FROM placed GROUP BY conv_id, part, n_copies
 """
 
+# What embedding_duplicates returns for vectors of one length, stated for DuckDB by comparing all pairs.
+COSINE_GROUPS_SQL = """
+WITH RECURSIVE vectors AS MATERIALIZED (
+    SELECT vec_id, embedding::DOUBLE[] AS x FROM embeddings
+    WHERE len(list_filter(embedding, lambda c: isfinite(c))) = len(embedding)
+        AND len(list_filter(embedding, lambda c: c <> 0)) > 0
+), links AS MATERIALIZED (
+    SELECT a.vec_id, b.vec_id AS partner FROM vectors a JOIN vectors b ON a.vec_id <> b.vec_id
+    WHERE list_dot_product(a.x, b.x) / (sqrt(list_dot_product(a.x, a.x)) * sqrt(list_dot_product(b.x, b.x))) >= 0.9
+), reached AS (
+    SELECT vec_id, vec_id AS origin FROM embeddings
+    UNION
+    SELECT partner, origin FROM reached JOIN links USING (vec_id) WHERE origin < partner
+)
+SELECT vec_id, (SELECT count(*) FROM links WHERE links.vec_id = reached.vec_id) AS n_links,
+    min(origin) AS component_id, min(origin) = vec_id AS kept
+FROM reached GROUP BY vec_id
+"""
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
@@ -169,6 +190,11 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return planned.select("doc_id", "size", "source_size", "target", "taken", "source")
 
 
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every embedding, how many others have a cosine of 0.9 or more with it, its group, and whether it is kept."""
+    return near_duplicate_vectors(read_corpus_table(spark, data_dir, "embeddings"))
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_corpus_table(spark, data_dir, "documents")
 
