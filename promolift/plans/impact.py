@@ -6,6 +6,7 @@ from promolift.operators.attribution import tally_activity
 from promolift.operators.bloom import possibly_among
 from promolift.operators.lift import impact_of_activity, offer_impact
 from promolift.operators.updates import merged_log, touched_persons
+from promolift.plans.history import History
 from promolift.plans.ingest import Relabel, import_feeds
 from promolift.sources.saved import NothingSavedError, SavedTable
 from promolift.sources.scratch import materialize
@@ -43,8 +44,24 @@ def refresh_impact(transcript: DataFrame, updates: DataFrame, portfolio: DataFra
     if not table.exists():
         raise NothingSavedError(location)
     touched = materialize(touched_persons(transcript, updates), "touched-members")
-    histories = merged_log(possibly_among(transcript, touched, "person"), updates)
-    # The exact choice can wait until the histories are tallied, when nobody is a hot key any more.
-    activity = tally_activity(histories).join(touched, "person", "left_semi")
-    rewrite_members(table, touched, activity, portfolio)
+    _redo(table, touched, merged_log(possibly_among(transcript, touched, "person"), updates), portfolio)
     return touched
+
+
+def refresh_from_history(history: History, updates: DataFrame, portfolio: DataFrame, location: str) -> DataFrame:
+    """Add one more delivery to a stored history and to the saved impact of that history; return who was redone.
+
+    Only the buckets of the delivered events and of the touched members are read. Deliveries may
+    come in any order and more than once, and a call that was stopped can be repeated.
+    """
+    table = SavedTable(updates.sparkSession, location)
+    if not table.exists():
+        raise NothingSavedError(location)
+    with history.applying(updates) as touched:
+        _redo(table, touched, history.events.lookup(touched), portfolio)
+    return touched
+
+
+def _redo(table: SavedTable, touched: DataFrame, histories: DataFrame, portfolio: DataFrame) -> None:
+    # The exact choice can wait until the histories are tallied, when nobody is a hot key any more.
+    rewrite_members(table, touched, tally_activity(histories).join(touched, "person", "left_semi"), portfolio)

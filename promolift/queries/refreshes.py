@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from promolift.operators.events import flatten, for_display
 from promolift.operators.updates import merged_log
 from promolift.plans import event_log, members
-from promolift.plans.impact import refresh_impact, saved_impact
+from promolift.plans.history import History
+from promolift.plans.impact import refresh_from_history, refresh_impact, saved_impact
 from promolift.queries.common import AS_OF, log_and_catalogue
 from promolift.queries.imports import EVENT_COLUMNS
 from promolift.session import concurrently
@@ -14,6 +15,10 @@ from promolift.sources.scratch import scratch_location
 from promolift.sources.tables import read_table
 
 
+def _marked(impact: DataFrame, touched: DataFrame) -> DataFrame:
+    return impact.join(touched.withColumn("refreshed", F.lit(True)), "person", "left").fillna(False, ["refreshed"])
+
+
 def merge_transcript_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored event log after upserting late, re-sent and corrected events, batch by batch."""
     location = scratch_location(spark, "log")
@@ -39,8 +44,16 @@ def refresh_impact_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     (transcript, portfolio), location = log_and_catalogue(spark, data_dir), scratch_location(spark, "impact")
     saved_impact(transcript, portfolio, location, update=True)
     touched = refresh_impact(transcript, read_table(spark, data_dir, "transcript_updates"), portfolio, location)
-    marks = touched.withColumn("refreshed", F.lit(True))
-    return saved_impact(transcript, portfolio, location).join(marks, "person", "left").fillna(False, ["refreshed"])
+    return _marked(saved_impact(transcript, portfolio, location), touched)
+
+
+def refresh_impact_from_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same refreshed table, from a history that is filed by member, so that no refresh scans the whole log."""
+    (transcript, portfolio), location = log_and_catalogue(spark, data_dir), scratch_location(spark, "impact")
+    history = History(spark, scratch_location(spark, "history"))
+    concurrently(spark, lambda: history.start(transcript), lambda: saved_impact(transcript, portfolio, location, True))
+    touched = refresh_from_history(history, read_table(spark, data_dir, "transcript_updates"), portfolio, location)
+    return _marked(saved_impact(transcript, portfolio, location), touched)
 
 
 def upsert_profiles(spark: SparkSession, data_dir: str) -> DataFrame:

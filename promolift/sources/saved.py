@@ -11,18 +11,22 @@ import math
 import re
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from promolift.boosting.ensemble import Ensemble
+from promolift.operators.bloom import possibly_among
 from promolift.sources.folders import Folder
 
 # Changes of similar size are merged once there are this many, so that readers open few folders.
 MERGE_AT = 12
 
+_BUCKET = "bucket_no"
+
 
 class NothingSavedError(FileNotFoundError):
     """A location holds no finished table or model."""
@@ -43,6 +47,16 @@ class Version:
     replaces_from: int | None = None
 
 
+class Buckets(NamedTuple):
+    """Files a table's rows in ``count`` folders by a hash of one column, so that a lookup opens few of them."""
+
+    column: str
+    count: int
+
+    def number(self) -> Column:
+        return F.pmod(F.xxhash64(self.column), F.lit(self.count))
+
+
 class SavedResult:
     """The versions at one location. One job at a time may write there."""
 
@@ -122,12 +136,19 @@ class SavedModel(SavedResult):
 
 
 class SavedTable(SavedResult):
-    """A Parquet table. Between two saves it takes either appends or upserts on one key."""
+    """A Parquet table. Between two saves it takes either appends or upserts on one key.
+
+    With ``buckets``, whole saves are filed by them. Changes follow the table that they change, and
+    the key of an upsert must then include the bucket column. Readers need not know the layout.
+    """
+
+    def __init__(self, spark: SparkSession, location: str, buckets: Buckets | None = None):
+        super().__init__(spark, location)
+        self.buckets = buckets
 
     def save(self, rows: DataFrame, partition_by: Sequence[str] = (), **notes) -> DataFrame:
         """Replace the whole table, and return it as saved."""
-        layout = {"schema": rows.schema.jsonValue(), "partition_by": list(partition_by)}
-        self._publish(rows.write.partitionBy(*partition_by).parquet, notes | layout)
+        self._save(rows, {**notes, "partition_by": list(partition_by), "buckets": self.buckets})
         return self.load()
 
     def append(self, rows: DataFrame, **notes) -> None:
@@ -151,15 +172,25 @@ class SavedTable(SavedResult):
 
     def load(self) -> DataFrame:
         """The table as it is now. Later writes do not affect the returned DataFrame."""
-        base, *later = self._current()
-        rows = self._read([base])
-        if not later:
-            return rows
-        key, changes = later[0].notes["key"], self._read(later)
-        if not key:
-            return rows.unionByName(changes)
-        untouched = rows.join(changes.select(key), key, "left_anti").select(rows.columns)
-        return untouched.unionByName(_newest(changes, key).where("_live").select(rows.columns))
+        return self._merged(self._current(), self._read)
+
+    def lookup(self, wanted: DataFrame) -> DataFrame:
+        """The rows whose bucket column has a value in ``wanted``, and a few others. Only their buckets are opened.
+
+        The rows are thinned out where they are read, and not shuffled by that column, in which one
+        value may be very common. ``wanted`` is read several times, so it should be stored.
+        """
+        versions = self._current()
+        if not (layout := versions[0].notes.get("buckets")):
+            raise ValueError(f"{self.location} was not saved in buckets")
+        buckets, schema = Buckets(*layout), StructType.fromJson(versions[0].notes["schema"])
+        keys = wanted.select(F.col(buckets.column).cast(schema[buckets.column].dataType))
+        numbers = ",".join(str(number) for (number,) in keys.select(buckets.number()).distinct().collect())
+
+        def read(some: Sequence[Version]) -> DataFrame:
+            return possibly_among(self._read(some, f"{_BUCKET}={{{numbers}}}"), keys, buckets.column)
+
+        return self._merged(versions, read)
 
     def written_rows(self) -> DataFrame:
         """The current rows and some that upserts have replaced. Unlike ``load``, this takes no join."""
@@ -169,25 +200,55 @@ class SavedTable(SavedResult):
             return self.load()
         return rows.unionByName(self._read(later).where("_live").select(rows.columns))
 
-    def _read(self, versions: Sequence[Version]) -> DataFrame:
-        schema = StructType.fromJson(versions[-1].notes["schema"])
-        return self.spark.read.schema(schema).parquet(*(version.data for version in versions))
+    def _merged(self, versions: Sequence[Version], read: Callable[[Sequence[Version]], DataFrame]) -> DataFrame:
+        base, *later = versions
+        rows = read([base])
+        if not later:
+            return rows
+        key, changes = later[0].notes["key"], read(later)
+        if not key:
+            return rows.unionByName(changes)
+        untouched = rows.join(changes.select(key), key, "left_anti").select(rows.columns)
+        return untouched.unionByName(_newest(changes, key).where("_live").select(rows.columns))
+
+    def _read(self, versions: Sequence[Version], folders: str | None = None) -> DataFrame:
+        """All rows of the versions, or those in their folders that match a glob pattern."""
+        notes, paths = versions[-1].notes, [version.data for version in versions]
+        if folders:
+            paths = [f"{path}/{name}" for path in paths for name in Folder(self.spark, path).names(folders)]
+        reader = self.spark.read.schema(StructType.fromJson(notes["schema"]))
+        return reader.parquet(*paths, recursiveFileLookup=bool(notes.get("buckets")))
+
+    def _save(self, rows: DataFrame, notes: dict, **role) -> None:
+        """Write a version in the layout that its notes name."""
+        writer = rows.write.partitionBy(*notes["partition_by"])
+        if notes["buckets"]:
+            buckets = Buckets(*notes["buckets"])
+            if notes["partition_by"] or _BUCKET in rows.columns:
+                raise ValueError(f"A table in buckets can have no partitions, and no column called {_BUCKET}")
+            # Rebalancing lets several tasks write a bucket that one value has made large.
+            filed = rows.withColumn(_BUCKET, buckets.number()).hint("rebalance", _BUCKET)
+            writer = filed.sortWithinPartitions(_BUCKET, buckets.column).write.partitionBy(_BUCKET)
+        self._publish(writer.parquet, {**notes, "schema": rows.schema.jsonValue()}, **role)
 
     def _add_change(self, rows: DataFrame, key: list[str], notes: dict) -> None:
-        if any(version.notes["key"] != key for version in self._current()[1:]):
+        base, *later = self._current()
+        if any(version.notes["key"] != key for version in later):
             raise ValueError(f"{self.location} holds changes by another key; save it whole first")
-        change_notes = {**notes, "key": key, "schema": rows.schema.jsonValue()}
-        self._publish(rows.write.parquet, change_notes, is_change=True)
+        if (buckets := base.notes.get("buckets")) and key and buckets[0] not in key:
+            raise ValueError(f"The key of a change to {self.location} must include {buckets[0]}")
+        change_notes = {**notes, "key": key, "partition_by": [], "buckets": buckets}
+        self._save(rows, change_notes, is_change=True)
 
-        base, *later = self._current()
+        later.append(self.latest())
         due = _outgrown([base, *later] if key else later)
         if len(due) < MERGE_AT:
             return
         if due[0] is base:
-            self.save(self.load(), base.notes.get("partition_by", ()), **notes)
+            self._save(self.load(), {**notes, "partition_by": base.notes["partition_by"], "buckets": buckets})
         else:
             merged = _newest(self._read(due), key) if key else self._read(due).hint("rebalance")
-            self._publish(merged.write.parquet, change_notes, is_change=True, replaces=due)
+            self._save(merged, change_notes, is_change=True, replaces=due)
 
 
 def _newest(changes: DataFrame, key: Sequence[str]) -> DataFrame:

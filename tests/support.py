@@ -5,17 +5,19 @@ import math
 import os
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import AbstractContextManager, contextmanager, redirect_stdout
+from pathlib import Path
 from unittest.mock import patch
 
 import duckdb
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from promolift.queries.statements import statement
 from promolift.schemas import COMPLETED, RECEIVED, TABLES, TRANSACTION, VIEWED
 from promolift.sources.folders import Folder
+from promolift.sources.saved import Buckets, SavedTable
 from promolift.sources.tables import small_table
 
 _SQL_TYPES = {
@@ -58,15 +60,18 @@ def catalogue(spark: SparkSession, **durations: float | None) -> DataFrame:
     return table(spark, "portfolio", [(offer, "bogo", 5, 2, days, ["web"]) for offer, days in durations.items()])
 
 
-def run_sql(folder: str, sql: str, **stand_ins: str) -> duckdb.DuckDBPyRelation:
+def run_sql(folder: str, sql: str, **stand_ins: object) -> duckdb.DuckDBPyRelation:
+    """A stand-in for an input is the name of another one, or rows in memory."""
     connection = duckdb.connect()
     for name in TABLES:
-        path = f"{folder}/{stand_ins.get(name, name)}.parquet"
-        connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+        if isinstance(source := stand_ins.get(name, name), str):
+            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{source}.parquet')")
+        else:
+            connection.register(name, source)
     return connection.sql(sql)
 
 
-def stated(folder: str, name: str, **stand_ins: str) -> pd.DataFrame:
+def stated(folder: str, name: str, **stand_ins: object) -> pd.DataFrame:
     """The result of the SQL statement called ``name``, with other tables standing in for some inputs."""
     return run_sql(folder, statement(name), **stand_ins).df()
 
@@ -130,6 +135,21 @@ def without_broadcasts(spark: SparkSession) -> Iterator[None]:
             spark.conf.unset(name)
 
 
+@contextmanager
+def only_readable(saved: SavedTable, value: Column) -> Iterator[None]:
+    """Damage every file of a table in buckets for a while, except in the bucket of one value."""
+    buckets = Buckets(*saved.note("buckets"))
+    (own,) = saved.spark.range(1).select(value.alias(buckets.column)).select(buckets.number()).first()
+    others = [file for file in Path(saved.location).rglob("*.parquet") if not file.parent.name.endswith(f"={own}")]
+    contents = [file.read_bytes() for file in others]
+    assert others
+    for file in others:
+        file.write_text("made unreadable for the test")
+    yield
+    for file, content in zip(others, contents):
+        file.write_bytes(content)
+
+
 def stop_after_next_write() -> AbstractContextManager:
     """Let the next table or model be saved completely, and make the job fail right afterwards."""
     write_text = Folder.write_text

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from promolift.sources import saved
-from promolift.sources.saved import NothingSavedError, SavedModel, SavedTable
+from promolift.sources.saved import Buckets, NothingSavedError, SavedModel, SavedTable
 from promolift.sources.scratch import materialize, shared_folder
 from promolift.sources.tables import small_table
 from tests.support import assert_rows
@@ -97,6 +97,31 @@ def test_upserts_are_folded_into_the_table_once_they_outweigh_it(spark, location
     assert_rows(table.load(), [("a", 1.0), ("b", 2.0), ("c", 2.0)])
 
 
+@pytest.mark.parametrize("merge_at", [2, 12])
+def test_lookups_follow_upserts_and_merges_and_open_only_their_buckets(spark, location, monkeypatch, merge_at):
+    monkeypatch.setattr(saved, "MERGE_AT", merge_at)
+    SavedTable(spark, location, Buckets("id", 5)).save(spark.range(50).withColumn("x", F.lit(0)))
+    table, wanted = SavedTable(spark, location), spark.range(1).selectExpr("int(7) AS id")
+    for number in (1, 2):
+        table.upsert(spark.range(0, 80, number).withColumn("x", F.lit(number)), ["id"], clear=spark.range(3, 5))
+    assert_rows(table.load(), [(key, 2 - key % 2) for key in range(80) if key != 3])
+    assert_rows(table.lookup(spark.range(2, 6)), [(2, 2), (4, 2), (5, 1)])
+    assert_rows(found := table.lookup(wanted), [(7, 1)])
+    assert len({Path(name).parent.name for name in found.inputFiles()}) == 1 and table.lookup(wanted.limit(0)).isEmpty()
+    with pytest.raises(ValueError, match="must include id|another key"):
+        table.upsert(table.load(), ["x"])
+
+
+def test_the_bucket_of_a_very_common_value_is_written_by_several_tasks(spark, location):
+    rows = spark.range(600_000).selectExpr("IF(id % 3 = 0, 0, id) AS key", "xxhash64(id) AS payload")
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "500k")
+    try:
+        SavedTable(spark, location, Buckets("key", 16)).save(rows)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    assert max(pq.read_metadata(file).num_rows for file in Path(location).rglob("*.parquet")) < 130_000
+
+
 def test_scratch_tables_lie_in_the_configured_folder(spark):
     files = materialize(spark.range(3), "numbers").inputFiles()
     assert files and all(spark.conf.get("spark.checkpoint.dir") in name for name in files)

@@ -1,16 +1,19 @@
 """Upserts and refreshes give the result of starting over, and can be repeated."""
 
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
+from pyspark.sql import functions as F
 
 from promolift.operators.lift import offer_impact
 from promolift.operators.updates import merged_log
-from promolift.plans import event_log, members
-from promolift.plans.impact import refresh_impact, saved_impact
+from promolift.plans import event_log, impact, members
+from promolift.plans.history import History
+from promolift.plans.impact import refresh_from_history, refresh_impact, saved_impact
 from promolift.queries.common import AS_OF
 from promolift.sources.saved import NothingSavedError, SavedTable
-from tests.support import assert_rows, catalogue, log, table
+from tests.support import assert_rows, catalogue, log, only_readable, stop_after_next_write, table
 
 HISTORY = "t0:2 r24:o v24:o t30:6"
 
@@ -76,6 +79,37 @@ def test_a_refresh_writes_only_touched_members_and_can_be_repeated(spark, campai
     assert {row.person for row in spark.read.parquet(saved.latest().data).collect()} == {"loses", "gains", "fixed"}
 
 
+def test_a_history_takes_deliveries_in_any_order_twice_and_after_a_stop(spark, campaign, location):
+    (transcript, updates, portfolio), history = campaign, History(spark, f"{location}/history")
+    history.start(transcript)
+    saved_impact(transcript, portfolio, location, update=True)
+    refresh_from_history(history, updates.where("batch_no = 2"), portfolio, location)
+    with stop_after_next_write(), pytest.raises(OSError, match="power cut"):
+        refresh_from_history(history, updates.where("batch_no = 1"), portfolio, location)
+    for condition in ("batch_no = 1", "batch_no = 2", "false"):
+        refresh_from_history(history, updates.where(condition), portfolio, location)
+    merged = merged_log(transcript, updates)
+    assert_rows(SavedTable(spark, location).load(), offer_impact(merged, portfolio))
+    assert_rows(history.events.load(), merged.where("person IS NOT NULL").select(transcript.columns))
+
+
+def test_refreshing_one_member_reads_one_bucket_of_the_history(spark, location):
+    transcript, portfolio = log(spark, **{f"p{number}": HISTORY for number in range(40)}), catalogue(spark, o=1.0)
+    history = History(spark, f"{location}/history", buckets=16)
+    history.start(transcript)
+    saved_impact(transcript, portfolio, location, update=True)
+    correction = table(spark, "transcript_updates", [("p1", "transaction", 30, {"amount": "9"}, 8, 1)])
+    with (
+        only_readable(history.events, F.lit("p1")),
+        only_readable(history.owners, F.lit(8).cast("long")),
+        patch.object(impact, "rewrite_members", wraps=impact.rewrite_members) as rewrite,
+    ):
+        refresh_from_history(history, correction, portfolio, location)
+    read = [Path(name) for name in rewrite.call_args.args[2].inputFiles() if history.events.location in name]
+    assert len(read) == 2 and len({file.parent.name for file in read}) == 1
+    assert_rows(SavedTable(spark, location).load(), offer_impact(merged_log(transcript, correction), portfolio))
+
+
 def test_the_highest_revision_wins_whenever_it_arrives(spark, location):
     original = [("a", "F", 30, 1.0, 20200101), ("b", "M", 40, 2.0, 1)]
     members.store_profiles(table(spark, "member_profiles", original), location)
