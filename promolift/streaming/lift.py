@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from promolift.operators import influence
+from promolift.operators.attribution import merge_activity, tally_activity
 from promolift.plans.impact import rewrite_members
-from promolift.sources.saved import SavedTable
-from promolift.streaming.activity import as_activity, changed_histories
+from promolift.session import parallelism
+from promolift.sources.saved import Buckets, SavedTable
 from promolift.streaming.runs import checkpointed
 
 
@@ -23,20 +24,26 @@ def track_offer_windows(events: DataFrame, portfolio: DataFrame, output: str) ->
     return checkpointed(influence.tally_steps(events), output).outputMode("update").foreachBatch(store)
 
 
-def track_offer_impact(events: DataFrame, portfolio: DataFrame, output: str) -> DataStreamWriter:
+def track_offer_impact(
+    events: DataFrame, portfolio: DataFrame, output: str, buckets: int | None = None
+) -> DataStreamWriter:
     """Keep the impact table at ``output`` equal to that of all events so far.
 
-    The members in a batch are redone from their tallies, which are looked up in the stream's state.
-    Neither raw events nor anybody else's tallies are read again, and a repeated batch does no harm.
+    Each batch's tallies are added to a table that is filed by member, by default in one bucket per
+    task, and its members are redone from their buckets. Raw events are never read again, and
+    everything stays in the JVM. A repeated batch is recognised by its number and not added twice.
     """
+    layout = Buckets("person", buckets or parallelism(events.sparkSession))
 
-    def store(changed: DataFrame, batch: int) -> None:
-        table = SavedTable(changed.sparkSession, output)
-        # The batch is read twice, but its state must be updated only once.
-        changed.persist()
+    def store(arrived: DataFrame, batch: int) -> None:
+        tallies = SavedTable(arrived.sparkSession, f"{output}/tallies", layout)
+        if tallies.note("batch", -1) < batch:
+            tallies.append(tally_activity(arrived), batch=batch)
+        persons = arrived.select("person").dropna().distinct().persist()
         try:
-            rewrite_members(table, changed.select("person"), as_activity(changed), portfolio, batch=batch)
+            activity = merge_activity(tallies.lookup(persons)).join(persons, "person", "left_semi")
+            rewrite_members(SavedTable(arrived.sparkSession, output), persons, activity, portfolio, batch=batch)
         finally:
-            changed.unpersist()
+            persons.unpersist()
 
-    return checkpointed(changed_histories(events), output).outputMode("update").foreachBatch(store)
+    return checkpointed(events, output).foreachBatch(store)

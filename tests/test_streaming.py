@@ -1,17 +1,20 @@
 """Streams equal their batch counterparts after every batch, even if a batch has to be run again."""
 
+import re
 from functools import partial
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from promolift.operators import influence
 from promolift.operators.lift import offer_impact
 from promolift.sources.saved import SavedTable
 from promolift.streaming import daily, ingest, lift
 from promolift.streaming.runs import catch_up, event_stream
-from tests.support import assert_rows, catalogue, log, stop_after_next_write
+from tests.support import assert_rows, catalogue, log, only_readable, plan_of, stop_after_next_write
 
 # The second batch brings the receipt for an earlier view. The third sends p's offer again, which
 # moves its period away from the purchase, and so takes p's only impact row away.
@@ -56,14 +59,18 @@ def test_offer_impact_follows_the_log_and_drops_outdated_rows(spark, tmp_path):
 def test_a_batch_touches_only_the_history_of_its_own_members(spark, tmp_path):
     inbox, output, portfolio = str(tmp_path / "inbox"), str(tmp_path / "output"), catalogue(spark, o=1.0)
     everybody = {f"p{number}": "t0:2 r24:o v24:o t30:6" for number in range(50)}
-    progress = []
-    for batch in (everybody, {"p7": "t1:9999999999999999.99 t1:-9999999999999998 t30:x " * 1_000}):
+
+    def land(**batch):
         log(spark, **batch).coalesce(1).write.mode("append").parquet(inbox)
-        job = lift.track_offer_impact(event_stream(spark, inbox), portfolio, output)
-        query = job.trigger(availableNow=True).start()
-        query.awaitTermination()
-        progress += [(each.numRowsTotal, each.numRowsUpdated) for each in query.lastProgress.stateOperators]
-    assert progress == [(50, 50), (50, 1)]
+        catch_up(lift.track_offer_impact(event_stream(spark, inbox), portfolio, output))
+
+    land(**everybody)
+    with (
+        only_readable(SavedTable(spark, f"{output}/tallies"), F.lit("p7")),
+        patch.object(lift, "rewrite_members", wraps=lift.rewrite_members) as rewrite,
+    ):
+        land(p7="t1:9999999999999999.99 t1:-9999999999999998 t30:x " * 1_000)
+    assert not re.search("Python|Pandas|Arrow", plan_of(rewrite.call_args.args[2]))
     stored = SavedTable(spark, output)
     assert {row.person for row in spark.read.parquet(stored.latest().data).collect()} == {"p7"}
     assert_rows(stored.load(), offer_impact(spark.read.parquet(inbox), portfolio))
