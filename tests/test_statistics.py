@@ -11,7 +11,7 @@ from promolift.operators.bootstrap import lift_intervals
 from promolift.operators.outliers import cap_outliers, cap_upper_tail
 from promolift.operators.quantiles import exact_quantiles, group_medians
 from promolift.sources.tables import small_table
-from tests.support import assert_rows, pairwise_auc
+from tests.support import assert_rows, pairwise_auc, plan_of
 
 VALUES = [-40.0, 1.0, 2.0, 3.0, 4.0, 5.0, 6.0, 100.0, None, math.inf, -math.inf]
 PROBABILITIES = (0, 0.0004, 0.25, 1 / 3, 0.5, 0.75, 0.98, 1)
@@ -63,6 +63,18 @@ def test_a_density_curve_encloses_an_area_of_one(values):
     assert np.trapezoid(curve.density, curve.x) == pytest.approx(1, abs=0.003)
 
 
+def test_the_density_equals_the_sum_of_all_kernels_even_in_empty_stretches(spark):
+    table = spark.range(200_000).selectExpr("CASE WHEN id % 3 = 0 THEN 1 WHEN id = 1 THEN 9 ELSE sin(id) END AS x")
+    result = distributions.density_curves(table, ["x"])
+    curve, data = result.toPandas(), table.toPandas().x.to_numpy()
+    bandwidth = data.std(ddof=1) * len(data) ** -0.2
+    expected = [np.exp(-0.5 * ((x - data) / bandwidth) ** 2).mean() / bandwidth / np.sqrt(2 * np.pi) for x in curve.x]
+    np.testing.assert_allclose(curve.density, expected, rtol=1e-9, atol=1e-300)
+    assert ((0 < curve.density) & (curve.density < 1e-200)).any()
+    before_the_points = plan_of(result).split("\n\n")[0].split("Generate")[1]
+    assert "HashAggregate" in before_the_points
+
+
 @pytest.mark.parametrize("size", [1, 2, 4_999, 5_000, 40_001, 2_500_000])
 def test_quantiles_are_exact_however_often_the_brackets_are_narrowed(spark, size):
     table = spark.range(size, numPartitions=7).selectExpr(
