@@ -1,8 +1,7 @@
 """Giving each member at most one offer, at one difficulty, so that a budget for rewards earns the most.
 
-An offer pays off only with a member who takes it up: who sees it and, if it promises a reward,
-completes it. So a harder offer saves rewards only by losing the gain that goes with them. Terms
-outside those ever sent earn nothing, because the models know nothing about them. The figures rank
+An offer raises spend only if the member sees it, and costs its reward if they complete it. Terms
+outside those ever sent are no choice, because the models know nothing about them. The figures rank
 choices; lift is observed, not randomised, so they are no estimate of a causal effect.
 
 Choosing is a multiple-choice knapsack. A member's worthwhile options form a ladder on which each
@@ -13,25 +12,27 @@ is optimal but for the one step at which the money runs out (Sinha and Zoltners,
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from promolift.functions.clock import DAYS_PER_MONTH
 from promolift.functions.numeric import is_finite
 from promolift.operators.skew import running_sums, with_slice
-from promolift.schemas import BASELINE
 from promolift.sources.scratch import materialize
 
-_CHOICE = ("offer", "is_draft", "difficulty", "extrapolated", "view_chance", "completion_chance", "expected_lift")
-_COST, _VALUE = "expected_reward_cost", "expected_value"
-_MONEY = (_COST, "expected_profit", "lifetime_value_gain", _VALUE)
+_CHOICE = ("offer", "is_draft", "difficulty")
+_COST, _VALUE = "reward_cost", "value"
+_MONEY = ("extra_spend", _COST, "profit", "lifetime_gain")
 
 
 def with_value(estimates: DataFrame) -> DataFrame:
-    """Put money on response estimates that carry each member's margin, lasting_share and remaining_months."""
-    reward, seen = F.greatest("reward", F.lit(0)), F.col("view_chance")
-    uptake = F.when(reward > 0, F.least(seen, "completion_chance")).otherwise(seen)
-    usual_spend = F.greatest(BASELINE, F.lit(0.0)) * F.greatest("duration", F.lit(0.0))
-    extra_spend = F.when(F.col("extrapolated"), 0.0).otherwise(uptake * usual_spend * (F.col("expected_lift") - 1))
-    gain, cost = F.col("margin") * extra_spend, reward * F.col("completion_chance")
+    """Put money on the response estimates that are not extrapolated. ``value`` is profit plus lifetime gain.
+
+    They must carry each member's monthly_spend, margin, lasting_share and remaining_months.
+    """
+    usual_spend = F.col("duration") * F.col("monthly_spend") / DAYS_PER_MONTH
+    extra_spend = F.col("view_chance") * (F.col("expected_lift") - 1) * usual_spend
+    gain, cost = F.col("margin") * extra_spend, F.col("completion_chance") * F.col("reward")
     lasting = gain * F.col("lasting_share") * F.col("remaining_months")
-    return estimates.withColumns(dict(zip(_MONEY, (cost, gain - cost, lasting, gain - cost + lasting))))
+    amounts = dict(zip(_MONEY, (extra_spend, cost, gain - cost, lasting)))
+    return estimates.where("NOT extrapolated").withColumns(amounts | {_VALUE: gain - cost + lasting})
 
 
 def allocate_offers(people: DataFrame, valued: DataFrame, budget: float | None = None) -> DataFrame:
@@ -56,7 +57,7 @@ def _price(lower: Column, upper: Column) -> Column:
 
 def _ladders(valued: DataFrame) -> DataFrame:
     """Each member's options on the upper hull of value over cost, with the cost and price of the step to each."""
-    cheaper = Window.partitionBy("person").orderBy(_COST, F.desc(_VALUE), *_CHOICE[:3])
+    cheaper = Window.partitionBy("person").orderBy(_COST, F.desc(_VALUE), *_CHOICE)
     best_cheaper = F.max(_VALUE).over(cheaper.rowsBetween(Window.unboundedPreceding, -1))
     options = F.col("options")
 
@@ -71,7 +72,7 @@ def _ladders(valued: DataFrame) -> DataFrame:
         .withColumn("best_cheaper", best_cheaper)
         .where(F.col(_VALUE) > F.greatest("best_cheaper", F.lit(0.0)))
         .groupBy("person")
-        .agg(F.sort_array(F.collect_list(F.struct(*_MONEY, *_CHOICE))).alias("options"))
+        .agg(F.sort_array(F.collect_list(F.struct(_VALUE, *_MONEY, *_CHOICE))).alias("options"))
         .select("person", F.filter(options, is_on_hull).alias("ladder"))
         .select("*", F.posexplode("ladder").alias("step", "option"))
         .withColumns({"price": _price(previous, option), "step_cost": option[_COST] - F.zeroifnull(previous[_COST])})

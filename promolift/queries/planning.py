@@ -23,9 +23,9 @@ from promolift.operators.receipts import following_spend
 from promolift.plans.campaign import Campaign
 from promolift.queries.common import open_campaign
 from promolift.queries.lift import baseline_spend
-from promolift.schemas import RECEIPT_KEY
+from promolift.schemas import BASELINE, RECEIPT_KEY
 from promolift.session import concurrently
-from promolift.sources.scratch import scratch_location
+from promolift.sources.scratch import materialize, scratch_location
 from promolift.sources.tables import read_table
 
 
@@ -86,10 +86,12 @@ def offer_response_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
 def profit_offer_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The offer and difficulty for each member that make the most profit and lifetime value of the pledged budget.
 
-    Members whose economics are unknown are left alone.
+    Members whose economics are unknown get no row.
     """
     campaign = open_campaign(spark, data_dir)
-    assumptions = economics.current_estimates(read_table(spark, data_dir, "member_economics"))
-    valued = with_value(_estimates(campaign, data_dir, campaign.scorable_members.join(assumptions, "person")))
+    baselines = campaign.runs.where("run = 1").select("person", BASELINE).dropna()
+    worth = economics.lifetime_values(baselines, read_table(spark, data_dir, "member_economics"))
+    people = materialize(campaign.scorable_members.join(worth, "person"), "valued-members")
     budget = economics.pledged_budget(read_table(spark, data_dir, "reward_budgets"))
-    return allocate_offers(campaign.scorable_members, valued, budget)
+    valued = with_value(_estimates(campaign, data_dir, people))
+    return allocate_offers(people, valued, budget).withColumn("budget", F.lit(budget))

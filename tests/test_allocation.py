@@ -15,7 +15,7 @@ from promolift.schemas import BASELINE, FEATURES, MEMBER_FEATURES, OFFER_FEATURE
 from tests.support import assert_rows, catalogue, log, plan_of, table, without_broadcasts
 
 TERMS = dict.fromkeys(FEATURES, 0.0) | {BASELINE: 10.0, "reward": 2.0, "duration": 5.0, "bogo": 1.0}
-ECONOMICS = {"margin": 0.5, "lasting_share": 0.1, "remaining_months": 10.0}
+ECONOMICS = {"monthly_spend": 300.0, "margin": 0.5, "lasting_share": 0.1, "remaining_months": 10.0}
 
 
 def works(difficulty):
@@ -40,27 +40,27 @@ def response(spark):
     return ResponseModel.fit(history, history)
 
 
-def test_the_best_difficulty_is_found_inside_the_range_and_untried_terms_earn_nothing(spark, response):
+def test_the_best_tried_difficulty_is_found_and_untried_terms_are_no_choice(spark, response):
     people = spark.createDataFrame(pd.DataFrame([TERMS])[list(MEMBER_FEATURES)].assign(person="p", **ECONOMICS))
     changes = {"usual": {}, "endless": {"duration": 50.0}, "of a new type": {"bogo": 0.0}}
     offers = pd.DataFrame([TERMS | {"difficulty": 10.0, "offer": name} | change for name, change in changes.items()])
     offers = spark.createDataFrame(offers[["offer", *OFFER_FEATURES]].assign(is_draft=False))
-    valued = with_value(response.estimate(people, offers, factors=(0.5, 1, 2, 3, 6)))
+    estimates = response.estimate(people, offers, factors=(0.5, 1, 2, 3, 6))
+    valued = with_value(estimates)
 
-    truth = {hard: is_completed(hard) * (2 * 0.5 * 50 * (2.5 * works(hard) - 0.5) - 2) for hard in (5, 10, 20, 30)}
-    tried = dict(valued.where("NOT extrapolated").select("difficulty", "expected_value").collect())
-    assert tried == pytest.approx(truth, abs=3)
-    assert valued.where("extrapolated AND expected_value <= 0").count() == 11
+    truth = {hard: 0.99 * 2 * 0.5 * 50 * (2.5 * works(hard) - 0.5) - 2 * is_completed(hard) for hard in (5, 10, 20, 30)}
+    assert dict(valued.select("difficulty", "value").collect()) == pytest.approx(truth, abs=3)
+    assert (valued.count(), estimates.where("extrapolated").count()) == (4, 11)
     with without_broadcasts(spark):
         allocated = allocate_offers(people, valued)
-        assert_rows(allocated.select("person", "offer", "difficulty"), [("p", "usual", 20)])
+        assert_rows(allocated.select("person", "offer", "difficulty"), [("p", "usual", 30)])
         assert plan_of(allocated).count("hashpartitioning(person") == 2
 
 
 def options(spark, rows):
     """Options given as person, reward and gain, each of which is certain to be taken up."""
-    given = pd.DataFrame(rows, columns=["person", "reward", BASELINE])
-    certain = dict.fromkeys(("view_chance", "completion_chance", "duration", "margin", "remaining_months"), 1.0)
+    given = pd.DataFrame(rows, columns=["person", "reward", "monthly_spend"]).assign(duration=30.0)
+    certain = dict.fromkeys(("view_chance", "completion_chance", "margin", "remaining_months"), 1.0)
     fixed = {"expected_lift": 2.0, "lasting_share": 0.0, "is_draft": False, "extrapolated": False, "difficulty": 1}
     estimates = spark.createDataFrame(given.assign(offer=given.index.astype(str), **certain, **fixed))
     return estimates.select("person").distinct(), with_value(estimates)
@@ -80,10 +80,15 @@ def test_no_combination_earns_more_for_the_money_spent(spark):
     choices = {person: [(draw.uniform(1, 9), draw.uniform(3, 30)) for _ in range(6)] for person in "pqrst"}
     rows = [(person, *choice) for person, own in choices.items() for choice in own]
     allocated = allocate_offers(*options(spark, rows), budget=16).toPandas()
-    spent = allocated.expected_reward_cost.sum()
+    spent = allocated.reward_cost.sum()
     totals = (np.sum(picks, axis=0) for picks in itertools.product(*([(0, 0), *own] for own in choices.values())))
     best = max(gain - cost for cost, gain in totals if cost < spent + 1e-9)
-    assert 8 < spent <= 16 and allocated.expected_value.sum() == pytest.approx(best)
+    assert 8 < spent <= 16 and allocated.profit.sum() == pytest.approx(best)
+
+
+def test_a_negative_reward_frees_money_for_others(spark):
+    allocated = allocate_offers(*options(spark, [("p", -2, 1.0), ("p", 1, 4.5), ("q", 2, 9.0)]), budget=0)
+    assert_rows(allocated.select("person", "offer", "reward_cost"), [("p", "0", -2.0), ("q", "2", 2.0)])
 
 
 def test_only_real_pledges_count(spark):
