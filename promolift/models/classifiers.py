@@ -82,16 +82,15 @@ def _tested(model: Model, rows: DataFrame, task: Task) -> Classifier:
     return Classifier(model, *with_verdict(model, rows).agg(F.count("*"), F.avg(is_right)).first())
 
 
-def train(rows: DataFrame, learner: Learner, task: Task = SUCCESS) -> Classifier:
-    """Fit to the training part of ``split_rows`` and measure accuracy on the rest."""
-    return _tested(learner.fit(rows.where("NOT is_test"), task), rows, task)
+def train(rows: DataFrame, learner: Learner, task: Task = SUCCESS, execution: Execution = Execution()) -> Classifier:
+    """Fit to the training part of ``split_rows`` and measure accuracy on the rest.
 
-
-def train_boosted(
-    rows: DataFrame, learner: BoostedClassifier, execution: Execution, task: Task = SUCCESS
-) -> Classifier:
-    """Like ``train``, but saving progress and going on from it as ``execution`` says."""
-    training = learner.train(rows.where("NOT is_test"), task, execution)
+    Boosted trees save their progress and go on from it as ``execution`` says.
+    """
+    training_rows = rows.where("NOT is_test")
+    if not isinstance(learner, BoostedClassifier):
+        return _tested(learner.fit(training_rows, task), rows, task)
+    training = learner.train(training_rows, task, execution)
     return replace(_tested(training.ensembles()[0], rows, task), reused_rounds=training.reused_rounds)
 
 
@@ -111,7 +110,7 @@ def tune(
     listed = dict(by_fold.groupBy("candidate").agg(F.collect_list("roc_auc")).collect())
     mean_auc = {each: fmean(listed[place]) if listed[place] else None for place, each in enumerate(candidates)}
     best = max(mean_auc, key=lambda each: mean_auc[each] or 0.0)
-    return Search(mean_auc, best, train_boosted(rows, best, execution, task))
+    return Search(mean_auc, best, train(rows, best, task, execution))
 
 
 def learning_curve(model: Ensemble, rows: DataFrame, label: str = SUCCESS.label) -> DataFrame:
@@ -137,16 +136,21 @@ def load_or_train(
     grid: Grid | None = None,
     task: Task = SUCCESS,
     notes: Mapping[str, object] = MappingProxyType({}),
+    execution: Execution = Execution(),
 ) -> Classifier:
     """The classifier saved at ``location``; with ``retrain``, a new one that replaces it.
 
     ``rows`` may be any table from ``split_rows``, and ``task`` names its features and its label.
     With a ``grid``, the new classifier is the winner of a search around the learner's settings.
+    ``execution`` applies to boosted trees.
     """
     store = SavedModel(rows.sparkSession, location)
     if not retrain:
         return Classifier.load(store)
-    classifier = tune(rows, learner, grid, task).classifier if grid else train(rows, learner, task)
+    if grid:
+        classifier = tune(rows, learner, grid, task, execution=execution).classifier
+    else:
+        classifier = train(rows, learner, task, execution)
     classifier.save(store, **notes)
     return classifier
 

@@ -7,6 +7,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from promolift.boosting.training import Execution
 from promolift.models import classifiers
 from promolift.models.classifiers import Grid
 from promolift.models.learners import BoostedClassifier, Learner, LogisticClassifier
@@ -41,7 +42,7 @@ class Study:
     A run reuses a stage whose note still holds, and so resumes where an earlier run stopped. A
     stage is redone if it never finished, if its settings changed, or if a stage before it was
     redone. Changed data at an unchanged location goes unnoticed: name the stage in ``force``.
-    With a ``grid``, the boosted classifier is tuned.
+    With a ``grid``, the boosted classifier is tuned. Its search and its fit resume midway too.
     """
 
     spark: SparkSession
@@ -108,4 +109,7 @@ class Study:
 
     def _classifier(self, learner: Learner, grid: Grid | None, store: SavedModel, **notes) -> None:
         rows = classifiers.split_rows(self.result(MODEL_TABLE).load())
-        classifiers.load_or_train(rows, learner, store.location, retrain=True, grid=grid, notes=notes)
+        # Progress is kept apart for each model that is replaced, so that a forced stage really trains anew.
+        replaced = store.latest().number if store.exists() else 0
+        execution = Execution(progress=f"{store.location}/progress/after-{replaced}")
+        classifiers.load_or_train(rows, learner, store.location, True, grid, notes=notes, execution=execution)

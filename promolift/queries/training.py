@@ -178,7 +178,7 @@ def resume_boosted_training(spark: SparkSession, data_dir: str, stop_after: int
     """The learning curve of the fit behind ``boosted_tree_nodes``, when it is stopped once and continued."""
     rows, execution = _inspected_rows(spark, data_dir), Execution(progress=scratch_location(spark, "progress"))
     BoostedClassifier(rounds=stop_after).train(rows.where("NOT is_test"), execution=execution)
-    classifier = classifiers.train_boosted(rows, BoostedClassifier(), execution)
+    classifier = classifiers.train(rows, BoostedClassifier(), execution=execution)
     classifier.save(SavedModel(spark, scratch_location(spark, "model")))
     curve = classifiers.learning_curve(classifier.model, rows)
     reused = (F.col("round_no") <= classifier.reused_rounds).alias("reused")
