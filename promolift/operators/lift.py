@@ -45,6 +45,15 @@ def spend_runs(hours: DataFrame) -> DataFrame:
     ).withColumn("avg_daily_spend", F.col("total_spend").cast("double") / F.col("days"))
 
 
+def run_starts(hours: DataFrame) -> DataFrame:
+    """The ``first_day`` on which the person bought in each run of ``spend_runs``."""
+    timeline = Window.partitionBy("person").orderBy("hour")
+    opens_run = F.lag("hour").over(timeline).isNull() | ~F.lag("offer").over(timeline).eqNullSafe(F.col("offer"))
+    opening = hours.withColumn("opens_run", opens_run).where("opens_run")
+    run = F.row_number().over(timeline).cast("long")
+    return opening.select("person", run.alias("run"), day_of(F.col("hour")).alias("first_day"))
+
+
 def baseline_spend(runs: DataFrame) -> DataFrame:
     """Each person's daily spend over all their runs without an offer: a ratio of sums."""
     return (

@@ -1,11 +1,13 @@
 """The chain of tables from a campaign's three inputs to its model table."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from promolift.functions.clock import HOURS_PER_DAY
 from promolift.models.learners import Learner, Model, complete_rows
 from promolift.models.scoring import scorable_members, scorable_offers
 from promolift.models.uptake import labelled_receipts
@@ -97,6 +99,12 @@ class Campaign:
         receipts, people = concurrently(self.spark, lambda: self.receipts, lambda: self.scorable_members)
         return materialize(labelled_receipts(receipts, people, scorable_offers(self.portfolio)), "receipt-table")
 
+    def before(self, day: int) -> "Campaign":
+        """The campaign as far as it had run when that day began, with the same cleaned profiles."""
+        past = replace(self, transcript=self.transcript.where(F.col("time") < day * HOURS_PER_DAY))
+        past.members = self.members
+        return past
+
     def fit(self, learner: Learner) -> Model:
         """A classifier of ``binary_lift`` fitted to all complete rows, for use rather than for testing."""
         return learner.fit(complete_rows(self.model_table))

@@ -1,9 +1,16 @@
-"""Back-tests of the forecasts that older models logged."""
+"""Back-tests: of the forecasts that older models logged, and of new models on later weeks and other markets."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from promolift.operators import forecasts, metrics
-from promolift.queries.common import open_log
+from promolift.plans import backtests
+from promolift.queries.common import AS_OF, open_campaign, open_log
+from promolift.schemas import FEEDS
+from promolift.session import concurrently
+from promolift.sources.replay import restore_files
+from promolift.sources.scratch import scratch_location
 from promolift.sources.tables import read_table
 
 _PER_MODEL = ["model_name"]
@@ -33,3 +40,20 @@ def forecast_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_lift_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each older model's mean absolute error and R squared on lift."""
     return metrics.regression_errors(forecast_outcomes(spark, data_dir), "lift", "predicted_lift", _PER_MODEL)
+
+
+def rolling_backtest(spark: SparkSession, data_dir: str, cutoff_days: Sequence[int] = (7, 14, 21)) -> DataFrame:
+    """Every run, rated by a model and a baseline that know only the events before the run's week."""
+    return backtests.rolling_backtest(open_campaign(spark, data_dir), cutoff_days)
+
+
+def new_market_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The runs measured from another market's raw files, beside what the saved model of the home market predicts."""
+    home, location = open_campaign(spark, data_dir), scratch_location(spark, "model")
+    files, _ = concurrently(
+        spark,
+        lambda: restore_files(read_table(spark, data_dir, "feed_lines"), scratch_location(spark, "delivery")),
+        lambda: backtests.save_home_model(home, location),
+    )
+    sources, output = {feed: files.folders[feed] for feed in FEEDS}, scratch_location(spark, "market")
+    return backtests.validate_in_market(sources, output, location, home.profiles, AS_OF, files.with_origin)

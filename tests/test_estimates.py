@@ -343,13 +343,64 @@ def test_score_with_catalogue_terms(result, exact, folder):
 
 
 def test_profit_offer_allocation(result, exact, run, folder):
-    sent = beside(result, exact.members, "person").dropna(subset="offer").astype({"is_draft": bool, "difficulty": int})
-    assert len(sent) > 0 and (sent.expected_value > 0).all() and (result[result.offer.isna()].expected_value == 0).all()
-    assert set(sent.person) <= set(stated(folder, "member_lifetime_value").person)
-    tried = run("offer_response_estimates").query("not extrapolated")
-    assert len(sent.merge(tried, on=["person", "offer", "is_draft", "difficulty"])) == len(sent)
+    offers = pd.concat([exact.offers.assign(is_draft=False), exact.drafts.assign(is_draft=True)])
+    choices = run("offer_response_estimates").merge(stated(folder, "member_lifetime_value"))
+    choices = choices.merge(offers[["offer", "is_draft", "reward", "duration"]]).eval(
+        """extra_spend = view_chance * (expected_lift - 1) * duration * monthly_spend / 30
+        reward_cost = completion_chance * reward
+        profit = margin * extra_spend - reward_cost
+        lifetime_gain = margin * extra_spend * lasting_share * remaining_months"""
+    )
+    beside(result, choices.drop_duplicates("person"), "person")
+    sent = result.dropna(subset="offer").astype({"is_draft": bool, "difficulty": int})
+    joined = sent.merge(choices.query("not extrapolated"), on=["person", "offer", "is_draft", "difficulty"])
+    assert len(joined) == len(sent) and (sent.profit + sent.lifetime_gain > 0).all()
+    for amount in ("extra_spend", "reward_cost", "profit", "lifetime_gain"):
+        assert list(joined[f"{amount}_x"]) == pytest.approx(list(joined[f"{amount}_y"]), rel=1e-3, abs=1e-2)
+        assert (result[amount][result.offer.isna()] == 0).all()
     [(budget,)] = run_sql(folder, "SELECT sum(amount) FROM reward_budgets WHERE amount > 0").fetchall()
-    assert 0.9 * budget < sent.expected_reward_cost.sum() <= budget
+    assert 0.9 * budget < sent.reward_cost.sum() <= budget and list(result.budget.unique()) == pytest.approx([budget])
+
+    def upper_bound(price):
+        """No allocation earns more than the budget at some price, plus what each member earns beyond that price."""
+        surplus = choices.profit + choices.lifetime_gain - price * choices.reward_cost
+        return price * sent.reward_cost.sum() + surplus.groupby(choices.person).max().clip(lower=0).sum()
+
+    assert (sent.profit + sent.lifetime_gain).sum() >= 0.999 * min(map(upper_bound, np.geomspace(0.1, 100, 150)))
+
+
+def test_new_market_validation(result, exact, folder):
+    def unambiguous(rows):
+        return rows.drop_duplicates().dropna(subset="id").drop_duplicates("id", keep=False)
+
+    listed = stated(folder, "import_portfolio")
+    listed["duration"] = listed.groupby("id").duration.transform("max")
+    offers = unambiguous(stated(folder, "encode_offers", portfolio=listed)).rename(columns={"id": "offer"})
+    people = stated(folder, "impute_prospects", prospects=unambiguous(stated(folder, "import_profiles")))
+    rows = stated(folder, "lift_from_files").merge(people.rename(columns={"id": "person"})).merge(offers)
+    rows = rows.dropna(subset=list(FEATURES)).eval("binary_lift = lift > 1.25 + 1e-9")
+    joined = beside(result, rows, [*KEY, "offer", "binary_lift"])
+    assert list(joined[BASELINE]) == pytest.approx(list(joined[f"{BASELINE}_expected"].clip(*exact.fences)))
+    assert np.quantile(np.abs(joined.probability - chance(joined, newton_weights(exact.complete))), 0.99) < 0.01
+    assert list(result.market_auc.unique()) == pytest.approx([pairwise_auc(result.binary_lift, result.probability)])
+
+
+def test_rolling_backtest(result, exact, folder):
+    bought = stated(folder, "attribute_purchases").sort_values(["person", "time_days"])
+    bought["run"] = (bought.offer != bought.groupby("person").offer.shift()).groupby(bought.person).cumsum()
+    runs = exact.table[[*KEY, "offer", "binary_lift"]].merge(bought.groupby(KEY, as_index=False).day.min())
+    assert set(result.cutoff_day) == {7, 14, 21}
+    for cutoff, rows in result.groupby("cutoff_day"):
+        past = run_sql(folder, f"FROM transcript WHERE time < 24 * {cutoff}").to_arrow_table()
+        training = stated(folder, "model_table", transcript=past).dropna(subset=list(FEATURES))
+        fences = stated(folder, "impact_fences", transcript=past).set_index("measure").loc[BASELINE]
+        members = exact.profiles.merge(stated(folder, "baseline_spend", transcript=past)[["person", BASELINE]])
+        members[BASELINE] = members[BASELINE].clip(*fences)
+        expected = runs[(runs.day // 7).clip(upper=3) == cutoff // 7].merge(members).merge(exact.offers)
+        joined = beside(rows, expected, [*KEY, "offer", "binary_lift"])
+        assert set(rows.training_rows) == {len(training)} and np.allclose(joined.past_baseline, joined[BASELINE])
+        assert np.quantile(np.abs(joined.probability - chance(joined, newton_weights(training))), 0.99) < 0.01
+        assert list(rows.cutoff_auc.unique()) == pytest.approx([pairwise_auc(rows.binary_lift, rows.probability)])
 
 
 def test_score_prospects(result, exact, folder):
