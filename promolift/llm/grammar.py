@@ -7,104 +7,130 @@ the attack, and the other three weigh that attack by its surroundings. Weights a
 
 import math
 import re
-from bisect import bisect_right
-from collections.abc import Iterator, Mapping
+from bisect import bisect_left, bisect_right
+from collections.abc import Iterable, Iterator, Mapping
 from functools import reduce
 from typing import NamedTuple
 
 import ahocorasick
+import regex
 
 from promolift.llm.transducers import Arc, Machine, Transducer, compose, tabulate
 
-ABUSE, VIOLENCE, INTENT, ADDRESS, SPEAKER = "abuse", "violence", "intent", "address", "speaker"
-NEGATOR, SAYING, QUOTE, PAUSE, OTHER = "negator", "saying", "quote", "pause", "other"
+ABUSE, FILTH, VIOLENCE, INTENT, OWN_INTENT = "abuse", "filth", "violence", "intent", "own intent"
+SPEAKER, ADDRESS, YOU_ARE, YOUR, KIN, DETERMINER = "speaker", "address", "you are", "your", "kin", "determiner"
+NEGATOR, LINK, SAYING, QUOTE, PAUSE, OTHER = "negator", "link", "saying", "quote", "pause", "other"
 INSULT, THREAT = ATTACKS = "insult", "threat"
 
 # Everyday words of each class, in English, German, French and Spanish. Labels add more abuse.
 WORDS = {
     ABUSE: """bastard clown cretin disgusting dumb fool idiot idiots imbecile jerk loser losers moron morons pathetic
-        scum stupid trash vermin worthless  abschaum dummkopf trottel versager  abruti connard crétin imbécile
-        ordure  estúpido gilipollas idiota imbécil""",
+        scum stupid worthless  abschaum dummkopf trottel versager  abruti connard crétin imbécile  estúpido
+        gilipollas idiota imbécil""",
+    FILTH: "trash vermin  ordure",
     VIOLENCE: """destroy hurt kill murder punch shoot stab strangle  erschießen töten umbringen  égorger frapper tuer
         apuñalar matar matarte""",
-    INTENT: "going gonna ll shall should want will  werde werden  allons vais  vamos voy",
-    ADDRESS: "you your yours yourself  dein dich dir du euch ihr  te toi tu vous  eres ti tú usted",
+    INTENT: "going ll shall should want will  werden",
+    OWN_INTENT: "gonna  werde  allons vais  vamos voy",
     SPEAKER: "i we  ich wir  j je nous  nosotros yo",
-    NEGATOR: "never no nobody nor not  kein keine nicht nie niemals  jamais ne pas  jamás nunca",
+    ADDRESS: "you yourself  dich dir du euch ihr  te toi tu vous  ti tú usted",
+    YOU_ARE: "bist seid  êtes  eres sois",
+    YOUR: "your  dein deine deinen  ta tes votre  tus",
+    KIN: "children daughter family father husband kids mother son wife  familie kinder  enfants famille  familia hijos",
+    DETERMINER: "her his its my our the their",
+    NEGATOR: "cannot never no nobody nor not  kein keine nicht nie niemals  jamais ne pas  jamás nunca",
+    LINK: """a am an are be believe call calling complete even ever is like re really saying so such that think to total
+        try trying very was were would  ein eine  si un une  tan una""",
     SAYING: """called claimed said says shouted told writes wrote yelled  nannte sagt sagte schrieb  dit écrit traité
         dice dijo escribió llamó""",
 }
 CLASS_OF = {word: word_class for word_class, words in WORDS.items() for word in words.split()}
+ABUSIVE_WORDS = [word for word, word_class in CLASS_OF.items() if word_class in (ABUSE, FILTH)]
+ALPHABET = (*WORDS, QUOTE, PAUSE, OTHER)
 
-# How many words a target, an intent or a negator reaches, and what each finding adds to the log-odds.
+# How many words a target or an intent reaches, and what each finding adds to the log-odds.
 REACH = 4
-BARE_VIOLENCE, INTENDED, TARGETED, NEGATED, REPORTED = -2.5, 2.5, 2.0, -5.0, -4.5
+BARE_VIOLENCE, INTENDED, TARGETED, LITERAL, NEGATED, REPORTED = -2.5, 2.5, 2.0, -4.5, -5.0, -4.5
 
 STEM_MARK = "*"
 STEM_LENGTHS = range(3, 11)
 
-_CLAUSE_END = re.compile(r"[.!?;\n]+|\Z")
-_TOKEN = re.compile(
-    rf"(?P<{NEGATOR}>\b[a-z]{{1,6}}n['’]t\b)|[^\W_]+|(?P<{QUOTE}>[\"“”„«»]|(?<!\w)'|'(?!\w))|(?P<{PAUSE}>[,:])"
+# A line that goes on in lower case was only wrapped.
+_CLAUSE_END = regex.compile(r"[.!?;]+|\n(?![ \t]*+\p{Ll})|\Z")
+_TOKEN = re.compile(rf"(?P<{NEGATOR}>\b[a-z]{{1,6}}n['’]t\b)|[^\W_]+|(?P<{PAUSE}>[,:])")
+_QUOTATION = re.compile(
+    r"""  "(?<!\w")(?=\S) [^"]*+ (?<=\S)"  |  [“„] [^“”„]*+ [”“]  |  « [^«»]*+ »  |  » [^«»]*+ «
+    |  ['‘](?<!\w.)(?=\S) (?: [^'‘’]++ | (?<=\w)['’](?=\w) )*+ (?<=\S)['’]  """,
+    re.VERBOSE,
 )
 
 
-def _remaining(reach: int, symbol: str, trigger: str) -> int:
-    return REACH if symbol == trigger else max(0, reach - 1)
+def _insult(is_determined: bool, symbol: str) -> Iterator[Arc]:
+    """After "the" or "your", a word such as "trash" means the thing itself."""
+    yield Arc(symbol in (DETERMINER, YOUR), symbol)
+    if symbol in (ABUSE, FILTH):
+        yield Arc(False, INSULT, LITERAL * (is_determined and symbol == FILTH))
 
 
-def _insult(state: None, symbol: str) -> Iterator[Arc]:
-    yield Arc(state, symbol)
-    if symbol == ABUSE:
-        yield Arc(state, INSULT)
-
-
-def _threat(intent: int, symbol: str) -> Iterator[Arc]:
-    yield Arc(_remaining(intent, symbol, INTENT), symbol)
+def _threat(state: tuple[bool, int], symbol: str) -> Iterator[Arc]:
+    """Only an intent that follows "I" or "you" counts, so "this will kill" announces nothing."""
+    has_agent, reach = state
+    is_intended = symbol == OWN_INTENT or (has_agent and symbol == INTENT)
+    keeps_agent = symbol in (SPEAKER, ADDRESS) or (has_agent and symbol not in (DETERMINER, YOUR, PAUSE))
+    yield Arc((keeps_agent, REACH if is_intended else max(0, reach - 1)), symbol)
     if symbol == VIOLENCE:
-        yield Arc(0, THREAT, BARE_VIOLENCE + INTENDED * bool(intent))
+        yield Arc((False, 0), THREAT, BARE_VIOLENCE + INTENDED * bool(reach))
 
 
-def _target(state: tuple[bool, int], symbol: str) -> Iterator[Arc]:
-    """Lets a path hold only one attack, and rewards it once if someone is addressed just before or after."""
-    attacked, reach = state
+def _target(state: tuple[bool, int, bool], symbol: str) -> Iterator[Arc]:
+    """Lets a path hold only one attack, and rewards it once if someone is addressed just before or after.
+
+    "Your family" is someone, and "your process" is not. Whoever is told "you should" is a doer, and no victim.
+    """
+    attacked, reach, is_owned = state
+    is_person = symbol in (ADDRESS, YOU_ARE) or (is_owned and symbol == KIN)
     if symbol in ATTACKS:
         if not attacked:
-            yield Arc((True, 0), symbol, TARGETED) if reach else Arc((True, REACH), symbol)
-    elif not attacked:
-        yield Arc((False, _remaining(reach, symbol, ADDRESS)), symbol)
-    elif reach and symbol == ADDRESS:
-        yield Arc((True, 0), symbol, TARGETED)
+            yield Arc((True, 0, False), symbol, TARGETED) if reach else Arc((True, REACH, False), symbol)
+    elif is_person and attacked:
+        yield Arc((True, 0, False), symbol, TARGETED * bool(reach))
     else:
-        yield Arc((True, max(0, reach - 1)), symbol)
+        remaining = 0 if symbol == INTENT else max(0, reach - 1)
+        yield Arc((attacked, REACH if is_person else remaining, symbol == YOUR), symbol)
 
 
-def _negation(reach: int, symbol: str) -> Iterator[Arc]:
-    """A negator does not reach past a comma, as in "no, you idiot"."""
-    weight = NEGATED if reach and symbol in ATTACKS else 0.0
-    yield Arc(0 if symbol == PAUSE else _remaining(reach, symbol, NEGATOR), symbol, weight)
+def _negation(scope: str, symbol: str) -> Iterator[Arc]:
+    """A negator denies the next word with a meaning of its own. It does not reach a call such as "you idiot"."""
+    is_denied = symbol in ATTACKS and (scope == NEGATOR or (scope == ADDRESS and symbol == THREAT))
+    if symbol == NEGATOR or (scope != OTHER and symbol in (LINK, DETERMINER, YOU_ARE, INTENT, OWN_INTENT)):
+        following = NEGATOR
+    else:
+        following = ADDRESS if scope != OTHER and symbol == ADDRESS else OTHER
+    yield Arc(following, symbol, NEGATED * is_denied)
 
 
 def _reported_speech(voice: str, symbol: str) -> Iterator[Arc]:
     """Speech is reported inside quotes, and after a verb of saying unless the speaker said it themselves."""
-    if voice == SAYING or (voice == OTHER and symbol == SAYING):
-        following = SAYING
-    elif voice == QUOTE:
-        following = OTHER if symbol == QUOTE else QUOTE
+    if symbol == QUOTE:
+        following = OTHER if voice == QUOTE else QUOTE
+    elif voice in (QUOTE, SAYING):
+        following = voice
     else:
-        following = symbol if symbol in (QUOTE, SPEAKER) else OTHER
+        following = symbol if symbol == SPEAKER or (symbol == SAYING and voice == OTHER) else OTHER
     yield Arc(following, symbol, REPORTED if voice in (SAYING, QUOTE) and symbol in ATTACKS else 0.0)
 
 
+CASCADE = (
+    Transducer(False, _insult),
+    Transducer((False, 0), _threat),
+    Transducer((False, 0, False), _target, accepts=lambda state: state[0]),
+    Transducer(OTHER, _negation),
+    Transducer(OTHER, _reported_speech),
+)
+
+
 def attack_machine() -> Machine:
-    cascade = (
-        Transducer(None, _insult),
-        Transducer(0, _threat),
-        Transducer((False, 0), _target, accepts=lambda state: state[0]),
-        Transducer(0, _negation),
-        Transducer(OTHER, _reported_speech),
-    )
-    return tabulate(reduce(compose, cascade), [*WORDS, QUOTE, PAUSE, OTHER])
+    return tabulate(reduce(compose, CASCADE), ALPHABET)
 
 
 class Term(NamedTuple):
@@ -127,7 +153,7 @@ class AttackGrammar:
 
     def __init__(self, lexicon: Mapping[str, Term]):
         self.machine = attack_machine()
-        self.lexicon = dict.fromkeys(WORDS[ABUSE].split(), Term()) | dict(lexicon)
+        self.lexicon = dict.fromkeys(ABUSIVE_WORDS, Term()) | dict(lexicon)
         self.triggers = ahocorasick.Automaton()
         for term in (*self.lexicon, *WORDS[VIOLENCE].split()):
             letters = term.removesuffix(STEM_MARK)
@@ -146,25 +172,31 @@ class AttackGrammar:
         ]
         if not triggered:
             return []
-        ends, restarts = zip(*(found.span() for found in _CLAUSE_END.finditer(lowered)))
+        ends, restarts = zip(*(found.span() for found in _CLAUSE_END.finditer(text)))
+        quote_marks = [edge for found in _QUOTATION.finditer(text) for edge in (found.start(), found.end() - 1)]
         accepted = []
         for number in sorted({bisect_right(ends, last) for last in triggered}):
             start, end = restarts[number - 1] if number else 0, ends[number]
-            if best := self._best_path(lowered[start:end]):
+            if best := self.best_path(self._symbols(lowered, start, end, quote_marks)):
                 weight, kind, plain = best
                 accepted.append(Clause(start, end, kind, plain, 1 / (1 + math.exp(-weight))))
         return accepted
 
-    def _symbols(self, clause: str) -> Iterator[tuple[str, Term]]:
-        neutral = Term()
-        for token in _TOKEN.finditer(clause):
+    def _symbols(self, text: str, start: int, end: int, quote_marks: list[int]) -> Iterator[tuple[str, Term]]:
+        """Quotations are paired up in the whole text, so a clause may begin inside one. Unclosed ones do not count."""
+        neutral, is_quoted = Term(), False
+        for token in _TOKEN.finditer(text, start, end):
+            if is_quoted != bisect_left(quote_marks, token.start()) % 2:
+                is_quoted = not is_quoted
+                yield QUOTE, neutral
+            word_class = token.lastgroup or CLASS_OF.get(token[0], OTHER)
             terms = [self.lexicon[form] for form in (token[0], *stems_of(token[0])) if form in self.lexicon]
-            yield (ABUSE, max(terms)) if terms else (token.lastgroup or CLASS_OF.get(token[0], OTHER), neutral)
+            yield (FILTH if word_class == FILTH else ABUSE, max(terms)) if terms else (word_class, neutral)
 
-    def _best_path(self, clause: str) -> tuple[float, str, bool] | None:
+    def best_path(self, symbols: Iterable[tuple[str, Term]]) -> tuple[float, str, bool] | None:
         """The weight of the heaviest accepting path, the kind of its attack, and whether that is a plain word."""
         paths = {0: (0.0, "", False)}
-        for symbol, term in self._symbols(clause):
+        for symbol, term in symbols:
             earlier, paths = paths, {}
             for state, (total, *attack) in earlier.items():
                 for following, output, weight in self.machine.arcs[state][symbol]:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from promolift.functions.bits import uniform
-from promolift.llm.grammar import ABUSE, CLASS_OF, STEM_LENGTHS, STEM_MARK, WORDS, AttackGrammar, Term, stems_of
+from promolift.llm.grammar import ABUSIVE_WORDS, CLASS_OF, STEM_LENGTHS, STEM_MARK, AttackGrammar, Term, stems_of
 from promolift.llm.text import text_or_empty
 from promolift.sources.scratch import materialize
 
@@ -55,29 +55,27 @@ def with_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     or the model's verdict on the doubtful ones if that is higher. Improbable clauses do not add up.
 
     Every row is scored by its whole text alone, where it is read, so ids may be null or repeated.
-    Null and empty texts get the background score. A column called ``toxicity`` is replaced and all
-    others are kept. ``ToxicityModel({})`` scores by the built-in words alone.
+    Null and empty texts get the background score. A column called ``toxicity`` is replaced, all others
+    are kept, and an empty table gives no rows. ``ToxicityModel({})`` scores by the built-in words alone.
     """
     return documents.withColumn("toxicity", _toxicity(model))
 
 
 def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
-    """The rows that ``with_toxicity`` scores below the threshold, with all their columns unchanged."""
+    """The rows that ``with_toxicity`` scores below the threshold, unchanged. An empty table gives no rows."""
     return documents.where(_toxicity(model).score < threshold)
 
 
-def fit_toxicity(
-    documents: DataFrame, labels: DataFrame, max_examples: int = 50_000, max_terms: int = 50_000
-) -> ToxicityModel:
+def fit_toxicity(documents: DataFrame, labels: DataFrame, max_examples: int = 50_000) -> ToxicityModel:
     """Learn the words and stems that mark the documents which ``labels`` (doc_id, toxic) call toxic.
 
-    At most ``max_examples`` labelled ids are used, chosen by hash, and at most ``max_terms`` terms
-    are learnt, the best attested first. Built-in abusive words are weighed anew by the same counts.
+    At most ``max_examples`` labelled ids are used, chosen by hash, and every term that they attest
+    well enough is learnt. Built-in abusive words are weighed anew by the same counts.
     Labels with a null in them are ignored, and an id labelled both ways is toxic. Without examples
     only the built-in words remain.
     """
     examples = _examples(documents, labels, max_examples)
-    lexicon = _lexicon(_candidate_terms(examples, max_terms))
+    lexicon = _lexicon(_candidate_terms(examples))
     if all(term.plain for term in lexicon.values()):
         return ToxicityModel(lexicon)
 
@@ -148,13 +146,13 @@ def _evidence(chance: float) -> Column:
     )
 
 
-def _candidate_terms(examples: DataFrame, max_terms: int) -> list[Row]:
+def _candidate_terms(examples: DataFrame) -> list[Row]:
     words = materialize(_word_counts(examples), "labelled_words")
     toxic, clean = (count or 0 for count in words.agg(F.sum("toxic"), F.sum("clean")).first())
     chance = (toxic + 1) / (toxic + clean + 2)
 
     independent = F.least("toxic", "contexts")
-    is_built_in = F.col("term").isin(WORDS[ABUSE].split())
+    is_built_in = F.col("term").isin(ABUSIVE_WORDS)
     is_marker = (
         ~F.col("term").isin(list(CLASS_OF))
         & (F.col("first_text") < F.col("last_text"))
@@ -162,8 +160,7 @@ def _candidate_terms(examples: DataFrame, max_terms: int) -> list[Row]:
         & (F.col("evidence") >= MIN_EVIDENCE)
     )
     terms = words.unionByName(_stem_counts(words)).withColumn("evidence", _evidence(chance))
-    chosen = terms.where(is_built_in | is_marker).orderBy(is_built_in.desc(), F.desc("evidence"), "term")
-    return chosen.limit(max_terms).select("term", "toxic", "clean").collect()
+    return terms.where(is_built_in | is_marker).select("term", "toxic", "clean").collect()
 
 
 def _lexicon(candidates: Sequence[Row]) -> dict[str, Term]:

@@ -1,16 +1,30 @@
 """The insults and threats here are made up for the tests."""
 
+import random
 import zlib
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from promolift.llm import queries
-from promolift.llm.grammar import AttackGrammar, Term
-from promolift.llm.toxicity import BACKGROUND_SCORE, THRESHOLD, ToxicityModel, drop_toxic, fit_toxicity, with_toxicity
+from promolift.llm.grammar import ABUSIVE_WORDS, ALPHABET, ATTACKS, CASCADE, AttackGrammar, Term
+from promolift.llm.toxicity import (
+    BACKGROUND_SCORE,
+    MAX_TERM_WEIGHT,
+    THRESHOLD,
+    ToxicityModel,
+    drop_toxic,
+    fit_toxicity,
+    with_toxicity,
+)
 from promolift.llm.transducers import Arc, Transducer, compose, tabulate
 from tests.llm.corpus import corpus_table, document_rows, odd_rows, prose, sample_rows, with_clashes, write_corpus
 from tests.support import assert_rows, data_dir, pairwise_auc, plan_of
 
+# As after training on a corpus in which no abusive word is ever harmless.
+STRICTEST = AttackGrammar(dict.fromkeys(ABUSIVE_WORDS, Term(True, MAX_TERM_WEIGHT)))
+
 
 def test_composition_chains_outputs_adds_weights_and_needs_both_to_accept():
     upper = Transducer(0, lambda state, symbol: [Arc(0, symbol.upper(), 1.0)])
@@ -45,6 +59,65 @@ def test_clauses_are_scored_by_their_grammar(text, attacks):
     assert [clause.kind for clause in AttackGrammar({}).clauses(text) if clause.probability >= THRESHOLD] == attacks
 
 
+@pytest.mark.parametrize(
+    ("text", "attacks"),
+    [
+        ("Please empty your trash.", []),
+        ("Could you take the trash out?", []),
+        ("You are trash", ["insult"]),
+        ("This command will kill your process.", []),
+        ("You should kill the process.", []),
+        ("Smoking will kill you.", []),
+        ("I'm going to hurt your family", ["threat"]),
+        ("You should kill yourself", ["threat"]),
+        ("Ich werde dich töten. Te voy a matar", ["threat", "threat"]),
+        ("I will\nkill you", ["threat"]),
+        ("So she said\nYou idiot", ["insult"]),
+        ('The sign read "Stop." You are an idiot.', ["insult"]),
+        ('She wrote: "Go away. You are an idiot."', []),
+        ("„Geh weg. Du Trottel!“ « Non. Tu es un abruti » 'It's over. You fool'", []),
+        ('He said "no", you idiot', ["insult"]),
+        ('A 5" nail. You idiot. A "stray mark. You fool', ["insult", "insult"]),
+        ("I can't stand you idiot", ["insult"]),
+        ("No you idiot", ["insult"]),
+        ("I don't think you are such an idiot. No eres idiota", []),
+        ("I am not going to hurt you", []),
+    ],
+)
+def test_context_decides_even_for_words_that_were_never_harmless(text, attacks):
+    assert [clause.kind for clause in STRICTEST.clauses(text) if clause.probability >= THRESHOLD] == attacks
+
+
+def all_paths(transducer, symbols):
+    paths = [(transducer.start, [], 0.0)]
+    for symbol in symbols:
+        steps = ((path, arc) for path in paths for arc in transducer.arcs(path[0], symbol))
+        paths = [(arc.state, [*written, arc.output], weight + arc.weight) for (_, written, weight), arc in steps]
+    return [(written, weight) for state, written, weight in paths if transducer.accepts(state)]
+
+
+@settings(max_examples=500, deadline=None)
+@given(st.lists(st.tuples(st.sampled_from(ALPHABET), st.integers(-2, 2)), max_size=12))
+def test_the_composed_machine_finds_the_best_of_all_paths_through_the_five_transducers(words):
+    paths = [([symbol for symbol, _ in words], 0.0)]
+    for transducer in CASCADE:
+        paths = [(written, total + weight) for read, total in paths for written, weight in all_paths(transducer, read)]
+    attacks = [
+        (weight + own, symbol, True)
+        for written, weight in paths
+        for symbol, (_, own) in zip(written, words)
+        if symbol in ATTACKS
+    ]
+    assert STRICTEST.best_path((symbol, Term(True, own)) for symbol, own in words) == max(attacks, default=None)
+
+
+def test_the_lexicon_holds_every_attested_term(spark):
+    terms = [f"w{number}" for number in range(51_000)]
+    toxic = [" ".join(random.Random(seed).sample(terms, len(terms))) for seed in range(19)]
+    clean = [" ".join(map(str, range(3_000)))] * 600
+    assert set(terms) <= set(fitted(spark, toxic, clean).lexicon)
+
+
 def test_context_outweighs_the_strongest_word_and_offsets_are_code_points():
     text = "İİ 😀. You are no grobnak! Grobnaks everywhere"
     negated, bare = AttackGrammar({"grob*": Term(True, 2.0)}).clauses(text)
