@@ -1,9 +1,10 @@
 """Mixing sources to target weights, evenly over the whole length of a training run.
 
-Each source's documents are shuffled, once per epoch, and cut into blocks of equally many words. The
-mix is a row of slots. Slot n goes to the source in whose share of [0, 1) the fraction of n times the
-golden ratio falls, and a source's r-th slot takes its r-th block. Those points spread so evenly that
-any stretch of slots has the target proportions to within a few blocks. Everything here runs in the JVM.
+Each source's documents are shuffled, once per epoch, and cut into blocks of equally many words. Its
+last block ends where its target is met. The mix is a row of slots. Slot n goes to the source in whose
+share of [0, 1) the fraction of n times the golden ratio falls, and a source's r-th slot takes its r-th
+block. Those points spread so evenly that any stretch of slots has the target proportions to within a
+few blocks. Everything here runs in the JVM.
 """
 
 from collections.abc import Mapping, Sequence
@@ -21,6 +22,8 @@ from promolift.session import parallelism
 from promolift.sources.scratch import materialize
 
 _GOLDEN_FRACTION = Decimal("0.618033988749894848")
+# The first m points leave no gap of 2 / m, so this many give every source a point for each of its blocks.
+_POINTS_PER_BLOCK = 2
 _CELLS = 1024
 
 
@@ -30,20 +33,18 @@ class Recipe:
 
     ``weights`` maps sources to weights, and unlisted ones get none. As a sequence it is dealt again
     and again to the sources in code point order, null last. No source gives more than ``max_epochs``
-    times its words; what it lacks is shared among the others by weight. Blocks have ``block_words``
-    words, or fewer where the mix would otherwise have under ``min_slots`` of them and miss its targets.
+    times its words; what it lacks is shared among the others by weight.
     """
 
     weights: Mapping[str | None, float] | Sequence[float]
     share: float = 1.0
     max_epochs: int = 3
     block_words: int = 2048
-    min_slots: int = 65_536
     seed: int = 0
 
     def __post_init__(self):
         weights = self.weights.values() if isinstance(self.weights, Mapping) else self.weights
-        if min(weights, default=-1) < 0 or self.share < 0 or min(self.max_epochs, self.block_words, self.min_slots) < 1:
+        if min(weights, default=-1) < 0 or self.share < 0 or min(self.max_epochs, self.block_words) < 1:
             raise ValueError("Expected weights and a share that are not negative, and positive limits")
 
 
@@ -61,27 +62,17 @@ class Mix(NamedTuple):
 def plan_mix(documents: DataFrame, recipe: Recipe) -> Mix:
     """Decide which words of which documents (doc_id, text, source) the mix takes, and where.
 
-    The result depends on the rows and the seed only. Null and blank texts have size 0 and are not
-    taken. A null source is a source of its own. Repeated rows, and rows with null or repeated ids,
+    Every source, however small, gives its target to the nearest word. The result depends on the rows
+    and the seed only. Null and blank texts have size 0 and are not taken, and very long ones span many
+    blocks. A null source is a source of its own. Repeated rows, and rows with null or repeated ids,
     are separate documents. Other columns are ignored, and an empty table gives no rows.
     """
-    sized = documents.select(
-        F.monotonically_increasing_id().alias("row"),
-        row_key(documents).alias("row_key"),
-        "doc_id",
-        F.struct("source").alias("origin"),
-        F.xxhash64("doc_id", "text").alias("content"),
-        F.size(words_of(text_or_empty())).cast("long").alias("size"),
-    )
-    sized = materialize(sized, "document_sizes")
+    sized = materialize(_sized(documents).withColumn("row", F.monotonically_increasing_id()), "document_sizes")
     sources = materialize(_targets(sized, recipe), "source_targets")
-    total = round(sources.agg(F.sum("target")).first()[0] or 0)
-    block_words = max(1, min(recipe.block_words, total // recipe.min_slots))
-
     targeted = sized.join(broadcast_if_small(sources), "origin")
-    slots = _schedule(sources, round(total / block_words))
-    pieces = _blocks(targeted, block_words, recipe.seed).join(slots, ["origin", "block"])
-    taken = pieces.groupBy("row").agg(F.sum("n_words").alias("taken"))
+    blocks, schedule = _blocks(targeted, recipe), _schedule(sources, recipe)
+    pieces = blocks.join(_without_gaps(schedule), ["origin", "block"])
+    taken = blocks.join(schedule, ["origin", "block"]).groupBy("row").agg(F.sum("n_words").alias("taken"))
     return Mix(
         targeted.join(taken, "row", "left")
         .fillna({"taken": 0})
@@ -93,13 +84,41 @@ def plan_mix(documents: DataFrame, recipe: Recipe) -> Mix:
 def mix_documents(documents: DataFrame, recipe: Recipe) -> DataFrame:
     """Each row, with all its columns, as often as ``plan_mix`` takes it.
 
-    Texts stay whole: the one document at which a source's last block ends counts if half of it is taken.
+    Texts stay whole: the one document at which a source's last block ends counts if half of it is
+    taken. ``training_order`` tells in which order to read the result. An empty table gives no rows.
     """
     planned = plan_mix(documents, recipe).documents.where("taken > 0")
     times = F.sum(F.floor(F.col("taken") / F.col("size") + 0.5))
     return repeat_rows(documents, planned.groupBy("row_key").agg(times.alias("times")))
 
 
+def training_order(mixed: DataFrame, recipe: Recipe) -> DataFrame:
+    """The schedule of whole documents that are already mixed: a row_key and a rising ``position`` for each row.
+
+    A row's copies belong to successive epochs, which are shuffled as by ``plan_mix``. Each copy stands
+    where its first word does. Null and blank texts count as one word, and an empty table gives no rows.
+    """
+    sized = _sized(mixed).withColumn("size", F.greatest("size", F.lit(1)))
+    distinct = materialize(sized.groupBy("row_key", "origin", "content", "size").count(), "document_sizes")
+    sources = materialize(distinct.groupBy("origin").agg(F.expr("sum(size * count) AS quota")), "source_targets")
+    copies = distinct.withColumn("epoch", F.explode(F.sequence(F.lit(0), F.col("count").cast("int") - 1)))
+    shuffled = _shuffled(copies, recipe).withColumn("epoch", F.col("epoch") % recipe.max_epochs)
+    summed = running_sums(shuffled, ["origin"], ["epoch", "slice"], ["lot", "row_key"], {"passed": F.col("size")})
+    started = summed.withColumn("block", F.expr(f"(passed - size) div {recipe.block_words}"))
+    position = F.expr(f"point * {recipe.block_words} + (passed - size) % {recipe.block_words} AS position")
+    return started.join(_schedule(sources, recipe), ["origin", "block"]).select("row_key", position)
+
+
+def _sized(documents: DataFrame) -> DataFrame:
+    return documents.select(
+        row_key(documents).alias("row_key"),
+        "doc_id",
+        F.struct("source").alias("origin"),
+        F.xxhash64("doc_id", "text").alias("content"),
+        F.size(words_of(text_or_empty())).cast("long").alias("size"),
+    )
+
+
 def _weight(weights: Mapping[str | None, float] | Sequence[float]) -> Column:
     source = F.col("origin.source")
     if isinstance(weights, Mapping):
@@ -126,50 +145,61 @@ def _targets(sized: DataFrame, recipe: Recipe) -> DataFrame:
     )
     target = F.least(limit.cast("double"), F.col("weight") * F.zeroifnull(F.max("level").over(everything)))
     weighed = sources.withColumn("weight", _weight(recipe.weights)).withColumn("level", level)
-    return weighed.select("origin", "source_size", target.alias("target"))
+    return weighed.select("origin", "source_size", target.alias("target"), F.round(target).cast("long").alias("quota"))
 
 
-def _schedule(sources: DataFrame, n_slots: int) -> DataFrame:
-    """Every slot with its source, and its rank among that source's slots as ``block``."""
+def _schedule(sources: DataFrame, recipe: Recipe) -> DataFrame:
+    """For each ``block`` of the sources' quotas of words, the number of the ``point`` that takes it."""
     spark = sources.sparkSession
+    due = sources.where("quota > 0").selectExpr("origin", f"(quota - 1) div {recipe.block_words} + 1 AS blocks")
+    n_points = _POINTS_PER_BLOCK * (due.agg(F.sum("blocks")).first()[0] or 0)
     in_order = Window.orderBy("origin")
     everything = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     # Listing each share under the cells of [0, 1) that it touches turns the range lookup into an equi-join.
     shares = (
-        sources.where("target > 0")
-        .select("origin", (F.sum("target").over(in_order) / F.sum("target").over(everything)).alias("high"))
+        due.withColumn("high", F.sum("blocks").over(in_order) / F.sum("blocks").over(everything))
         .withColumn("low", F.lag("high", 1, 0.0).over(in_order))
         .withColumn("cell", F.explode(F.sequence(F.floor(F.col("low") * _CELLS), F.floor(F.col("high") * _CELLS))))
     )
-    point = (F.col("slot").cast("decimal(19,0)") * F.lit(_GOLDEN_FRACTION) % 1).cast("double")
-    slots_per_slice = n_slots // (4 * parallelism(spark)) + 1
-    slots = (
-        spark.range(0, n_slots, 1, parallelism(spark))
-        .toDF("slot")
-        .withColumns({"cell": F.floor(point * _CELLS), "slice": F.floor(F.col("slot") / slots_per_slice)})
+    fraction = (F.col("point").cast("decimal(19,0)") * F.lit(_GOLDEN_FRACTION) % 1).cast("double")
+    points_per_slice = n_points // (4 * parallelism(spark)) + 1
+    points = (
+        spark.range(0, n_points, 1, parallelism(spark))
+        .toDF("point")
+        .withColumns({"cell": F.floor(fraction * _CELLS), "stretch": F.floor(F.col("point") / points_per_slice)})
         .join(broadcast_if_small(shares), "cell")
-        .where((F.col("low") <= point) & (point < F.col("high")))
+        .where((F.col("low") <= fraction) & (fraction < F.col("high")))
     )
-    ranked = running_sums(slots, ["origin"], ["slice"], ["slot"], {"rank": F.lit(1)})
-    return ranked.select("origin", (F.col("rank") - 1).alias("block"), "slot")
+    ranked = running_sums(points, ["origin"], ["stretch"], ["point"], {"rank": F.lit(1)}).where("rank <= blocks")
+    return materialize(ranked.selectExpr("origin", "rank - 1 AS block", "point", "stretch"), "schedule")
+
+
+def _without_gaps(schedule: DataFrame) -> DataFrame:
+    """Number the points that took a block from 0, as ``slot``."""
+    counted = running_sums(schedule, [], ["stretch"], ["point"], {"filled": F.lit(1)})
+    return counted.selectExpr("origin", "block", "filled - 1 AS slot")
+
+
+def _shuffled(passes: DataFrame, recipe: Recipe) -> DataFrame:
+    """Add the ``lot`` that orders a source's documents in an epoch, and a ``slice`` that rises with it."""
+    drawn = passes.withColumn("lot", F.xxhash64(F.lit(recipe.seed), "epoch", "content"))
+    return drawn.withColumn("slice", hash_slice(drawn, "lot"))
 
 
-def _blocks(targeted: DataFrame, block_words: int, seed: int) -> DataFrame:
-    """Lay each source's shuffled epochs end to end, and cut the documents where blocks end."""
-    epochs = F.sequence(F.lit(0), F.ceil(F.col("target") / F.col("source_size")).cast("int") - 1)
-    passes = targeted.where("size > 0 and target > 0").withColumn("epoch", F.explode(epochs))
-    shuffled = passes.withColumn("lot", F.xxhash64(F.lit(seed), "epoch", "content"))
-    sliced = shuffled.withColumn("slice", hash_slice(shuffled, "lot"))
-    summed = running_sums(sliced, ["origin", "epoch"], ["slice"], ["lot", "row_key", "row"], {"passed": F.col("size")})
+def _blocks(targeted: DataFrame, recipe: Recipe) -> DataFrame:
+    """Lay each source's shuffled epochs end to end, and cut the documents where blocks end and at the quota."""
+    epochs = F.sequence(F.lit(0), F.ceil(F.col("quota") / F.col("source_size")).cast("int") - 1)
+    passes = _shuffled(targeted.where("size > 0 and quota > 0").withColumn("epoch", F.explode(epochs)), recipe)
+    summed = running_sums(passes, ["origin", "epoch"], ["slice"], ["lot", "row_key", "row"], {"passed": F.col("size")})
     end = F.col("epoch") * F.col("source_size") + F.col("passed")
-    touched = F.expr(f"sequence(start div {block_words}, (`end` - 1) div {block_words})")
-    cut = summed.withColumns({"start": end - F.col("size"), "end": end}).withColumn("block", F.explode(touched))
-    block_start = F.col("block") * block_words
+    laid = summed.withColumns({"start": end - F.col("size"), "end": F.least(end, "quota")}).where("start < quota")
+    touched = F.expr(f"sequence(start div {recipe.block_words}, (`end` - 1) div {recipe.block_words})")
+    block_start = F.col("block") * recipe.block_words
     first = F.greatest("start", block_start)
-    return cut.withColumns(
+    return laid.withColumn("block", F.explode(touched)).withColumns(
         {
             "offset": first - block_start,
             "first_word": first - F.col("start"),
-            "n_words": F.least("end", block_start + block_words) - first,
+            "n_words": F.least("end", block_start + recipe.block_words) - first,
         }
     )

@@ -38,6 +38,18 @@ def repeat_rows(documents: DataFrame, wanted: DataFrame) -> DataFrame:
     return distinct.join(counts, key).withColumn(times, F.explode(F.sequence(F.lit(1), times))).drop(key, times)
 
 
+def with_decisions(documents: DataFrame, decisions: DataFrame) -> DataFrame:
+    """For each row of ``decisions``, the document with its row_key and with its other columns.
+
+    The texts are shuffled once, after equal rows have been merged where they were read.
+    """
+    key, decided = unused_name(documents, "row_key"), unused_name(documents, "decided")
+    added = decisions.drop("row_key").columns
+    packed = decisions.select(F.col("row_key").alias(key), F.struct(*added).alias(decided))
+    joined = documents.withColumn(key, row_key(documents)).dropDuplicates([key]).join(packed, key)
+    return joined.withColumns({name: F.col(decided)[name] for name in added}).drop(key, decided)
+
+
 def hash_slice(table: DataFrame, hashed: str) -> Column:
     """A number that rises with a 64-bit hash column and cuts the table into a few slices per task."""
     return F.shiftright(hashed, 64 - (2 * parallelism(table.sparkSession)).bit_length())

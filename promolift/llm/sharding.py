@@ -14,9 +14,9 @@ from itertools import accumulate, islice
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from promolift.llm.rows import hash_slice, row_key, unused_name
+from promolift.llm.rows import hash_slice, row_key, unused_name, with_decisions
 from promolift.llm.text import text_or_empty
-from promolift.operators.skew import MAX_SALTED_KEYS, lookup_join, running_sums
+from promolift.operators.skew import MAX_SALTED_KEYS, lookup_join, running_sums, with_slice
 from promolift.sources.scratch import materialize, scratch_location
 from promolift.sources.tables import small_table
 
@@ -40,18 +40,27 @@ def assign_shards(
     is a positive whole number, by default ``document_size``. Of equally loaded shards the lowest is
     taken, and the result does not depend on how the input is partitioned.
 
-    A null text is an empty one. Repeated rows, and rows with null or repeated ids, each get a slot.
-    Columns called ``shard`` or ``slot`` are replaced, all others are kept, and an empty table gives no rows.
+    A null text is an empty one. No group is cut, so one that outweighs a shard's fair share has a shard
+    to itself. Repeated rows, and rows with null or repeated ids, each get a slot. Columns called
+    ``shard`` or ``slot`` are replaced, all others are kept, and an empty table gives no rows.
     """
-    if n_shards < 1:
-        raise ValueError("There must be at least one shard")
-    group = F.xxhash64(text_or_empty() if together is None else together)
-    size = document_size() if size is None else size
-    sized = documents.select(group.alias("group"), "doc_id", row_key(documents).alias("member"), size.alias("size"))
-    members = sized.groupBy("group", "doc_id", "member").agg(F.sum("size").alias("size"), F.count("*").alias("rows"))
-    members = materialize(members, "shard_members")
-    groups = members.groupBy("group").agg(F.sum("size").alias("size"), F.count("*").alias("members"))
-    return _with_slots(documents, members, _places(members, materialize(groups, "shard_groups"), n_shards))
+    members, groups = _members_and_groups(documents, together, size)
+    return _with_slots(documents, members, _places(members, groups, n_shards))
+
+
+def assign_shards_in_order(documents: DataFrame, n_shards: int, order: DataFrame) -> DataFrame:
+    """The shards of ``assign_shards``, but with slots that follow an ``order``, so that equal texts lie apart.
+
+    ``order`` has a row_key and a numeric position for every row, as from ``mixing.training_order``.
+    Odd rows, clashing columns and empty tables are treated as by ``assign_shards``.
+    """
+    members, groups = _members_and_groups(documents)
+    shards = _with_shard(members, groups, n_shards).select("member", "shard")
+    copies, counts = order.withColumnRenamed("row_key", "member"), members.withColumnRenamed("rows", "count")
+    placed = materialize(lookup_join(copies, shards, "member", spread_by="position", counts=counts), "placed_members")
+    in_slices = with_slice(placed, "position")
+    counted = running_sums(in_slices, ["shard"], ["slice"], ["position", "member"], {"filled": F.lit(1)})
+    return with_decisions(documents, counted.selectExpr("member AS row_key", "shard", "filled - 1 AS slot"))
 
 
 def write_shards(sharded: DataFrame, location: str) -> None:
@@ -85,8 +94,23 @@ def _level_up(heap: list[tuple[int, int]], size: int, count: int) -> Counter:
     return needed(levels[bisect_right(levels, count, key=lambda level: needed(level).total()) - 1])
 
 
+def _members_and_groups(
+    documents: DataFrame, together: Column | None = None, size: Column | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """The distinct rows and the groups, each with their sizes."""
+    group = F.xxhash64(text_or_empty() if together is None else together)
+    size = document_size() if size is None else size
+    sized = documents.select(group.alias("group"), "doc_id", row_key(documents).alias("member"), size.alias("size"))
+    members = sized.groupBy("group", "doc_id", "member").agg(F.sum("size").alias("size"), F.count("*").alias("rows"))
+    members = materialize(members, "shard_members")
+    groups = members.groupBy("group").agg(F.sum("size").alias("size"), F.count("*").alias("members"))
+    return members, materialize(groups, "shard_groups")
+
+
 def _plan(groups: DataFrame, n_shards: int) -> DataFrame:
     """Per size, the shards that take groups of it, and the rank at which each one's share ends."""
+    if n_shards < 1:
+        raise ValueError("There must be at least one shard")
     spark = groups.sparkSession
     counts = groups.groupBy("size").count().repartition(1).sortWithinPartitions(F.desc("size")).toLocalIterator()
     shares = ((size, list(taken), list(accumulate(taken.values()))) for size, taken in deal_by_size(counts, n_shards))
@@ -107,10 +131,14 @@ def _shards_of_groups(groups: DataFrame, n_shards: int) -> DataFrame:
     return planned.select("group", "members", shard.alias("shard"))
 
 
+def _with_shard(members: DataFrame, groups: DataFrame, n_shards: int) -> DataFrame:
+    shards, counts = _shards_of_groups(groups, n_shards), groups.withColumnRenamed("members", "count")
+    return lookup_join(members, shards, "group", spread_by="member", rows_per_salt=_ROWS_PER_PIECE, counts=counts)
+
+
 def _places(members: DataFrame, groups: DataFrame, n_shards: int) -> DataFrame:
     """Each distinct row's shard and first slot. Large groups follow the small ones, and are numbered in pieces."""
-    shards, counts = _shards_of_groups(groups, n_shards), groups.withColumnRenamed("members", "count")
-    joined = lookup_join(members, shards, "group", spread_by="member", rows_per_salt=_ROWS_PER_PIECE, counts=counts)
+    joined = _with_shard(members, groups, n_shards)
     pieces = F.ceil(F.col("members") / _ROWS_PER_PIECE)
     placed = joined.withColumns(
         {

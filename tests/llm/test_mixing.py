@@ -1,10 +1,12 @@
+import math
+from bisect import bisect_right
 from collections import Counter, defaultdict
-from itertools import cycle
+from itertools import accumulate, count, cycle
 
 import pytest
 
 from promolift.llm import queries
-from promolift.llm.mixing import Recipe, mix_documents, plan_mix
+from promolift.llm.mixing import Recipe, mix_documents, plan_mix, training_order
 from tests.llm.corpus import (
     assert_stays_in_the_jvm,
     corpus_table,
@@ -48,12 +50,36 @@ def test_targets_are_reshared_and_met(spark, tmp_path):
     for row in found:
         assert 0 <= row.taken <= 3 * row.size
         taken[row.source] += row.taken
-    block_words = sizes.total() // queries.RECIPE.min_slots
-    assert all(abs(taken[source] - target) <= 5 * block_words for source, target in targets.items())
+    assert all(abs(taken[source] - target) <= 0.5 + 1e-6 for source, target in targets.items())
+
+
+def test_hundreds_of_sources_smaller_than_a_block_get_the_slots_of_a_plain_schedule(spark):
+    rows = three_sources() + [(1_000 + number, prose(number, 5), "en", f"tiny {number}", 1) for number in range(300)]
+    sizes = Counter()
+    for _, text, _, source, _ in rows:
+        sizes[source] += len(words(text))
+    due = {source: round(target) for source, target in sorted(targets_by_resharing(sizes).items())}
+    ends, points, expected = list(accumulate(math.ceil(quota / 64) for quota in due.values())), count(), []
+    while any(due.values()):
+        source = list(due)[bisect_right(ends, next(points) * (math.sqrt(5) - 1) / 2 % 1 * ends[-1])]
+        if n_words := min(64, due[source]):
+            expected.append((len(expected), source, n_words))
+            due[source] -= n_words
+    mix = plan_mix(corpus_table(spark, rows), Recipe([5, 2, 1], block_words=64))
+    assert_rows(mix.pieces.groupBy("slot", "source").sum("n_words"), expected)
+    assert_rows(mix.documents.where("doc_id >= 1000").select("target", "taken").distinct(), [(15.0, 15)])
+
+
+def test_whole_documents_are_ordered_as_their_first_words_are_scheduled(spark):
+    documents, recipe = corpus_table(spark, three_sources()), Recipe([1], share=3, block_words=64)
+    mix = plan_mix(documents, recipe)
+    scheduled = mix.pieces.where("first_word = 0").join(mix.documents, "row").orderBy("slot", "offset")
+    ordered = training_order(documents.union(documents).union(documents), recipe).orderBy("position")
+    assert ordered.select("row_key").collect() == scheduled.select("row_key").collect()
 
 
 def test_every_stretch_of_the_mix_has_the_proportions_and_every_slot_a_whole_block(spark):
-    recipe = Recipe({"big": 2, "mid": 2, "small": 1}, block_words=16, min_slots=1)
+    recipe = Recipe({"big": 2, "mid": 2, "small": 1}, block_words=16)
     mix = plan_mix(corpus_table(spark, three_sources()), recipe)
     slots, seen = defaultdict(list), Counter()
     for piece in mix.pieces.orderBy("slot", "offset").collect():
@@ -61,7 +87,8 @@ def test_every_stretch_of_the_mix_has_the_proportions_and_every_slot_a_whole_blo
         slots[piece.slot].append(piece)
         seen.update((piece.doc_id, piece.epoch, piece.first_word + word) for word in range(piece.n_words))
     assert list(slots) == list(range(len(slots))) and set(seen.values()) == {1}
-    assert {sum(piece.n_words for piece in pieces) for pieces in slots.values()} == {16}
+    last_slots = {pieces[0].source: slot for slot, pieces in slots.items()}.values()
+    assert {sum(piece.n_words for piece in pieces) for slot, pieces in slots.items() if slot not in last_slots} == {16}
     order = [pieces[0].source for pieces in slots.values()]
     for start in range(len(order) - 50):
         assert Counter(order[start : start + 50]) == pytest.approx({"big": 20, "mid": 20, "small": 10}, abs=2)
