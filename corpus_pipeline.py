@@ -1,8 +1,9 @@
 """From raw documents to balanced training shards, in five stages.
 
 A stage is a function of the session, the documents that the stage before it kept, and the data
-folder. Its result is written to shared storage before the next one starts. Each stage treats nulls,
-repeated rows, empty tables and further columns as the docstring of its operator says.
+folder. Its result is written to shared storage before the next one starts. Every stage reads whole
+texts however long, keeps further columns, and gives no rows for an empty table. Nulls and repeated
+rows are treated as the docstring of its operator says.
 """
 
 import argparse
@@ -36,8 +37,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def deal_into_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every row, repeats included, a shard and a slot in it."""
-    return sharding.assign_shards(docs, N_SHARDS)
+    """Give every row, repeats included, a shard and a slot in it. Slots follow the schedule of the mix."""
+    return sharding.assign_shards_in_order(docs, N_SHARDS, mixing.training_order(docs, RECIPE))
 
 
 STAGES = [
@@ -51,7 +52,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents, and return the rows of the shards."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
