@@ -49,9 +49,9 @@ def judge_quality(documents: DataFrame, rules: QualityRules = QualityRules()) ->
 
     A language's reference pools its documents that a first, unfiltered reference does not reject.
     With under ``min_reference_words`` words there is none, and then the distances are null and reject
-    nothing. Null and empty texts have zero counts, null distances, and fail. A null language is a
-    language of its own. Repeated rows and ids are each judged and each counted. Other columns are
-    ignored, and an empty table gives no rows.
+    nothing. Null and empty texts have zero counts, null distances, and fail. Very long texts are
+    measured whole. A null language is a language of its own. Repeated rows and ids are each judged and
+    each counted. Other columns are ignored, and an empty table gives no rows.
     """
     texts = documents.select("doc_id", F.struct("lang").alias("language"), text_or_empty().alias("text"))
     common = _per_language(_common_words(texts, rules.common_words))

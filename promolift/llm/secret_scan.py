@@ -54,9 +54,10 @@ def scan_secrets(
     - ``shared``: a few owners hold it, as after a fork.
     - ``live``: one owner holds it, in however many repositories.
 
-    Null and empty texts have no findings. A null owner is one more owner, and a null repository one
-    more of its owner. Repeated rows and ids each get their row but add no owner or repository. Other
-    columns are ignored, and an empty table gives no rows.
+    Null and empty texts have no findings, and very long ones are scanned whole and keep all of theirs.
+    A null owner is one more owner, and a null repository one more of its owner. Repeated rows and ids
+    each get their row but add no owner or repository. Other columns are ignored, and an empty table
+    gives no rows.
     """
     matches = F.concat(*(_matches(text_or_empty(), rank) for rank in range(len(SHAPES))))
     scanned = documents.select(

@@ -54,7 +54,8 @@ def near_duplicate_groups(documents: DataFrame, settings: SimHash = SimHash()) -
 def drop_near_duplicates(documents: DataFrame, settings: SimHash = SimHash()) -> DataFrame:
     """Exactly one row of each group, with all its columns unchanged.
 
-    The lowest doc_id stays, and null ids come last. Ties go by a hash of the whole row.
+    The lowest doc_id stays, and null ids come last. Ties go by a hash of the whole row. Texts count
+    whole however long they are, and an empty table gives no rows.
     """
     precedence = F.struct(F.isnull("doc_id").alias("lacks_id"), "doc_id", row_key(documents).alias("row_key"))
     rows = documents.select(precedence.alias("precedence"), fingerprint(settings).alias("fingerprint"))

@@ -25,7 +25,7 @@ def with_token_counts(
     read here and sent to the executors. The chunk and overlap sizes never change a count.
 
     Null and empty texts have no tokens. Every row is counted where it is read, so ids may be null or
-    repeated. A column called ``n_tokens`` is replaced and all others are kept.
+    repeated. A column called ``n_tokens`` is replaced, all others are kept, and an empty table gives no rows.
     """
     if not 0 < overlap < chunk_chars:
         raise ValueError("The overlap must be positive, and shorter than a chunk")

@@ -1,9 +1,12 @@
 from collections import Counter
+from itertools import pairwise
+
+import pytest
 
 import corpus_pipeline
 from promolift.llm.queries import read_corpus_table
 from promolift.sources.scratch import materialize
-from tests.llm.corpus import document_rows, odd_rows, prose, with_clashes, write_corpus
+from tests.llm.corpus import corpus_table, document_rows, odd_rows, prose, with_clashes, write_corpus
 from tests.support import assert_rows
 
 
@@ -27,7 +30,27 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert_rows(tables[-1].drop("shard", "slot"), tables[-2])
     result = corpus_pipeline.run(spark, folder)
     assert result.select("shard", "slot").distinct().count() == mixed.total()
-    assert_rows(result, tables[-1].select(result.columns))
+    assert_rows(result, tables[-1])
+
+
+def test_repeats_lie_apart_and_every_stretch_of_the_shards_has_the_target_shares(spark):
+    sizes = {"a": range(600), "b": range(600, 1_200), "c": range(1_200, 2_400)}
+    rows = [(seed, prose(seed, 400), "en", name, 1) for name, seeds in sizes.items() for seed in seeds]
+    mixed = materialize(corpus_pipeline.mix_sources(spark, corpus_table(spark, rows), ""), "mixing")
+    dealt = corpus_pipeline.deal_into_shards(spark, mixed, "").drop("text").toPandas().sort_values(["shard", "slot"])
+    assert dealt.groupby("doc_id").shard.nunique().max() == 1
+    assert (dealt.slot == dealt.groupby("shard").cumcount()).all()
+    assert sum(one == other for one, other in pairwise(dealt.doc_id)) < 10 and dealt.doc_id.duplicated().sum() == 900
+    for _, stretch in dealt.groupby(dealt.slot // 30):
+        shares = stretch.source.value_counts(normalize=True).to_dict()
+        assert len(stretch) < 100 or shares == pytest.approx({"a": 5 / 8, "b": 2 / 8, "c": 1 / 8}, abs=0.03)
+
+
+def test_the_last_stage_places_odd_rows_that_were_never_mixed(spark):
+    documents = with_clashes(corpus_table(spark, odd_rows() * 5))
+    dealt = corpus_pipeline.deal_into_shards(spark, documents, "").collect()
+    assert_rows([row[:-2] for row in dealt], documents)
+    assert len({(row.shard, row.slot) for row in dealt}) == len(dealt)
 
 
 def test_empty_tables_give_no_rows(spark, tmp_path):

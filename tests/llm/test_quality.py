@@ -1,7 +1,9 @@
 import math
 import random
+import unicodedata
 from collections import Counter
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from promolift.llm import queries
@@ -45,6 +47,48 @@ def test_figures_equal_plain_counting(spark):
     assert judged.where("kept is null or (kept and base_failed)").isEmpty()
 
 
+def character_class(character):
+    kind = unicodedata.category(character)
+    marked = [kind == "Lu", kind[0] == "N", character in ".,;:!?", character in "#*$%&|<>"]
+    return [*marked, kind in ("Ll", "Lo") or kind[0] == "M", character in " \t\n\v\f\r", True].index(True)
+
+
+def plain_distance(counts, pooled):
+    own, other = counts / counts.sum(), pooled / pooled.sum()
+    halves = (side[side > 0] @ np.log2(2 * side[side > 0] / (own + other)[side > 0]) for side in (own, other))
+    return math.sqrt(sum(halves) / 2)
+
+
+def plainly_kept(rows):
+    """The documents of one language that stay, by a rough reference and then by the one of its survivors."""
+    counts = Counter(word for row in rows for word in words(row[1]) if word.isalpha())
+    ranks = {word: rank for rank, word in enumerate(sorted(counts, key=lambda word: (-counts[word], word))[:16], 1)}
+    histograms = {
+        doc_id: (
+            np.bincount(list(map(character_class, text)), minlength=7),
+            np.bincount([ranks.get(word, 0) for word in words(text)], minlength=17),
+        )
+        for doc_id, text, *_ in rows
+        if not plain_figures(doc_id, text)[-1]
+    }
+
+    def fits(own, pooled):
+        by_chance = [(len(counts) - 1) / (4 * math.log(2) * own[1].sum()) for counts in own]
+        return (np.square(list(map(plain_distance, own, pooled))) <= np.square([0.15, 0.3]) + by_chance).all()
+
+    kept = set(histograms)
+    for _ in range(2):
+        pooled = [sum(parts) for parts in zip(*map(histograms.get, kept))]
+        kept = {doc_id for doc_id, own in histograms.items() if fits(own, pooled)}
+    return kept
+
+
+def test_verdicts_equal_those_of_a_plain_comparison(spark):
+    rows = sample_rows()
+    expected = [plainly_kept([row for row in rows if row[2] == lang]) for lang in {row[2] for row in rows}]
+    assert_rows(queries.quality_verdicts(spark, SAMPLE).where("kept").select("doc_id"), zip(set().union(*expected)))
+
+
 def test_repeats_are_exact_in_a_text_so_long_that_hashes_of_different_windows_collide(spark):
     text = " ".join(map(str, [*range(400_000), *range(1_000, 1_010)]))
     assert judge_quality(corpus_table(spark, document_rows([text]))).first().n_repeat_words == 20

@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+from collections import defaultdict
 
 from promolift.llm import queries
 from promolift.llm.secret_scan import scan_secrets
@@ -70,6 +71,28 @@ def test_ownership_separates_examples_from_live_credentials(spark):
     assert found == [[example], [example, shared], [example, shared], fourth, [live], [live]]
 
 
+def test_verdicts_equal_those_of_plain_counting(spark):
+    draw, holders = random.Random(5), defaultdict(set)
+    secrets = ["changeme", *(f"k3y{number}x7q" for number in range(150))]
+    held = [draw.choices(secrets, [1 / rank for rank in range(151, 0, -1)], k=draw.randrange(4)) for _ in range(300)]
+    owners = draw.choices(["first", "second", None], [30, 5, 1], k=300)
+    for number, own in enumerate(held):
+        for secret in own:
+            holders[secret].add((owners[number], number // 2))
+
+    def judged(secret):
+        n_owners, n_repositories = len({owner for owner, _ in holders[secret]}), len(holders[secret])
+        ordinary = "placeholder" if secret == "changeme" else "shared" if n_owners > 1 else "live"
+        is_example = n_owners >= 3 or (n_owners > 1 and n_repositories >= 20)
+        return "example" if is_example else ordinary, n_owners, n_repositories
+
+    texts = [" ".join(f"token={secret}" for secret in own) for own in held]
+    rows = [(number, text, None, owners[number], number // 2) for number, text in enumerate(texts)]
+    scanned = sorted(scan_secrets(corpus_table(spark, rows), "n_chars", "source").collect())
+    found = [[(hit.verdict, hit.n_owners, hit.n_repositories) for hit in hits] for _, hits in scanned]
+    assert found == [list(map(judged, own)) for own in held]
+
+
 def test_many_repositories_make_an_example_only_under_several_owners(spark):
     rows = document_rows(["token=q1w2e3r4 secret=z9x8c7v6"] * 30) + document_rows(["secret=z9x8c7v6"], "other", 30)
     findings = scan_secrets(corpus_table(spark, rows), "doc_id", "source").where("doc_id = 0").first().findings
