@@ -4,7 +4,7 @@ Many loggers store the whole history again after every turn, so the first turns
 would be trained on many times over. Everything here runs in the JVM.
 
 An ordinary conversation is shuffled once as hashes and once as text. An overlong one gets the same
-hashes slice by slice, so that no task holds all of it.
+hashes slice by slice and is rendered in parts, so that only its finished text meets in one task.
 """
 
 from collections.abc import Callable, Mapping
@@ -18,52 +18,59 @@ from promolift.operators.skew import broadcast_if_small, lookup_join, running_su
 from promolift.sources.scratch import materialize
 
 UNKNOWN_ROLE = "unknown"
+_TURNS_AT_ONCE = 1024
 _SLICE_BITS = 12
 _HASHED = ("conversation", "identity")
 
 
 @dataclass(frozen=True)
 class ChatTemplate:
-    """A turn is rendered as opening, role, separator, text, closing. The default is ChatML."""
+    """A turn is rendered as opening, role, separator, text, closing. The default is ChatML.
+
+    ``markers`` are the special tokens that only the template may write.
+    """
 
     opening: str = "<|im_start|>"
     separator: str = "\n"
     closing: str = "<|im_end|>\n"
     trained_role: str = "assistant"
+    markers: tuple[str, ...] = ("<|im_start|>", "<|im_end|>")
 
 
-def format_chats(turns: DataFrame, template: ChatTemplate = ChatTemplate(), turns_per_part: int = 1024) -> DataFrame:
+def format_chats(
+    turns: DataFrame, template: ChatTemplate = ChatTemplate(), turns_per_part: int | None = None
+) -> DataFrame:
     """Render the maximal conversations of a log with the columns conv_id, turn, role and text.
 
     A conversation goes if its roles and texts are the beginning of a longer one. Of equal
     conversations the lowest conv_id stays, and ``n_copies`` counts them. The result has conv_id,
-    part, n_turns, n_copies, text and trained_spans: the code points, end exclusive, that the trained
-    role says. There is one row per conversation, unless it has over ``turns_per_part`` turns and
-    continues in further parts, whose texts add up to the whole.
+    n_turns, n_copies, text and trained_spans: the code points, end exclusive, that the trained role
+    says. There is one row per conversation, however long it or its texts are. With ``turns_per_part``
+    there is one per ``part`` of so many turns instead, and their texts add up to the whole.
+
+    No turn can forge another: a marker in a role or a text gets a backslash after its first
+    character, and a separator in a role becomes a space.
 
     Only the order of turn numbers matters. Null turn numbers come last, and tied turns are ordered
     by a hash of their content. Repeated rows count once. A null text is empty, a null role is
     ``unknown``, and the rows without a conv_id form one conversation. Other columns are ignored, and
     an empty log gives no rows.
     """
-    ordinary, overlong = _by_length(_with_identity(turns), turns_per_part)
+    part_size = turns_per_part or _TURNS_AT_ONCE
+    ordinary, overlong = _by_length(_with_identity(turns), part_size)
     at_once = _prefix_hashes(ordinary.select(*_HASHED).repartition("conversation"), _summed_at_once).drop("identity")
     in_slices = _prefix_hashes(overlong.select(*_HASHED), _summed_in_slices)
     prefixes = materialize(in_slices.unionByName(at_once, allowMissingColumns=True), "turn_prefixes")
-    places = prefixes.withColumn("part", F.floor((F.col("position") - 1) / turns_per_part))
-    openings = places.where((F.col("position") - 1) % turns_per_part == 0).select("conversation", "part")
-    n_parts = places.where("is_whole").withColumn("count", F.col("part") + 1)
-    kept = lookup_join(openings, _maximal(prefixes), "conversation", spread_by="part", how="inner", counts=n_parts)
-    parts = _parts(ordinary, overlong, places).join(kept, ["conversation", "part"])
-    rendered = F.transform("turns", lambda turn: F.concat(_header(turn, template), turn.text, F.lit(template.closing)))
-    return parts.select(
-        "conversation.conv_id",
-        "part",
-        F.size("turns").cast("long").alias("n_turns"),
-        "n_copies",
-        F.array_join(rendered, "").alias("text"),
-        _trained_spans(F.col("turns"), template).alias("trained_spans"),
-    )
+    maximal = materialize(_maximal(prefixes), "maximal_conversations")
+
+    whole = _gathered(ordinary, "conversation").join(maximal, "conversation").withColumn("part", F.lit(0).cast("long"))
+    places = prefixes.where("identity IS NOT NULL").withColumn("part", F.expr(f"(position - 1) div {part_size}"))
+    placed = overlong.dropDuplicates(["identity"]).join(places.select("identity", "part"), "identity")
+    lengths = places.where("is_whole").withColumnRenamed("position", "count")
+    parts = _gathered(placed, "conversation", "part")
+    parts = lookup_join(parts, maximal, "conversation", spread_by="part", how="inner", counts=lengths)
+    whole, parts = _rendered(whole, template), _rendered(parts, template)
+    return whole.unionByName(parts) if turns_per_part else whole.drop("part").unionByName(_joined(parts))
 
 
 def _content_hash(role: Column, text: Column) -> Column:
@@ -127,18 +134,49 @@ def _maximal(prefixes: DataFrame) -> DataFrame:
     return whole.join(continued, "prefix", "left_anti").drop("prefix")
 
 
-def _parts(ordinary: DataFrame, overlong: DataFrame, places: DataFrame) -> DataFrame:
-    """The ``turns`` of each part, in order. Only those of overlong conversations must look their part up."""
+def _gathered(said: DataFrame, *key: str) -> DataFrame:
+    return said.groupBy(*key).agg(F.collect_set(F.struct("turn", "role", "text")).alias("turns"))
+
+
+def _rendered(parts: DataFrame, template: ChatTemplate) -> DataFrame:
+    def escaped(words: Column) -> Column:
+        for marker in template.markers:
+            words = F.replace(words, F.lit(marker), F.lit(f"{marker[0]}\\{marker[1:]}"))
+        return words
 
     def sortable(said: Column) -> Column:
         place = F.struct(F.isnull(said.turn), said.turn, _content_hash(said.role, said.text))
-        return F.struct(place, said.role.alias("role"), said.text.alias("text"))
+        role = F.replace(escaped(said.role), F.lit(template.separator), F.lit(" "))
+        return F.struct(place, role.alias("role"), escaped(said.text).alias("text"))
 
-    later_parts = places.where("part > 0").select("identity", "part")
-    divided = overlong.dropDuplicates(["identity"]).join(later_parts, "identity", "left")
-    turns = divided.unionByName(ordinary, allowMissingColumns=True).fillna({"part": 0})
-    gathered = turns.groupBy("conversation", "part").agg(F.collect_set(F.struct("turn", "role", "text")).alias("turns"))
-    return gathered.withColumn("turns", F.sort_array(F.transform("turns", sortable)))
+    shown = F.transform("turns", lambda turn: F.concat(_header(turn, template), turn.text, F.lit(template.closing)))
+    return parts.withColumn("turns", F.sort_array(F.transform("turns", sortable))).select(
+        "conversation.conv_id",
+        "part",
+        F.size("turns").cast("long").alias("n_turns"),
+        "n_copies",
+        F.array_join(shown, "").alias("text"),
+        _trained_spans(F.col("turns"), template).alias("trained_spans"),
+    )
+
+
+def _joined(parts: DataFrame) -> DataFrame:
+    """Put each conversation's rendered parts together again."""
+
+    def moved(span: Column) -> Column:
+        return F.struct(*((span[edge] + F.col("offset")).alias(edge) for edge in ("start", "end")))
+
+    def in_order(name: str) -> Column:
+        return F.sort_array(F.collect_list(F.struct("part", name)))[name]
+
+    offset = F.sum(F.length("text")).over(Window.partitionBy("conv_id").orderBy("part")) - F.length("text")
+    shifted = parts.withColumn("offset", offset).withColumn("trained_spans", F.transform("trained_spans", moved))
+    return shifted.groupBy("conv_id").agg(
+        F.sum("n_turns").alias("n_turns"),
+        F.max("n_copies").alias("n_copies"),
+        F.array_join(in_order("text"), "").alias("text"),
+        F.flatten(in_order("trained_spans")).alias("trained_spans"),
+    )
 
 
 def _header(turn: Column, template: ChatTemplate) -> Column:

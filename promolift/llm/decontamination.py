@@ -1,7 +1,8 @@
 """Finding and removing documents that quote a benchmark, even with small edits.
 
-The benchmark is indexed in blocks of bounded size, and each block is sent to the documents, which
-are never shuffled. A benchmark of ordinary size is one block and costs one scan.
+The benchmark is indexed in blocks of bounded size, one at a time, and each block is sent to the
+documents. A benchmark of ordinary size is one block, and costs one scan and no shuffle. Each further
+block costs a scan that writes only the hashes of the quoting texts and their leaks.
 """
 
 from collections.abc import Iterator
@@ -13,16 +14,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from promolift.llm.qgrams import QgramIndex, Tolerance
+from promolift.llm.rows import unused_name
 from promolift.llm.text import text_or_empty
+from promolift.operators.skew import MAX_BROADCAST_ROWS, lookup_join
 from promolift.sources.scratch import materialize
 
 BLOCK_CHARS = 4_000_000
 
-_LEAKS = pa.list_(
-    pa.struct(
-        {"item_id": pa.int64(), "start": pa.int64(), "end": pa.int64(), "edits": pa.int32(), "coverage": pa.float64()}
-    )
-)
+_PLACE = {"item_id": pa.int64(), "start": pa.int64(), "end": pa.int64()}
+_MATCHES = pa.list_(pa.struct({**_PLACE, "edits": pa.int32(), "coverage": pa.float64(), "is_short": pa.bool_()}))
 
 
 def with_leaks(
@@ -32,30 +32,51 @@ def with_leaks(
 
     Case, punctuation and spacing are ignored. A leak has the item_id; the start and end, in code
     points, of the stretch that holds the best match of each window found; the fewest edits of any
-    window; and as coverage the share of the item's windows found.
+    window; and as coverage the share of the item's windows found. Items so short that they also
+    occur by chance are searched alike, but listed in ``short_leaks``.
 
-    Every row is judged by its text alone, so ids may be null or repeated. Null and empty texts, on
-    either side, match nothing. An empty benchmark gives no leaks, and repeated items count once.
-    A column called ``leaks`` is replaced and all others are kept.
+    Every row is judged by its whole text alone, however long, so ids may be null or repeated. Texts
+    without a letter or digit, on either side, match nothing. An empty benchmark gives no leaks, and
+    repeated items count once. Columns with the added names are replaced, all others are kept, and an
+    empty table gives no rows.
     """
-    first, *others = (_search(block, tolerance) for block in _blocks(benchmark, block_chars))
 
-    def search_again(searched: DataFrame, leaks: Column) -> DataFrame:
-        # Writing between the blocks keeps a single index in an executor's memory at a time.
-        return materialize(searched, "leaks").withColumn("leaks", F.concat("leaks", leaks))
+    def listed(short: bool) -> Column:
+        matches = F.filter("leaks", lambda match: match.is_short == short)
+        return F.sort_array(F.array_distinct(F.transform(matches, lambda match: match.dropFields("is_short"))))
 
-    searched = reduce(search_again, others, documents.withColumn("leaks", first))
-    return searched.withColumn("leaks", F.sort_array(F.array_distinct("leaks")))
+    searched = _with_matches(documents, "leaks", _blocks(benchmark, block_chars), tolerance)
+    return searched.withColumns({"leaks": listed(short=False), "short_leaks": listed(short=True)})
 
 
 def decontaminate(
     documents: DataFrame, benchmark: DataFrame, tolerance: Tolerance = Tolerance(), block_chars: int = BLOCK_CHARS
 ) -> DataFrame:
-    """The rows in which ``with_leaks`` finds nothing, with all their columns unchanged."""
-    for number, block in enumerate(_blocks(benchmark, block_chars)):
-        remaining = materialize(documents, "decontaminated") if number else documents
-        documents = remaining.where(F.size(_search(block, tolerance)) == 0)
-    return documents
+    """The rows to which ``with_leaks`` adds no ``leaks``, with all their columns. An empty table gives no rows."""
+    name = unused_name(documents, "matches")
+    searched = _with_matches(documents, name, _blocks(benchmark, block_chars), tolerance)
+    return searched.where(~F.array_contains(F.col(name).is_short, False)).drop(name)
+
+
+def _with_matches(documents: DataFrame, name: str, blocks: Iterator[list[tuple]], tolerance: Tolerance) -> DataFrame:
+    """Add the matches in all blocks. Only the search of the last block is left to whoever reads the result."""
+    key, last, earlier = F.unhex(F.md5("text")).alias("key"), next(blocks), []
+    for following in blocks:
+        searched = documents.select(key, F.explode_outer(_search(last, tolerance)).alias("match"))
+        earlier.append(materialize(searched.where("match IS NOT NULL").distinct(), "leaks"))
+        last = following
+    if not earlier:
+        return documents.withColumn(name, _search(last, tolerance))
+
+    per_text = reduce(DataFrame.union, earlier).groupBy("key")
+    found = materialize(per_text.agg(F.collect_list("match").alias("earlier")), "leaks")
+    keyed = documents.drop(name).select(F.struct("*").alias("row"), key, "doc_id")
+    if found.count() <= MAX_BROADCAST_ROWS:
+        joined = keyed.join(F.broadcast(found), "key", "left")
+    else:
+        joined = lookup_join(keyed, found, "key", spread_by="doc_id")
+    rows = joined.select("row.*", F.coalesce("earlier", F.array()).alias(name))
+    return rows.withColumn(name, F.concat(name, _search(last, tolerance)))
 
 
 def _blocks(benchmark: DataFrame, block_chars: int) -> Iterator[list[tuple]]:
@@ -74,8 +95,8 @@ def _blocks(benchmark: DataFrame, block_chars: int) -> Iterator[list[tuple]]:
 def _search(block: list[tuple], tolerance: Tolerance) -> Column:
     index = QgramIndex(block, tolerance)
 
-    @F.arrow_udf(from_arrow_type(_LEAKS))
+    @F.arrow_udf(from_arrow_type(_MATCHES))
     def find_leaks(texts: pa.Array) -> pa.Array:
-        return pa.array(index.search(texts.to_pylist()), _LEAKS)
+        return pa.array(index.search(texts.to_pylist()), _MATCHES)
 
     return find_leaks(text_or_empty())

@@ -16,6 +16,8 @@ import numpy as np
 
 _GAP, _SPACE = 0, ord(" ")
 _MIXER = np.uint32(0x9E3779B1)
+# The first code points that take one, two, three and four bytes.
+_UTF8_LIMITS = (0, 0x80, 0x800, 0x10000)
 _CHARS_AT_ONCE = 1 << 18
 _HITS_AT_ONCE = 1 << 20
 _ALIGNMENTS_AT_ONCE = 1 << 12
@@ -26,25 +28,29 @@ class Tolerance:
     """What counts as a leak: ``window`` characters of an item, of which ``error_rate`` may be edited.
 
     Windows start every ``step`` characters, and the last one ends with the item. A shorter item is
-    one window. Items under ``min_chars`` characters occur by chance, and are never reported.
+    one window. Items under ``min_bytes`` of UTF-8 also occur by chance, so their matches are marked as short.
     """
 
     window: int = 100
     step: int = 10
     error_rate: float = 0.1
     q: int = 8
-    min_chars: int = 20
+    min_bytes: int = 20
 
     def __post_init__(self):
-        if not 1 <= self.q <= self.min_chars <= self.window or self.step < 1 or self.error_rate < 0:
-            raise ValueError("Expected 1 <= q <= min_chars <= window, a positive step and no negative error rate")
+        if min(self.window, self.step, self.q) < 1 or not 0 <= self.error_rate < 1:
+            raise ValueError("Expected a positive window, step and q, and an error rate from 0 to below 1")
 
     def budget(self, length):
-        """The edits allowed in a window. They always leave one q-gram whole."""
-        return np.minimum(np.floor(length * self.error_rate + 1e-9).astype(np.int64), length // self.q - 1)
+        """The edits allowed in a window."""
+        return np.floor(length * self.error_rate + 1e-9).astype(np.int64)
+
+    def gram_length(self, length):
+        """q, or less for a window so short that its edits could destroy every q-gram."""
+        return np.clip(length // (self.budget(length) + 1), 1, self.q)
 
     def shared_grams(self, length):
-        return length + 1 - self.q * (self.budget(length) + 1)
+        return length + 1 - self.gram_length(length) * (self.budget(length) + 1)
 
 
 class Piece(NamedTuple):
@@ -96,8 +102,36 @@ def _spread(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return owners, np.arange(len(owners)) - (np.cumsum(counts) - counts)[owners]
 
 
+class _Postings:
+    """Where the grams of one length occur in the items. Colliding hashes can only add candidates, never lose one."""
+
+    def __init__(self, q: int, hashes: np.ndarray, items: np.ndarray, offsets: np.ndarray):
+        order = np.argsort(hashes)
+        self.q, self.items, self.offsets = q, items[order].astype(np.int32), offsets[order].astype(np.int32)
+        self.hashes, first = np.unique(hashes[order], return_index=True)
+        self.firsts = np.append(first, len(order)).astype(np.int32)
+        self.unused_bits = 32 - min(26, len(self.hashes).bit_length() + 5)
+        self.is_known = np.zeros(1 << (32 - self.unused_bits), bool)
+        self.is_known[self.hashes >> self.unused_bits] = True
+
+    def hits(self, symbols: np.ndarray, overlap: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Shared grams as (item, offset in it, position in the text), in stretches that ``overlap``."""
+        hashes = _gram_hashes(symbols, self.q)
+        positions = np.flatnonzero(self.is_known.take(hashes >> self.unused_bits))
+        wanted = hashes[positions]
+        entries = np.searchsorted(self.hashes[:-1], wanted)
+        counts = np.where(self.hashes[entries] == wanted, self.firsts[entries + 1] - self.firsts[entries], 0)
+        stretch = np.cumsum(counts) // _HITS_AT_ONCE
+        firsts = np.flatnonzero(np.diff(stretch, prepend=-1))
+        for first, following in zip(firsts, [*firsts[1:], len(positions)]):
+            end = np.searchsorted(positions, positions[following - 1] + overlap)
+            owners, ranks = _spread(counts[first:end])
+            postings = self.firsts[entries[first:end]][owners] + ranks
+            yield self.items[postings].astype(np.int64), self.offsets[postings], positions[first:end][owners]
+
+
 class QgramIndex:
-    """The q-grams of some benchmark items. Colliding hashes can only add candidates, never lose one."""
+    """The q-grams of some benchmark items."""
 
     def __init__(self, items: Sequence[tuple[int | None, str]], tolerance: Tolerance):
         self.tolerance = tolerance
@@ -116,18 +150,16 @@ class QgramIndex:
         self.n_windows = -((self.widths - self.lengths) // tolerance.step) + 1
         self.offset_bits = int(self.lengths.max(initial=1)).bit_length()
 
-        item, offset = _spread(np.where(self.lengths >= tolerance.min_chars, self.lengths - tolerance.q + 1, 0))
-        hashes = _gram_hashes(self.symbols, tolerance.q)[self.starts[item] + offset]
-        order = np.argsort(hashes)
-        self.gram_items, self.gram_offsets = item[order].astype(np.int32), offset[order].astype(np.int32)
-        self.hashes, first = np.unique(hashes[order], return_index=True)
-        self.postings = np.append(first, len(order)).astype(np.int32)
-        self.unused_bits = 32 - min(26, len(self.hashes).bit_length() + 5)
-        self.is_known = np.zeros(1 << (32 - self.unused_bits), bool)
-        self.is_known[self.hashes >> self.unused_bits] = True
+        bytes_so_far = np.append(0, np.cumsum(np.searchsorted(_UTF8_LIMITS, self.symbols, "right")))
+        self.is_short = bytes_so_far[self.starts + self.lengths] - bytes_so_far[self.starts] < tolerance.min_bytes
+
+        self.gram_lengths, self.postings = tolerance.gram_length(self.widths), []
+        for q in np.unique(self.gram_lengths[self.lengths > 0]).tolist():
+            item, offset = _spread(np.where(self.gram_lengths == q, self.lengths - q + 1, 0))
+            self.postings.append(_Postings(q, _gram_hashes(self.symbols, q)[self.starts[item] + offset], item, offset))
 
     def search(self, texts: Sequence[str]) -> list[list[tuple]]:
-        """For each text its leaks: item id, start, end, fewest edits of a window, share of windows found."""
+        """For each text its leaks: item id, start, end, fewest edits of a window, share of windows found, short."""
         best = defaultdict(dict)
         for pieces in self._portions(texts):
             for number, item, window, edits, end, start in self._matches([piece.content for piece in pieces]):
@@ -137,8 +169,8 @@ class QgramIndex:
         leaks = [[] for _ in texts]
         for (text, item), windows in sorted(best.items()):
             edits, ends, starts = zip(*windows.values())
-            coverage = len(windows) / int(self.n_windows[item])
-            leaks[text].append((self.ids[item], min(starts), max(ends), min(edits), coverage))
+            coverage, is_short = len(windows) / int(self.n_windows[item]), bool(self.is_short[item])
+            leaks[text].append((self.ids[item], min(starts), max(ends), min(edits), coverage, is_short))
         return leaks
 
     def _portions(self, texts: Sequence[str]) -> Iterator[list[Piece]]:
@@ -160,26 +192,12 @@ class QgramIndex:
 
     def _matches(self, texts: Sequence[str]) -> Iterator[list[int]]:
         folded = _fold(texts, self.table, self.band)
-        for hits in self._hits(folded.symbols):
+        longest_match = self.tolerance.window + self.most_edits
+        for hits in (hits for postings in self.postings for hits in postings.hits(folded.symbols, longest_match)):
             regions = self._regions(*hits, len(folded.symbols))
             for first in range(0, regions.shape[1], _ALIGNMENTS_AT_ONCE):
                 yield from self._verify(folded, *regions[:, first : first + _ALIGNMENTS_AT_ONCE])
 
-    def _hits(self, symbols: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Shared q-grams as (item, offset in it, position in the text), in stretches that overlap by a match."""
-        hashes = _gram_hashes(symbols, self.tolerance.q)
-        positions = np.flatnonzero(self.is_known.take(hashes >> self.unused_bits))
-        wanted = hashes[positions]
-        entries = np.searchsorted(self.hashes[:-1], wanted)
-        counts = np.where(self.hashes[entries] == wanted, self.postings[entries + 1] - self.postings[entries], 0)
-        stretch = np.cumsum(counts) // _HITS_AT_ONCE
-        firsts = np.flatnonzero(np.diff(stretch, prepend=-1))
-        for first, following in zip(firsts, [*firsts[1:], len(positions)]):
-            end = np.searchsorted(positions, positions[following - 1] + self.tolerance.window + self.most_edits)
-            owners, ranks = _spread(counts[first:end])
-            postings = self.postings[entries[first:end]][owners] + ranks
-            yield self.gram_items[postings].astype(np.int64), self.gram_offsets[postings], positions[first:end][owners]
-
     def _regions(self, items: np.ndarray, offsets: np.ndarray, positions: np.ndarray, text_length: int) -> np.ndarray:
         """Rows of item, window and text position for the windows that meet the lemma's bound in some band.
 
@@ -198,7 +216,7 @@ class QgramIndex:
         bands = bands[owners]
         item, lane = np.divmod(bands, n_lanes)
         window = np.minimum(ranks * self.tolerance.step, self.lengths[item] - self.widths[item])
-        after = window + self.widths[item] - self.tolerance.q + 1
+        after = window + self.widths[item] - self.gram_lengths[item] + 1
         shared = sum(
             np.searchsorted(hits, (part << bits) + after) - np.searchsorted(hits, (part << bits) + window)
             for part in (bands, bands + 1)

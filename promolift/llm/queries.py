@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from promolift.llm import chat, decontamination, mixing, quality, secret_scan, sharding, simhash, tokens, toxicity, urls
 from promolift.llm.embedding_dedup import near_duplicate_vectors
+from promolift.llm.segmentation import learn_vocabulary
 from promolift.llm.text import text_or_empty
 
 TABLES = {
@@ -29,11 +30,13 @@ TOKENIZER = "byte_bpe_50k.json"
 CONTEXT_TOKENS = 512
 
 # What formatted_chats returns, stated for DuckDB by comparing whole conversations.
-MAXIMAL_CHATS_SQL = """
+MAXIMAL_CHATS_SQL = r"""
 WITH turns AS (
     SELECT DISTINCT conv_id, turn, coalesce(role, 'unknown') AS role, coalesce(text, '') AS text FROM conversations
 ), rendered AS (
-    SELECT *, '<|im_start|>' || role || chr(10) || text || '<|im_end|>' || chr(10) AS shown,
+    SELECT *, regexp_replace(text, '<(\|im_(start|end)\|>)', '<\\\1', 'g') AS safe_text,
+        replace(regexp_replace(role, '<(\|im_(start|end)\|>)', '<\\\1', 'g'), chr(10), ' ') AS safe_role,
+        '<|im_start|>' || safe_role || chr(10) || safe_text || '<|im_end|>' || chr(10) AS shown,
         row_number() OVER (PARTITION BY conv_id ORDER BY turn NULLS LAST, md5(md5(role) || text)) AS position
     FROM turns
 ), chats AS (
@@ -43,15 +46,15 @@ WITH turns AS (
 ), beginnings AS (
     SELECT said[1:cut] AS said FROM chats, unnest(range(1, len(said))) AS cuts (cut)
 ), placed AS (
-    SELECT rendered.*, n_copies, (position - 1) // 1024 AS part,
-        sum(length(shown)) OVER (PARTITION BY rendered.conv_id, (position - 1) // 1024 ORDER BY position)
+    SELECT rendered.*, n_copies,
+        sum(length(shown)) OVER (PARTITION BY rendered.conv_id ORDER BY position)
             - length('<|im_end|>' || chr(10)) AS text_end
     FROM chats ANTI JOIN beginnings USING (said) JOIN rendered ON rendered.conv_id IS NOT DISTINCT FROM chats.conv_id
 )
-SELECT conv_id, part, count(*) AS n_turns, n_copies, string_agg(shown, '' ORDER BY position) AS text,
-    coalesce(string_agg((text_end - length(text)) || ':' || text_end, ',' ORDER BY position)
+SELECT conv_id, count(*) AS n_turns, n_copies, string_agg(shown, '' ORDER BY position) AS text,
+    coalesce(string_agg((text_end - length(safe_text)) || ':' || text_end, ',' ORDER BY position)
         FILTER (role = 'assistant'), '') AS trained_spans
-FROM placed GROUP BY conv_id, part, n_copies
+FROM placed GROUP BY conv_id, n_copies
 """
 
 # What embedding_duplicates returns for vectors of one length, stated for DuckDB by comparing all pairs.
@@ -94,12 +97,15 @@ def formatted_chats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every document, whether it quotes the benchmark, and its leaks as item:start:end:edits."""
+    """For every document, whether it quotes the benchmark, and its leaks as item:start:end:edits.
+
+    Matches of items so short that they also occur by chance are listed apart, and contaminate nothing.
+    """
     searched = decontamination.with_leaks(_documents(spark, data_dir), read_corpus_table(spark, data_dir, "benchmark"))
     return searched.select(
         "doc_id",
         (F.size("leaks") > 0).alias("contaminated"),
-        _listed(F.col("leaks"), "item_id", "start", "end", "edits").alias("leaks"),
+        *(_listed(F.col(name), "item_id", "start", "end", "edits").alias(name) for name in ("leaks", "short_leaks")),
     )
 
 
@@ -144,11 +150,11 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each page's URL is allowed. Page titles supply the words into which host names are split."""
+    """Whether each page's URL is allowed. Titles supply the words of host names, and page contents the labels."""
     pages = read_corpus_table(spark, data_dir, "pages")
-    segmenter = urls.learn_segmenter(pages.select(F.regexp_extract("html", "(?i)<title>([^<]*)", 1).alias("text")))
-    model = urls.fit_url_model(urls.label_by_words(pages, segmenter), segmenter)
-    judged = urls.judge_urls(pages, URL_RULES, model).withColumn("tokens", F.array_join("tokens", " "))
+    titles = pages.select(F.regexp_extract("html", "(?i)<title>([^<]*)", 1).alias("text"))
+    model = urls.fit_url_model(urls.label_by_content(pages), learn_vocabulary(titles, urls.ADDRESS_WORDS))
+    judged = urls.judge_urls(pages.drop("html"), URL_RULES, model).withColumn("tokens", F.array_join("tokens", " "))
     return judged.select("page_id", "host", "path", "rule", "verdict", "tokens", "block_probability")
 
 

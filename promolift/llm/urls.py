@@ -5,18 +5,18 @@ multinomial naive Bayes classifier then weighs the words of the host and of the
 """
 
 import math
-import re
 import string
 import zlib
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from promolift.llm.segmentation import Vocabulary
 from promolift.llm.text import text_or_empty
 from promolift.sources.scratch import materialize
 
@@ -25,13 +25,23 @@ ALLOW, BLOCK = "allow", "block"
 # Words that name gambling, adult, drug-selling, spam and tracking sites.
 UNWANTED_WORDS = """bets betting casino casinos gambling jackpot lottery poker roulette slots  adult escort porn xxx
     cialis pills steroids viagra  malware payday phishing spam warez  ads adserver popunder""".split()
+# Those of them that also hide in harmless words, such as threads, alphabets and specialist.
+HIDING_WORDS = "ads adult bets betting cialis escort pills slots spam steroids".split()
 # Words that are common in addresses but rare in prose.
 WEB_WORDS = """app best blog bonus buy cheap com docs edu example forum free gov html index info mail net news online
     org php shop store web wiki win www""".split()
+ADDRESS_WORDS = frozenset(UNWANTED_WORDS + WEB_WORDS)
+
+PATH_MARK, DOUBT_MARK = "/", "~"
+
+# A page is unwanted from this many unwanted words on, unless it has more characters than this for each.
+MIN_MENTIONS, MAX_CHARS_PER_MENTION = 3, 400
+# Blocked hosts are taken to use the words of allowed ones, with the weight of this many tokens.
+ORDINARY_TOKENS = 200
+# A seed word is expected in this many allowed hosts, where any other word is expected in one.
+SEED_IN_ALLOWED = 0.001
 
-MAX_WORD_LENGTH = 24
 _BUCKETS = 1 << 20
-_LETTERS = re.compile(r"[^\W\d_]+")
 
 
 class Rule(NamedTuple):
@@ -42,35 +52,10 @@ class Rule(NamedTuple):
     path: str = "/"
 
 
-class Segmenter:
-    """Splits letters into their most probable sequence of independent words, by the Viterbi algorithm."""
-
-    def __init__(self, counts: Mapping[str, int]):
-        known = dict.fromkeys(UNWANTED_WORDS + WEB_WORDS, max(1, sum(counts.values()) // 1000))
-        counts = known | {word: count + known.get(word, 0) for word, count in counts.items()}
-        self.log_total = math.log(max(sum(counts.values()), 10_000))
-        self.costs = {word: self.log_total - math.log(count) for word, count in counts.items()}
-
-    def split(self, letters: str) -> list[str]:
-        best = [(0.0, 0)]
-        for end in range(1, len(letters) + 1):
-            starts = range(max(0, end - MAX_WORD_LENGTH), end)
-            best.append(min((best[start][0] + self.cost(letters[start:end]), start) for start in starts))
-        words, end = [], len(letters)
-        while end:
-            words.append(letters[best[end][1] : end])
-            end = best[end][1]
-        return words[::-1]
-
-    def cost(self, word: str) -> float:
-        """Minus the log probability. An unknown word is ten times less likely for each of its letters."""
-        return self.costs[word] if word in self.costs else self.log_total + len(word) * math.log(10)
-
-
 class UrlModel(NamedTuple):
     """Log-odds of blocking: the prior, and one term for each of a fixed number of hashed tokens."""
 
-    segmenter: Segmenter
+    vocabulary: Vocabulary
     prior: float
     weights: np.ndarray
 
@@ -84,46 +69,43 @@ def path_of(url: Column) -> Column:
     return F.regexp_extract(url, "://[^/?#]*([^?#]*)", 1)
 
 
-def learn_segmenter(prose: DataFrame, max_words: int = 200_000) -> Segmenter:
-    """Count the words of every ``text``. At most ``max_words`` common ones form the model; others cost by length.
-
-    The cut is found from how many words have each count, because a top-k would bring k rows from every task.
-    """
-    words = prose.select(F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), 0)).alias("word"))
-    counts = materialize(words.where(F.length("word") <= MAX_WORD_LENGTH).groupBy("word").count(), "word_counts")
-    as_common = F.sum(F.count("*")).over(Window.orderBy(F.desc("count"))).alias("as_common")
-    cut = counts.groupBy("count").agg(as_common).where(F.col("as_common") > max_words).agg(F.max("count")).first()[0]
-    return Segmenter(dict(counts.where(F.col("count") > (cut or 0)).collect()))
-
-
-def label_by_words(pages: DataFrame, segmenter: Segmenter, unwanted: Sequence[str] = UNWANTED_WORDS) -> DataFrame:
-    """Examples (url, blocked) where nobody has labelled any: a URL is blocked if its host has an unwanted word.
+def label_by_content(pages: DataFrame, unwanted: Sequence[str] = UNWANTED_WORDS) -> DataFrame:
+    """Examples (url, blocked) where nobody has labelled any: a page is blocked if it shows many unwanted words.
 
-    A classifier fitted to them also learns the words that keep those words company.
+    A classifier fitted to them learns what such sites call themselves, whether or not the list has those words.
     """
-    return pages.select("url", F.arrays_overlap(_tokens(segmenter), F.lit(list(unwanted))).alias("blocked"))
+    shown = pages.select("url", F.lower(F.regexp_replace(text_or_empty("html"), "<[^<>]*+>", " ")).alias("text"))
+    # The first letters rule out most places before the words are tried one by one.
+    words = rf"(?=[{''.join(sorted({word[0] for word in unwanted}))}])\b(?:{'|'.join(unwanted)})\b"
+    mentions = F.regexp_count("text", F.lit(words))
+    enough = F.greatest(F.lit(MIN_MENTIONS), F.length("text") / MAX_CHARS_PER_MENTION)
+    return shown.select("url", (mentions >= enough).alias("blocked"))
 
 
-def fit_url_model(examples: DataFrame, segmenter: Segmenter, smoothing: float = 0.1) -> UrlModel:
+def fit_url_model(examples: DataFrame, vocabulary: Vocabulary, seeds: Sequence[str] = UNWANTED_WORDS) -> UrlModel:
     """Fit naive Bayes to all examples (url, blocked). Null labels are ignored, and unseen tokens weigh nothing.
 
-    An example counts once for each of its tokens, so that one endless URL cannot outweigh all others.
+    A host counts once, however many pages it has: each token by the share of its URLs that hold it. It
+    is blocked if half of them are, or if its name holds one of the ``seeds``. Every seed also has the
+    prior count of one blocked host, so that it blocks even if no example holds it.
     """
-    blocked = F.col("blocked").cast("boolean")
-    buckets = F.transform(_tokens(segmenter), lambda token: F.crc32(token) % _BUCKETS)
+    labelled = examples.select("url", F.col("blocked").cast("boolean")).dropna(subset="blocked")
+    buckets = F.transform("tokens", lambda token: F.crc32(token) % _BUCKETS)
     # One more bucket, which every example is in, counts the examples in the same pass.
-    tokens = examples.select(blocked, F.explode(F.array_append(F.array_distinct(buckets), _BUCKETS)).alias("bucket"))
-    counted = tokens.groupBy("bucket").agg(F.count_if(blocked), F.count_if(~blocked)).toArrow()
+    tokens = _tokenized(labelled, vocabulary).select(
+        host_of(text_or_empty("row.url")).alias("host"),
+        (F.col("row.blocked") | F.arrays_overlap("tokens", F.lit(list(seeds)))).alias("blocked"),
+        F.explode(F.array_append(F.array_distinct(buckets), _BUCKETS)).alias("bucket"),
+    )
+    tallies = F.count("*").alias("urls"), F.count_if("blocked").alias("blocked_urls")
+    per_host = materialize(tokens.groupBy("host", "bucket").agg(*tallies), "host_tokens")
+    hosts = per_host.where(F.col("bucket") == _BUCKETS)
+    hosts = hosts.selectExpr("host", "urls AS all_urls", "int(2 * blocked_urls >= urls) AS blocked")
+    shares = per_host.join(hosts, "host").groupBy("blocked", "bucket").agg(F.expr("sum(urls / all_urls)")).toArrow()
     counts = np.zeros((2, _BUCKETS + 1))
-    counts[:, counted[0].to_numpy()] = [counted[1].to_numpy(), counted[2].to_numpy()]
-
-    n_blocked, n_allowed = counts[:, _BUCKETS]
-    weights = np.zeros(_BUCKETS, np.float32)
-    if n_blocked and n_allowed:
-        seen = np.flatnonzero(counts[:, :_BUCKETS].any(axis=0))
-        smoothed = counts[:, seen] + smoothing
-        weights[seen] = np.subtract(*np.log(smoothed / smoothed.sum(axis=1, keepdims=True)))
-    return UrlModel(segmenter, math.log((n_blocked + 1) / (n_allowed + 1)), weights)
+    counts[shares[0].to_numpy(), shares[1].to_numpy()] = shares[2].to_numpy()
+    n_allowed, n_blocked = counts[:, _BUCKETS]
+    return UrlModel(vocabulary, math.log((n_blocked + 1) / (n_allowed + 1)), _weights(*counts[:, :_BUCKETS], seeds))
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[Rule], model: UrlModel) -> DataFrame:
@@ -131,14 +113,17 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], model: UrlModel) -> Data
 
     The longest fitting rule decides, and blocking wins a tie. Without a rule, a URL is blocked if the
     model finds that more likely than not. A null URL, or one without ``://``, has an empty host and
-    path, and is judged by the prior. Every row is judged on its own, where it is read. Columns with
-    the added names are replaced and all others are kept.
+    path, and is judged by the prior. Every row is judged on its own and by its whole URL, however long.
+    Columns with the added names are replaced, all others are kept, and an empty table gives no rows.
     """
     url, fitting = text_or_empty("url"), _fitting_rule(rules)
     by_model = F.when(F.col("block_probability") > 0.5, BLOCK).otherwise(ALLOW)
     return (
-        pages.withColumns({"host": host_of(url), "path": path_of(url), "tokens": _tokens(model.segmenter)})
-        .withColumns({"rule": fitting.rule, "block_probability": _block_probability(model)})
+        _tokenized(pages, model.vocabulary)
+        .select(F.col("row").withField("tokens", F.col("tokens")).alias("row"))
+        .select("row.*")
+        .withColumns({"host": host_of(url), "path": path_of(url)})
+        .withColumns({"rule": fitting.rule, "block_probability": _block_probability(model.prior, model.weights)})
         .withColumn("verdict", F.coalesce(fitting.verdict, by_model))
     )
 
@@ -155,27 +140,59 @@ def _fitting_rule(rules: Sequence[Rule]) -> Column:
     return F.coalesce(*candidates, F.lit(None).cast("struct<rule:string,verdict:string>"))
 
 
-def _tokens(segmenter: Segmenter) -> Column:
-    """The words of the host, then those of the path, which are told apart by a leading slash."""
+def _weights(allowed: np.ndarray, blocked: np.ndarray, seeds: Sequence[str]) -> np.ndarray:
+    """The log ratio of each token's shares in both classes, after adding the prior counts."""
+    is_seed = np.zeros(_BUCKETS, bool)
+    is_seed[_buckets(seeds)] = True
+    seen = is_seed | (allowed + blocked > 0)
+    allowed = (allowed + np.where(is_seed, SEED_IN_ALLOWED, 1.0))[seen]
+    blocked, if_allowed = (blocked + is_seed)[seen], allowed / (allowed.sum() + ORDINARY_TOKENS)
+    if_blocked = (blocked + ORDINARY_TOKENS * if_allowed) / (blocked.sum() + ORDINARY_TOKENS)
+    weights = np.zeros(_BUCKETS, np.float32)
+    weights[seen] = np.log(if_blocked / if_allowed)
+    return weights
+
+
+def _buckets(tokens: Sequence[str]) -> list[int]:
+    return [zlib.crc32(token.encode()) % _BUCKETS for token in tokens]
+
+
+def _tokenized(pages: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Each whole ``row`` beside its ``tokens``: the words of the host, and then the marked words of the path.
+
+    A hiding word that is run together with unusual ones is marked as doubtful, and so is learnt as a token of its own.
+    """
+    segmenter = vocabulary.segmenter
 
     @F.arrow_udf("array<string>")
     def segment(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        split = lru_cache(1 << 16)(segmenter.split)
+        @lru_cache(1 << 16)
+        def words_of(run: str, rare: tuple) -> list[str]:
+            words = segmenter.split(run, dict(rare))
+            is_certain = ADDRESS_WORDS.issuperset(words)
+            return [DOUBT_MARK * (word in HIDING_WORDS and not is_certain) + word for word in words]
 
-        def words(part: pa.Scalar, mark: str) -> list[str]:
-            return [mark + word for letters in _LETTERS.findall(part.as_py().lower()) for word in split(letters)]
+        def tokens_of(letters: str, rare: list | None) -> Iterator[str]:
+            for mark, part in zip(("", PATH_MARK), letters.split(PATH_MARK)):
+                for run in part.split():
+                    held = tuple(entry for entry in rare or () if entry[0] in run)
+                    yield from (mark + word for word in words_of(run, held))
 
-        for batch in batches:
-            yield pa.array([words(host, "") + words(path, "/") for host, path in zip(*batch)], pa.list_(pa.string()))
+        for letters, rare in batches:
+            rows = zip(letters.to_pylist(), rare.to_pylist())
+            yield pa.array([list(tokens_of(*row)) for row in rows], pa.list_(pa.string()))
 
-    return segment(host_of(text_or_empty("url")), path_of(text_or_empty("url")))
+    url = text_or_empty("url")
+    runs = (F.regexp_replace(F.lower(part), r"\P{L}+", " ") for part in (host_of(url), path_of(url)))
+    names = pages.select(F.struct("*").alias("row"), "url", F.concat_ws(f" {PATH_MARK} ", *runs).alias("letters"))
+    return vocabulary.with_rare_words(names, "url").select("row", segment("letters", "rare_words").alias("tokens"))
 
 
-def _block_probability(model: UrlModel) -> Column:
+def _block_probability(prior: float, weights: np.ndarray) -> Column:
     @F.arrow_udf("double")
     def weigh(tokens: pa.Array) -> pa.Array:
-        buckets = [zlib.crc32(token.encode()) % _BUCKETS for token in tokens.flatten().to_pylist()]
+        buckets = _buckets(tokens.flatten().to_pylist())
         rows = np.repeat(np.arange(len(tokens)), tokens.value_lengths())
-        return pa.array(np.bincount(rows, model.weights[buckets], len(tokens)), pa.float64())
+        return pa.array(np.bincount(rows, weights[buckets], len(tokens)), pa.float64())
 
-    return 1 / (1 + F.exp(-model.prior - weigh("tokens")))
+    return 1 / (1 + F.exp(-prior - weigh("tokens")))

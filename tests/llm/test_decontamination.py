@@ -1,18 +1,20 @@
+import gc
 import random
 import re
+import weakref
 from unittest.mock import patch
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from promolift.llm import qgrams, queries
+from promolift.llm import decontamination, qgrams, queries
 from promolift.llm.decontamination import decontaminate, with_leaks
 from promolift.llm.qgrams import QgramIndex, Tolerance
 from tests.llm.corpus import SAMPLE, corpus_table, document_rows, odd_rows, prose, sample_rows, with_clashes
 from tests.support import assert_rows, plan_of
 
-TINY = Tolerance(window=12, step=3, error_rate=0.2, q=3, min_chars=6)
+TINY = Tolerance(window=12, step=3, error_rate=0.2, q=4, min_bytes=6)
 ITEMS = [(1, prose(1, 40)), (2, prose(2, 60)), (3, prose(3, 9)), (4, "the end"), (5, None), (6, "")]
 
 
@@ -34,8 +36,8 @@ def leak_by_full_alignment(item, text, tolerance):
     width = min(len(item), tolerance.window)
     starts = {*range(0, len(item) - width, tolerance.step), len(item) - width}
     distances = [fewest_edits(item[start : start + width], folded(text)) for start in starts]
-    close = [edits for edits in distances if edits <= tolerance.budget(width)]
-    return (min(close), len(close) / len(starts)) if close and len(item) >= tolerance.min_chars else None
+    close = [edits for edits in distances if edits <= width * tolerance.error_rate]
+    return (min(close), len(close) / len(starts), len(item) < tolerance.min_bytes) if close and item else None
 
 
 @settings(max_examples=120, deadline=None)
@@ -52,7 +54,7 @@ def test_the_filter_and_the_band_lose_nothing_against_full_alignment(items, text
     for text, leaks in zip(texts, found, strict=True):
         expected = {number: leak_by_full_alignment(item, text, TINY) for number, item in enumerate(items)}
         assert {leak[0]: leak[3:] for leak in leaks} == {number: leak for number, leak in expected.items() if leak}
-        assert all(0 <= start < end <= len(text) for _, start, end, _, _ in leaks)
+        assert all(0 <= start < end <= len(text) for _, start, end, *_ in leaks)
 
 
 @pytest.mark.parametrize("replacement", ["", "z", "{}z"])
@@ -89,6 +91,37 @@ def test_planted_passages_are_found_and_clean_documents_stay(spark, block_chars)
     assert_rows(decontaminate(documents, benchmark, block_chars=block_chars), with_clashes(corpus_table(spark, clean)))
 
 
+def test_short_items_are_reported_apart_and_keep_their_whole_edit_budget(spark):
+    items = [(1, "What is 17 times 23?"), (2, "中国的首都是哪个城市？"), (3, "abcdefghijklmnopqrst")]
+    texts = ["So: what is 17 times 23?", "请问中国的首都是哪个城市", "zz abcdefXhijklmXopqrst zz", "what is 18 times 24"]
+    documents, benchmark = corpus_table(spark, document_rows(texts)), corpus_table(spark, items, "benchmark")
+    found = with_leaks(documents, benchmark).select("doc_id", "leaks.item_id", "short_leaks.item_id")
+    assert_rows(found, [(0, [], [1]), (1, [2], []), (2, [3], []), (3, [], [])])
+    assert_rows(decontaminate(documents, benchmark).select("doc_id"), [(0,), (3,)])
+    assert_rows(decontaminate(documents, benchmark, Tolerance(min_bytes=1)).select("doc_id"), [(3,)])
+
+
+@pytest.mark.parametrize("most_broadcast", [0, 100])
+def test_many_blocks_write_no_text_and_hold_one_index_at_a_time(spark, most_broadcast):
+    documents = with_clashes(corpus_table(spark, document_rows([text for _, text in ITEMS] * 2)))
+    indexes, alive = weakref.WeakSet(), []
+
+    def counted_index(*arguments):
+        gc.collect()
+        indexes.add(index := QgramIndex(*arguments))
+        alive.append(len(indexes))
+        return index
+
+    with (
+        patch.multiple(decontamination, QgramIndex=counted_index, MAX_BROADCAST_ROWS=most_broadcast),
+        patch.object(decontamination, "materialize", wraps=decontamination.materialize) as materialize,
+    ):
+        kept = decontaminate(documents, corpus_table(spark, ITEMS, "benchmark"), block_chars=60)
+    assert len(alive) > 2 and set(alive) == {1}
+    assert all("string" not in call.args[0].schema.simpleString() for call in materialize.call_args_list)
+    assert_rows(kept, documents.where("doc_id % 6 > 2"))
+
+
 def test_empty_tables_and_items_without_an_id(spark):
     documents = corpus_table(spark, document_rows([prose(1, 40), None]))
     assert decontaminate(documents, corpus_table(spark, [], "benchmark")).count() == 2

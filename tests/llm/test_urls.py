@@ -2,6 +2,9 @@
 
 import itertools
 import math
+import random
+import re
+from collections import Counter, defaultdict
 
 import pytest
 from hypothesis import given
@@ -9,10 +12,13 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from promolift.llm import queries, urls
-from promolift.llm.urls import ALLOW, BLOCK, Rule, Segmenter
+from promolift.llm.segmentation import Segmenter, Vocabulary, learn_vocabulary
+from promolift.llm.urls import ADDRESS_WORDS, ALLOW, BLOCK, Rule
 from promolift.sources.tables import small_table
 from tests.llm.corpus import sample_rows, write_corpus
-from tests.support import assert_rows, plan_of
+from tests.support import assert_rows, data_dir, plan_of
+
+BUILT_IN = Vocabulary(Segmenter({}, ADDRESS_WORDS))
 
 
 @given(st.text("abc", min_size=1, max_size=9))
@@ -27,21 +33,77 @@ def test_viterbi_finds_the_most_probable_split(letters):
 
 def test_words_from_prose_keep_an_innocent_name_from_being_misread(spark):
     prose = small_table(spark, [("Roads, old roads and maps.",), (None,), ("",)], "text string")
-    segmenter = urls.learn_segmenter(prose)
+    segmenter = learn_vocabulary(prose, ADDRESS_WORDS).segmenter
     assert segmenter.split("oldroadsmaps") == ["old", "roads", "maps"]
     assert segmenter.split("bestcasinobonus") == ["best", "casino", "bonus"]
-    assert urls.learn_segmenter(prose, max_words=3).costs.keys() - Segmenter({}).costs.keys() == {"roads"}
 
 
-def test_naive_bayes_by_hand(spark):
-    rows = [("x://casinobonus/win", True), ("x://news/win", False), ("x://newsblog", False), ("x://blog", None)]
-    model = urls.fit_url_model(small_table(spark, rows, "url string, blocked boolean"), Segmenter({}), smoothing=1.0)
-    judged = urls.judge_urls(small_table(spark, [("x://bonusbonus.wiki/win",)], "url string"), [], model).first()
-    # Five known tokens, of which the blocked example has three and the others four. "wiki" is unseen.
-    odds = (2 / 3) * ((2 / 8) / (1 / 9)) ** 2 * ((2 / 8) / (2 / 9))
-    assert judged.tokens == ["bonus", "bonus", "wiki", "/win"]
-    assert math.isclose(judged.block_probability, odds / (1 + odds), rel_tol=1e-6)
-    assert judged.verdict == BLOCK
+def test_rare_and_long_words_split_names_alike_whether_they_are_shipped_or_joined(spark):
+    long_word = "donaudampfschifffahrtsgesellschaftskapitän"
+    prose = small_table(spark, [(f"Roads, old roads and maps of the {long_word}, {long_word[:20]}.",)], "text string")
+    addresses = [f"x://old{long_word}maps.org/roadsandthe-maps", "x://" + "oldmaps" * 3_000, "x://qqq", "", None]
+    pages = small_table(spark, zip(addresses * 2), "url string")
+
+    def judged(vocabulary):
+        return urls.judge_urls(pages, [], urls.fit_url_model(pages.withColumn("blocked", F.lit(False)), vocabulary))
+
+    shipped, joined = (learn_vocabulary(prose, ADDRESS_WORDS, most) for most in (100, 3))
+    assert shipped.rare is None and joined.segmenter.costs.keys() - ADDRESS_WORDS == {"roads"}
+    expected = judged(shipped).collect()
+    assert expected[0].tokens == ["old", long_word, "maps", "org", "/roads", "/and", "/the", "/maps"]
+    assert_rows(judged(joined), expected)
+
+
+def test_probabilities_equal_those_of_plain_naive_bayes_over_hosts(spark):
+    draw, words = random.Random(6), ["news", "blog", "bonus", "win", "shop", "casino"]
+    hosts = ["-".join(draw.choices(words, k=2)) for _ in range(12)]
+    labels = draw.choices([True, False, False, None], k=90)
+    rows = [(f"x://{draw.choice(hosts)}/{draw.choice(words)}", label) for label in labels]
+    per_host, counts, n_hosts = defaultdict(list), {True: Counter(casino=1, poker=1), False: Counter()}, Counter()
+
+    def tokens(url):
+        return re.findall("/?[a-z]+", url.removeprefix("x://"))
+
+    for url, blocked in rows:
+        per_host[url.split("/")[2]] += [(url, blocked)] * (blocked is not None)
+    for host, own in per_host.items():
+        blocked = "casino" in host or 2 * sum(label for _, label in own) >= len(own)
+        n_hosts[blocked] += 1
+        for url, _ in own:
+            counts[blocked].update(dict.fromkeys(tokens(url), 1 / len(own)))
+    known = counts[True].keys() | counts[False].keys()
+    counts[False].update({token: 0.001 if token in ("casino", "poker") else 1 for token in known})
+
+    def probability(url):
+        odds = (n_hosts[True] + 1) / (n_hosts[False] + 1)
+        for token in filter(known.__contains__, tokens(url)):
+            if_allowed = counts[False][token] / (counts[False].total() + 200)
+            odds *= (counts[True][token] + 200 * if_allowed) / (counts[True].total() + 200) / if_allowed
+        return odds / (1 + odds)
+
+    examples = small_table(spark, [*rows, ("x://poker-wiki/win", None)], "url string, blocked boolean")
+    for row in urls.judge_urls(examples, [], urls.fit_url_model(examples, BUILT_IN, ["casino", "poker"])).collect():
+        assert row.tokens == tokens(row.url) and math.isclose(row.block_probability, probability(row.url), rel_tol=1e-5)
+        assert (row.verdict == BLOCK) == (probability(row.url) > 0.5)
+
+
+def test_unlisted_names_are_learnt_from_page_contents_and_recognised_in_held_out_hosts(spark, tmp_path):
+    draw, shared = random.Random(7), "city royal daily golden grand star".split()
+    names = {True: "lucky spin vegas chips wager stakes dice".split(), False: "garden recipe library hiking".split()}
+    bodies = {True: "Play poker and roulette for the jackpot.", False: "Our club met, far from any casino."}
+    pages, truth = [], {}
+    for number in range(900):
+        shady, is_held_out = draw.random() < 0.2, number % 3 == 0
+        words = draw.choices(3 * names[shady] + shared + names[not shady][:1], k=2)
+        html = None if is_held_out else f'<title>{" ".join(words)}</title><p class="ads ads ads">{bodies[shady]}</p>'
+        pages.append((number, f"https://{''.join(words)}{number}.example.org/", html))
+        truth |= {number: shady} if is_held_out else {}
+    table = queries.read_corpus_table(spark, write_corpus(spark, tmp_path, pages=pages), "pages")
+    known = table.dropna()
+    model = urls.fit_url_model(urls.label_by_content(known), learn_vocabulary(known.selectExpr("html AS text")))
+    judged = urls.judge_urls(table.where("html IS NULL"), [], model).collect()
+    outcomes = Counter((truth[row.page_id], row.verdict == BLOCK) for row in judged)
+    assert outcomes[True, True] > 9 * max(outcomes[True, False], outcomes[False, True]), outcomes
 
 
 def test_hosts_paths_rules_and_verdicts(spark, tmp_path):
@@ -66,15 +128,25 @@ def test_hosts_paths_rules_and_verdicts(spark, tmp_path):
     assert "Exchange" not in plan_of(judged)
     rows = judged.collect()
     assert_rows([row[1:5] for row in rows if row.page_id is None], list(cases.values()) * 2)
-    by_model = [row for row in rows if row.page_id is not None and row.rule is None]
-    assert all((row.verdict == BLOCK) == any(word in row.host for word in urls.UNWANTED_WORDS) for row in by_model)
+
+
+@pytest.mark.parametrize("n_pages", [0, 10_000])
+def test_unwanted_words_block_unseen_hosts_unless_they_only_hide_in_another_word(spark, n_pages):
+    pages = queries.read_corpus_table(spark, data_dir("sf0.1"), "pages").limit(n_pages)
+    vocabulary = learn_vocabulary(pages.selectExpr("html AS text"), ADDRESS_WORDS)
+    blocked = "porn malware phishing viagra poker bestcasinobonus cheappills ads".split()
+    allowed = "threads specialist alphabets farm freenews".split()
+    verdicts = dict.fromkeys(blocked, BLOCK) | dict.fromkeys(allowed, ALLOW)
+    unseen = small_table(spark, [(f"x://{name}.example.org/en/", name) for name in verdicts], "url string, name string")
+    judged = urls.judge_urls(unseen, [], urls.fit_url_model(urls.label_by_content(pages), vocabulary))
+    assert dict(judged.select("name", "verdict").collect()) == verdicts
 
 
 def test_blocking_wins_a_tie_and_clashing_columns_are_replaced(spark):
     pages = small_table(spark, [("x://a.org/b/", False)], "url string, blocked boolean")
     pages = pages.withColumns({name: F.lit(0) for name in ("host", "tokens", "verdict", "bucket")})
     rules = [Rule(ALLOW, "a.org", "/"), Rule(BLOCK, "org", "/b/")]
-    judged = urls.judge_urls(pages, rules, urls.fit_url_model(pages, Segmenter({})))
+    judged = urls.judge_urls(pages, rules, urls.fit_url_model(pages, BUILT_IN))
     assert_rows(judged.select("host", "rule", "verdict", "bucket"), [("a.org", "org/b/", BLOCK, 0)])
 
 
