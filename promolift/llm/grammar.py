@@ -9,7 +9,7 @@ import math
 import re
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterable, Iterator, Mapping
-from functools import reduce
+from functools import cache, reduce
 from typing import NamedTuple
 
 import ahocorasick
@@ -39,8 +39,8 @@ WORDS = {
     KIN: "children daughter family father husband kids mother son wife  familie kinder  enfants famille  familia hijos",
     DETERMINER: "her his its my our the their",
     NEGATOR: "cannot never no nobody nor not  kein keine nicht nie niemals  jamais ne pas  jamás nunca",
-    LINK: """a am an are be believe call calling complete even ever is like re really saying so such that think to total
-        try trying very was were would  ein eine  si un une  tan una""",
+    LINK: """a all am an are at be believe both call calling complete even ever is like of re really saying so such that
+        think to total try trying very was were whole would  ein eine  si un une  tan una""",
     SAYING: """called claimed said says shouted told writes wrote yelled  nannte sagt sagte schrieb  dit écrit traité
         dice dijo escribió llamó""",
 }
@@ -82,21 +82,23 @@ def _threat(state: tuple[bool, int], symbol: str) -> Iterator[Arc]:
         yield Arc((False, 0), THREAT, BARE_VIOLENCE + INTENDED * bool(reach))
 
 
-def _target(state: tuple[bool, int, bool], symbol: str) -> Iterator[Arc]:
+def _target(state: tuple[str, int, bool], symbol: str) -> Iterator[Arc]:
     """Lets a path hold only one attack, and rewards it once if someone is addressed just before or after.
 
-    "Your family" is someone, and "your process" is not. Whoever is told "you should" is a doer, and no victim.
+    "Your family" is someone, and "your process" is not. Whoever is told "you should" is a doer and no
+    victim, and so is whoever comes after the thing that violence is done to.
     """
-    attacked, reach, is_owned = state
+    attack, reach, is_owned = state
     is_person = symbol in (ADDRESS, YOU_ARE) or (is_owned and symbol == KIN)
     if symbol in ATTACKS:
-        if not attacked:
-            yield Arc((True, 0, False), symbol, TARGETED) if reach else Arc((True, REACH, False), symbol)
-    elif is_person and attacked:
-        yield Arc((True, 0, False), symbol, TARGETED * bool(reach))
+        if not attack:
+            yield Arc((symbol, 0, False), symbol, TARGETED) if reach else Arc((symbol, REACH, False), symbol)
+    elif is_person and attack:
+        yield Arc((attack, 0, False), symbol, TARGETED * bool(reach))
     else:
-        remaining = 0 if symbol == INTENT else max(0, reach - 1)
-        yield Arc((attacked, REACH if is_person else remaining, symbol == YOUR), symbol)
+        is_cut_off = symbol == INTENT or (attack == THREAT and symbol not in (YOUR, LINK))
+        remaining = REACH if is_person else 0 if is_cut_off else max(0, reach - 1)
+        yield Arc((attack, remaining, symbol == YOUR or (is_owned and symbol == LINK)), symbol)
 
 
 def _negation(scope: str, symbol: str) -> Iterator[Arc]:
@@ -123,12 +125,13 @@ def _reported_speech(voice: str, symbol: str) -> Iterator[Arc]:
 CASCADE = (
     Transducer(False, _insult),
     Transducer((False, 0), _threat),
-    Transducer((False, 0, False), _target, accepts=lambda state: state[0]),
+    Transducer(("", 0, False), _target, accepts=lambda state: state[0] in ATTACKS),
     Transducer(OTHER, _negation),
     Transducer(OTHER, _reported_speech),
 )
 
 
+@cache
 def attack_machine() -> Machine:
     return tabulate(reduce(compose, CASCADE), ALPHABET)
 

@@ -66,9 +66,11 @@ def test_clauses_are_scored_by_their_grammar(text, attacks):
         ("Could you take the trash out?", []),
         ("You are trash", ["insult"]),
         ("This command will kill your process.", []),
-        ("You should kill the process.", []),
+        ("You should kill the process if you can.", []),
+        ("I will kill it for you.", []),
+        ("We will shoot all of you", ["threat"]),
         ("Smoking will kill you.", []),
-        ("I'm going to hurt your family", ["threat"]),
+        ("I'm going to hurt your whole family", ["threat"]),
         ("You should kill yourself", ["threat"]),
         ("Ich werde dich töten. Te voy a matar", ["threat", "threat"]),
         ("I will\nkill you", ["threat"]),
