@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from promolift.functions.clock import HOURS_PER_DAY, day_of
 from promolift.functions.numeric import TOLERANCE
 from promolift.operators.attribution import hourly_spend
-from promolift.operators.events import offer_events
+from promolift.operators.events import offer_events, purchases
 from promolift.operators.influence import offer_durations
 from promolift.operators.outliers import UPPER_PERCENTILE
 from promolift.operators.pairing import pair_with_each
@@ -43,7 +43,7 @@ def offer_incrementality(
     controls = received.groupBy("send_day").agg((population - F.count_distinct("person")).alias("controls"))
     sendings = received.where("duration IS NOT NULL").groupBy(_SENDING).agg(F.count("*").alias("recipients"))
     hours = hourly_spend(transcript).join(members, "person", "left_semi")
-    spends = _capped_spends(hours, sendings.select(_PERIOD).distinct(), population, cap_at)
+    spends = _capped_spends(hours, _by_day(sendings.select(_PERIOD).distinct(), transcript), population, cap_at)
     of_recipients = _moments(spends.join(received, ["person", *_PERIOD]), _SENDING, "recipients")
     of_controls = _moments(spends.join(received, ["person", "send_day"], "left_anti"), _PERIOD, "controls")
 
@@ -61,10 +61,20 @@ def offer_incrementality(
     )
 
 
+def _by_day(periods: DataFrame, transcript: DataFrame) -> DataFrame:
+    """Each period once for every ``day`` with purchases that it reaches."""
+    days = purchases(transcript).select(day_of(F.col("time")).alias("day")).distinct()
+    listed = pair_with_each(days, periods).where(_is_inside(F.col("day") * HOURS_PER_DAY))
+    return broadcast_if_small(materialize(listed, "period-days"))
+
+
+def _is_inside(hour: Column) -> Column:
+    return (hour - F.col("send_day") * HOURS_PER_DAY).between(0, F.col("duration") * HOURS_PER_DAY + TOLERANCE)
+
+
 def _capped_spends(hours: DataFrame, periods: DataFrame, population: Column, cap_at: float) -> DataFrame:
-    """What each member spent in each period in which they bought. Periods number at most days times durations."""
-    since_start = F.col("hour") - F.col("send_day") * HOURS_PER_DAY
-    inside = pair_with_each(hours, periods).where(since_start.between(0, F.col("duration") * HOURS_PER_DAY + TOLERANCE))
+    """What each member spent in each period in which they bought."""
+    inside = hours.withColumn("day", day_of(F.col("hour"))).join(periods, "day").where(_is_inside(F.col("hour")))
     spends = materialize(inside.groupBy("person", *_PERIOD).agg(F.sum("spend").cast("double").alias("spend")), "spends")
     zeros = spends.groupBy(_PERIOD).agg(F.lit(0.0).alias("spend"), (population - F.count("*")).alias("count"))
     counts = materialize(spends.groupBy(*_PERIOD, "spend").count().unionByName(zeros), "spend-counts")
