@@ -10,7 +10,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from promolift.boosting.growth import Bins, Fit, Outline
+from promolift.boosting.growth import Bins, Fit, Outline, sampled_rows
 
 PRECISION = 2.0**-24
 
@@ -56,19 +56,6 @@ def pack_block(examples: pa.Table, features: Sequence[str], bins: Bins) -> pa.Ta
     return pa.table({"block": examples["block"][:1], "rows": [rows.tobytes()], "codes": [codes.tobytes()]})
 
 
-def sampled_rows(fits: Sequence[Fit], lots: np.ndarray, round_no: int) -> np.ndarray:
-    """By fit and row, whether this round's tree learns from it. Seed, round and the row's key decide."""
-
-    def draw(seed: int) -> np.ndarray:
-        # The constants are those of the SplitMix64 generator.
-        mixed = lots + np.uint64(((seed << 32) + round_no) * 0x9E3779B97F4A7C15 % 2**64)
-        mixed = (mixed ^ mixed >> 30) * np.uint64(0xBF58476D1CE4E5B9)
-        return ((mixed ^ mixed >> 27) * np.uint64(0x94D049BB133111EB) >> 11) / 2.0**53
-
-    draws = {seed: draw(seed) for seed in {fit.settings.seed for fit in fits}}
-    return np.array([draws[settings.seed] < settings.row_sampling for settings, _ in fits])
-
-
 class Cell:
     """A stored cell, opened for work. It follows its rows down the trees of one round after another."""
 

@@ -1,7 +1,7 @@
 """Fitted trees: their table of nodes, and their predictions as Spark columns."""
 
 import math
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -35,13 +35,15 @@ class Ensemble:
 
     The margin is the estimate itself or, if the model is ``logistic``, the log-odds. ``nodes`` is
     sorted by tree and node, which both count from 1. Node n sends values below its threshold to
-    2n and others to 2n + 1. Null and NaN go to 2n if it is ``missing_left``.
+    2n and others to 2n + 1. Null and NaN go to 2n if it is ``missing_left``. With a ``scaling``, a
+    mean and a deviation for each feature, thresholds apply to standardised values.
     """
 
     features: tuple[str, ...]
     logistic: bool
     base_margin: float
     nodes: np.ndarray
+    scaling: Sequence[Sequence[float]] | None = None
 
     def margin(self) -> Column:
         return self.per_row(lambda values: self._steps(values).sum(axis=0, keepdims=True), len(self.roots))[0]
@@ -69,16 +71,16 @@ class Ensemble:
 
     def description(self) -> dict:
         """What ``from_table`` needs besides the nodes."""
-        return {"features": list(self.features), "logistic": self.logistic, "base_margin": self.base_margin}
+        return {name: getattr(self, name) for name in ("features", "logistic", "base_margin", "scaling")}
 
     @classmethod
-    def from_table(cls, table: DataFrame, features: list[str], logistic: bool, base_margin: float) -> "Ensemble":
+    def from_table(cls, table: DataFrame, features: list[str], **others) -> "Ensemble":
         numbered = table.withColumn("feature", F.array_position(F.lit(features), F.col("feature")) - 1)
         columns = numbered.fillna({"feature": LEAF, "missing_left": True}).fillna(0.0).toArrow()
         nodes = np.zeros(len(columns), NODE)
         for name in NODE.names:
             nodes[name] = columns[name].to_numpy()
-        return cls(tuple(features), logistic, base_margin, np.sort(nodes, order=["tree", "node"]))
+        return cls(tuple(features), nodes=np.sort(nodes, order=["tree", "node"]), **others)
 
     def per_row(
         self, compute: Callable[[np.ndarray], np.ndarray], entries: int, unknown: Collection[str] = ()
@@ -136,7 +138,8 @@ class Ensemble:
         """By node and row, whether the node's parent would send the row there. ``unknown`` features go both ways."""
         feature, is_left = self.nodes["feature"][self.parents], self.nodes["node"] % 2 == 0
         is_open = np.array([name in unknown for name in self.features])[feature] | (self.nodes["node"] == 1)
-        return (self._goes_left(self.parents[:, None], values[feature]) == is_left[:, None]) | is_open[:, None]
+        goes_left = self._goes_left(self.parents[:, None], self._scaled(values)[feature])
+        return (goes_left == is_left[:, None]) | is_open[:, None]
 
     @cached_property
     def _routes(self) -> tuple[np.ndarray, ...]:
@@ -147,6 +150,12 @@ class Ensemble:
         threshold = np.where(is_split, self.nodes["threshold"], -np.inf)
         return feature, threshold, self.nodes["missing_left"] & is_split, right
 
+    def _scaled(self, values: np.ndarray) -> np.ndarray:
+        if self.scaling is None:
+            return values
+        mean, deviation = np.transpose(self.scaling)[:, :, None]
+        return (values - mean) / deviation
+
     def _goes_left(self, places: np.ndarray, values: np.ndarray) -> np.ndarray:
         _, threshold, missing_left, _ = self._routes
         is_below, is_missing = values < threshold.take(places), np.isnan(values)
@@ -155,7 +164,7 @@ class Ensemble:
     def _steps(self, values: np.ndarray) -> np.ndarray:
         """By tree and row, what the leaf that is reached adds."""
         feature, _, _, right = self._routes
-        count = values.shape[1]
+        values, count = self._scaled(values), values.shape[1]
         places = self.roots[:, None]
         for _ in range(self.paths.shape[1]):
             tested = values.take(feature.take(places) * count + np.arange(count))

@@ -16,6 +16,8 @@ GROWING_NODE = np.dtype([*NODE.descr, ("fit", np.int32), ("last_bin", np.uint8),
 
 # A gain below this share of the node's own score comes from rounding.
 _NOISE = 1e-12
+# The constants of the SplitMix64 generator.
+_STEP, _MIXERS = 0x9E3779B97F4A7C15, (0xBF58476D1CE4E5B9, 0x94D049BB133111EB)
 
 
 @dataclass(frozen=True)
@@ -25,7 +27,8 @@ class Boosting:
     With G and H the sums of gradients and Hessians over a node's sampled rows, the node scores
     G^2 / (H + ``penalty``), and as a leaf it adds -``learning_rate`` * G / (H + ``penalty``). A split
     must raise the score by ``gamma``, and leave each child an H of ``min_child_weight``. Each tree
-    samples its rows and its features once. Thresholds lie between ``bins`` quantiles of a feature.
+    samples its rows and its features once, and each node samples those features again by
+    ``split_sampling``. Thresholds lie between ``bins`` quantiles of a feature.
     """
 
     rounds: int = 100
@@ -38,11 +41,13 @@ class Boosting:
     seed: int = 0
     penalty: float = 1.0
     bins: int = 128
+    split_sampling: float = 1.0
 
     def __post_init__(self):
         if self.rounds < 1 or not 1 <= self.max_depth <= 16 or not 2 <= self.bins <= MAX_BINS:
             raise ValueError(f"Expected at least one round, a depth from 1 to 16 and from 2 to {MAX_BINS} bins")
-        if not (0 < self.row_sampling <= 1 and 0 < self.feature_sampling <= 1 and self.penalty > 0):
+        rates = self.row_sampling, self.feature_sampling, self.split_sampling
+        if min(*rates, self.penalty) <= 0 or max(rates) > 1:
             raise ValueError("Expected sampling rates above 0 and up to 1, and a positive penalty")
 
 
@@ -95,7 +100,8 @@ class Saplings:
         self._bins, self._round_no = bins, round_no
         self._rate, self._penalty, self._gamma = each("learning_rate"), each("penalty"), each("gamma")
         self._max_depth, self._least = each("max_depth"), np.maximum(each("min_child_weight"), np.finfo(float).tiny)
-        self._offered = sampled_features(fits, len(bins.edges), round_no)[:, bins.feature]
+        self._features, self._split_sampling = sampled_features(fits, len(bins.edges), round_no), each("split_sampling")
+        self._streams = _streams(fits, round_no)
         self._parent_sums = None
         roots = np.arange(len(fits))
         self.outline = Outline(self._leaves(roots, 1, 0, np.zeros((2, len(fits)))), 0, roots)
@@ -116,7 +122,7 @@ class Saplings:
         is_heavy = nodes["hessian"][places] >= 2 * self._least[nodes["fit"][places]]
         places, sums = places[is_heavy], sums[:, is_heavy]
 
-        chosen, column, missing_left, gain = self._best_splits(sums, nodes["fit"][places])
+        chosen, column, missing_left, gain = self._best_splits(sums, nodes["fit"][places], nodes["node"][places])
         places, feature = places[chosen], self._bins.feature[column]
         fit, first_column = nodes["fit"][places], self._bins.starts[feature]
         left = sums[:, chosen, column] - sums[:, chosen, first_column] * ~missing_left
@@ -140,16 +146,16 @@ class Saplings:
         self._parent_sums = sums[:, chosen[goes_on]]
         self.outline = Outline(nodes, depth + 1, (split["left"] + halves[1].argmin(axis=1))[goes_on])
 
-    def _best_splits(self, sums: np.ndarray, fit: np.ndarray) -> tuple[np.ndarray, ...]:
+    def _best_splits(self, sums: np.ndarray, fit: np.ndarray, numbers: np.ndarray) -> tuple[np.ndarray, ...]:
         """The nodes worth splitting, with the last bin to go left, the side for gaps and the gain of each.
 
         Of equal splits the one that sends gaps left wins, and then the first feature and the lowest threshold.
         """
-        totals = sums[..., -1:]
-        scores = self._scores(sums, totals, fit)
+        totals, offered = sums[..., -1:], self._offered(fit, numbers)[:, self._bins.feature]
+        scores = self._scores(sums, totals, fit, offered)
         gaps = sums[..., self._bins.starts]
         if gaps.any():
-            scores = np.hstack([scores, self._scores(sums - gaps[..., self._bins.feature], totals, fit)])
+            scores = np.hstack([scores, self._scores(sums - gaps[..., self._bins.feature], totals, fit, offered)])
         best = scores.argmax(axis=1)
         own = totals[0, :, 0] ** 2 / (totals[1, :, 0] + self._penalty[fit])
         gain = scores[np.arange(len(fit)), best] - own
@@ -157,12 +163,21 @@ class Saplings:
         side, column = np.divmod(best[chosen], sums.shape[-1])
         return chosen, column, side == 0, gain[chosen]
 
-    def _scores(self, left: np.ndarray, totals: np.ndarray, fit: np.ndarray) -> np.ndarray:
+    def _offered(self, fit: np.ndarray, numbers: np.ndarray) -> np.ndarray:
+        """By node and feature, whether the node may split on it."""
+        offered, count = self._features[fit], len(self._bins.edges)
+        if (self._split_sampling == 1).all():
+            return offered
+        draws = _uniform((numbers[:, None] * count + np.arange(count)).astype(np.uint64) + self._streams[fit, None])
+        ranks = np.where(offered, draws, 1).argsort(axis=1).argsort(axis=1)
+        return ranks < _share(self._split_sampling[fit], offered.sum(axis=1))[:, None]
+
+    def _scores(self, left: np.ndarray, totals: np.ndarray, fit: np.ndarray, offered: np.ndarray) -> np.ndarray:
         """The children's summed scores for every split, or 0 where it is not allowed."""
         right, penalty = totals - left, self._penalty[fit, None]
         scores = np.square(left[0]) / (left[1] + penalty)
         scores += np.square(right[0]) / (right[1] + penalty)
-        scores *= (np.minimum(left[1], right[1]) >= self._least[fit, None]) & self._offered[fit]
+        scores *= (np.minimum(left[1], right[1]) >= self._least[fit, None]) & offered
         return scores
 
     def _leaves(self, fit: np.ndarray, numbers: np.ndarray | int, first_place: int, sums: np.ndarray) -> np.ndarray:
@@ -179,4 +194,24 @@ def sampled_features(fits: Sequence[Fit], count: int, round_no: int) -> np.ndarr
     """By fit and feature, whether this round's tree may split on it."""
     seeds = {fit.settings.seed for fit in fits}
     ranks = {seed: np.random.default_rng([seed % 2**64, round_no]).permutation(count) for seed in seeds}
-    return np.array([ranks[each.seed] < max(1, int(each.feature_sampling * count + 1e-9)) for each, _ in fits])
+    return np.array([ranks[settings.seed] < _share(settings.feature_sampling, count) for settings, _ in fits])
+
+
+def sampled_rows(fits: Sequence[Fit], lots: np.ndarray, round_no: int) -> np.ndarray:
+    """By fit and row, whether this round's tree learns from it. Seed, round and the hash of the row's key decide."""
+    streams, stream_of = np.unique(_streams(fits, round_no), return_inverse=True)
+    return _uniform(lots + streams[:, None])[stream_of] < [[settings.row_sampling] for settings, _ in fits]
+
+
+def _share(rate: np.ndarray | float, count: np.ndarray | int) -> np.ndarray:
+    return np.maximum(1, np.floor(rate * count + 1e-9))
+
+
+def _streams(fits: Sequence[Fit], round_no: int) -> np.ndarray:
+    return np.array([((settings.seed << 32) + round_no) * _STEP % 2**64 for settings, _ in fits], np.uint64)
+
+
+def _uniform(keys: np.ndarray) -> np.ndarray:
+    """A number in [0, 1) for each 64-bit key."""
+    mixed = (keys ^ keys >> 30) * np.uint64(_MIXERS[0])
+    return ((mixed ^ mixed >> 27) * np.uint64(_MIXERS[1]) >> 11) / 2.0**53

@@ -3,20 +3,21 @@
 import math
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import ClassVar
 
-from pyspark.ml import Pipeline, PipelineModel
+import numpy as np
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import StandardScaler, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from promolift.boosting.ensemble import Ensemble
 from promolift.boosting.growth import Boosting, Fit
 from promolift.boosting.training import Execution, Training, boost
+from promolift.functions.numeric import is_finite
 from promolift.models.task import SUCCESS, NoTrainingRowsError, Task
 from promolift.operators.training_table import SEED
 from promolift.schemas import FEATURES
@@ -50,15 +51,6 @@ def laid_out(rows: DataFrame, key: Sequence[str], *columns: Column | str) -> tup
     return checkpoint(rows.repartition(tasks, *key).sortWithinPartitions(*key).select(*columns)), count
 
 
-def _vectors(rows: DataFrame, task: Task) -> DataFrame:
-    return assembler(task.features).transform(rows).withColumn("label", F.col(task.label).cast("double"))
-
-
-def examples(rows: DataFrame, task: Task) -> tuple[DataFrame, int]:
-    """The rows laid out as ``features`` and ``label``, and their number."""
-    return laid_out(_vectors(rows, task), task.key, "features", "label")
-
-
 class Learner(ABC):
     """Settings from which a model can be fitted."""
 
@@ -67,23 +59,6 @@ class Learner(ABC):
         """A model that applies to any table with the task's feature columns."""
 
 
-class PipelineLearner(Learner):
-    """A learner made of MLlib stages."""
-
-    @abstractmethod
-    def stages(self, row_count: int) -> list:
-        """The pipeline stages that learn from so many ``examples``."""
-
-    def training_set(self, rows: DataFrame, task: Task) -> tuple[DataFrame, int]:
-        return examples(rows, task)
-
-    def fit(self, rows: DataFrame, task: Task = SUCCESS) -> PipelineModel:
-        if task.weight:
-            raise ValueError("Only boosted trees can weigh their rows")
-        training, count = self.training_set(rows, task)
-        return PipelineModel([assembler(task.features), *Pipeline(stages=self.stages(count)).fit(training).stages])
-
-
 @dataclass(frozen=True)
 class BoostedLearner(Boosting, Learner):
     """Gradient-boosted trees. They learn from rows with missing features too, and rate them."""
@@ -126,7 +101,7 @@ UNTUNED_BOOSTING = BoostedClassifier(
 
 
 @dataclass(frozen=True)
-class LogisticClassifier(PipelineLearner):
+class LogisticClassifier(Learner):
     """Minimises the summed log loss plus ``penalty`` / 2 times the squared, unscaled coefficients."""
 
     max_iterations: int = 100
@@ -134,49 +109,54 @@ class LogisticClassifier(PipelineLearner):
 
     def training_set(self, rows: DataFrame, task: Task) -> tuple[DataFrame, int]:
         """Nothing is sampled, so the rows can stay where they are."""
-        return _vectors(rows, task), _counted(rows)
+        vectors = assembler(task.features).transform(rows)
+        return vectors.withColumn("label", F.col(task.label).cast("double")), _counted(rows)
 
-    def stages(self, row_count: int) -> list:
+    def fit(self, rows: DataFrame, task: Task = SUCCESS) -> PipelineModel:
+        if task.weight:
+            raise ValueError("Only trees can weigh their rows")
+        training, count = self.training_set(rows, task)
         # MLlib averages the loss over the rows, so the penalty shrinks with their number.
-        return [
-            LogisticRegression(
-                maxIter=self.max_iterations,
-                regParam=self.penalty / row_count,
-                standardization=False,
-                probabilityCol="chances",
-            )
-        ]
+        regression = LogisticRegression(
+            maxIter=self.max_iterations, regParam=self.penalty / count, standardization=False, probabilityCol="chances"
+        )
+        return PipelineModel([assembler(task.features), regression.fit(training)])
 
 
 @dataclass(frozen=True)
-class ForestRegressor(PipelineLearner):
-    """A random forest on features standardised by the rows it is fitted to."""
+class ForestRegressor(Learner):
+    """A random forest on features standardised by the rows it is fitted to. Each node samples its features.
+
+    Its trees are so many fits of one round, and so share their passes over the rows.
+    """
 
     trees: int = 100
     max_depth: int = 6
     row_sampling: float = 0.8
     feature_sampling: float = 0.8
     seed: int = SEED
-    bins: int = Boosting.bins
-
-    def stages(self, row_count: int) -> list:
-        return [
-            StandardScaler(withMean=True, inputCol="features", outputCol="scaled"),
-            RandomForestRegressor(
-                featuresCol="scaled",
-                numTrees=self.trees,
-                maxDepth=self.max_depth,
-                maxBins=self.bins,
-                bootstrap=False,
-                subsamplingRate=self.row_sampling,
-                featureSubsetStrategy=str(float(self.feature_sampling)),
-                seed=self.seed,
-            ),
-        ]
+
+    def fit(self, rows: DataFrame, task: Task = SUCCESS) -> Ensemble:
+        scaling = _scaling(rows, task.features)
+        scaled = {name: (F.col(name) - mean) / deviation for name, (mean, deviation) in zip(task.features, scaling)}
+        sampling = {"row_sampling": self.row_sampling, "split_sampling": self.feature_sampling}
+        settings = Boosting(rounds=1, learning_rate=1 / self.trees, max_depth=self.max_depth, penalty=1e-5, **sampling)
+        fits = [Fit(replace(settings, seed=self.seed * self.trees + place)) for place in range(self.trees)]
+        trees = boost(rows.withColumns(scaled), task, fits, logistic=False).ensembles()
+        nodes = np.concatenate([tree.nodes for tree in trees])
+        nodes["tree"] = np.cumsum(nodes["node"] == 1)
+        return replace(trees[0], nodes=nodes, scaling=scaling)
+
+
+def _scaling(rows: DataFrame, features: Sequence[str]) -> list[tuple[float, float]]:
+    """The mean and deviation of each feature's finite values. A constant feature is only centred."""
+    finite = (F.when(is_finite(F.col(name)), F.col(name)) for name in features)
+    moments = rows.agg(*(F.struct(F.avg(value), F.stddev_pop(value)) for value in finite)).first()
+    return [(mean or 0.0, deviation or 1.0) for mean, deviation in moments]
 
 
 def complete_rows(table: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
-    """The rows that have all features. Only boosted trees can learn from the others, or rate them."""
+    """The rows that have all features. Only trees can learn from the others, or rate them."""
     return table.dropna(subset=list(features))
 
 

@@ -17,7 +17,7 @@ class NoTrainingRowsError(ValueError):
 class Task:
     """What to learn from a table: its ``label`` column, from ``features`` alone. ``key`` tells its rows apart.
 
-    Boosted trees also take a ``weight`` column, by which each row counts in the loss.
+    Trees also take a ``weight`` column, by which each row counts in the loss.
     """
 
     label: str

@@ -14,11 +14,16 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from promolift.boosting import pairs, shapley, sketch, training
-from promolift.boosting.cells import sampled_rows
-from promolift.boosting.growth import Boosting, Fit, sampled_features
+from promolift.boosting.growth import Boosting, Fit, sampled_features, sampled_rows
 from promolift.boosting.training import Execution, boost
 from promolift.models import classifiers
-from promolift.models.learners import BoostedClassifier, BoostedRegressor, LogisticClassifier, with_prediction
+from promolift.models.learners import (
+    BoostedClassifier,
+    BoostedRegressor,
+    ForestRegressor,
+    LogisticClassifier,
+    with_prediction,
+)
 from promolift.models.task import Task
 from promolift.models.validation import cross_predict
 from promolift.operators.training_table import with_folds
@@ -205,7 +210,7 @@ def test_infinite_features_are_split_and_rows_without_label_or_weight_ignored(sp
     task = Task("y", ["x", "z"], ["id"], "w")
     rated = with_prediction(BoostedRegressor(rounds=40).fit(rows, task), rows, "estimate")
     assert_rows(rated.selectExpr("x", "round(estimate, 3)").distinct(), [row[1:3] for row in good[:3]])
-    with pytest.raises(ValueError, match="Only boosted trees"):
+    with pytest.raises(ValueError, match="Only trees"):
         LogisticClassifier().fit(rows, task)
 
 
@@ -246,6 +251,19 @@ def test_thresholds_lie_within_a_percentile_of_each_other_and_find_a_narrow_band
     assert np.diff([0, *(1_000 * np.log(thresholds)), 50_000]).max() <= 500
     model = BoostedClassifier(rounds=10, learning_rate=0.5).fit(rows, Task("inside", ["x"], ["id"]))
     assert with_prediction(model, rows, "chance").where("inside != (chance > 0.5)").count() < 80
+    forest = ForestRegressor(trees=3).fit(rows, Task("inside", ["id"], ["x"]))
+    assert with_prediction(forest, rows, "share").where("inside != (share > 0.5)").count() < 80
+
+
+def test_a_forest_samples_features_at_each_node_and_keeps_its_scaling(spark, rows, location):
+    forest = ForestRegressor(trees=40, max_depth=4, feature_sampling=0.4).fit(rows, replace(TASK, label="amount"))
+    splits, data = pd.DataFrame(forest.nodes[~forest.is_leaf]), rows.toPandas()
+    assert splits[splits.node == 1].feature.nunique() == splits.groupby("tree").feature.nunique().max() == 4
+    assert forest.scaling[2] == pytest.approx((data.gappy.mean(), data.gappy.std(ddof=0)))
+    SavedModel(spark, location).save(forest)
+    rated = rows.select("amount", forest.margin(), SavedModel(spark, location).load().margin()).toPandas().to_numpy()
+    assert (rated[:, 1] == rated[:, 2]).all() and np.corrcoef(rated.T)[0, 1] > 0.7
+    assert rated[:, 1].mean() == pytest.approx(rated[:, 0].mean(), abs=1)
 
 
 def shapley_by_subsets(model, values):
