@@ -52,6 +52,10 @@ class Execution:
     save_every: int = 100
     rows_per_block: int = 100_000
 
+    def __post_init__(self):
+        if self.save_every < 1 or self.rows_per_block < 100:
+            raise ValueError("Expected at least one round between saves, and at least 100 rows per block")
+
 
 @dataclass(frozen=True)
 class Training:
@@ -164,12 +168,13 @@ def _objective(summary: Row, logistic: bool) -> Objective:
 def _new_cells(
     examples: DataFrame, features: Sequence[str], bins: Bins, blocks: int, teams: int, keep_trees: bool
 ) -> DataFrame:
-    def pack(block: pa.Table) -> pa.Table:
-        return pack_block(block, features, bins)
+    def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if block := list(batches):
+            yield from pack_block(pa.Table.from_batches(block), features, bins).to_batches()
 
     # Rows are dealt out in turn, so that blocks stay small even if a key is repeated very often.
     dealt = examples.repartition(blocks).withColumn("block", F.spark_partition_id())
-    packed = dealt.groupBy("block").applyInArrow(pack, "block int, rows binary, codes binary")
+    packed = dealt.mapInArrow(pack, "block int, rows binary, codes binary")
     return packed.withColumn("team", F.explode(F.sequence(F.lit(0), F.lit(teams - 1)))).select(
         (F.col("team") * blocks + F.col("block")).alias("cell"),
         "team",
