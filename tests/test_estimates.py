@@ -353,7 +353,8 @@ def test_profit_offer_allocation(result, exact, run, folder):
     )
     beside(result, choices.drop_duplicates("person"), "person")
     sent = result.dropna(subset="offer").astype({"is_draft": bool, "difficulty": int})
-    joined = sent.merge(choices.query("not extrapolated"), on=["person", "offer", "is_draft", "difficulty"])
+    choices = choices.query("not extrapolated")
+    joined = sent.merge(choices, on=["person", "offer", "is_draft", "difficulty"])
     assert len(joined) == len(sent) and (sent.profit + sent.lifetime_gain > 0).all()
     for amount in ("extra_spend", "reward_cost", "profit", "lifetime_gain"):
         assert list(joined[f"{amount}_x"]) == pytest.approx(list(joined[f"{amount}_y"]), rel=1e-3, abs=1e-2)
