@@ -1,11 +1,14 @@
 """The insults and threats here are made up for the tests."""
 
 import random
+import subprocess
+import sys
 import zlib
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import cloudpickle
 
 from promolift.llm import queries
 from promolift.llm.grammar import ABUSIVE_WORDS, ALPHABET, ATTACKS, CASCADE, AttackGrammar, Term
@@ -90,6 +93,11 @@ def test_context_decides_even_for_words_that_were_never_harmless(text, attacks):
     assert [clause.kind for clause in STRICTEST.clauses(text) if clause.probability >= THRESHOLD] == attacks
 
 
+def test_the_grammar_runs_where_the_library_is_not_installed(tmp_path):
+    script = "import pickle, sys; sys.modules['promolift'] = None; assert pickle.load(sys.stdin.buffer).clauses('fool')"
+    subprocess.run([sys.executable, "-c", script], input=cloudpickle.dumps(STRICTEST), cwd=tmp_path, check=True)
+
+
 def all_paths(transducer, symbols):
     paths = [(transducer.start, [], 0.0)]
     for symbol in symbols:
