@@ -11,13 +11,14 @@ goes on by itself instead of waiting for a job per level. Both plans grow exactl
 
 import hashlib
 import math
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import closing
 from dataclasses import asdict, dataclass, replace
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import RDD, StorageLevel
+from pyspark import RDD
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -30,7 +31,7 @@ from promolift.functions.numeric import is_finite
 from promolift.models.task import NoTrainingRowsError, Task
 from promolift.session import parallelism
 from promolift.sources.saved import SavedTable
-from promolift.sources.scratch import materialize, shared_folder
+from promolift.sources.scratch import RollingState, materialize
 
 FITS_PER_TEAM = 8
 
@@ -38,6 +39,9 @@ _CELLS = from_arrow_schema(CELL)
 _ROUNDS_PER_CHECKPOINT = 10
 _HISTOGRAMS_PER_SUM = 32
 
+# Writes cells to shared storage, and returns them as they are read from there.
+_Store = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class Execution:
@@ -121,11 +125,11 @@ def boost(
     stint = execution.save_every if progress else rounds
     for done in range(reused, rounds, stint):
         due = range(done + 1, min(done + stint, rounds) + 1)
-        grown = grow(cells, assignment, due)
         if progress:
-            cells = progress.save(grown, rounds=due[-1], signature=signature, scheme=scheme)
+            store = partial(progress.save, rounds=due[-1], signature=signature, scheme=scheme)
         else:
-            cells = materialize(grown, "boosted-cells")
+            store = partial(materialize, purpose="boosted-cells")
+        cells = grow(cells, assignment, due, store)
     return Training(cells, assignment, tuple(task.features), reused)
 
 
@@ -185,7 +189,7 @@ def _new_cells(
     )
 
 
-def _grow_in_tasks(cells: DataFrame, assignment: Assignment, rounds: range) -> DataFrame:
+def _grow_in_tasks(cells: DataFrame, assignment: Assignment, rounds: range, store: _Store) -> DataFrame:
     def grow(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for cell in (Cell(stored, assignment) for batch in batches for stored in batch.to_pylist()):
             for round_no in rounds:
@@ -195,35 +199,21 @@ def _grow_in_tasks(cells: DataFrame, assignment: Assignment, rounds: range) -> D
                 cell.add(trees.outline)
             yield pa.RecordBatch.from_pylist([cell.stored()], CELL)
 
-    return cells.repartitionById(len(assignment.teams), "cell").mapInArrow(grow, _CELLS)
-
+    return store(cells.repartitionById(len(assignment.teams), "cell").mapInArrow(grow, _CELLS))
 
-def _grow_in_passes(table: DataFrame, assignment: Assignment, rounds: range, blocks: int) -> DataFrame:
-    """Thousands of short jobs over the same state need no planning, so the cells are an RDD meanwhile.
 
-    Margins are cached from round to round. A lost executor's are redone from the last checkpoint.
-    """
+def _grow_in_passes(table: DataFrame, assignment: Assignment, rounds: range, store: _Store, blocks: int) -> DataFrame:
+    """Thousands of short jobs over the same state need no planning, so the cells are an RDD meanwhile."""
     spark = table.sparkSession
-    shared_folder(spark)
-    tasks = min(blocks * len(assignment.teams), parallelism(spark))
-    cached = [table.repartitionById(tasks, "cell").rdd.map(Row.asDict).persist(StorageLevel.MEMORY_AND_DISK)]
-    try:
+    dealt = table.repartitionById(min(blocks * len(assignment.teams), parallelism(spark)), "cell")
+    with closing(RollingState(spark, dealt.rdd.map(Row.asDict), _ROUNDS_PER_CHECKPOINT)) as cells:
         for round_no in rounds:
             teams = dict(enumerate(Saplings(fits, assignment.bins, round_no) for fits in assignment.teams))
             while growing := {team: trees.outline for team, trees in teams.items() if not trees.is_grown}:
-                for team, histograms in _summed_histograms(cached[-1], assignment, growing).items():
+                for team, histograms in _summed_histograms(cells.current, assignment, growing).items():
                     teams[team].extend(histograms)
-            if len(cached) > 1:
-                cached.pop(0).unpersist()
-            add = partial(_with_trees, assignment, {team: trees.outline for team, trees in teams.items()})
-            cached.append(cached[-1].map(add).persist(StorageLevel.MEMORY_AND_DISK))
-            if round_no % _ROUNDS_PER_CHECKPOINT == 0 or round_no == rounds[-1]:
-                cached[-1].checkpoint()
-        cached[-1].count()
-        return spark.createDataFrame(cached[-1], _CELLS)
-    finally:
-        for cells in cached:
-            cells.unpersist()
+            cells.advance(partial(_with_trees, assignment, {team: trees.outline for team, trees in teams.items()}))
+        return store(spark.createDataFrame(cells.current, _CELLS))
 
 
 def _summed_histograms(cells: RDD, assignment: Assignment, growing: Mapping[int, Outline]) -> dict[int, np.ndarray]:

@@ -20,6 +20,10 @@ class Folder:
         self.create()
         self._files.deleteOnExit(self._root)
 
+    def remove(self) -> None:
+        """Remove the folder with all that it holds. Only for one that the caller has made in this run."""
+        self._files.delete(self._root, True)
+
     def names(self, pattern: str) -> list[str]:
         """The names of the entries that match a glob pattern; none if the folder does not exist."""
         if not self._files.exists(self._root):

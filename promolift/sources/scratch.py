@@ -5,8 +5,9 @@ import shutil
 import tempfile
 import threading
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
+from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from promolift.session import CLEAN_CHECKPOINTS
@@ -57,3 +58,37 @@ def checkpoint(table: DataFrame) -> DataFrame:
     """Like ``materialize``, but keeping the partitions and the order of rows within them."""
     shared_folder(table.sparkSession)
     return table.checkpoint()
+
+
+class RollingState:
+    """The ``current`` state of a long iteration: cached at each step, and checkpointed every so many steps.
+
+    What a lost executor held is redone from the last checkpoint. Once a checkpoint is complete, the
+    one that this object wrote before it is removed, so storage does not grow with the steps.
+    """
+
+    def __init__(self, spark: SparkSession, first: RDD, checkpoint_every: int):
+        shared_folder(spark)
+        self._spark, self._checkpoint_every, self._steps = spark, checkpoint_every, 0
+        self.current = first.persist(StorageLevel.MEMORY_AND_DISK)
+        self._cached, self._checkpointed = [self.current], []
+
+    def advance(self, step: Callable) -> None:
+        """Apply ``step`` to every element. A job should have read the current state by now."""
+        self._release(keep_caches=1, keep_checkpoints=1 if self.current.isCheckpointed() else len(self._checkpointed))
+        self.current, self._steps = self.current.map(step).persist(StorageLevel.MEMORY_AND_DISK), self._steps + 1
+        self._cached.append(self.current)
+        if self._steps % self._checkpoint_every == 0:
+            self.current.checkpoint()
+            self._checkpointed.append(self.current)
+
+    def close(self) -> None:
+        """Give up the state. Whatever is still wanted of it must have been written elsewhere."""
+        self._release(keep_caches=0, keep_checkpoints=0)
+
+    def _release(self, keep_caches: int, keep_checkpoints: int) -> None:
+        while len(self._cached) > keep_caches:
+            self._cached.pop(0).unpersist()
+        while len(self._checkpointed) > keep_checkpoints:
+            if written := self._checkpointed.pop(0).getCheckpointFile():
+                Folder(self._spark, written).remove()

@@ -27,8 +27,9 @@ from promolift.models.learners import (
 from promolift.models.task import Task
 from promolift.models.validation import cross_predict
 from promolift.operators.training_table import with_folds
+from promolift.sources.folders import Folder
 from promolift.sources.saved import SavedModel
-from promolift.sources.scratch import materialize
+from promolift.sources.scratch import checkpoint, materialize, shared_folder
 from tests.support import assert_rows, plan_of, stop_after_next_write
 
 TASK = Task("label", ["smooth", "coarse", "gappy", "flag", "constant"], ["id"])
@@ -123,7 +124,8 @@ def test_many_blocks_and_many_fits_give_the_same_trees_as_one(rows, model):
     assert whole[-1].nodes.tolist() == model.nodes.tolist() != whole[-2].nodes.tolist()
 
 
-def test_a_fit_in_blocks_survives_the_loss_of_all_cached_margins(spark, rows):
+@pytest.mark.parametrize("checkpoint_every", [3, 10])
+def test_a_fit_in_blocks_survives_the_loss_of_all_cached_margins(spark, rows, checkpoint_every):
     learner, summed, passes = replace(SMALL, rounds=13, max_depth=1), training._summed_histograms, itertools.count(1)
 
     def after_a_loss(*arguments):
@@ -132,10 +134,25 @@ def test_a_fit_in_blocks_survives_the_loss_of_all_cached_margins(spark, rows):
                 spark.sparkContext._jsc.sc().env().blockManager().master().removeRdd(cached.id(), True)
         return summed(*arguments)
 
-    with patch.object(training, "_summed_histograms", after_a_loss):
+    with patch.multiple(training, _summed_histograms=after_a_loss, _ROUNDS_PER_CHECKPOINT=checkpoint_every):
         assert learner.fit(rows, TASK, IN_BLOCKS).nodes.tolist() == learner.fit(rows, TASK).nodes.tolist()
 
 
+def test_a_long_fit_keeps_two_checkpoints_at_most_and_removes_only_its_own(spark, rows):
+    foreign, shared = checkpoint(spark.range(5)), Folder(spark, shared_folder(spark))
+    before, summed, held = set(shared.names("rdd-*")), training._summed_histograms, []
+
+    def counting(*arguments):
+        sums = summed(*arguments)
+        held.append(len(set(shared.names("rdd-*")) - before))
+        return sums
+
+    learner = replace(SMALL, rounds=10, max_depth=1)
+    with patch.multiple(training, _summed_histograms=counting, _ROUNDS_PER_CHECKPOINT=2):
+        assert learner.fit(rows, TASK, IN_BLOCKS).nodes.tolist() == learner.fit(rows, TASK).nodes.tolist()
+    assert max(held) == 2 and set(shared.names("rdd-*")) <= before and foreign.count() == 5
+
+
 @pytest.mark.parametrize("execution", [Execution(), IN_BLOCKS])
 def test_the_number_of_jobs_does_not_grow_with_the_grid(spark, rows, execution):
     def jobs(n_fits):
