@@ -19,11 +19,11 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark import RDD
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from promolift.boosting.cells import CELL, PRECISION, Assignment, Cell, Objective, pack_block
+from promolift.boosting.cells import CELL, PRECISION, ROW, Assignment, Cell, Objective, pack_block
 from promolift.boosting.ensemble import NODE, Ensemble
 from promolift.boosting.growth import GROWING_NODE, Bins, Boosting, Fit, Outline, Saplings
 from promolift.boosting.sketch import sketch_columns
@@ -60,15 +60,44 @@ class Execution:
         if self.save_every < 1 or self.rows_per_block < 100:
             raise ValueError("Expected at least one round between saves, and at least 100 rows per block")
 
+    def within(self, name: str) -> "Execution":
+        """For one of several trainings of a job, which saves its progress in a folder of its own."""
+        return replace(self, progress=self.progress and f"{self.progress}/{name}")
+
 
 @dataclass(frozen=True)
 class Training:
-    """The cells after the last round, and how many rounds were taken over from saved progress."""
+    """The cells after so many ``rounds``, of which the first ``reused_rounds`` were taken over from earlier work.
+
+    The ``signature`` stands for the rows and the settings, and tells which saved progress is this training's own.
+    """
 
     cells: DataFrame
     assignment: Assignment
     features: tuple[str, ...]
-    reused_rounds: int
+    blocks: int
+    signature: str
+    rounds: int = 0
+    reused_rounds: int = 0
+
+    def continued(self, kept: Sequence[int], rounds: int, execution: Execution = Execution()) -> "Training":
+        """Go on, up to ``rounds`` in all, with only the fits at the places ``kept``, which become the new list.
+
+        They keep their margins and close ranks, so the others cost nothing further. No trees are kept.
+        """
+        fits, kept = [fit for team in self.assignment.teams for fit in team], list(kept)
+        if not kept or len(set(kept) & set(range(len(fits)))) < len(kept) or rounds < self.rounds:
+            raise ValueError("Expected the places of one or more different fits, and no fewer rounds than are done")
+        narrowed = replace(
+            self,
+            cells=_regrouped(self.cells, kept, self.blocks),
+            assignment=self.assignment._replace(teams=_teams([fits[place] for place in kept])),
+            signature=_signature(self.signature, kept),
+        )
+        saved = _own_progress(self.cells.sparkSession, execution, narrowed.signature, rounds)
+        if saved and saved.note("rounds") > self.rounds:
+            narrowed = replace(narrowed, cells=saved.load(), rounds=saved.note("rounds"))
+        return _grown(narrowed, rounds, execution)
 
     def ensembles(self) -> list[Ensemble]:
         """The model of each fit. The training must have been asked to keep its trees."""
@@ -107,30 +136,50 @@ def boost(
     blocks = math.ceil(summary.rows / execution.rows_per_block)
     # Tasks get the bare settings, because a subclass may be unknown to the executors.
     fits = [Fit(Boosting(**asdict(settings)), left_out) for settings, left_out in fits]
-    teams = [fits[first : first + FITS_PER_TEAM] for first in range(0, len(fits), FITS_PER_TEAM)]
+    teams = _teams(fits)
 
-    progress = SavedTable(rows.sparkSession, execution.progress) if execution.progress else None
     settings = [(replace(settings, rounds=1), left_out) for settings, left_out in fits]
-    signature = hashlib.sha256(repr((settings, logistic, summary.rows, summary.checksum, blocks)).encode()).hexdigest()
-    if progress and progress.note("signature") == signature and progress.note("rounds") <= rounds:
-        reused, scheme, cells = progress.note("rounds"), progress.note("scheme"), progress.load()
+    signature = _signature(settings, logistic, summary.rows, summary.checksum, blocks, keep_trees)
+    if saved := _own_progress(rows.sparkSession, execution, signature, rounds):
+        done, cells = saved.note("rounds"), saved.load()
+        bins, objective = Bins(saved.note("thresholds")), Objective(*saved.note("objective"))
     else:
         sketches = sketch_columns(examples, features, "weight")
-        thresholds = [sketch.thresholds(fits[0].settings.bins).tolist() for sketch in sketches]
-        reused, scheme = 0, {"thresholds": thresholds, "objective": _objective(summary, logistic)}
-        cells = _new_cells(examples, features, Bins(thresholds), blocks, len(teams), keep_trees)
-
-    assignment = Assignment(teams, Bins(scheme["thresholds"]), Objective(*scheme["objective"]))
-    grow = _grow_in_tasks if blocks == 1 else partial(_grow_in_passes, blocks=blocks)
-    stint = execution.save_every if progress else rounds
-    for done in range(reused, rounds, stint):
+        bins = Bins([sketch.thresholds(fits[0].settings.bins) for sketch in sketches])
+        done, cells = 0, _new_cells(examples, features, bins, blocks, len(teams), keep_trees)
+        objective = _objective(summary, logistic)
+    begun = Training(cells, Assignment(teams, bins, objective), tuple(task.features), blocks, signature, done)
+    return _grown(begun, rounds, execution)
+
+
+def _teams(fits: Sequence[Fit]) -> list[Sequence[Fit]]:
+    return [fits[first : first + FITS_PER_TEAM] for first in range(0, len(fits), FITS_PER_TEAM)]
+
+
+def _signature(*facts) -> str:
+    return hashlib.sha256(repr(facts).encode()).hexdigest()
+
+
+def _own_progress(spark: SparkSession, execution: Execution, signature: str, rounds: int) -> SavedTable | None:
+    """The saved progress, if it has this signature and does not go beyond ``rounds``."""
+    saved = SavedTable(spark, execution.progress) if execution.progress else None
+    return saved if saved and saved.note("signature") == signature and saved.note("rounds") <= rounds else None
+
+
+def _grown(training: Training, rounds: int, execution: Execution) -> Training:
+    cells, assignment = training.cells, training.assignment
+    thresholds = [edges[1:].tolist() for edges in assignment.bins.edges]
+    notes = {"signature": training.signature, "thresholds": thresholds, "objective": assignment.objective}
+    grow = _grow_in_tasks if training.blocks == 1 else partial(_grow_in_passes, blocks=training.blocks)
+    stint = execution.save_every if execution.progress else rounds
+    for done in range(training.rounds, rounds, stint):
         due = range(done + 1, min(done + stint, rounds) + 1)
-        if progress:
-            store = partial(progress.save, rounds=due[-1], signature=signature, scheme=scheme)
+        if execution.progress:
+            store = partial(SavedTable(cells.sparkSession, execution.progress).save, rounds=due[-1], **notes)
         else:
             store = partial(materialize, purpose="boosted-cells")
         cells = grow(cells, assignment, due, store)
-    return Training(cells, assignment, tuple(task.features), reused)
+    return replace(training, cells=cells, rounds=rounds, reused_rounds=training.rounds)
 
 
 def _examples(rows: DataFrame, task: Task, features: Sequence[str], fold: str | None) -> DataFrame:
@@ -189,6 +238,21 @@ def _new_cells(
     )
 
 
+def _regrouped(cells: DataFrame, kept: list[int], blocks: int) -> DataFrame:
+    """Cut each kept fit's margins out of its cell, and put those of each new team beside their block's rows."""
+    cells = cells.withColumn("block", F.col("cell") % blocks)
+    width = F.expr(f"int(length(rows) div {ROW.itemsize})") * np.dtype(float).itemsize
+    new_place = F.array_position(F.lit(kept), F.col("team") * FITS_PER_TEAM + F.col("member")) - 1
+    fits = cells.withColumn("member", F.explode(F.lit(list(range(FITS_PER_TEAM))))).select(
+        "block", new_place.alias("place"), F.substring("margins", F.col("member") * width + 1, width).alias("margins")
+    )
+    in_order = F.array_sort(F.collect_list(F.struct("place", "margins")))["margins"]
+    teams = fits.where("place >= 0").groupBy("block", F.expr(f"int(place div {FITS_PER_TEAM})").alias("team"))
+    margins = teams.agg(F.aggregate(in_order, F.lit(b""), lambda so_far, own: F.concat(so_far, own)).alias("margins"))
+    joined = margins.join(cells.where("team = 0").select("block", "rows", "codes"), "block")
+    return joined.selectExpr(f"team * {blocks} + block AS cell", *CELL.names[1:-1], "binary(NULL) AS nodes")
+
+
 def _grow_in_tasks(cells: DataFrame, assignment: Assignment, rounds: range, store: _Store) -> DataFrame:
     def grow(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for cell in (Cell(stored, assignment) for batch in batches for stored in batch.to_pylist()):

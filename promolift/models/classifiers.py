@@ -1,6 +1,7 @@
 """Training, tuning and comparing classifiers: by default, of whether an offer lifts a member's spend."""
 
 import itertools
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial, reduce
@@ -14,7 +15,7 @@ from promolift.boosting.ensemble import Ensemble
 from promolift.boosting.training import Execution
 from promolift.models.learners import BoostedClassifier, Learner, Model, complete_rows, with_verdict
 from promolift.models.task import SUCCESS, Task
-from promolift.models.validation import cross_predict
+from promolift.models.validation import CrossBoosting, cross_predict, deal_folds
 from promolift.operators import metrics
 from promolift.operators.training_table import FOLDS, SEED, with_holdout
 from promolift.session import concurrently
@@ -103,12 +104,64 @@ def tune(
     execution: Execution = Execution(),
 ) -> Search:
     """Try every combination in ``grid`` on the same stratified folds of the training rows, in shared passes."""
-    candidates = [replace(base, **dict(zip(grid, values))) for values in itertools.product(*grid.values())]
+    candidates = _candidates(base, grid)
     scored = cross_predict(rows.where("NOT is_test"), candidates, task, F.col(task.label), folds, execution)
+    return _refit_best(rows, {candidates[place]: auc for place, auc in _mean_aucs(scored).items()}, task, execution)
+
+
+def race(
+    rows: DataFrame,
+    base: BoostedClassifier,
+    grid: Grid = WIDE_GRID,
+    task: Task = SUCCESS,
+    folds: int = FOLDS,
+    execution: Execution = Execution(),
+    factor: int = 3,
+) -> Search:
+    """Search ``grid`` and the number of rounds by successive halving (Jamieson and Talwalkar, 2016).
+
+    All candidates run a short first heat. After each heat the best one in ``factor`` go on from their
+    margins, to ``factor`` times the rounds, until the last heat ends at the rounds of ``base``. Every
+    candidate is listed with the rounds of each heat that it ran, and the best of all these is refitted,
+    so boosting stops early where more trees do harm. Ties go to fewer rounds, then to the grid's order.
+
+    This grows a small share of the trees that ``tune`` does, but may drop a candidate that learns slowly.
+    """
+    if factor < 2 or "rounds" in grid:
+        raise ValueError("Expected a factor of 2 or more, and a grid that leaves the rounds to the race")
+    candidates = _candidates(base, grid)
+    heats = [base.rounds]
+    while factor ** len(heats) <= len(candidates) and heats[0] > 1:
+        heats.insert(0, math.ceil(heats[0] / factor))
+
+    dealt = deal_folds(rows.where("NOT is_test"), task, F.col(task.label), folds)
+    starters = {place: replace(each, rounds=heats[0]) for place, each in enumerate(candidates)}
+    field, mean_auc = CrossBoosting.of(dealt, starters, task, folds, execution.within(f"heat-{heats[0]}")), {}
+    for rounds, next_rounds in itertools.zip_longest(heats, heats[1:]):
+        standings = _mean_aucs(field.scores())
+        mean_auc |= {replace(candidates[place], rounds=rounds): auc for place, auc in standings.items()}
+        if next_rounds:
+            ranking = sorted(standings, key=lambda place: -(standings[place] or 0.0))
+            survivors = ranking[: math.ceil(len(ranking) / factor)]
+            field = field.continued(survivors, next_rounds, execution.within(f"heat-{next_rounds}"))
+    return _refit_best(rows, mean_auc, task, execution)
+
+
+def _candidates(base: BoostedClassifier, grid: Grid) -> list[BoostedClassifier]:
+    return [replace(base, **dict(zip(grid, values))) for values in itertools.product(*grid.values())]
+
+
+def _mean_aucs(scored: DataFrame) -> dict[int, float | None]:
+    """By rising number, the mean ROC AUC over the folds of each candidate in cross-validated scores."""
     by_fold = metrics.roc_auc(scored.withColumn("label", F.col("label") > 0), "label", "score", ["candidate", "fold"])
     # An exact sum lets equally good candidates tie, so that the first of them wins.
-    listed = dict(by_fold.groupBy("candidate").agg(F.collect_list("roc_auc")).collect())
-    mean_auc = {each: fmean(listed[place]) if listed[place] else None for place, each in enumerate(candidates)}
+    listed = by_fold.groupBy("candidate").agg(F.collect_list("roc_auc")).collect()
+    return {candidate: fmean(aucs) if aucs else None for candidate, aucs in sorted(listed)}
+
+
+def _refit_best(
+    rows: DataFrame, mean_auc: dict[BoostedClassifier, float | None], task: Task, execution: Execution
+) -> Search:
     best = max(mean_auc, key=lambda each: mean_auc[each] or 0.0)
     return Search(mean_auc, best, train(rows, best, task, execution))
 
