@@ -5,9 +5,12 @@ average their children by Hessian. One leaf's part of that is a product with a f
 its path: 1 or 0 if the feature is in the set, and else the share of the Hessian that comes this way.
 The Shapley value in such a game is the integral of a polynomial (Owen, 1972), which a few
 Gauss-Legendre points give exactly. So no subsets are listed, and rows are explained where they lie.
+The same holds for the interaction of two features, with two factors left out of the product.
 """
 
+import itertools
 import math
+from collections.abc import Iterator
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -38,27 +41,73 @@ def base_value(model: Ensemble) -> float:
 
 def contributions(model: Ensemble) -> Column:
     """An array with the Shapley value of each of the model's features."""
-    paths, depth = model.paths, model.paths.shape[1]
-    feature = np.where(model.nodes["node"] == 1, LEAF, model.nodes["feature"][model.parents])[paths]
-    # Steps of a path that test the same feature are one factor, which the first of them holds.
-    holder = (feature[:, :, None] == feature[:, None, :]).argmax(axis=1)
-    holds = holder == np.arange(depth)[:, None, None]
-    if_unknown = np.where(holds, _shares(model)[paths], 1.0).prod(axis=2, keepdims=True)
-    worth = model.summands[model.is_leaf, None]
-    terms_of = [np.flatnonzero(feature.T.ravel() == place) for place in range(len(model.features))]
-    points, weights = np.polynomial.legendre.leggauss(math.ceil(depth / 2))
+    games = _LeafGames(model)
+    return model.per_row(lambda values: games.singles(games.rises(values)), model.paths.size)
+
+
+def feature_pairs(model: Ensemble) -> list[tuple[str, str]]:
+    """Each feature with itself and with every later one, in the order of ``interactions``."""
+    return list(itertools.combinations_with_replacement(model.features, 2))
+
+
+def interactions(model: Ensemble) -> Column:
+    """An array with an effect for each of the ``feature_pairs``. It adds up to the margin less the base value.
+
+    Two features get their Shapley interaction index: what they do together beyond what each does
+    alone. A feature with itself gets its Shapley value less half of each of its interactions.
+    """
+    games, (first, second) = _LeafGames(model), np.triu_indices(len(model.features))
 
     def compute(values: np.ndarray) -> np.ndarray:
-        admitted = model.admits(values)[paths]
-        rise = (admitted | ~holds[..., None]).all(axis=2) - if_unknown
-        integral = 0.0
-        for point, weight in zip((points + 1) / 2, weights / 2):
-            factors = if_unknown + point * rise
-            integral = integral + weight * worth * factors.prod(axis=0) / factors
-        terms = (rise * integral).reshape(-1, values.shape[1])
-        return np.array([terms[own].sum(axis=0) for own in terms_of])
-
-    return model.per_row(compute, paths.size)
+        rises = games.rises(values)
+        effects = games.pairs(rises)
+        effects[np.diag_indices(len(effects))] = games.singles(rises) - effects.sum(axis=1) / 2
+        return effects[first, second]
+
+    return model.per_row(compute, model.paths.size + len(model.features) ** 2)
+
+
+class _LeafGames:
+    """The product games of all leaves. Arrays run over the steps of a path, then the leaves, then the rows."""
+
+    def __init__(self, model: Ensemble):
+        paths, depth = model.paths, model.paths.shape[1]
+        feature = np.where(model.nodes["node"] == 1, LEAF, model.nodes["feature"][model.parents])[paths]
+        # Steps of a path that test the same feature are one factor, which the first of them holds.
+        holder = (feature[:, :, None] == feature[:, None, :]).argmax(axis=1)
+        self._model, self._holds = model, holder == np.arange(depth)[:, None, None]
+        self._feature = np.where(holder == np.arange(depth), feature, LEAF).T
+        self._if_unknown = np.where(self._holds, _shares(model)[paths], 1.0).prod(axis=2, keepdims=True)
+        self._worth = model.summands[model.is_leaf, None]
+        self._terms_of = [np.flatnonzero(self._feature.ravel() == place) for place in range(len(model.features))]
+        self._points = np.polynomial.legendre.leggauss(math.ceil(depth / 2))
+
+    def rises(self, values: np.ndarray) -> np.ndarray:
+        """By how much each factor changes when its feature becomes known."""
+        admitted = self._model.admits(values)[self._model.paths]
+        return (admitted | ~self._holds[..., None]).all(axis=2) - self._if_unknown
+
+    def singles(self, rises: np.ndarray) -> np.ndarray:
+        """By feature and row, the Shapley value."""
+        integral = sum(product / factors for product, factors in self._samples(rises))
+        terms = (rises * integral).reshape(-1, rises.shape[-1])
+        return np.array([terms[own].sum(axis=0) for own in self._terms_of])
+
+    def pairs(self, rises: np.ndarray) -> np.ndarray:
+        """By feature, other feature and row, the interaction index; 0 for a feature with itself."""
+        samples = [(product, rises / factors) for product, factors in self._samples(rises)]
+        sums = np.zeros((len(self._terms_of), len(self._terms_of), rises.shape[-1]))
+        for step, other in itertools.combinations(range(len(rises)), 2):
+            leaves = np.flatnonzero((self._feature[step] != LEAF) & (self._feature[other] != LEAF))
+            terms = sum(product[leaves] * ratios[step, leaves] * ratios[other, leaves] for product, ratios in samples)
+            np.add.at(sums, (self._feature[step, leaves], self._feature[other, leaves]), terms)
+        return sums + sums.swapaxes(0, 1)
+
+    def _samples(self, rises: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """At each point of the quadrature, the weighted worth of every leaf, and the factors that are in it."""
+        for point, weight in zip(*self._points):
+            factors = self._if_unknown + (point + 1) / 2 * rises
+            yield weight / 2 * self._worth * factors.prod(axis=0), factors
 
 
 def _shares(model: Ensemble) -> np.ndarray:
