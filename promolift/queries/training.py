@@ -103,6 +103,13 @@ def tune_boosted_classifier(spark: SparkSession, data_dir: str, rounds: int = Bo
     return search.report(spark)
 
 
+def race_boosted_settings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cross-validated ROC AUC of 45 settings, and of ever fewer after ever more rounds. The best is saved."""
+    search = classifiers.race(_classifier_rows(spark, data_dir), BoostedClassifier())
+    search.classifier.save(SavedModel(spark, scratch_location(spark, "model")))
+    return search.report(spark)
+
+
 def predict_with_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both classifiers' verdicts after loading them, beside their probabilities before saving."""
     rows = _classifier_rows(spark, data_dir)
@@ -174,6 +181,12 @@ def explain_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return explained.select(*RUN_KEY, "feature", "feature_value", "contribution", "base_value", "log_odds")
 
 
+def feature_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which features, and which pairs such as a member's trait and an offer's term, move the log-odds most."""
+    rows = _inspected_rows(spark, data_dir)
+    return inspection.interaction_strengths(_saved_and_loaded(rows).model, rows)
+
+
 def resume_boosted_training(spark: SparkSession, data_dir: str, stop_after: int = 400) -> DataFrame:
     """The learning curve of the fit behind ``boosted_tree_nodes``, when it is stopped once and continued."""
     rows, execution = _inspected_rows(spark, data_dir), Execution(progress=scratch_location(spark, "progress"))

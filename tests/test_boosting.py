@@ -1,5 +1,6 @@
 """Boosted trees equal those of an exhaustive search, however their rows are laid out and wherever a fit stops."""
 
+import functools
 import itertools
 import math
 import uuid
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from promolift.boosting import pairs, shapley, sketch, training
 from promolift.boosting.growth import Boosting, Fit, sampled_features, sampled_rows
 from promolift.boosting.training import Execution, boost
-from promolift.models import classifiers
+from promolift.models import classifiers, inspection
 from promolift.models.learners import (
     BoostedClassifier,
     BoostedRegressor,
@@ -210,6 +211,44 @@ def test_a_stopped_search_resumes_and_equals_an_unbroken_one(rows, location):
     assert grow.call_args_list[0].args[2] == range(4, 5) and resumed.mean_auc == search().mean_auc
 
 
+def test_progress_without_trees_is_not_taken_for_a_fit_that_needs_them(rows, model, location):
+    boost(rows, TASK, [Fit(SMALL)], True, Execution(progress=location), keep_trees=False)
+    assert SMALL.fit(rows, TASK, Execution(progress=location)).nodes.tolist() == model.nodes.tolist()
+
+
+@pytest.mark.parametrize("execution", [Execution(), IN_BLOCKS])
+def test_fits_that_go_on_in_new_teams_equal_unbroken_ones(rows, execution):
+    def boosted(places, rounds):
+        fits = [Fit(replace(SMALL, rounds=rounds, max_depth=2, seed=place), place % 3) for place in places]
+        return boost(rows.withColumn("fold", F.col("id") % 3), TASK, fits, True, execution, "fold", keep_trees=False)
+
+    kept, begun = [17, 0, 3, 7, 8, 9, 12, 15, 16, 18], boosted(range(19), 2)
+    continued = begun.continued(kept, 4)
+    assert_rows(continued.left_out_margins(), boosted(kept, 4).left_out_margins())
+    assert continued.reused_rounds == 2 and continued.cells.count() == 2 * continued.blocks
+    for places, rounds in (([], 4), ([1, 1], 4), ([19], 4), ([1], 1)):
+        with pytest.raises(ValueError, match="Expected"):
+            begun.continued(places, rounds)
+
+
+def test_a_race_equals_full_searches_cut_by_hand_and_resumes_after_a_stop(rows, location):
+    split, grid = classifiers.split_rows(rows, task=TASK), {"max_depth": (1, 3), "gamma": (0.1, 3.0, 1e9)}
+    expected, field = {}, None
+    for rounds, survivors in ((2, 3), (4, 2), (7, 0)):
+        full = classifiers.tune(split, replace(SMALL, rounds=rounds), grid, TASK, 2).mean_auc
+        heat = {each: auc for each, auc in full.items() if field is None or (each.max_depth, each.gamma) in field}
+        field = [(each.max_depth, each.gamma) for each in sorted(heat, key=heat.get, reverse=True)[:survivors]]
+        expected |= heat
+
+    arguments = split, replace(SMALL, rounds=7), grid, TASK, 2, Execution(progress=location), 2
+    with patch.object(classifiers, "train", side_effect=OSError("power cut")), pytest.raises(OSError):
+        classifiers.race(*arguments)
+    with patch.object(training, "_grow_in_tasks", wraps=training._grow_in_tasks) as grow:
+        raced = classifiers.race(*arguments)
+    assert raced.mean_auc == expected and raced.best == max(expected, key=expected.get)
+    assert grow.call_count == 1 and len(raced.classifier.model.roots) == raced.best.rounds
+
+
 @pytest.mark.parametrize("gaps_are_high", [True, False])
 def test_gaps_go_where_they_belong_also_after_saving(spark, location, gaps_are_high):
     known = spark.range(400).selectExpr("id", "CASE id % 8 WHEN 0 THEN NULL WHEN 1 THEN double('nan') ELSE id END AS x")
@@ -283,7 +322,8 @@ def test_a_forest_samples_features_at_each_node_and_keeps_its_scaling(spark, row
     assert rated[:, 1].mean() == pytest.approx(rated[:, 0].mean(), abs=1)
 
 
-def shapley_by_subsets(model, values):
+def game_of(model, values):
+    """What any set of known features is worth, by walking the trees."""
     nodes = {(node["tree"], node["node"]): node for node in model.nodes}
 
     def expected(tree, number, known):
@@ -297,9 +337,16 @@ def shapley_by_subsets(model, values):
         children = (2 * number, 2 * number + 1)
         return sum(nodes[tree, child]["hessian"] * expected(tree, child, known) for child in children) / node["hessian"]
 
+    @functools.cache
     def worth(*known):
         return sum(expected(tree, 1, known) for tree in range(1, len(model.roots) + 1))
 
+    return worth
+
+
+def shapley_by_subsets(model, values):
+    worth = game_of(model, values)
+
     def value_of(feature):
         others = set(range(len(values))) - {feature}
         subsets = (subset for size in range(len(values)) for subset in itertools.combinations(others, size))
@@ -318,6 +365,38 @@ def test_contributions_equal_the_shapley_values_over_all_subsets(rows, model):
         np.testing.assert_allclose(own[["contribution", "base_value", "margin"]], expected, atol=1e-12)
 
 
+def interactions_by_subsets(model, values):
+    worth, count = game_of(model, values), len(values)
+    effects = np.zeros((count, count))
+    for first, second in itertools.combinations(range(count), 2):
+        others = set(range(count)) - {first, second}
+        for known in (subset for size in range(count - 1) for subset in itertools.combinations(others, size)):
+            joint = worth(*known, first, second) - worth(*known, first) - worth(*known, second) + worth(*known)
+            effects[[first, second], [second, first]] += joint / math.comb(count - 2, len(known)) / (count - 1)
+    alone = [value for value, *_ in shapley_by_subsets(model, values)] - effects.sum(axis=1) / 2
+    return (effects + np.diag(alone))[np.triu_indices(count)]
+
+
+def test_interactions_equal_those_over_all_subsets_and_add_up_to_the_margin(rows, model):
+    some = rows.where("id < 20")
+    data = some.withColumns({"effects": shapley.interactions(model), "margin": model.margin()}).toPandas()
+    expected = np.array([interactions_by_subsets(model, values) for values in data[TASK.features].to_numpy(float)])
+    np.testing.assert_allclose(np.stack(data.effects), expected, atol=1e-12)
+    np.testing.assert_allclose(data.effects.map(sum) + shapley.base_value(model), data.margin, atol=1e-12)
+    report = inspection.interaction_strengths(model, some).collect()
+    found = {(row.feature, row.other_feature or row.feature): row.strength for row in report}
+    assert found == pytest.approx(dict(zip(shapley.feature_pairs(model), np.abs(expected).mean(axis=0))))
+
+
+def test_the_planted_pair_interacts_most_and_stumps_not_at_all(rows):
+    def paired(depth, table=rows):
+        fitted = BoostedRegressor(rounds=20, max_depth=depth).fit(rows, replace(TASK, label="amount"))
+        return inspection.interaction_strengths(fitted, table).dropna().orderBy("effect_rank").collect()
+
+    assert paired(3)[0][:2] == ("smooth", "flag") and {row.strength for row in paired(1)} == {0.0}
+    assert paired(1, rows.limit(0)) == []
+
+
 def test_trees_without_a_split_explain_nothing(rows):
     stumps = replace(SMALL, gamma=1e9).fit(rows, TASK)
     explained = shapley.explain(stumps, rows).selectExpr("contribution", "margin - base_value").distinct()

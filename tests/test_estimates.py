@@ -147,6 +147,13 @@ def test_tune_boosted_classifier(result, exact):
     assert set(result.rounds) == {1_000} and result.mean_auc.nunique() > 3
 
 
+def test_race_boosted_settings(result, exact):
+    assert result.groupby("rounds").size().to_dict() == {38: 45, 112: 15, 334: 5, 1_000: 2}
+    (best,) = result[result.is_best].itertuples()
+    assert floor_for(0.8 * len(exact.complete), {1_500: 0.65}) <= best.mean_auc == result.mean_auc.max() <= 0.9
+    assert list(result.test_accuracy.notna()) == list(result.is_best)
+
+
 def test_predict_with_saved_models(result, exact):
     assert set(result.model_name) == {"boosted", "logistic"}
     assert np.abs(result.probability - result.trained_probability).max() <= 1e-9
@@ -233,6 +240,13 @@ def test_explain_predictions(result, exact, run):
     assert np.abs(sums.log_odds - sums.contribution - result.base_value[0]).max() < 1e-9
 
 
+def test_feature_interactions(result):
+    assert sorted(result.feature[result.other_feature.isna()]) == sorted(FEATURES)
+    assert len(result) == len(result.drop_duplicates(["feature", "other_feature"])) == math.comb(len(FEATURES) + 1, 2)
+    assert result.sort_values("effect_rank").strength.is_monotonic_decreasing
+    assert result.share.sum() == pytest.approx(1) and 0 < result.dropna().share.sum() < 1
+
+
 def test_resume_boosted_training(result, exact, run):
     curve, rows = result.sort_values("round_no"), exact.complete.merge(run("holdout_split"))
     assert list(curve.round_no) == list(range(1, 1_001)) and list(curve.reused) == [True] * 400 + [False] * 600
