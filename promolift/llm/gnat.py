@@ -96,7 +96,7 @@ class WindowSearch:
     """For each query, the ``k`` eligible rows with the highest scores from ``low`` to ``high``.
 
     Of equal scores the earlier row wins. Once a query has k rows, the worst of them narrows its
-    window. ``n_scored`` counts the inner products that were computed in leaves.
+    window. Queries with one vector share their inner products, which ``n_scored`` counts.
     """
 
     def __init__(
@@ -104,12 +104,14 @@ class WindowSearch:
     ):
         self._tree, self._queries, self._low, self._high, self._is_eligible = tree, queries, low, high, is_eligible
         self._scores, self._rows = np.full((len(queries), k), -np.inf), np.zeros((len(queries), k), int)
+        self._vector_of = np.unique(queries, axis=0, return_inverse=True)[1].ravel()
         self.n_scored = 0
 
     def run(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The query, row and score of everything found, each query's best first."""
-        for first in range(0, len(self._queries), _QUERIES_AT_ONCE):
-            self._visit(self._tree.root, np.arange(first, min(first + _QUERIES_AT_ONCE, len(self._queries))))
+        by_vector = np.argsort(self._vector_of)
+        for first in range(0, len(by_vector), _QUERIES_AT_ONCE):
+            self._visit(self._tree.root, by_vector[first : first + _QUERIES_AT_ONCE])
         found = self._scores > -np.inf
         return np.nonzero(found)[0], self._rows[found], self._scores[found]
 
@@ -131,11 +133,23 @@ class WindowSearch:
             for place in np.flatnonzero(enters.any(axis=0)):
                 self._visit(node.subtrees[place], active[enters[:, place]])
 
-    def _scan(self, leaf: np.ndarray, active: np.ndarray) -> None:
-        scores = self._queries[active] @ self._tree.vectors[leaf].T
+    def _within_windows(self, leaf: np.ndarray, active: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Query, row and score. Each run of queries with one vector is scored once, for the hull of its windows."""
+        floor, high = self._floor(active), self._high[active]
+        starts = np.flatnonzero(np.diff(self._vector_of[active], prepend=-1))
+        scores = self._queries[active[starts]] @ self._tree.vectors[leaf].T
         self.n_scored += scores.size
-        hits = np.nonzero((scores >= self._floor(active)[:, None]) & (scores <= self._high[active, None]))
-        query, row, score = active[hits[0]], leaf[hits[1]], scores[hits]
+        lowest, highest = np.minimum.reduceat(floor, starts), np.maximum.reduceat(high, starts)
+        run, place = np.divmod(np.flatnonzero((scores >= lowest[:, None]) & (scores <= highest[:, None])), len(leaf))
+
+        lengths = np.diff(starts, append=len(active))[run]
+        window = np.arange(lengths.sum()) + np.repeat(starts[run] + lengths - lengths.cumsum(), lengths)
+        row, score = np.repeat(leaf[place], lengths), np.repeat(scores[run, place], lengths)
+        inside = (score >= floor[window]) & (score <= high[window])
+        return active[window[inside]], row[inside], score[inside]
+
+    def _scan(self, leaf: np.ndarray, active: np.ndarray) -> None:
+        query, row, score = self._within_windows(leaf, active)
         is_better = (score > self._scores[query, -1]) | (row < self._rows[query, -1])
         entering = is_better & self._is_eligible(query, row)
 

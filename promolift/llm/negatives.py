@@ -91,13 +91,14 @@ def _windows(rows: DataFrame, count: int, per_task: int, settings: Mining) -> Da
     n_regions = 4 * max(parallelism(rows.sparkSession), math.ceil(count / per_task))
     by_label = rows.withColumn("region", F.pmod("label", F.lit(n_regions)))
     anchors = by_label.where("is_anchor").withColumnsRenamed({"row": "query", "id": "anchor_id"})
+    anchors = anchors.withColumn("anchor", F.col("query"))
     unbounded = anchors.withColumns({"low": F.lit(-math.inf), "high": F.lit(math.inf)})
     positives = _search(by_label, unbounded, settings.positives, True, per_task, settings)
     named = positives.toDF("query", "positive_id", "positive_score", "positive_rank")
     low, high = (F.col("positive_score") * percent / 100 for percent in settings.window_percent)
     query = F.struct("anchor_id", *named.columns).alias("query")
-    windows = named.join(anchors, "query").select(query, "vector", "label", low.alias("low"), high.alias("high"))
-    return windows.where("low <= high")
+    windows = named.join(anchors, "query").withColumns({"low": low, "high": high})
+    return windows.where("low <= high").select(query, "anchor", "vector", "label", "low", "high")
 
 
 def _plant_root(rows: DataFrame, radius: float, arity: int) -> tuple[DataFrame, gnat.RangeTable]:
@@ -136,6 +137,7 @@ def _search(
     """The id, score and rank of each query's ``k`` best rows, over all regions that it is sent to.
 
     A crowded region's rows are cut into pieces and its queries into lanes, and each piece meets each lane.
+    The queries of one ``anchor`` share a lane, where they are scored together.
     """
 
     def search_piece(members: pa.Table) -> pa.Table:
@@ -153,7 +155,7 @@ def _search(
         return F.explode(F.when(F.isnull(key), every).otherwise(own))
 
     members = rows.select("region", "vector", "label", "row", "id").unionByName(
-        queries.select("region", "vector", "label", "query", "low", "high"), allowMissingColumns=True
+        queries.select("region", "vector", "label", "query", "anchor", "low", "high"), allowMissingColumns=True
     )
     sizes = members.groupBy("region").agg(
         F.ceil(F.count("row") / per_task).alias("pieces"), F.ceil(F.count("query") / per_task).alias("lanes")
@@ -161,7 +163,7 @@ def _search(
     dealt = (
         members.join(broadcast_if_small(materialize(sizes.where("pieces * lanes > 0"), "region_sizes")), "region")
         .withColumn("piece", parts("row", "pieces"))
-        .withColumn("lane", parts("query", "lanes"))
+        .withColumn("lane", parts("anchor", "lanes"))
         .groupBy("region", "piece", "lane")
     )
     found = StructType().add("query", queries.schema["query"].dataType).add("id", "long").add("score", "double")

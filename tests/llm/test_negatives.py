@@ -53,6 +53,17 @@ def test_subtrees_outside_and_inside_the_annulus_are_skipped(low, high):
     assert len(search.run()[0]) > 100 and search.n_scored < 0.2 * 200 * len(vectors)
 
 
+def test_the_windows_of_one_vector_are_scored_once():
+    vectors, order = np.round(9 * clustered(4, 2_000, 32, 2_000, 1.0)), np.random.default_rng(0).permutation(100)
+    queries, high = vectors[order % 20], 1_000.0 + 400 * (order // 20)
+    search = WindowSearch(Gnat(vectors, 16, 2_000), queries, 0.8 * high, high, 5, lambda query, row: row >= 0)
+    query, row, _ = search.run()
+    assert search.n_scored == 20 * len(vectors) and len(row) > 400
+    for place, scores in enumerate(queries @ vectors.T):
+        inside = np.flatnonzero((0.8 * high[place] <= scores) & (scores <= high[place]))
+        assert list(row[query == place]) == sorted(inside, key=lambda each: -scores[each])[:5]
+
+
 @pytest.mark.parametrize("mining", [Mining(), TINY_TASKS, Mining(2, 7, (10, 60), leaf_rows=16)])
 def test_triples_equal_those_of_scoring_all_rows(spark, mining):
     vectors = np.round(3 * clustered(2, 300, 5, 6, 0.4))
