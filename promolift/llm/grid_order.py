@@ -4,7 +4,7 @@ Unit vectors with such a cosine lie within a distance epsilon of each other. The
 cells in a grid of that width over the leading principal axes, so that an interval of the sequence
 fills a narrow box. Intervals are joined by joining their parts, unless their boxes lie more than
 epsilon apart. Spark does that from the whole sequence down to blocks, and a task goes on from a pair
-of blocks down to short intervals, which it compares exactly.
+of blocks down to short intervals. It screens those on the leading axes, and compares the rest exactly.
 """
 
 import math
@@ -64,7 +64,8 @@ def link_vectors(vectors: DataFrame, dimensions: int, settings: GridJoin) -> tup
         found = pa.table({"position": positions, "links": join.links, "root": positions[join.roots]})
         return found.filter(join.links > 0)
 
-    pairs = close_blocks(blocked, math.ceil(count / block_rows), axes.shape[1], settings.epsilon)
+    n_axes = min(settings.grid_dimensions, dimensions)
+    pairs = close_blocks(blocked, math.ceil(count / block_rows), n_axes, settings.epsilon)
     sides = pairs.withColumn("block", F.explode(F.array_distinct(F.array("first", "second"))))
     paired = blocked.join(sides, "block").select("first", "second", "position", "vector", "copies")
     return ordered, paired.groupBy("first", "second").applyInArrow(join_blocks, "position long, links long, root long")
@@ -102,22 +103,27 @@ def close_blocks(blocked: DataFrame, n_blocks: int, n_axes: int, epsilon: float)
 
 
 def _in_grid_order(vectors: DataFrame, settings: GridJoin) -> tuple[DataFrame, int, np.ndarray]:
+    """The sorted vectors, their number, and the leading axes: those of the grid, or half of all if that is more."""
+
     @F.arrow_udf("array<double>")
     def normalised(vector: pa.Array) -> pa.Array:
         return as_vectors(_unit(as_matrix(vector)))
 
-    axes = principal_axes(covariance(vectors, normalised("vector")))[1][:, : settings.grid_dimensions]
+    axes = principal_axes(covariance(vectors, normalised("vector")))[1]
+    grid_axes = axes[:, : settings.grid_dimensions]
 
     @F.arrow_udf("array<double>")
     def projected(vector: pa.Array) -> pa.Array:
-        return as_vectors(_unit(as_matrix(vector)) @ axes)
+        return as_vectors(_unit(as_matrix(vector)) @ grid_axes)
 
     def cells(width: float):
-        return F.array(*(F.floor(F.col("coordinates")[axis] / width).cast("int") for axis in range(axes.shape[1])))
+        coordinates = (F.col("coordinates")[axis] for axis in range(grid_axes.shape[1]))
+        return F.array(*(F.floor(coordinate / width).cast("int") for coordinate in coordinates))
 
     # Finer cells break the ties, which keeps a tight group together within its cell.
     order = cells(settings.epsilon), cells(settings.epsilon / _SUBCELLS), "coordinates"
-    return *numbered(vectors.withColumn("coordinates", projected("vector")).orderBy(*order), "grid_order"), axes
+    ordered = vectors.withColumn("coordinates", projected("vector")).orderBy(*order)
+    return *numbered(ordered, "grid_order"), axes[:, : max(settings.grid_dimensions, len(axes) // 2)]
 
 
 class _Interval(NamedTuple):
@@ -135,7 +141,7 @@ class IntervalJoin:
     """Joins vectors in grid order within one task.
 
     ``links`` counts the copies that each is linked to, ``roots`` holds the lowest place that its links
-    lead to, and ``n_compared`` counts the cosines that had to be computed.
+    lead to. ``n_compared`` counts the pairs that had to be screened, and ``n_verified`` the whole cosines.
     """
 
     def __init__(self, vectors: np.ndarray, copies: np.ndarray, axes: np.ndarray, settings: GridJoin):
@@ -143,8 +149,11 @@ class IntervalJoin:
         self._norms = np.linalg.norm(self._vectors, axis=1)
         unit = self._vectors / self._norms[:, None]
         self._coordinates, self._rough = unit @ axes, unit.astype(np.float32)
+        remainders = np.sqrt(np.maximum(1 - np.square(self._coordinates).sum(axis=1), 0))
+        self._outlines = np.column_stack([self._coordinates, remainders]).astype(np.float32)
         self._roughness = float((vectors.shape[1] + 16) * np.finfo(np.float32).eps)
-        self.links, self.roots, self.n_compared = np.zeros(len(vectors), np.int64), np.arange(len(vectors)), 0
+        self.links, self.roots = np.zeros(len(vectors), np.int64), np.arange(len(vectors))
+        self.n_compared = self.n_verified = 0
 
     def run(self, boundary: int) -> None:
         """Join the vectors before ``boundary`` with those from there on or, if there are none, with each other."""
@@ -182,17 +191,22 @@ class IntervalJoin:
         unite(self.roots, members, np.full_like(members, first.start))
 
     def _compare(self, first: slice, second: slice) -> None:
-        """Single precision rules out most pairs, with a margin for its error. Double precision decides."""
-        cosines = self._rough[first] @ self._rough[second].T
-        self.n_compared += cosines.size
+        """Outlines rule out most pairs, with a margin for single precision. Whole vectors in double precision decide.
+
+        An outline is a vector's coordinates and the length of its remainder. The product of two is
+        the cosine that the vectors would have if their remainders were parallel, so never too low.
+        """
+        bounds, least = self._outlines[first] @ self._outlines[second].T, self._settings.threshold - self._roughness
+        self.n_compared += bounds.size
         if first == second:
-            np.fill_diagonal(cosines, -np.inf)
-        is_near = cosines >= self._settings.threshold - self._roughness
-        if not is_near.any():
+            np.fill_diagonal(bounds, -np.inf)
+        if bounds.max() < least:
             return
+        is_near = bounds >= least
         rows = first.start + np.flatnonzero(is_near.any(axis=1))
         others = second.start + np.flatnonzero(is_near.any(axis=0))
         cosines = self._vectors[rows] @ self._vectors[others].T / np.outer(self._norms[rows], self._norms[others])
+        self.n_verified += cosines.size
         is_linked = (cosines >= self._settings.threshold) & (rows[:, None] < others)
         self.links[rows] += is_linked @ self._copies[others]
         self.links[others] += self._copies[rows] @ is_linked
