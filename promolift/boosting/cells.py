@@ -14,7 +14,8 @@ from promolift.boosting.growth import Bins, Fit, Outline, sampled_rows
 
 PRECISION = 2.0**-24
 
-# ``margins`` is null before the first round. ``nodes`` is null in cells that do not record the trees.
+# Before the first round, ``margins`` is null or holds one margin per row for all fits to start from.
+# ``nodes`` is null in cells that do not record the trees.
 CELL = pa.schema(
     {"cell": pa.int32(), "team": pa.int32(), **dict.fromkeys(("rows", "codes", "margins", "nodes"), pa.binary())}
 )
@@ -53,7 +54,9 @@ def pack_block(examples: pa.Table, features: Sequence[str], bins: Bins) -> pa.Ta
     for name in ROW.names:
         rows[name] = examples[name].to_numpy()
     codes = bins.encode([examples[name].to_numpy() for name in features])
-    return pa.table({"block": examples["block"][:1], "rows": [rows.tobytes()], "codes": [codes.tobytes()]})
+    margins = examples["margin"].to_numpy().tobytes() if "margin" in examples.column_names else None
+    packed = {"rows": [rows.tobytes()], "codes": [codes.tobytes()], "margins": pa.array([margins], pa.binary())}
+    return pa.table({"block": examples["block"][:1], **packed})
 
 
 class Cell:
@@ -69,7 +72,8 @@ class Cell:
         if stored["margins"] is None:
             self.margins = np.full(self.is_left_out.shape, self._objective.base_margin)
         else:
-            self.margins = np.frombuffer(stored["margins"]).reshape(self.is_left_out.shape)
+            margins = np.frombuffer(stored["margins"]).reshape(-1, len(rows))
+            self.margins = np.broadcast_to(margins, self.is_left_out.shape)
         self._nodes = None if stored["nodes"] is None else [stored["nodes"]]
         self._begin_round()
 

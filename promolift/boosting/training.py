@@ -70,6 +70,7 @@ class Training:
     """The cells after so many ``rounds``, of which the first ``reused_rounds`` were taken over from earlier work.
 
     The ``signature`` stands for the rows and the settings, and tells which saved progress is this training's own.
+    The trees of a ``start`` count as the first rounds of every fit.
     """
 
     cells: DataFrame
@@ -79,6 +80,7 @@ class Training:
     signature: str
     rounds: int = 0
     reused_rounds: int = 0
+    start: Ensemble | None = None
 
     def continued(self, kept: Sequence[int], rounds: int, execution: Execution = Execution()) -> "Training":
         """Go on, up to ``rounds`` in all, with only the fits at the places ``kept``, which become the new list.
@@ -106,6 +108,7 @@ class Training:
             nodes = np.frombuffer(recorded, GROWING_NODE)
             for fit in range(len(self.assignment.teams[team])):
                 own = nodes[nodes["fit"] == fit][list(NODE.names)].astype(NODE)
+                own = np.concatenate([self.start.nodes, own]) if self.start else own
                 models.append(Ensemble(self.features, logistic, base_margin, np.sort(own, order=["tree", "node"])))
         return models
 
@@ -122,15 +125,22 @@ def boost(
     execution: Execution = Execution(),
     fold: str | None = None,
     keep_trees: bool = True,
+    start: Ensemble | None = None,
 ) -> Training:
     """Train all ``fits``, which must agree in rounds and bins. ``fold`` names the column that holds the folds.
 
     Features may be null or NaN. Rows without a finite label or a positive, finite weight take no
     part. ``rows`` is read three times, so it should be stored.
+
+    With a model to ``start`` from, which may have learnt from other rows, each fit adds its rounds to
+    those trees. They are walked once, while the rows are binned, and the new ones get thresholds of their own.
     """
     if len({(settings.rounds, settings.bins) for settings, _ in fits}) != 1:
         raise ValueError("Fits that share their passes must have the same rounds and bins")
-    rounds, features = fits[0].settings.rounds, [f"feature_{place}" for place in range(len(task.features))]
+    if start and (start.features, start.logistic, start.scaling) != (tuple(task.features), logistic, None):
+        raise ValueError("Expected a model to start from that has the same loss and the same, unscaled features")
+    inherited = len(start.roots) if start else 0
+    rounds, features = inherited + fits[0].settings.rounds, [f"feature_{place}" for place in range(len(task.features))]
     examples = _examples(rows, task, features, fold)
     summary = _summary(examples)
     blocks = math.ceil(summary.rows / execution.rows_per_block)
@@ -140,15 +150,21 @@ def boost(
 
     settings = [(replace(settings, rounds=1), left_out) for settings, left_out in fits]
     signature = _signature(settings, logistic, summary.rows, summary.checksum, blocks, keep_trees)
+    if start:
+        signature = _signature(signature, start.base_margin, start.nodes.tobytes())
     if saved := _own_progress(rows.sparkSession, execution, signature, rounds):
         done, cells = saved.note("rounds"), saved.load()
         bins, objective = Bins(saved.note("thresholds")), Objective(*saved.note("objective"))
     else:
         sketches = sketch_columns(examples, features, "weight")
         bins = Bins([sketch.thresholds(fits[0].settings.bins) for sketch in sketches])
-        done, cells = 0, _new_cells(examples, features, bins, blocks, len(teams), keep_trees)
         objective = _objective(summary, logistic)
-    begun = Training(cells, Assignment(teams, bins, objective), tuple(task.features), blocks, signature, done)
+        if start:
+            objective = objective._replace(base_margin=start.base_margin)
+            examples = examples.withColumn("margin", replace(start, features=tuple(features)).margin())
+        done, cells = inherited, _new_cells(examples, features, bins, blocks, len(teams), keep_trees)
+    assignment = Assignment(teams, bins, objective)
+    begun = Training(cells, assignment, tuple(task.features), blocks, signature, done, start=start)
     return _grown(begun, rounds, execution)
 
 
@@ -227,13 +243,13 @@ def _new_cells(
 
     # Rows are dealt out in turn, so that blocks stay small even if a key is repeated very often.
     dealt = examples.repartition(blocks).withColumn("block", F.spark_partition_id())
-    packed = dealt.mapInArrow(pack, "block int, rows binary, codes binary")
+    packed = dealt.mapInArrow(pack, "block int, rows binary, codes binary, margins binary")
     return packed.withColumn("team", F.explode(F.sequence(F.lit(0), F.lit(teams - 1)))).select(
         (F.col("team") * blocks + F.col("block")).alias("cell"),
         "team",
         "rows",
         "codes",
-        F.lit(None).cast("binary").alias("margins"),
+        "margins",
         F.when((F.col("block") == 0) & keep_trees, F.lit(b"")).alias("nodes"),
     )
 

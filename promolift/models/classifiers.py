@@ -170,8 +170,7 @@ def learning_curve(model: Ensemble, rows: DataFrame, label: str = SUCCESS.label)
     """For the trees up to each ``round_no``: the mean ``train_loss`` and ``test_loss``, and the exact ``test_auc``."""
     staged = rows.select("is_test", F.col(label).cast("boolean").alias("label"), model.staged_margins().alias("all"))
     staged = staged.select("is_test", "label", F.posexplode("all").alias("trees_before", "margin"))
-    error = F.when(F.col("label"), -F.col("margin")).otherwise(F.col("margin"))
-    loss = F.greatest(error, F.lit(0.0)) + F.log1p(F.exp(-F.abs("margin")))
+    loss = metrics.log_loss(F.col("label"), F.col("margin"))
     losses = staged.groupBy("trees_before").agg(
         F.avg(F.when(~F.col("is_test"), loss)).alias("train_loss"),
         F.avg(F.when(F.col("is_test"), loss)).alias("test_loss"),

@@ -5,7 +5,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from promolift.functions.numeric import is_finite
@@ -66,6 +66,12 @@ def roc_auc(scored: DataFrame, label: str, score: str, by: Sequence[str] = ()) -
     )
 
 
+def log_loss(label: Column, log_odds: Column) -> Column:
+    """Minus the natural logarithm of the chance given to the label, without overflow however sure the guess is."""
+    error = F.when(label.cast("boolean"), -log_odds).otherwise(log_odds)
+    return F.greatest(error, F.lit(0.0)) + F.log1p(F.exp(-F.abs(log_odds)))
+
+
 def regression_errors(scored: DataFrame, label: str, predicted: str, by: Sequence[str] = ()) -> DataFrame:
     """``n``, ``mae`` and ``r2`` over the rows where both are finite. Equal labels give a null ``r2``."""
     actual, error = F.col(label), F.col(label) - F.col(predicted)

@@ -190,6 +190,33 @@ def test_a_stopped_fit_resumes_and_equals_an_unbroken_one(rows, model, location,
     assert resumed.reused_rounds == 3 and resumed.ensembles()[0].nodes.tolist() == model.nodes.tolist()
 
 
+@pytest.mark.parametrize("execution", [Execution(), IN_BLOCKS])
+def test_a_fit_goes_on_from_saved_trees_alone_as_if_unbroken(spark, rows, model, location, execution):
+    store = SavedModel(spark, location)
+    store.save(replace(SMALL, rounds=1).fit(rows, TASK))
+    warm = boost(rows, TASK, [Fit(replace(SMALL, rounds=3))] * 2, True, execution, start=store.load())
+    assert warm.reused_rounds == 1 and [each.nodes.tolist() for each in warm.ensembles()] == [model.nodes.tolist()] * 2
+
+
+def test_a_regressor_that_goes_on_with_other_labels_keeps_its_trees_and_learns_the_difference(rows):
+    task, learner = replace(TASK, label="amount"), BoostedRegressor(rounds=30, max_depth=3)
+    start, dearer = learner.fit(rows, task), rows.withColumn("amount", F.expr("amount + 500 * flag"))
+    (warm,) = boost(dearer, task, [Fit(learner)], False, start=start).ensembles()
+    assert warm.nodes[: len(start.nodes)].tolist() == start.nodes.tolist() and len(warm.roots) == 60
+    gains = dict(rows.groupBy("flag").agg(F.avg(warm.margin() - start.margin())).collect())
+    assert gains == pytest.approx({0: 0, 1: 500}, abs=1)
+
+
+def test_a_start_must_suit_the_task_and_has_progress_of_its_own(rows, model, location):
+    def reused(start):
+        return boost(rows, TASK, [Fit(SMALL)], True, Execution(progress=location), start=start).reused_rounds
+
+    assert [reused(start) for start in (model, model, replace(model, base_margin=1.0), None)] == [4, 8, 4, 0]
+    for changes in ({"logistic": False}, {"features": model.features[::-1]}, {"scaling": [(0.0, 2.0)] * 5}):
+        with pytest.raises(ValueError, match="Expected a model to start from"):
+            reused(replace(model, **changes))
+
+
 def test_progress_is_reused_only_for_the_same_rows_and_settings(rows, location):
     def reused(table, **changes):
         return replace(SMALL, **changes).train(table, TASK, Execution(progress=location)).reused_rounds
