@@ -1,4 +1,4 @@
-"""Testing a lift model where a random holdout cannot: on later weeks, and on another market."""
+"""Testing a lift model where a random holdout cannot, on later weeks and on another market, and adapting it there."""
 
 import math
 from collections.abc import Sequence
@@ -9,17 +9,20 @@ from itertools import pairwise
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from promolift.models.learners import Learner, LogisticClassifier, complete_rows, with_probability
+from promolift.boosting.ensemble import Ensemble
+from promolift.models.adaptation import adapt
+from promolift.models.classifiers import TEST_SHARE
+from promolift.models.learners import BoostedClassifier, Learner, LogisticClassifier, complete_rows, with_probability
 from promolift.models.scoring import scorable_offers
 from promolift.operators.attribution import purchase_hours
 from promolift.operators.influence import offer_durations
 from promolift.operators.lift import run_starts
-from promolift.operators.metrics import roc_auc
+from promolift.operators.metrics import log_loss, roc_auc
 from promolift.operators.offers import MODEL_VOCABULARY, encode_offers
 from promolift.operators.outliers import Fences, apply_fences
 from promolift.operators.profiles import clean_outsiders
 from promolift.operators.skew import broadcast_if_small
-from promolift.operators.training_table import model_table
+from promolift.operators.training_table import model_table, with_holdout
 from promolift.plans.campaign import Campaign
 from promolift.plans.impact import saved_impact
 from promolift.plans.ingest import Relabel, import_feeds
@@ -86,7 +89,59 @@ def validate_in_market(
     """
     spark = home_profiles.sparkSession
     store = SavedModel(spark, model_location)
-    model, feeds = store.load(), import_feeds(spark, sources, output, relabel)
+    rated = with_probability(store.load(), _market_runs(sources, output, store, home_profiles, as_of, relabel))
+    rated = rated.select(*RUN_KEY, "offer", BASELINE, "binary_lift", "probability")
+    saved = SavedTable(spark, f"{output}/rated_runs").save(rated)
+    return saved.withColumn("market_auc", roc_auc(saved, "binary_lift", "probability").select("roc_auc").scalar())
+
+
+def adapt_to_market(
+    sources: dict[str, str],
+    output: str,
+    model_location: str,
+    home_profiles: DataFrame,
+    as_of: date,
+    relabel: Relabel | None = None,
+    learner: BoostedClassifier = BoostedClassifier(),
+    test_share: float = TEST_SHARE,
+) -> DataFrame:
+    """Let saved boosted trees go on learning from the runs of ``validate_in_market``, and save them under ``output``.
+
+    Each run gets its ``home_probability`` and its ``probability`` after ``added_trees``, which may be
+    none. Members are held out with all their runs, and ``home_test_loss`` and ``test_loss`` are the
+    two models' mean log loss on them, or null without any. The home model is left as it is.
+    """
+    spark = home_profiles.sparkSession
+    store = SavedModel(spark, model_location)
+    if not isinstance(home := store.load(), Ensemble):
+        raise ValueError(f"Only boosted trees can be adapted, and {model_location} holds another kind of model")
+    runs = _market_runs(sources, output, store, home_profiles, as_of, relabel)
+    runs = materialize(with_holdout(runs, test_share, key=["person"]), "market-runs")
+    adapted = adapt(home, runs.where("NOT is_test"), learner)
+    notes = {name: store.note(name) for name in ("fences", "threshold")}
+    SavedModel(spark, f"{output}/adapted_model").save(adapted.model, added_trees=adapted.added_trees, **notes)
+
+    rated, losses = runs.select(*RUN_KEY, "offer", "binary_lift", "is_test", *home.features), {}
+    for prefix, model in (("home_", home), ("", adapted.model)):
+        rated = rated.withColumn(f"{prefix}log_odds", model.margin())
+        rated = rated.withColumn(f"{prefix}probability", model.prediction(F.col(f"{prefix}log_odds")))
+        losses[f"{prefix}test_loss"] = F.avg(log_loss(F.col("binary_lift"), F.col(f"{prefix}log_odds")))
+    saved = SavedTable(spark, f"{output}/adapted_runs").save(rated.drop(*home.features))
+    figures = {name: saved.where("is_test").agg(loss).scalar() for name, loss in losses.items()}
+    return saved.drop("home_log_odds", "log_odds").withColumns({"added_trees": F.lit(adapted.added_trees), **figures})
+
+
+def _market_runs(
+    sources: dict[str, str],
+    output: str,
+    store: SavedModel,
+    home_profiles: DataFrame,
+    as_of: date,
+    relabel: Relabel | None,
+) -> DataFrame:
+    """The complete rows of a market's model table, under the fences and the threshold of the model in ``store``."""
+    spark = home_profiles.sparkSession
+    feeds = import_feeds(spark, sources, output, relabel)
     portfolio, profiles = feeds["portfolio"].table, materialize(_unambiguous(feeds["profile"].table), "profiles")
     impact, members = concurrently(
         spark,
@@ -96,10 +151,7 @@ def validate_in_market(
     settled = portfolio.drop("duration").join(offer_durations(portfolio), F.col("id") == F.col("offer"))
     offers = _unambiguous(encode_offers(settled, MODEL_VOCABULARY))
     clamped = apply_fences(impact, {BASELINE: Fences(*store.note("fences"))})
-    rated = with_probability(model, complete_rows(model_table(clamped, members, offers, store.note("threshold"))))
-    rated = rated.select(*RUN_KEY, "offer", BASELINE, "binary_lift", "probability")
-    saved = SavedTable(spark, f"{output}/rated_runs").save(rated)
-    return saved.withColumn("market_auc", roc_auc(saved, "binary_lift", "probability").select("roc_auc").scalar())
+    return complete_rows(model_table(clamped, members, offers, store.note("threshold")))
 
 
 def _unambiguous(rows: DataFrame) -> DataFrame:

@@ -1,12 +1,13 @@
 """Back-tests: of the forecasts that older models logged, and of new models on later weeks and other markets."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from promolift.models.learners import Learner, LogisticClassifier
 from promolift.operators import forecasts, metrics
 from promolift.plans import backtests
-from promolift.queries.common import AS_OF, open_campaign, open_log
+from promolift.queries.common import AS_OF, SHORT_BOOSTING, open_campaign, open_log
 from promolift.schemas import FEEDS
 from promolift.session import concurrently
 from promolift.sources.replay import restore_files
@@ -49,11 +50,20 @@ def rolling_backtest(spark: SparkSession, data_dir: str, cutoff_days: Sequence[i
 
 def new_market_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The runs measured from another market's raw files, beside what the saved model of the home market predicts."""
+    return _in_new_market(spark, data_dir, LogisticClassifier(), backtests.validate_in_market)
+
+
+def adapt_to_new_market(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Another market's runs, rated by the home market's saved trees before and after they went on learning there."""
+    return _in_new_market(spark, data_dir, SHORT_BOOSTING, backtests.adapt_to_market)
+
+
+def _in_new_market(spark: SparkSession, data_dir: str, learner: Learner, job: Callable[..., DataFrame]) -> DataFrame:
     home, location = open_campaign(spark, data_dir), scratch_location(spark, "model")
     files, _ = concurrently(
         spark,
         lambda: restore_files(read_table(spark, data_dir, "feed_lines"), scratch_location(spark, "delivery")),
-        lambda: backtests.save_home_model(home, location),
+        lambda: backtests.save_home_model(home, location, learner),
     )
     sources, output = {feed: files.folders[feed] for feed in FEEDS}, scratch_location(spark, "market")
-    return backtests.validate_in_market(sources, output, location, home.profiles, AS_OF, files.with_origin)
+    return job(sources, output, location, home.profiles, AS_OF, files.with_origin)

@@ -400,6 +400,19 @@ def test_new_market_validation(result, exact, folder):
     assert list(result.market_auc.unique()) == pytest.approx([pairwise_auc(result.binary_lift, result.probability)])
 
 
+def test_adapt_to_new_market(result, run):
+    beside(result, run("new_market_validation"), [*KEY, "offer", "binary_lift"])
+    held_out, sides = result[result.is_test], result.groupby("person").is_test
+    assert (sides.nunique() == 1).all()
+    assert_random_share(sides.first(), 0.2)
+    for prefix in ("home_", ""):
+        chances = held_out[f"{prefix}probability"]
+        loss = -np.log(np.where(held_out.binary_lift, chances, 1 - chances)).mean()
+        assert list(result[f"{prefix}test_loss"].unique()) == pytest.approx([loss])
+    (added,) = result.added_trees.unique()
+    assert (added == 0) == (result.probability == result.home_probability).all()
+
+
 def test_rolling_backtest(result, exact, folder):
     bought = stated(folder, "attribute_purchases").sort_values(["person", "time_days"])
     bought["run"] = (bought.offer != bought.groupby("person").offer.shift()).groupby(bought.person).cumsum()
