@@ -97,7 +97,7 @@ class Cell:
         """End the round by adding its trees to the margins."""
         self.margins = self.margins + grown.nodes["leaf_value"].take(self._descend(grown))
         if self._nodes is not None:
-            self._nodes.append(grown.nodes.tobytes())
+            self._nodes.append(grown.standing.tobytes())
         self._begin_round()
         return self
 

@@ -14,6 +14,8 @@ NO_FOLD = -1
 # While trees grow, a node also knows its fit, the last bin that goes left, and the place of its left child.
 GROWING_NODE = np.dtype([*NODE.descr, ("fit", np.int32), ("last_bin", np.uint8), ("left", np.int32)])
 
+# The number that a node gets when it is pruned away.
+_CUT = 0
 # A gain below this share of the node's own score comes from rounding.
 _NOISE = 1e-12
 # The constants of the SplitMix64 generator.
@@ -29,6 +31,9 @@ class Boosting:
     must raise the score by ``gamma``, and leave each child an H of ``min_child_weight``. Each tree
     samples its rows and its features once, and each node samples those features again by
     ``split_sampling``. Thresholds lie between ``bins`` quantiles of a feature.
+
+    With ``prune``, a tree first grows regardless of ``gamma`` and is then cut back from its leaves, so
+    a weak split stays if a strong one follows it. That finds features which only act together.
     """
 
     rounds: int = 100
@@ -42,6 +47,7 @@ class Boosting:
     penalty: float = 1.0
     bins: int = 128
     split_sampling: float = 1.0
+    prune: bool = False
 
     def __post_init__(self):
         if self.rounds < 1 or not 1 <= self.max_depth <= 16 or not 2 <= self.bins <= MAX_BINS:
@@ -86,6 +92,11 @@ class Outline(NamedTuple):
     depth: int
     wanted: np.ndarray
 
+    @property
+    def standing(self) -> np.ndarray:
+        """The nodes that pruning has left."""
+        return self.nodes[self.nodes["node"] != _CUT]
+
 
 class Saplings:
     """One round's trees of several fits, grown together level by level.
@@ -101,7 +112,7 @@ class Saplings:
         self._rate, self._penalty, self._gamma = each("learning_rate"), each("penalty"), each("gamma")
         self._max_depth, self._least = each("max_depth"), np.maximum(each("min_child_weight"), np.finfo(float).tiny)
         self._features, self._split_sampling = sampled_features(fits, len(bins.edges), round_no), each("split_sampling")
-        self._streams = _streams(fits, round_no)
+        self._streams, self._least_gain = _streams(fits, round_no), np.where(each("prune"), 0.0, self._gamma)
         self._parent_sums = None
         roots = np.arange(len(fits))
         self.outline = Outline(self._leaves(roots, 1, 0, np.zeros((2, len(fits)))), 0, roots)
@@ -145,6 +156,25 @@ class Saplings:
         goes_on = (depth + 1 < self._max_depth[fit]) & (halves[1].max(axis=1) >= 2 * self._least[fit])
         self._parent_sums = sums[:, chosen[goes_on]]
         self.outline = Outline(nodes, depth + 1, (split["left"] + halves[1].argmin(axis=1))[goes_on])
+        if self.is_grown:
+            self._prune(nodes)
+
+    def _prune(self, nodes: np.ndarray) -> None:
+        """Undo, in place and from the bottom up, every split into two leaves that gains less than gamma.
+
+        Rows may already have gone down to a node that is cut, so it takes the value of the leaf that replaces it.
+        """
+        is_weak, undone = (nodes["feature"] != LEAF) & (nodes["gain"] < self._gamma[nodes["fit"]]), []
+        while len(places := np.flatnonzero(is_weak)):
+            children = nodes["left"][places, None] + [0, 1]
+            if not (is_last := (nodes["feature"][children] == LEAF).all(axis=1)).any():
+                break
+            places, old = places[is_last], nodes[places[is_last]]
+            nodes[places] = self._leaves(old["fit"], old["node"], 0, np.stack([old["gradient"], old["hessian"]]))
+            nodes["left"][places], is_weak[places] = places, False
+            undone.append((places, children[is_last]))
+        for places, children in reversed(undone):
+            nodes["node"][children], nodes["leaf_value"][children] = _CUT, nodes["leaf_value"][places, None]
 
     def _best_splits(self, sums: np.ndarray, fit: np.ndarray, numbers: np.ndarray) -> tuple[np.ndarray, ...]:
         """The nodes worth splitting, with the last bin to go left, the side for gaps and the gain of each.
@@ -159,7 +189,7 @@ class Saplings:
         best = scores.argmax(axis=1)
         own = totals[0, :, 0] ** 2 / (totals[1, :, 0] + self._penalty[fit])
         gain = scores[np.arange(len(fit)), best] - own
-        chosen = np.flatnonzero((gain > _NOISE * own) & (gain >= self._gamma[fit]))
+        chosen = np.flatnonzero((gain > _NOISE * own) & (gain >= self._least_gain[fit]))
         side, column = np.divmod(best[chosen], sums.shape[-1])
         return chosen, column, side == 0, gain[chosen]
 

@@ -1,10 +1,15 @@
 """Rating every row with every option, such as members with offers, without a tree walk per pair.
 
 A row's own features rule out some leaves, and an option's features rule out others. In each tree
-exactly one leaf is open in both masks. The masks are made once per row and once per option, and the
-margins of all pairs are then one matrix product.
+exactly one leaf is open in both masks. The masks are made once per row and once per option.
+
+Many leaves, of all trees, are open to the very same options, such as all that last over five days.
+A row sums its open leaves of each such kind first. The margins of all pairs are then one matrix
+product, whose cost grows with the kinds of leaves and not with the trees.
 """
 
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -15,28 +20,53 @@ from promolift.operators.pairing import MAX_PACKED_OPTIONS, pair_with_each
 
 MAX_MASK_ENTRIES = 1 << 22
 
+_BITS_PER_ENTRY = 64
+_OPTIONS_AT_ONCE = 64
+
+
+class LeafKinds(NamedTuple):
+    """The ``leaves`` that some option can reach, kind by kind from the places ``starts`` on.
+
+    ``masks`` holds, for each kind, a bit for every option.
+    """
+
+    leaves: np.ndarray
+    starts: np.ndarray
+    masks: np.ndarray
+
+    @classmethod
+    def of(cls, model: Ensemble, options: pa.Table) -> "LeafKinds":
+        unknown = [feature for feature in model.features if feature not in options.column_names]
+        terms = np.full((len(model.features), len(options)), np.nan)
+        for place, feature in enumerate(model.features):
+            if feature not in unknown:
+                terms[place] = options[feature].cast(pa.float64(), safe=False).to_numpy()
+        parts = np.split(terms, range(_OPTIONS_AT_ONCE, len(options), _OPTIONS_AT_ONCE), axis=1)
+        bits = np.hstack([np.packbits(_open_leaves(model, part, unknown), axis=1) for part in parts])
+        reachable = np.flatnonzero(bits.any(axis=1))
+        masks, kind, sizes = np.unique(bits[reachable], axis=0, return_inverse=True, return_counts=True)
+        return cls(reachable[kind.ravel().argsort()], np.cumsum(sizes) - sizes, masks)
+
 
 def predict_pairs(model: Ensemble, rows: DataFrame, options: DataFrame, name: str) -> DataFrame:
     """``pair_with_each``, with the model's prediction as ``name``. Each feature comes from one of the two sides.
 
     The options' masks travel with the tasks. If they would be too large, the pairs walk the trees instead.
     """
-    most = min(MAX_PACKED_OPTIONS, MAX_MASK_ENTRIES // len(model.paths))
+    most = min(MAX_PACKED_OPTIONS, MAX_MASK_ENTRIES * _BITS_PER_ENTRY // len(model.paths))
     listed = options.limit(most + 1).toArrow()
-    if not 0 < len(listed) <= most:
+    kinds = LeafKinds.of(model, listed) if 0 < len(listed) <= most else None
+    if kinds is None or len(kinds.masks) * len(listed) > MAX_MASK_ENTRIES:
         return pair_with_each(rows, options).withColumn(name, model.prediction())
 
     of_options = [feature for feature in model.features if feature in options.columns]
-    of_rows = [feature for feature in model.features if feature not in options.columns]
-    terms = np.full((len(model.features), len(listed)), np.nan)
-    for feature in of_options:
-        terms[model.features.index(feature)] = listed[feature].cast(pa.float64(), safe=False).to_numpy()
-    worth = _open_leaves(model, terms, of_rows).T * model.summands[model.is_leaf]
+    is_open, summands = np.unpackbits(kinds.masks, axis=1, count=len(listed)).T, model.summands[model.is_leaf]
 
     def compute(values: np.ndarray) -> np.ndarray:
-        return worth @ _open_leaves(model, values, of_options).astype(float)
+        worth = _open_leaves(model, values, of_options)[kinds.leaves] * summands[kinds.leaves, None]
+        return is_open.astype(float) @ np.add.reduceat(worth, kinds.starts)
 
-    rated = rows.withColumn("_margins", model.per_row(compute, model.paths.size, of_options))
+    rated = rows.withColumn("_margins", model.per_row(compute, max(model.paths.size, len(listed)), of_options))
     numbered = listed.append_column("_option", pa.array(range(len(listed)), pa.int32()))
     pairs = pair_with_each(rated, rows.sparkSession.createDataFrame(numbered))
     return pairs.withColumn(name, model.prediction(F.get("_margins", "_option"))).drop("_margins", "_option")

@@ -71,10 +71,15 @@ def exhaustive_trees(data, task, learner):
                 if min(h[left].sum(), h[inside & ~left].sum()) >= learner.min_child_weight:
                     yield score(left) + score(inside & ~left) - score(inside), gaps_left, left
 
-    def grow(node, inside):
+    def best_split(node, inside):
         options = splits(inside) if node < 2**learner.max_depth else []
         gain, _, left = max(options, key=lambda split: (float(f"{split[0]:.9g}"), split[1]), default=(0, None, None))
-        is_split = gain > 0 and gain >= learner.gamma
+        if 0 < gain < learner.gamma and learner.prune:
+            return best_split(2 * node, left)[0] or best_split(2 * node + 1, inside & ~left)[0], gain, left
+        return gain > 0 and gain >= learner.gamma, gain, left
+
+    def grow(node, inside):
+        is_split, gain, left = best_split(node, inside)
         value = 0.0 if is_split else -learner.learning_rate * g[inside].sum() / (h[inside].sum() + 1)
         nodes.append((tree, node, g[inside].sum(), h[inside].sum(), gain * is_split, value))
         margins[inside] += value
@@ -95,6 +100,7 @@ def exhaustive_trees(data, task, learner):
     ("learner", "task"),
     [
         (SMALL, TASK),
+        (replace(SMALL, gamma=6.0, prune=True), TASK),
         (replace(SMALL, gamma=2.0, row_sampling=1.0, feature_sampling=0.4), replace(TASK, weight="weight")),
         (BoostedRegressor(rounds=3, max_depth=3, min_child_weight=5, gamma=900), replace(TASK, label="amount")),
     ],
@@ -109,6 +115,18 @@ def test_trees_and_margins_equal_those_of_an_exhaustive_search(rows, learner, ta
     np.testing.assert_allclose(data.margin, margins, rtol=1e-6, atol=1e-6)
 
 
+def test_pruning_keeps_a_weak_split_above_strong_ones_and_cuts_those_below(rows):
+    either = rows.withColumn("label", F.expr("((flag = 1) != (coarse < 3)) != (id % 11 = 0)"))
+    greedy = replace(SMALL, rounds=2, gamma=20.0, feature_sampling=1.0)
+    task, fits = replace(TASK, features=["flag", "coarse"]), [Fit(greedy), Fit(replace(greedy, prune=True))]
+    stumps, pruned = boost(either, task, fits, True).ensembles()
+    assert stumps.is_leaf.all() and 0 < pruned.nodes["gain"][0] < 20
+    assert either.where((pruned.margin() > 0) != F.col("label")).count() == 55
+    above_two_leaves = np.bincount(pruned.parents[pruned.is_leaf], minlength=len(pruned.nodes)) == 2
+    assert pruned.nodes["gain"][above_two_leaves].min() >= 20
+    assert boost(either, task, fits, True, IN_BLOCKS).ensembles()[1].nodes.tolist() == pruned.nodes.tolist()
+
+
 def test_each_tree_samples_its_own_rows_and_features():
     fits, lots = [Fit(BoostedClassifier())], np.arange(20_000, dtype=np.uint64)
     first, second = (sampled_rows(fits, lots, tree)[0] for tree in (1, 2))
@@ -441,3 +459,13 @@ def test_masks_rate_pairs_exactly_as_the_trees_do(rows, model, room_for_masks):
     assert (plan.index("Generate") < plan.index("ArrowEvalPython")) == (room_for_masks > 1)
     assert_rows(rated.groupBy(F.col("chance") == model.prediction()).count(), [(True, 90 * 40)])
     assert pairs.predict_pairs(model, members, options.limit(0), "chance").isEmpty()
+
+
+def test_leaves_of_one_kind_share_a_mask_so_that_many_trees_and_options_still_fit(rows):
+    model = replace(SMALL, rounds=60, learning_rate=0.1).fit(rows, TASK)
+    members, options = rows.where("id < 20").select("smooth", "constant", "gappy"), rows.select("coarse", "flag")
+    assert len(pairs.LeafKinds.of(model, options.toArrow()).masks) < len(model.paths) / 8
+    with patch.object(pairs, "MAX_MASK_ENTRIES", 600 * len(model.paths) // 8):
+        rated = pairs.predict_pairs(model, members, options, "chance")
+    assert plan_of(rated).index("Generate") < plan_of(rated).index("ArrowEvalPython")
+    assert_rows(rated.groupBy(F.col("chance") == model.prediction()).count(), [(True, 20 * 600)])
