@@ -12,6 +12,7 @@ import pandas as pd
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark import RDD
 from pyspark.sql import functions as F
 
 from promolift.boosting import pairs, shapley, sketch, training
@@ -143,6 +144,22 @@ def test_many_blocks_and_many_fits_give_the_same_trees_as_one(rows, model):
     assert whole[-1].nodes.tolist() == model.nodes.tolist() != whole[-2].nodes.tolist()
 
 
+def test_large_histograms_reach_the_driver_once_per_team_and_not_once_per_block(rows):
+    fits = [Fit(replace(SMALL, rounds=1, max_depth=2, seed=seed)) for seed in range(9)]
+    arrived, collect = [], RDD.collect
+
+    def counting(parts):
+        arrived.append(collect(parts))
+        return arrived[-1]
+
+    with patch.object(RDD, "collect", counting), patch.object(training, "_BINS_WITHOUT_SHUFFLE", 100):
+        grown = boost(rows, TASK, fits, True, IN_BLOCKS, keep_margins=False)
+    assert [sorted(team for team, _ in parts) for parts in arrived] == [[0, 1], [0, 1]]
+    assert grown.cells.columns == ["team", "nodes"]
+    whole = boost(rows, TASK, fits, True).ensembles()
+    assert [each.nodes.tolist() for each in grown.ensembles()] == [each.nodes.tolist() for each in whole]
+
+
 @pytest.mark.parametrize("checkpoint_every", [3, 10])
 def test_a_fit_in_blocks_survives_the_loss_of_all_cached_margins(spark, rows, checkpoint_every):
     learner, summed, passes = replace(SMALL, rounds=13, max_depth=1), training._summed_histograms, itertools.count(1)
