@@ -9,14 +9,15 @@ from unittest.mock import patch
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark import RDD
 from pyspark.sql import functions as F
 
-from promolift.boosting import pairs, shapley, sketch, training
-from promolift.boosting.growth import Boosting, Fit, sampled_features, sampled_rows
+from promolift.boosting import cells, pairs, shapley, sketch, training
+from promolift.boosting.growth import Bins, Boosting, Fit, Saplings, sampled_features, sampled_rows
 from promolift.boosting.training import Execution, boost
 from promolift.models import classifiers, inspection
 from promolift.models.learners import (
@@ -144,6 +145,39 @@ def test_many_blocks_and_many_fits_give_the_same_trees_as_one(rows, model):
     assert whole[-1].nodes.tolist() == model.nodes.tolist() != whole[-2].nodes.tolist()
 
 
+def test_features_with_few_combinations_share_a_byte_and_keep_their_bins():
+    draw = np.random.default_rng(3)
+    kind = draw.integers(0, 40, 5_000)
+    binned = np.array([kind % 2, draw.integers(0, 256, 5_000), kind % 7, kind // 3, kind * 0], np.uint8)
+    codes, legend = cells.bundled(binned)
+    assert len(codes) == 2
+    np.testing.assert_array_equal([own["bins"][codes[own["bundle"]]] for own in legend], binned)
+
+
+def test_histograms_of_deep_trees_equal_plain_sums_over_the_rows_of_each_node():
+    draw, count = np.random.default_rng(5), 4_000
+    values = np.where(draw.random((3, count)) < 0.2, np.nan, draw.integers(0, [[2], [9], [60]], (3, count)))
+    bins, labels = Bins([np.arange(size - 1) + 0.5 for size in (2, 9, 60)]), np.nan_to_num(values, nan=70).sum(axis=0)
+    ones, features = np.ones(count, int), dict(zip("abc", values))
+    examples = pa.table({**dict.fromkeys(("block", "lot", "weight", "fold"), ones), "label": labels, **features})
+    stored = cells.pack_block(examples, "abc", bins).to_pylist()[0] | {"team": 0, "nodes": None}
+    fits, binned = [Fit(Boosting(max_depth=10, penalty=1e-9))], bins.encode(values)
+    assignment = cells.Assignment([fits], bins, cells.Objective(False, 0.0, 1.0, 1.0))
+    cell, trees, places, widest = cells.Cell(stored, assignment), Saplings(fits, bins, 1), ones - 1, 0
+    while not trees.is_grown:
+        expected = np.zeros((2, len(trees.outline.nodes), len(bins.feature)))
+        for columns in binned + bins.starts[:, None]:
+            np.add.at(expected, (slice(None), places, columns), [-labels, ones])
+        for opened in (cells.Cell(stored, assignment), cell):
+            np.testing.assert_array_equal(opened.histograms(trees.outline), expected[:, trees.outline.wanted])
+        trees.extend(expected[:, trees.outline.wanted])
+        at, widest = trees.outline.nodes[places], max(widest, len(trees.outline.wanted))
+        tested = binned[at["feature"], np.arange(count)]
+        places = at["left"] + np.where(tested == 0, ~at["missing_left"], tested > at["last_bin"])
+    assert widest > 100 and not trees.outline.nodes["missing_left"].all()
+    np.testing.assert_array_equal(cell.add(trees.outline).margins[0], trees.outline.nodes["leaf_value"][places])
+
+
 def test_large_histograms_reach_the_driver_once_per_team_and_not_once_per_block(rows):
     fits = [Fit(replace(SMALL, rounds=1, max_depth=2, seed=seed)) for seed in range(9)]
     arrived, collect = [], RDD.collect
