@@ -1,7 +1,7 @@
 """Fitted trees: their table of nodes, and their predictions as Spark columns."""
 
 import math
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -52,6 +52,13 @@ class Ensemble:
         """An array of the margins after the first tree, the first two, and so on."""
         return self.per_row(lambda values: self._steps(values).cumsum(axis=0), len(self.roots))
 
+    def stages(self, values: np.ndarray) -> Iterator[np.ndarray]:
+        """The same for a matrix of features by rows, one round after another."""
+        margins, at_once = 0.0, max(1, _ENTRIES_AT_ONCE // 4 // values.shape[1])
+        for first in range(0, len(self.roots), at_once):
+            for step in self._steps(values, slice(first, first + at_once)):
+                yield (margins := margins + step)
+
     def prediction(self, margin: Column | None = None) -> Column:
         """The chance of the positive class, or the estimate."""
         margin = self.margin() if margin is None else margin
@@ -161,11 +168,11 @@ class Ensemble:
         is_below, is_missing = values < threshold.take(places), np.isnan(values)
         return is_below | is_missing & missing_left.take(places) if is_missing.any() else is_below
 
-    def _steps(self, values: np.ndarray) -> np.ndarray:
+    def _steps(self, values: np.ndarray, trees: slice = slice(None)) -> np.ndarray:
         """By tree and row, what the leaf that is reached adds."""
         feature, _, _, right = self._routes
         values, count = self._scaled(values), values.shape[1]
-        places = self.roots[:, None]
+        places = self.roots[trees, None]
         for _ in range(self.paths.shape[1]):
             tested = values.take(feature.take(places) * count + np.arange(count))
             places = right.take(places) - self._goes_left(places, tested)

@@ -11,6 +11,7 @@ from types import MappingProxyType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from promolift.boosting.curve import staged_aucs, staged_losses
 from promolift.boosting.ensemble import Ensemble
 from promolift.boosting.training import Execution
 from promolift.models.learners import BoostedClassifier, Learner, Model, complete_rows, with_verdict
@@ -168,16 +169,11 @@ def _refit_best(
 
 def learning_curve(model: Ensemble, rows: DataFrame, label: str = SUCCESS.label) -> DataFrame:
     """For the trees up to each ``round_no``: the mean ``train_loss`` and ``test_loss``, and the exact ``test_auc``."""
-    staged = rows.select("is_test", F.col(label).cast("boolean").alias("label"), model.staged_margins().alias("all"))
-    staged = staged.select("is_test", "label", F.posexplode("all").alias("trees_before", "margin"))
-    loss = metrics.log_loss(F.col("label"), F.col("margin"))
-    losses = staged.groupBy("trees_before").agg(
-        F.avg(F.when(~F.col("is_test"), loss)).alias("train_loss"),
-        F.avg(F.when(F.col("is_test"), loss)).alias("test_loss"),
-    )
-    ranked = metrics.roc_auc(staged.where("is_test"), "label", "margin", ["trees_before"])
-    curve = losses.join(ranked, "trees_before", "left")
-    return curve.selectExpr("trees_before + 1 AS round_no", "train_loss", "test_loss", "roc_auc AS test_auc")
+    outcome, training_rows, test_rows = F.col(label).cast("boolean"), rows.where("NOT is_test"), rows.where("is_test")
+    train_loss = staged_losses(model, training_rows, outcome).withColumnRenamed("loss", "train_loss")
+    test_loss = staged_losses(model, test_rows, outcome).withColumnRenamed("loss", "test_loss")
+    test_auc = staged_aucs(model, test_rows, outcome).withColumnRenamed("roc_auc", "test_auc")
+    return train_loss.join(test_loss, "round_no", "full").join(test_auc, "round_no", "left")
 
 
 def load_or_train(

@@ -16,7 +16,7 @@ from hypothesis import strategies as st
 from pyspark import RDD
 from pyspark.sql import functions as F
 
-from promolift.boosting import cells, pairs, shapley, sketch, training
+from promolift.boosting import cells, curve, pairs, shapley, sketch, training
 from promolift.boosting.growth import Bins, Boosting, Fit, Saplings, sampled_features, sampled_rows
 from promolift.boosting.training import Execution, boost
 from promolift.models import classifiers, inspection
@@ -33,7 +33,7 @@ from promolift.operators.training_table import with_folds
 from promolift.sources.folders import Folder
 from promolift.sources.saved import SavedModel
 from promolift.sources.scratch import checkpoint, materialize, shared_folder
-from tests.support import assert_rows, plan_of, stop_after_next_write
+from tests.support import assert_rows, pairwise_auc, plan_of, stop_after_next_write
 
 TASK = Task("label", ["smooth", "coarse", "gappy", "flag", "constant"], ["id"])
 SMALL = BoostedClassifier(rounds=4, max_depth=4, learning_rate=0.5, min_child_weight=2, gamma=0.3, bins=255)
@@ -418,6 +418,26 @@ def test_a_forest_samples_features_at_each_node_and_keeps_its_scaling(spark, row
     assert rated[:, 1].mean() == pytest.approx(rated[:, 0].mean(), abs=1)
 
 
+@pytest.mark.parametrize("rows_per_slice", [40, curve.ROWS_PER_SLICE])
+def test_the_learning_curve_is_exact_without_a_row_per_example_and_round(rows, model, rows_per_slice):
+    split = rows.withColumn("is_test", F.col("id") % 3 == 0)
+    data, expected = split.withColumn("margins", model.staged_margins()).toPandas(), []
+    for round_no, margins in enumerate(np.stack(data.margins).T, 1):
+        losses, is_test = np.logaddexp(0, np.where(data.label, -margins, margins)), data.is_test
+        auc = pairwise_auc(data.label[is_test], margins[is_test])
+        expected.append((round_no, losses[~is_test].mean(), losses[is_test].mean(), auc))
+    with patch.multiple(curve, ROWS_PER_SLICE=rows_per_slice, ROWS_PER_TASK=70):
+        found = classifiers.learning_curve(model, split, "label")
+    assert "Generate" not in plan_of(found)
+    assert_rows(found, expected)
+
+
+@pytest.mark.parametrize("is_test", ["false", "label"])
+def test_a_learning_curve_without_both_classes_among_the_test_rows_has_no_auc(rows, model, is_test):
+    found = classifiers.learning_curve(model, rows.withColumn("is_test", F.expr(is_test)), "label").collect()
+    assert [(row.test_loss is None, row.test_auc) for row in found] == [(is_test == "false", None)] * SMALL.rounds
+
+
 def game_of(model, values):
     """What any set of known features is worth, by walking the trees."""
     nodes = {(node["tree"], node["node"]): node for node in model.nodes}
