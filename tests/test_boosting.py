@@ -327,6 +327,17 @@ def test_fits_that_go_on_in_new_teams_equal_unbroken_ones(rows, execution):
             begun.continued(places, rounds)
 
 
+def test_long_heats_over_few_blocks_take_no_job_per_level_and_broadcast_no_rows(rows):
+    def first_heat(execution):
+        fits = [Fit(replace(SMALL, rounds=5, seed=place), place % 3) for place in range(10)]
+        return boost(rows.withColumn("fold", F.col("id") % 3), TASK, fits, True, execution, "fold", keep_trees=False)
+
+    with patch.object(training, "_summed_histograms", side_effect=AssertionError("a job for one level")):
+        in_blocks, whole = first_heat(IN_BLOCKS), first_heat(Execution())
+        assert_rows(*(each.continued([9, 2], 10).left_out_margins() for each in (in_blocks, whole)))
+    assert in_blocks.blocks == 3 and "Broadcast" not in plan_of(training._regrouped(in_blocks.cells, [9, 2], 3))
+
+
 def test_a_race_equals_full_searches_cut_by_hand_and_resumes_after_a_stop(rows, location):
     split, grid = classifiers.split_rows(rows, task=TASK), {"max_depth": (1, 3), "gamma": (0.1, 3.0, 1e9)}
     expected, field = {}, None
