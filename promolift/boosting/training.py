@@ -39,7 +39,12 @@ MAX_BLOCKS_PER_TEAM = 5
 
 _CELLS = from_arrow_schema(CELL)
 _LEVELS_OF_A_LONG_FIT = 20
-_ROUNDS_PER_CHECKPOINT = 10
+_ROUNDS_PER_CHECKPOINT = 60
+_STEPS_PER_CHECKPOINT = 10
+# Walking this many tree levels again in every pass costs less than storing a cell with new margins.
+_LEVELS_PER_STEP = 12
+# A task should have the work of at least so many blocks under one fit, and hold at most so many cells.
+_MIN_BLOCKS_PER_TASK, _MAX_CELLS_PER_TASK = 4, 64
 # A pass is spared its shuffle if that sends at most this many more bins to the driver.
 _BINS_WITHOUT_SHUFFLE = 1 << 14
 
@@ -304,23 +309,39 @@ def _grow_in_tasks(cells: DataFrame, assignment: Assignment, rounds: range, stor
 
 
 def _grow_in_passes(table: DataFrame, assignment: Assignment, rounds: range, store: _Store, blocks: int) -> DataFrame:
-    """Thousands of short jobs over the same state need no planning, so the cells are an RDD meanwhile."""
-    spark = table.sparkSession
-    dealt = table.repartitionById(min(blocks * len(assignment.teams), parallelism(spark)), "cell")
-    with closing(RollingState(spark, dealt.rdd.map(Row.asDict), _ROUNDS_PER_CHECKPOINT)) as cells:
+    """Thousands of short jobs over the same state need no planning, so the cells are an RDD meanwhile.
+
+    Their margins are stored once per step of a few rounds. The trees grown since then travel with the tasks.
+    """
+    spark, pending = table.sparkSession, ()
+    dealt = table.repartitionById(_tasks_per_pass(spark, assignment, blocks), "cell")
+    step = min(max(1, _LEVELS_PER_STEP // (_depth(assignment) * len(assignment.teams[0]))), _ROUNDS_PER_CHECKPOINT)
+    checkpoint_every = min(_ROUNDS_PER_CHECKPOINT // step, _STEPS_PER_CHECKPOINT)
+    with closing(RollingState(spark, dealt.rdd.map(Row.asDict), checkpoint_every)) as cells:
         for round_no in rounds:
+            if len(pending) == step:
+                cells.advance(partial(_with_trees, assignment, pending))
+                pending = ()
+            opened = cells.current.map(partial(_opened, assignment, pending))
             teams = dict(enumerate(Saplings(fits, assignment.bins, round_no) for fits in assignment.teams))
             while growing := {team: trees.outline for team, trees in teams.items() if not trees.is_grown}:
-                for team, histograms in _summed_histograms(cells.current, assignment, growing).items():
+                for team, histograms in _summed_histograms(opened, assignment, growing).items():
                     teams[team].extend(histograms)
-            cells.advance(partial(_with_trees, assignment, {team: trees.outline for team, trees in teams.items()}))
-        return store(spark.createDataFrame(cells.current, _CELLS))
+            pending += ([trees.outline for trees in teams.values()],)
+        return store(spark.createDataFrame(cells.current.map(partial(_with_trees, assignment, pending)), _CELLS))
+
+
+def _tasks_per_pass(spark: SparkSession, assignment: Assignment, blocks: int) -> int:
+    """One wave of tasks if possible, since each further task costs its start and a histogram in every pass."""
+    cells, work = blocks * len(assignment.teams), blocks * sum(map(len, assignment.teams))
+    worthwhile = min(cells, spark.sparkContext.defaultParallelism, math.ceil(work / _MIN_BLOCKS_PER_TASK))
+    return max(worthwhile, math.ceil(cells / _MAX_CELLS_PER_TASK), 2)
 
 
 def _summed_histograms(cells: RDD, assignment: Assignment, growing: Mapping[int, Outline]) -> dict[int, np.ndarray]:
-    def of_task(own: Iterable[dict]) -> Iterable[tuple[int, np.ndarray]]:
-        due = ((stored["team"], Cell(stored, assignment)) for stored in own if stored["team"] in growing)
-        return _by_team((team, cell.histograms(growing[team])) for team, cell in due).items()
+    def of_task(own: Iterable[Cell]) -> Iterable[tuple[int, np.ndarray]]:
+        due = (cell for cell in own if cell.team in growing)
+        return _by_team((cell.team, cell.histograms(growing[cell.team])) for cell in due).items()
 
     parts, tasks = cells.mapPartitions(of_task), cells.getNumPartitions()
     nodes = sum(len(outline.wanted) for outline in growing.values())
@@ -336,8 +357,13 @@ def _by_team(parts: Iterable[tuple[int, np.ndarray]]) -> dict[int, np.ndarray]:
     return sums
 
 
-def _with_trees(assignment: Assignment, grown: Mapping[int, Outline], stored: dict) -> dict:
-    return Cell(stored, assignment).add(grown[stored["team"]]).stored()
+def _opened(assignment: Assignment, pending: Sequence[Sequence[Outline]], stored: dict) -> Cell:
+    """The cell after some more rounds, given their trees by round and team."""
+    return reduce(Cell.add, (grown[stored["team"]] for grown in pending), Cell(stored, assignment))
+
+
+def _with_trees(assignment: Assignment, pending: Sequence[Sequence[Outline]], stored: dict) -> dict:
+    return _opened(assignment, pending, stored).stored()
 
 
 def _left_out(assignment: Assignment, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

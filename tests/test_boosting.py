@@ -32,7 +32,7 @@ from promolift.models.validation import cross_predict
 from promolift.operators.training_table import with_folds
 from promolift.sources.folders import Folder
 from promolift.sources.saved import SavedModel
-from promolift.sources.scratch import checkpoint, materialize, shared_folder
+from promolift.sources.scratch import RollingState, checkpoint, materialize, shared_folder
 from tests.support import assert_rows, pairwise_auc, plan_of, stop_after_next_write
 
 TASK = Task("label", ["smooth", "coarse", "gappy", "flag", "constant"], ["id"])
@@ -208,6 +208,13 @@ def test_a_fit_in_blocks_survives_the_loss_of_all_cached_margins(spark, rows, ch
         assert learner.fit(rows, TASK, IN_BLOCKS).nodes.tolist() == learner.fit(rows, TASK).nodes.tolist()
 
 
+def test_shallow_trees_over_many_blocks_store_their_margins_only_every_few_rounds(rows):
+    learner = replace(SMALL, rounds=14, max_depth=2)
+    with patch.object(RollingState, "advance", autospec=True, side_effect=RollingState.advance) as advance:
+        in_blocks = learner.fit(rows, TASK, Execution(rows_per_block=100))
+    assert advance.call_count == 2 and in_blocks.nodes.tolist() == learner.fit(rows, TASK).nodes.tolist()
+
+
 def test_a_long_fit_keeps_two_checkpoints_at_most_and_removes_only_its_own(spark, rows):
     foreign, shared = checkpoint(spark.range(5)), Folder(spark, shared_folder(spark))
     before, summed, held = set(shared.names("rdd-*")), training._summed_histograms, []
