@@ -302,6 +302,12 @@ def test_progress_is_reused_only_for_the_same_rows_and_settings(rows, location):
     assert attempts == [0, 4, 0, 0, 0]
 
 
+def test_a_long_search_over_few_blocks_takes_no_job_per_level(rows):
+    arguments = classifiers.split_rows(rows, task=TASK), replace(SMALL, rounds=10), {"max_depth": (2, 3)}, TASK, 2
+    with patch.object(training, "_summed_histograms", side_effect=AssertionError("a job for one level")):
+        assert classifiers.tune(*arguments, IN_BLOCKS).mean_auc == classifiers.tune(*arguments).mean_auc
+
+
 def test_a_stopped_search_resumes_and_equals_an_unbroken_one(rows, location):
     def search(**execution):
         split, grid = classifiers.split_rows(rows, task=TASK), {"max_depth": (1, 3)}
