@@ -99,9 +99,10 @@ class Training:
         fits, kept = [fit for team in self.assignment.teams for fit in team], list(kept)
         if not kept or len(set(kept) & set(range(len(fits)))) < len(kept) or rounds < self.rounds:
             raise ValueError("Expected the places of one or more different fits, and no fewer rounds than are done")
+        unmoved = self.cells.withColumn("nodes", F.lit(None).cast("binary"))
         narrowed = replace(
             self,
-            cells=_regrouped(self.cells, kept, self.blocks),
+            cells=unmoved if kept == list(range(len(fits))) else _regrouped(self.cells, kept, self.blocks),
             assignment=self.assignment._replace(teams=_teams([fits[place] for place in kept])),
             signature=_signature(self.signature, kept),
         )

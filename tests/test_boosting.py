@@ -351,6 +351,17 @@ def test_long_heats_over_few_blocks_take_no_job_per_level_and_broadcast_no_rows(
     assert in_blocks.blocks == 3 and "Broadcast" not in plan_of(training._regrouped(in_blocks.cells, [9, 2], 3))
 
 
+def test_fits_that_all_go_on_stay_in_their_cells(rows):
+    def boosted(rounds):
+        fits = [Fit(replace(SMALL, rounds=rounds), fold) for fold in range(3)]
+        return boost(rows.withColumn("fold", F.col("id") % 3), TASK, fits, True, fold="fold")
+
+    with patch.object(training, "_regrouped", side_effect=AssertionError("the cells were taken apart")):
+        continued = boosted(2).continued(range(3), 4)
+    assert_rows(continued.left_out_margins(), boosted(4).left_out_margins())
+    assert continued.ensembles() == []
+
+
 def test_a_race_equals_full_searches_cut_by_hand_and_resumes_after_a_stop(rows, location):
     split, grid = classifiers.split_rows(rows, task=TASK), {"max_depth": (1, 3), "gamma": (0.1, 3.0, 1e9)}
     expected, field = {}, None
