@@ -6,11 +6,15 @@ its path: 1 or 0 if the feature is in the set, and else the share of the Hessian
 The Shapley value in such a game is the integral of a polynomial (Owen, 1972), which a few
 Gauss-Legendre points give exactly. So no subsets are listed, and rows are explained where they lie.
 The same holds for the interaction of two features, with two factors left out of the product.
+
+A row matters to a leaf only through the steps of its path that it follows. Unless trees are deep, the
+terms for all such patterns are worked out beforehand, and rows just look them up.
 """
 
 import itertools
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import cached_property
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -18,6 +22,8 @@ from pyspark.sql import functions as F
 
 from promolift.boosting.ensemble import LEAF, Ensemble
 
+_MAX_TABLE_ENTRIES = 1 << 21
+
 
 def explain(model: Ensemble, rows: DataFrame) -> DataFrame:
     """Each row once per ``feature``, with its ``feature_value`` and its ``contribution``.
@@ -42,7 +48,7 @@ def base_value(model: Ensemble) -> float:
 def contributions(model: Ensemble) -> Column:
     """An array with the Shapley value of each of the model's features."""
     games = _LeafGames(model)
-    return model.per_row(lambda values: games.singles(games.rises(values)), model.paths.size)
+    return model.per_row(lambda values: games.singles(games.follows(values)), model.paths.size)
 
 
 def feature_pairs(model: Ensemble) -> list[tuple[str, str]]:
@@ -59,9 +65,9 @@ def interactions(model: Ensemble) -> Column:
     games, (first, second) = _LeafGames(model), np.triu_indices(len(model.features))
 
     def compute(values: np.ndarray) -> np.ndarray:
-        rises = games.rises(values)
-        effects = games.pairs(rises)
-        effects[np.diag_indices(len(effects))] = games.singles(rises) - effects.sum(axis=1) / 2
+        follows = games.follows(values)
+        effects = games.pairs(follows)
+        effects[np.diag_indices(len(effects))] = games.singles(follows) - effects.sum(axis=1) / 2
         return effects[first, second]
 
     return model.per_row(compute, model.paths.size + len(model.features) ** 2)
@@ -81,28 +87,61 @@ class _LeafGames:
         self._worth = model.summands[model.is_leaf, None]
         self._terms_of = [np.flatnonzero(self._feature.ravel() == place) for place in range(len(model.features))]
         self._points = np.polynomial.legendre.leggauss(math.ceil(depth / 2))
+        self._tables = {} if paths.size * depth << depth <= _MAX_TABLE_ENTRIES else None
 
-    def rises(self, values: np.ndarray) -> np.ndarray:
-        """By how much each factor changes when its feature becomes known."""
-        admitted = self._model.admits(values)[self._model.paths]
-        return (admitted | ~self._holds[..., None]).all(axis=2) - self._if_unknown
+    def follows(self, values: np.ndarray) -> np.ndarray:
+        """Whether the row would take each step."""
+        return self._model.admits(values).take(self._model.paths.T, axis=0)
 
-    def singles(self, rises: np.ndarray) -> np.ndarray:
+    def singles(self, follows: np.ndarray) -> np.ndarray:
         """By feature and row, the Shapley value."""
-        integral = sum(product / factors for product, factors in self._samples(rises))
-        terms = (rises * integral).reshape(-1, rises.shape[-1])
-        return np.array([terms[own].sum(axis=0) for own in self._terms_of])
+        terms = self._terms(_LeafGames._single_terms, follows).reshape(-1, follows.shape[-1])
+        return np.array([np.ones(len(own)) @ terms.take(own, axis=0) for own in self._terms_of])
 
-    def pairs(self, rises: np.ndarray) -> np.ndarray:
+    def pairs(self, follows: np.ndarray) -> np.ndarray:
         """By feature, other feature and row, the interaction index; 0 for a feature with itself."""
-        samples = [(product, rises / factors) for product, factors in self._samples(rises)]
-        sums = np.zeros((len(self._terms_of), len(self._terms_of), rises.shape[-1]))
-        for step, other in itertools.combinations(range(len(rises)), 2):
-            leaves = np.flatnonzero((self._feature[step] != LEAF) & (self._feature[other] != LEAF))
-            terms = sum(product[leaves] * ratios[step, leaves] * ratios[other, leaves] for product, ratios in samples)
-            np.add.at(sums, (self._feature[step, leaves], self._feature[other, leaves]), terms)
+        sums = np.zeros((len(self._terms_of), len(self._terms_of), follows.shape[-1]))
+        if not self._meetings:
+            return sums
+        for (step, other, leaves, starts), terms in zip(self._meetings, self._terms(_LeafGames._pair_terms, follows)):
+            pair = self._feature[step, leaves[starts]], self._feature[other, leaves[starts]]
+            sums[pair] += np.add.reduceat(terms.take(leaves, axis=0), starts)
         return sums + sums.swapaxes(0, 1)
 
+    def _terms(self, formula: Callable[["_LeafGames", np.ndarray], np.ndarray], follows: np.ndarray) -> np.ndarray:
+        """What a formula makes of the rises, from its table of all patterns if there is room for one."""
+        if self._tables is None:
+            return formula(self, self._rises(follows))
+        depth, leaves, _ = follows.shape
+        if formula not in self._tables:
+            patterns = np.arange(1 << depth) >> np.arange(depth)[:, None, None] & 1 == 1
+            self._tables[formula] = formula(self, self._rises(patterns)).reshape(-1, leaves << depth)
+        pattern = sum(taken.astype(np.uint16) << step for step, taken in enumerate(follows))
+        return self._tables[formula].take(pattern + (np.arange(leaves)[:, None] << depth), axis=1)
+
+    def _rises(self, follows: np.ndarray) -> np.ndarray:
+        """By how much each factor changes when its feature becomes known."""
+        return (follows.swapaxes(0, 1) | ~self._holds[..., None]).all(axis=2) - self._if_unknown
+
+    def _single_terms(self, rises: np.ndarray) -> np.ndarray:
+        return rises * sum(product / factors for product, factors in self._samples(rises))
+
+    def _pair_terms(self, rises: np.ndarray) -> np.ndarray:
+        steps, others = np.array([meeting[:2] for meeting in self._meetings]).T
+        samples = ((product, rises / factors) for product, factors in self._samples(rises))
+        return sum(product * ratios[steps] * ratios[others] for product, ratios in samples)
+
+    @cached_property
+    def _meetings(self) -> list[tuple[int, int, np.ndarray, np.ndarray]]:
+        """For any two steps, the leaves with a factor at both, sorted by pair of features, and where pairs start."""
+        meetings = []
+        for (step, own), (other, others) in itertools.combinations(enumerate(self._feature), 2):
+            if len(leaves := np.flatnonzero((own != LEAF) & (others != LEAF))):
+                pair = own.astype(np.int64) * len(self._terms_of) + others
+                leaves = leaves[pair[leaves].argsort(kind="stable")]
+                meetings.append((step, other, leaves, np.unique(pair[leaves], return_index=True)[1]))
+        return meetings
+
     def _samples(self, rises: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """At each point of the quadrature, the weighted worth of every leaf, and the factors that are in it."""
         for point, weight in zip(*self._points):

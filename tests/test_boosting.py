@@ -539,6 +539,23 @@ def test_interactions_equal_those_over_all_subsets_and_add_up_to_the_margin(rows
     assert found == pytest.approx(dict(zip(shapley.feature_pairs(model), np.abs(expected).mean(axis=0))))
 
 
+def test_leaves_are_summed_once_per_pair_of_features_however_many_trees_there_are(rows):
+    many = replace(SMALL, rounds=60, max_depth=2, learning_rate=0.1).fit(rows, TASK)
+    ((_, _, leaves, starts),) = shapley._LeafGames(many)._meetings
+    assert len(starts) <= math.perm(len(TASK.features), 2) and len(leaves) > 100
+
+
+def test_terms_are_worked_out_once_and_equal_those_worked_out_for_each_row(rows, model):
+    values, tabled = rows.select(*TASK.features).toPandas().to_numpy(float).T, shapley._LeafGames(model)
+    with patch.object(shapley, "_MAX_TABLE_ENTRIES", 0):
+        direct = shapley._LeafGames(model)
+    with patch.object(tabled, "_samples", wraps=tabled._samples) as integrals:
+        for follows in map(tabled.follows, np.split(values, 3, axis=1)):
+            np.testing.assert_allclose(tabled.singles(follows), direct.singles(follows), atol=1e-12)
+            np.testing.assert_allclose(tabled.pairs(follows), direct.pairs(follows), atol=1e-12)
+    assert integrals.call_count == 2
+
+
 def test_the_planted_pair_interacts_most_and_stumps_not_at_all(rows):
     def paired(depth, table=rows):
         fitted = BoostedRegressor(rounds=20, max_depth=depth).fit(rows, replace(TASK, label="amount"))
