@@ -5,7 +5,7 @@ as chance decided who was sent what. Members who bought nothing in a period are
 enter the cap, the means and the variances as a number of zeros.
 """
 
-from collections.abc import Sequence
+import math
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,8 +20,12 @@ from promolift.operators.pairing import pair_with_each
 from promolift.operators.quantiles import quantiles_of_counts
 from promolift.operators.skew import broadcast_if_small
 from promolift.schemas import RECEIVED
+from promolift.session import parallelism
 from promolift.sources.scratch import materialize
 
+# A member has a spend in every period, so tasks are sized by that number and not by the purchases.
+SPENDS_PER_TASK = 2_000_000
+
 _PERIOD = ["send_day", "duration"]
 _SENDING = ["offer", *_PERIOD]
 
@@ -34,7 +38,8 @@ def offer_incrementality(
     A member's spend is capped at the ``cap_at`` quantile of all members' spend in that period.
     """
     members = profiles.select(F.col("id").alias("person"))
-    population = F.lit(members.count()).cast("long")
+    member_count = members.count()
+    population = F.lit(member_count).cast("long")
     received = offer_events(transcript).where(F.col("event") == RECEIVED)
     received = received.select("person", "offer", day_of(F.col("time")).alias("send_day")).distinct()
     received = received.join(members, "person", "left_semi").join(offer_durations(portfolio), "offer", "left")
@@ -43,9 +48,12 @@ def offer_incrementality(
     controls = received.groupBy("send_day").agg((population - F.count_distinct("person")).alias("controls"))
     sendings = received.where("duration IS NOT NULL").groupBy(_SENDING).agg(F.count("*").alias("recipients"))
     hours = hourly_spend(transcript).join(members, "person", "left_semi")
-    spends = _capped_spends(hours, _by_day(sendings.select(_PERIOD).distinct(), transcript), population, cap_at)
-    of_recipients = _moments(spends.join(received, ["person", *_PERIOD]), _SENDING, "recipients")
-    of_controls = _moments(spends.join(received, ["person", "send_day"], "left_anti"), _PERIOD, "controls")
+    periods = materialize(sendings.select(_PERIOD).distinct(), "periods")
+    tasks = max(parallelism(transcript.sparkSession), math.ceil(member_count * periods.count() / SPENDS_PER_TASK))
+    spends = _capped_spends(hours, _by_day(periods, transcript), population, cap_at, tasks)
+    moments = materialize(_moments(spends, received, tasks), "spend-moments")
+    of_recipients = moments.where("offer IS NOT NULL").withColumnRenamed("moments", "of_recipients")
+    of_controls = moments.where("offer IS NULL").drop("offer").withColumnRenamed("moments", "of_controls")
 
     (treated, treated_variance), (untreated, untreated_variance) = _mean("recipients"), _mean("controls")
     compared = sendings.join(controls, "send_day").join(of_recipients, _SENDING, "left")
@@ -72,19 +80,25 @@ def _is_inside(hour: Column) -> Column:
     return (hour - F.col("send_day") * HOURS_PER_DAY).between(0, F.col("duration") * HOURS_PER_DAY + TOLERANCE)
 
 
-def _capped_spends(hours: DataFrame, periods: DataFrame, population: Column, cap_at: float) -> DataFrame:
+def _capped_spends(hours: DataFrame, periods: DataFrame, population: Column, cap_at: float, tasks: int) -> DataFrame:
     """What each member spent in each period in which they bought."""
-    inside = hours.withColumn("day", day_of(F.col("hour"))).join(periods, "day").where(_is_inside(F.col("hour")))
+    dealt = hours.repartition(tasks, "person")
+    inside = dealt.withColumn("day", day_of(F.col("hour"))).join(periods, "day").where(_is_inside(F.col("hour")))
     spends = materialize(inside.groupBy("person", *_PERIOD).agg(F.sum("spend").cast("double").alias("spend")), "spends")
     zeros = spends.groupBy(_PERIOD).agg(F.lit(0.0).alias("spend"), (population - F.count("*")).alias("count"))
-    counts = materialize(spends.groupBy(*_PERIOD, "spend").count().unionByName(zeros), "spend-counts")
+    # A very common spend only lengthens a task's stream of rows, since just its count is held.
+    counts = spends.drop("person").repartition(tasks, *_PERIOD, "spend").groupBy(*_PERIOD, "spend").count()
+    counts = materialize(counts.unionByName(zeros), "spend-counts")
     caps = materialize(quantiles_of_counts(counts, _PERIOD, "spend", cap_at), "spend-caps")
     return spends.join(broadcast_if_small(caps), _PERIOD).withColumn("spend", F.least("spend", "quantile"))
 
 
-def _moments(spends: DataFrame, key: Sequence[str], group: str) -> DataFrame:
+def _moments(spends: DataFrame, received: DataFrame, tasks: int) -> DataFrame:
+    """The ``moments`` of the buyers among each sending's recipients and, under a null offer, each period's controls."""
+    key, sent = ["person", "send_day"], received.withColumnRenamed("duration", "lasts")
+    joined = spends.select("person", *_PERIOD, "spend").repartition(tasks, *key).join(sent, key, "left")
     figures = F.count("*").alias("buyers"), F.avg("spend").alias("mean"), F.var_pop("spend").alias("variance")
-    return spends.groupBy(*key).agg(F.struct(*figures).alias(f"of_{group}"))
+    return joined.where("offer IS NULL OR lasts = duration").groupBy(_SENDING).agg(F.struct(*figures).alias("moments"))
 
 
 def _mean(group: str) -> tuple[Column, Column]:
