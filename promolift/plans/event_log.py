@@ -10,13 +10,15 @@ from promolift.sources.scratch import materialize
 
 
 def save_split_events(transcript: DataFrame, location: str) -> tuple[DataFrame, DataFrame]:
-    """Save the flattened log in one pass as two tables, and return them: transactions and the rest.
+    """Save the flattened log as two tables, and return them: transactions and the rest.
 
-    The tables are the two partitions of ``location``, so they are always replaced together.
+    The tables are the two partitions of ``location``, so they are always replaced together. Each has
+    a scan of its own, through which the rows stream without being held or sorted.
     """
-    events = flatten(transcript).withColumn("table", F.when(is_purchase(), "transactions").otherwise("other_events"))
-    saved = SavedTable(transcript.sparkSession, location).save(events, partition_by=["table"])
-    return tuple(saved.where(F.col("table") == name).drop("table") for name in ("transactions", "other_events"))
+    events, is_transaction = flatten(transcript), is_purchase().eqNullSafe(True)
+    parts = {"transactions": events.where(is_transaction), "other_events": events.where(~is_transaction)}
+    saved = SavedTable(transcript.sparkSession, location).save_parts("table", parts)
+    return tuple(saved.where(F.col("table") == name).drop("table") for name in parts)
 
 
 def store_log(transcript: DataFrame, location: str) -> None:
