@@ -10,12 +10,12 @@ from promolift.operators.attribution import attribute_activity, tally_activity
 from promolift.schemas import BASELINE
 
 
-def spend_runs(hours: DataFrame) -> DataFrame:
+def spend_runs(hours: DataFrame, *carried: str) -> DataFrame:
     """Cut each person's attributed purchase hours into runs under one offer, or under none.
 
     A run lasts from the last purchase day of the run before it (day 0 for the first) to its own
     last purchase day, both included. Only the row that closes a run is kept, and the run's totals
-    are differences of running totals, so one sort serves every step.
+    are differences of running totals, so one sort serves every step. That row's ``carried`` columns stay.
     """
     timeline = Window.partitionBy("person").orderBy("hour")
     so_far = timeline.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -29,6 +29,7 @@ def spend_runs(hours: DataFrame) -> DataFrame:
         F.sum("purchases").over(so_far).alias("purchases_so_far"),
         F.sum("spend").over(so_far).alias("spend_so_far"),
         (is_last | offer_changes).alias("closes_run"),
+        *carried,
     ).where("closes_run")
 
     def growth(name: str):
@@ -42,16 +43,17 @@ def spend_runs(hours: DataFrame) -> DataFrame:
         growth("spend_so_far").alias("total_spend"),
         "last_day",
         (growth("last_day") + 1).alias("days"),
+        *carried,
     ).withColumn("avg_daily_spend", F.col("total_spend").cast("double") / F.col("days"))
 
 
 def run_starts(hours: DataFrame) -> DataFrame:
-    """The ``first_day`` on which the person bought in each run of ``spend_runs``."""
+    """Add to each purchase hour the ``first_day`` on which the person bought in its run, for ``spend_runs``."""
     timeline = Window.partitionBy("person").orderBy("hour")
     opens_run = F.lag("hour").over(timeline).isNull() | ~F.lag("offer").over(timeline).eqNullSafe(F.col("offer"))
-    opening = hours.withColumn("opens_run", opens_run).where("opens_run")
-    run = F.row_number().over(timeline).cast("long")
-    return opening.select("person", run.alias("run"), day_of(F.col("hour")).alias("first_day"))
+    opened = hours.withColumn("first_day", F.when(opens_run, day_of(F.col("hour"))))
+    so_far = timeline.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return opened.withColumn("first_day", F.max("first_day").over(so_far))
 
 
 def baseline_spend(runs: DataFrame) -> DataFrame:

@@ -14,9 +14,7 @@ from promolift.models.adaptation import adapt
 from promolift.models.classifiers import TEST_SHARE
 from promolift.models.learners import BoostedClassifier, Learner, LogisticClassifier, complete_rows, with_probability
 from promolift.models.scoring import scorable_offers
-from promolift.operators.attribution import purchase_hours
 from promolift.operators.influence import offer_durations
-from promolift.operators.lift import run_starts
 from promolift.operators.metrics import log_loss, roc_auc
 from promolift.operators.offers import MODEL_VOCABULARY, encode_offers
 from promolift.operators.outliers import Fences, apply_fences
@@ -43,8 +41,9 @@ def rolling_backtest(
     """
     if not cutoff_days:
         raise ValueError("There must be at least one cutoff")
-    starts = run_starts(purchase_hours(campaign.transcript, campaign.portfolio))
-    outcomes = campaign.labelled_runs.select(*RUN_KEY, "offer", "binary_lift").join(starts, list(RUN_KEY))
+    whole = campaign.with_run_starts()
+    starts = whole.runs.where("offer IS NOT NULL").select(*RUN_KEY, "first_day")
+    outcomes = whole.labelled_runs.select(*RUN_KEY, "offer", "binary_lift").join(starts, list(RUN_KEY))
     outcomes, offers = materialize(outcomes, "outcomes"), broadcast_if_small(scorable_offers(campaign.portfolio))
 
     def rate(cutoff: int, following: float) -> DataFrame:

@@ -99,6 +99,15 @@ class Campaign:
         receipts, people = concurrently(self.spark, lambda: self.receipts, lambda: self.scorable_members)
         return materialize(labelled_receipts(receipts, people, scorable_offers(self.portfolio)), "receipt-table")
 
+    def with_run_starts(self) -> "Campaign":
+        """The same campaign, whose ``runs`` get their ``first_day`` in the pass over the log that finds them."""
+        runs = lift.spend_runs(lift.run_starts(purchase_hours(self.transcript, self.portfolio)), "first_day")
+        dated = replace(self)
+        dated.runs, dated.members = concurrently(
+            self.spark, lambda: materialize(lift.with_baseline(runs), "spend-runs"), lambda: self.members
+        )
+        return dated
+
     def before(self, day: int) -> "Campaign":
         """The campaign as far as it had run when that day began, with the same cleaned profiles."""
         past = replace(self, transcript=self.transcript.where(F.col("time") < day * HOURS_PER_DAY))
