@@ -8,11 +8,12 @@ A row sums its open leaves of each such kind first. The margins of all pairs are
 product, whose cost grows with the kinds of leaves and not with the trees.
 """
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from promolift.boosting.ensemble import Ensemble
@@ -48,13 +49,23 @@ class LeafKinds(NamedTuple):
         return cls(reachable[kind.ravel().argsort()], np.cumsum(sizes) - sizes, masks)
 
 
-def predict_pairs(model: Ensemble, rows: DataFrame, options: DataFrame, name: str) -> DataFrame:
+class Shortlist(NamedTuple):
+    """Only each row's ``size`` best options are needed. Equal ones rank by the options' columns in ``ties``."""
+
+    size: int
+    ties: Sequence[str]
+
+
+def predict_pairs(
+    model: Ensemble, rows: DataFrame, options: DataFrame, name: str, shortlist: Shortlist | None = None
+) -> DataFrame:
     """``pair_with_each``, with the model's prediction as ``name``. Each feature comes from one of the two sides.
 
     The options' masks travel with the tasks. If they would be too large, the pairs walk the trees instead.
+    Where the masks serve, pairs that miss a ``shortlist`` are dropped at once, so that nobody has to sort them.
     """
     most = min(MAX_PACKED_OPTIONS, MAX_MASK_ENTRIES * _BITS_PER_ENTRY // len(model.paths))
-    listed = options.limit(most + 1).toArrow()
+    listed = (options.orderBy(*shortlist.ties) if shortlist else options).limit(most + 1).toArrow()
     kinds = LeafKinds.of(model, listed) if 0 < len(listed) <= most else None
     if kinds is None or len(kinds.masks) * len(listed) > MAX_MASK_ENTRIES:
         return pair_with_each(rows, options).withColumn(name, model.prediction())
@@ -68,9 +79,23 @@ def predict_pairs(model: Ensemble, rows: DataFrame, options: DataFrame, name: st
 
     rated = rows.withColumn("_margins", model.per_row(compute, max(model.paths.size, len(listed)), of_options))
     numbered = listed.append_column("_option", pa.array(range(len(listed)), pa.int32()))
+    if shortlist:
+        rated = rated.withColumn("_best", _best_places(model, shortlist.size))
     pairs = pair_with_each(rated, rows.sparkSession.createDataFrame(numbered))
+    if shortlist:
+        pairs = pairs.where(F.array_contains("_best", F.col("_option"))).drop("_best")
     return pairs.withColumn(name, model.prediction(F.get("_margins", "_option"))).drop("_margins", "_option")
 
 
+def _best_places(model: Ensemble, size: int) -> Column:
+    """The places in ``_margins`` with the highest predictions; of equal ones, the first."""
+
+    def standing(margin: Column, place: Column) -> Column:
+        return F.struct((-model.prediction(margin)).alias("lag"), place.alias("place"))
+
+    standings = F.transform("_margins", standing)
+    return (F.array(F.array_min(standings)) if size <= 1 else F.slice(F.sort_array(standings), 1, size))["place"]
+
+
 def _open_leaves(model: Ensemble, values: np.ndarray, unknown: list[str]) -> np.ndarray:
     return model.admits(values, unknown)[model.paths].all(axis=1)

@@ -592,3 +592,14 @@ def test_leaves_of_one_kind_share_a_mask_so_that_many_trees_and_options_still_fi
         rated = pairs.predict_pairs(model, members, options, "chance")
     assert plan_of(rated).index("Generate") < plan_of(rated).index("ArrowEvalPython")
     assert_rows(rated.groupBy(F.col("chance") == model.prediction()).count(), [(True, 20 * 600)])
+
+
+@pytest.mark.parametrize("size", [1, 3])
+def test_a_shortlist_leaves_only_the_best_pairs_of_each_row_and_settles_ties(rows, model, size):
+    members = rows.where("id < 30").select("id", "smooth", "constant", "gappy")
+    options = rows.where("id < 40").selectExpr("-id AS option", "coarse", "flag")
+    every = pairs.predict_pairs(model, members, options, "chance").toPandas()
+    best = every.sort_values(["chance", "option"], ascending=[False, True]).groupby("id").head(size)
+    listed = pairs.predict_pairs(model, members, options, "chance", pairs.Shortlist(size, ["option"]))
+    assert listed.columns == list(every.columns)
+    assert_rows(listed.select("id", "option", "chance"), best[["id", "option", "chance"]].itertuples(index=False))
