@@ -178,6 +178,25 @@ def test_histograms_of_deep_trees_equal_plain_sums_over_the_rows_of_each_node():
     np.testing.assert_array_equal(cell.add(trees.outline).margins[0], trees.outline.nodes["leaf_value"][places])
 
 
+def test_only_the_bundles_of_sampled_features_are_summed_and_the_trees_stay_the_same():
+    draw, count = np.random.default_rng(7), 20_000
+    values = np.where(draw.random((4, count)) < 0.1, np.nan, draw.integers(0, 50, (4, count)))
+    bins, labels = Bins([np.arange(49) + 0.5] * 4), (np.nansum(values, axis=0) > draw.normal(90, 20, count)) * 1.0
+    columns = dict.fromkeys(("block", "weight", "fold"), np.ones(count, int)) | dict(zip("abcd", values))
+    examples = pa.table({**columns, "lot": np.arange(count), "label": labels})
+    stored = cells.pack_block(examples, "abcd", bins).to_pylist()[0] | {"team": 0, "nodes": None}
+    fits = [Fit(Boosting(max_depth=7, row_sampling=0.8, feature_sampling=0.5, seed=seed)) for seed in range(3)]
+    assignment = cells.Assignment([fits], bins, cells.Objective(True, 0.0, cells.PRECISION, cells.PRECISION))
+    sparing, thorough = Saplings(fits, bins, 1), Saplings(fits, bins, 1)
+    _, hessians = cells.Cell(stored, assignment).histograms(sparing.outline)
+    np.testing.assert_array_equal(np.add.reduceat(hessians > 0, bins.starts, axis=1) > 1, sampled_features(fits, 4, 1))
+    while not thorough.is_grown:
+        every_feature = thorough.outline._replace(features=np.ones((3, 4), bool))
+        thorough.extend(cells.Cell(stored, assignment).histograms(every_feature))
+        sparing.extend(cells.Cell(stored, assignment).histograms(sparing.outline))
+    assert sparing.outline.nodes.tolist() == thorough.outline.nodes.tolist() and len(sparing.outline.nodes) > 400
+
+
 def test_large_histograms_reach_the_driver_once_per_team_and_not_once_per_block(rows):
     fits = [Fit(replace(SMALL, rounds=1, max_depth=2, seed=seed)) for seed in range(9)]
     arrived, collect = [], RDD.collect
