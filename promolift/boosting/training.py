@@ -12,6 +12,7 @@ itself instead of waiting for a job per level. Both plans grow exactly the same
 
 import hashlib
 import math
+import zlib
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import closing
 from dataclasses import asdict, dataclass, replace
@@ -348,7 +349,16 @@ def _summed_histograms(cells: RDD, assignment: Assignment, growing: Mapping[int,
     nodes = sum(len(outline.wanted) for outline in growing.values())
     if (tasks - 1) * nodes * len(assignment.bins.feature) > _BINS_WITHOUT_SHUFFLE:
         parts = parts.reduceByKey(np.add, min(tasks, len(growing)), partitionFunc=int)
-    return _by_team(parts.collect())
+    return _by_team((team, _unpacked(*packed)) for team, packed in parts.mapValues(_packed).collect())
+
+
+def _packed(sums: np.ndarray) -> tuple[tuple[int, ...], bytes]:
+    """Rounded sums end in zeros and have like exponents, so they compress well once their bytes are sorted by place."""
+    return sums.shape, zlib.compress(sums.ravel().view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
+
+
+def _unpacked(shape: tuple[int, ...], packed: bytes) -> np.ndarray:
+    return np.frombuffer(zlib.decompress(packed), np.uint8).reshape(8, -1).T.copy().view(float).reshape(shape)
 
 
 def _by_team(parts: Iterable[tuple[int, np.ndarray]]) -> dict[int, np.ndarray]:

@@ -3,6 +3,7 @@
 import functools
 import itertools
 import math
+import pickle
 import uuid
 from dataclasses import replace
 from unittest.mock import patch
@@ -213,6 +214,24 @@ def test_large_histograms_reach_the_driver_once_per_team_and_not_once_per_block(
     assert [each.nodes.tolist() for each in grown.ensembles()] == [each.nodes.tolist() for each in whole]
 
 
+def collected_while_fitting(learner, rows, task, execution):
+    """The model, and everything that the passes of its fit sent to the driver."""
+    arrived, collect = [], RDD.collect
+
+    def recording(parts):
+        arrived.extend(own := collect(parts))
+        return own
+
+    with patch.object(RDD, "collect", recording):
+        return learner.fit(rows, task, execution), arrived
+
+
+def test_histograms_reach_the_driver_in_half_their_size_and_without_loss(rows, model):
+    in_blocks, arrived = collected_while_fitting(SMALL, rows, TASK, IN_BLOCKS)
+    assert in_blocks.nodes.tolist() == model.nodes.tolist()
+    assert len(pickle.dumps(arrived)) < sum(training._unpacked(*packed).nbytes for _, packed in arrived) / 2
+
+
 @pytest.mark.parametrize("checkpoint_every", [3, 10])
 def test_a_fit_in_blocks_survives_the_loss_of_all_cached_margins(spark, rows, checkpoint_every):
     learner, summed, passes = replace(SMALL, rounds=13, max_depth=1), training._summed_histograms, itertools.count(1)
