@@ -232,6 +232,17 @@ def test_histograms_reach_the_driver_in_half_their_size_and_without_loss(rows, m
     assert len(pickle.dumps(arrived)) < sum(training._unpacked(*packed).nbytes for _, packed in arrived) / 2
 
 
+def test_a_regressor_sends_the_driver_no_more_histograms_for_twice_the_blocks(spark):
+    def histograms_sent(blocks):
+        table = spark.range(100 * blocks).selectExpr("id", "id % 97 AS x", "id % 89 AS y", "sin(id) AS amount")
+        learner, task = BoostedRegressor(rounds=1, max_depth=3), Task("amount", ["x", "y"], ["id"])
+        _, arrived = collected_while_fitting(learner, table, task, Execution(rows_per_block=100))
+        return len(arrived)
+
+    blocks = 4 * spark.sparkContext.defaultParallelism
+    assert 0 < histograms_sent(blocks) == histograms_sent(2 * blocks)
+
+
 @pytest.mark.parametrize("checkpoint_every", [3, 10])
 def test_a_fit_in_blocks_survives_the_loss_of_all_cached_margins(spark, rows, checkpoint_every):
     learner, summed, passes = replace(SMALL, rounds=13, max_depth=1), training._summed_histograms, itertools.count(1)
