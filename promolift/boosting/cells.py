@@ -5,6 +5,7 @@ billion rows in a node, so trees depend neither on the order of rows nor on how
 
 Features whose bins meet in few combinations within a block, such as flags, form a *bundle* and share
 one byte per row. Rows are summed once per bundle, and each feature's histogram follows from those sums.
+Where all features form one bundle, those sums are *tallies*, from which every level of a tree follows.
 """
 
 from collections.abc import Mapping, Sequence
@@ -30,6 +31,8 @@ _CODES = 256
 _LEGEND = np.dtype([("bundle", np.int32), ("codes", np.int32), ("bins", np.uint8, _CODES)])
 # Up to so many nodes, comparing all rows with each of them is quicker than one lookup per row.
 _NODES_TO_COMPARE = 24
+# Tallies go to the driver, so they must be much fewer than the rows.
+_MIN_ROWS_PER_TALLY = 4
 # So many rows stay in the processor's cache from one step of a formula to the next.
 _ROWS_AT_ONCE = 1 << 13
 
@@ -57,6 +60,10 @@ class Objective(NamedTuple):
             both.imag[some] = np.maximum(np.rint(curvature, out=curvature), weights[some] > 0, out=curvature)
         return both
 
+    def separated(self, sums: np.ndarray) -> np.ndarray:
+        """Sums of ``derivatives`` as plain numbers: first the gradients, and then the Hessians."""
+        return np.stack([sums.real * self.gradient_unit, sums.imag * self.hessian_unit])
+
 
 class Assignment(NamedTuple):
     """All that a task must know besides its cells."""
@@ -96,6 +103,34 @@ def bundled(binned: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.array(bundles), legend
 
 
+def few_combinations(stored: Mapping) -> list[bytes] | None:
+    """The bins of all features under each of a cell's codes, if these are few enough to be tallied."""
+    legend = np.frombuffer(stored["legend"], _LEGEND)
+    if legend["bundle"].any() or legend["codes"][0] * _MIN_ROWS_PER_TALLY > len(stored["codes"]):
+        return None
+    return [bins.tobytes() for bins in legend["bins"][:, : legend["codes"][0]].T]
+
+
+def joint_combinations(some: list[bytes] | None, others: list[bytes] | None) -> list[bytes] | None:
+    """The ``few_combinations`` of two sets of cells together, if they are still few."""
+    return joint if some and others and len(joint := sorted({*some, *others})) <= _CODES else None
+
+
+def tallied_histograms(tallies: np.ndarray, combinations: list[bytes], bins: Bins, outline: Outline) -> np.ndarray:
+    """The sums of gradients and of Hessians by wanted node and bin, given those by fit and combination."""
+    nodes, count = outline.nodes, len(combinations)
+    binned = np.frombuffer(b"".join(combinations), np.uint8).reshape(count, -1)
+    places = np.arange(tallies.shape[1])[:, None].repeat(count, axis=1)
+    for _ in range(outline.depth):
+        at = nodes[places]
+        tested = binned[np.arange(count), at["feature"]]
+        places = at["left"] + np.where(tested == 0, ~at["missing_left"], tested > at["last_bin"])
+    node, fit, combination = (places == outline.wanted[:, None, None]).nonzero()
+    sums = np.zeros((2, len(outline.wanted), len(bins.feature)))
+    np.add.at(sums, (slice(None), node[:, None], binned[combination] + bins.starts), tallies[:, fit, combination, None])
+    return sums
+
+
 def _narrowed(numbers: np.ndarray) -> np.ndarray:
     """As single bytes if that loses nothing, and else as doubles."""
     is_small = ((numbers >= 0) & (numbers < _CODES) & (numbers == np.rint(numbers))).all()
@@ -152,8 +187,16 @@ class Cell:
                 by_code[own[:, None], skipped] = totals
         sums, places = np.zeros(len(owners) * width, complex), np.arange(len(owners))[:, None] * width + targets
         np.add.at(sums, places.ravel(), by_code.take(sources, axis=1).ravel())
-        _, _, gradient_unit, hessian_unit = self._objective
-        return np.stack([sums.real * gradient_unit, sums.imag * hessian_unit]).reshape(2, -1, width)
+        return self._objective.separated(sums.reshape(-1, width))
+
+    def tallies(self, combinations: list[bytes], round_no: int) -> np.ndarray:
+        """The same sums by fit and combination of bins. The list must hold all of this cell's ``few_combinations``."""
+        known = {bins: place for place, bins in enumerate(combinations)}
+        places = np.array([known[bins] for bins in few_combinations(self._stored)]).take(self._codes[0])
+        sums = np.zeros((len(self.fits), len(combinations)), complex)
+        for fit, own in enumerate(sums):
+            np.add.at(own, places, self._at_root(fit, round_no))
+        return self._objective.separated(sums)
 
     def add(self, grown: Outline) -> "Cell":
         """End the round by adding its trees to the margins."""

@@ -4,6 +4,7 @@ The rows are binned once and dealt into blocks of bounded size, and the fits int
 holds a cell for each block and team. One job per tree level sums the histograms of all cells, so the
 number of jobs depends on rounds and depth, and not on the number of fits. Only histograms reach the
 driver, and the executors add them up first unless they are tiny, so their size follows from the settings.
+If the features meet in just a few combinations, a long fit sums by those, and one job serves a whole round.
 
 A job takes longer to start than a task needs for a few blocks. So where the rows fill just one block,
 or at most ``MAX_BLOCKS_PER_TEAM`` in a long fit, each team's task holds its own cells and goes on by
@@ -13,7 +14,7 @@ itself instead of waiting for a job per level. Both plans grow exactly the same
 import hashlib
 import math
 import zlib
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping, Sequence
 from contextlib import closing
 from dataclasses import asdict, dataclass, replace
 from functools import partial, reduce
@@ -25,7 +26,18 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from promolift.boosting.cells import BLOCK, CELL, PRECISION, Assignment, Cell, Objective, pack_block
+from promolift.boosting.cells import (
+    BLOCK,
+    CELL,
+    PRECISION,
+    Assignment,
+    Cell,
+    Objective,
+    few_combinations,
+    joint_combinations,
+    pack_block,
+    tallied_histograms,
+)
 from promolift.boosting.ensemble import NODE, Ensemble
 from promolift.boosting.growth import GROWING_NODE, Bins, Boosting, Fit, Outline, Saplings
 from promolift.boosting.sketch import sketch_columns
@@ -200,8 +212,7 @@ def _grown(training: Training, rounds: int, execution: Execution, keep_margins:
     cells, assignment = training.cells, training.assignment
     thresholds = [edges[1:].tolist() for edges in assignment.bins.edges]
     notes = {"signature": training.signature, "thresholds": thresholds, "objective": assignment.objective}
-    is_long = (rounds - training.rounds) * _depth(assignment) >= _LEVELS_OF_A_LONG_FIT
-    in_tasks = training.blocks <= (MAX_BLOCKS_PER_TEAM if is_long else 1)
+    in_tasks = training.blocks <= (MAX_BLOCKS_PER_TEAM if _is_long(assignment, rounds - training.rounds) else 1)
     grow = _grow_in_tasks if in_tasks else partial(_grow_in_passes, blocks=training.blocks)
     stint = execution.save_every if execution.progress else rounds
     for done in range(training.rounds, rounds, stint):
@@ -218,6 +229,10 @@ def _depth(assignment: Assignment) -> int:
     return max(fit.settings.max_depth for team in assignment.teams for fit in team)
 
 
+def _is_long(assignment: Assignment, rounds: int) -> bool:
+    return rounds * _depth(assignment) >= _LEVELS_OF_A_LONG_FIT
+
+
 def _stored_trees(cells: DataFrame) -> DataFrame:
     return materialize(cells.where("nodes IS NOT NULL").select("team", "nodes"), "grown-trees")
 
@@ -320,12 +335,16 @@ def _grow_in_passes(table: DataFrame, assignment: Assignment, rounds: range, sto
     step = min(max(1, _LEVELS_PER_STEP // (_depth(assignment) * len(assignment.teams[0]))), _ROUNDS_PER_CHECKPOINT)
     checkpoint_every = min(_ROUNDS_PER_CHECKPOINT // step, _STEPS_PER_CHECKPOINT)
     with closing(RollingState(spark, dealt.rdd.map(Row.asDict), checkpoint_every)) as cells:
+        is_long = _is_long(assignment, len(rounds))
+        combinations = cells.current.map(few_combinations).reduce(joint_combinations) if is_long else None
         for round_no in rounds:
             if len(pending) == step:
                 cells.advance(partial(_with_trees, assignment, pending))
                 pending = ()
             opened = cells.current.map(partial(_opened, assignment, pending))
             teams = dict(enumerate(Saplings(fits, assignment.bins, round_no) for fits in assignment.teams))
+            if combinations:
+                _grow_from_tallies(opened, assignment, teams, combinations, round_no)
             while growing := {team: trees.outline for team, trees in teams.items() if not trees.is_grown}:
                 for team, histograms in _summed_histograms(opened, assignment, growing).items():
                     teams[team].extend(histograms)
@@ -340,15 +359,32 @@ def _tasks_per_pass(spark: SparkSession, assignment: Assignment, blocks: int) ->
     return max(worthwhile, math.ceil(cells / _MAX_CELLS_PER_TASK), 2)
 
 
+def _grow_from_tallies(
+    cells: RDD, assignment: Assignment, teams: Mapping[int, Saplings], combinations: list[bytes], round_no: int
+) -> None:
+    size = sum(map(len, assignment.teams)) * len(combinations)
+    for team, tallies in _summed(cells, lambda cell: cell.tallies(combinations, round_no), set(teams), size).items():
+        trees = teams[team]
+        while not trees.is_grown:
+            trees.extend(tallied_histograms(tallies, combinations, assignment.bins, trees.outline))
+
+
 def _summed_histograms(cells: RDD, assignment: Assignment, growing: Mapping[int, Outline]) -> dict[int, np.ndarray]:
+    size = sum(len(outline.wanted) for outline in growing.values()) * len(assignment.bins.feature)
+    return _summed(cells, lambda cell: cell.histograms(growing[cell.team]), set(growing), size)
+
+
+def _summed(
+    cells: RDD, measure: Callable[[Cell], np.ndarray], teams: Collection[int], size: int
+) -> dict[int, np.ndarray]:
+    """For each of the teams, the total of a measure over its cells. All totals together have ``size`` bins."""
+
     def of_task(own: Iterable[Cell]) -> Iterable[tuple[int, np.ndarray]]:
-        due = (cell for cell in own if cell.team in growing)
-        return _by_team((cell.team, cell.histograms(growing[cell.team])) for cell in due).items()
+        return _by_team((cell.team, measure(cell)) for cell in own if cell.team in teams).items()
 
     parts, tasks = cells.mapPartitions(of_task), cells.getNumPartitions()
-    nodes = sum(len(outline.wanted) for outline in growing.values())
-    if (tasks - 1) * nodes * len(assignment.bins.feature) > _BINS_WITHOUT_SHUFFLE:
-        parts = parts.reduceByKey(np.add, min(tasks, len(growing)), partitionFunc=int)
+    if (tasks - 1) * size > _BINS_WITHOUT_SHUFFLE:
+        parts = parts.reduceByKey(np.add, min(tasks, len(teams)), partitionFunc=int)
     return _by_team((team, _unpacked(*packed)) for team, packed in parts.mapValues(_packed).collect())
 
 

@@ -146,6 +146,19 @@ def test_many_blocks_and_many_fits_give_the_same_trees_as_one(rows, model):
     assert whole[-1].nodes.tolist() == model.nodes.tolist() != whole[-2].nodes.tolist()
 
 
+@pytest.mark.parametrize("label", ["label", "amount"])
+def test_few_combinations_of_features_take_one_job_per_round_and_give_the_same_trees(rows, label):
+    table = rows.withColumns({"gappy": F.signum(F.col("gappy") - 7.5), "coarse": F.expr("IF(id = 5, 9, coarse % 2)")})
+    task = replace(TASK, label=label, features=["coarse", "gappy", "flag"], weight="weight")
+    fits = [Fit(replace(SMALL, rounds=5, seed=place, prune=place == 1), place % 3) for place in range(9)]
+    grown = functools.partial(boost, table.withColumn("fold", F.col("id") % 3), task, fits, label == "label")
+    with patch.object(training, "_summed", wraps=training._summed) as jobs:
+        in_blocks = grown(Execution(rows_per_block=100), "fold").ensembles()
+    whole = grown(Execution(), "fold").ensembles()
+    assert jobs.call_count == 5 and whole[0].paths.shape[1] > 2
+    assert [each.nodes.tolist() for each in in_blocks] == [each.nodes.tolist() for each in whole]
+
+
 def test_features_with_few_combinations_share_a_byte_and_keep_their_bins():
     draw = np.random.default_rng(3)
     kind = draw.integers(0, 40, 5_000)
