@@ -157,7 +157,7 @@ class Cell:
             margins = np.frombuffer(stored["margins"]).reshape(-1, count)
         self.margins = np.broadcast_to(margins, self.is_left_out.shape)
         self._nodes = None if stored["nodes"] is None else [stored["nodes"]]
-        self._begin_round()
+        self.begin_round()
 
     def histograms(self, outline: Outline) -> np.ndarray:
         """The sums of gradients and of Hessians over the sampled rows, by wanted node and bin.
@@ -210,7 +210,7 @@ class Cell:
             margins += own.take(reached)
         if self._nodes is not None:
             self._nodes.append(standing.tobytes())
-        self._begin_round()
+        self.begin_round()
         return self
 
     def stored(self) -> dict:
@@ -226,7 +226,8 @@ class Cell:
         targets = self._bins.starts[feature] + self._legend["bins"][feature, code]
         return starts.tolist(), starts[bundle[feature]] + code, targets
 
-    def _begin_round(self) -> None:
+    def begin_round(self) -> None:
+        """Put all rows back at the roots, and forget which were sampled."""
         self._reached, self._depth = np.ones(self.is_left_out.shape, np.uint8), 0
         self._roots, self._samples = {}, {}
 

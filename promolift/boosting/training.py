@@ -5,12 +5,14 @@ holds a cell for each block and team. One job per tree level sums the histograms
 number of jobs depends on rounds and depth, and not on the number of fits. Only histograms reach the
 driver, and the executors add them up first unless they are tiny, so their size follows from the settings.
 If the features meet in just a few combinations, a long fit sums by those, and one job serves a whole round.
+It mostly does in a single long fit of two levels too (see ``lookahead``).
 
 A job takes longer to start than a task needs for a few blocks. So where the rows fill just one block,
 or at most ``MAX_BLOCKS_PER_TEAM`` in a long fit, each team's task holds its own cells and goes on by
 itself instead of waiting for a job per level. Both plans grow exactly the same trees.
 """
 
+import gc
 import hashlib
 import math
 import zlib
@@ -26,6 +28,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from promolift.boosting import lookahead
 from promolift.boosting.cells import (
     BLOCK,
     CELL,
@@ -59,7 +62,7 @@ _LEVELS_PER_STEP = 12
 # A task should have the work of at least so many blocks under one fit, and hold at most so many cells.
 _MIN_BLOCKS_PER_TASK, _MAX_CELLS_PER_TASK = 4, 64
 # A pass is spared its shuffle if that sends at most this many more bins to the driver.
-_BINS_WITHOUT_SHUFFLE = 1 << 14
+_BINS_WITHOUT_SHUFFLE = 20_000
 
 # Writes cells to shared storage, and returns them as they are read from there.
 _Store = Callable[[DataFrame], DataFrame]
@@ -334,8 +337,10 @@ def _grow_in_passes(table: DataFrame, assignment: Assignment, rounds: range, sto
     dealt = table.repartitionById(_tasks_per_pass(spark, assignment, blocks), "cell")
     step = min(max(1, _LEVELS_PER_STEP // (_depth(assignment) * len(assignment.teams[0]))), _ROUNDS_PER_CHECKPOINT)
     checkpoint_every = min(_ROUNDS_PER_CHECKPOINT // step, _STEPS_PER_CHECKPOINT)
+    is_long, (fit, *others) = _is_long(assignment, len(rounds)), assignment.teams[0]
+    looks_ahead = is_long and not others and fit.settings.max_depth == lookahead.DEPTH
+    ahead = lookahead.Lookahead(fit, assignment.bins) if looks_ahead else None
     with closing(RollingState(spark, dealt.rdd.map(Row.asDict), checkpoint_every)) as cells:
-        is_long = _is_long(assignment, len(rounds))
         combinations = cells.current.map(few_combinations).reduce(joint_combinations) if is_long else None
         for round_no in rounds:
             if len(pending) == step:
@@ -345,6 +350,8 @@ def _grow_in_passes(table: DataFrame, assignment: Assignment, rounds: range, sto
             teams = dict(enumerate(Saplings(fits, assignment.bins, round_no) for fits in assignment.teams))
             if combinations:
                 _grow_from_tallies(opened, assignment, teams, combinations, round_no)
+            elif ahead:
+                ahead.grow(teams[0], round_no, partial(_in_one_pass, opened, assignment))
             while growing := {team: trees.outline for team, trees in teams.items() if not trees.is_grown}:
                 for team, histograms in _summed_histograms(opened, assignment, growing).items():
                     teams[team].extend(histograms)
@@ -369,6 +376,20 @@ def _grow_from_tallies(
             trees.extend(tallied_histograms(tallies, combinations, assignment.bins, trees.outline))
 
 
+def _in_one_pass(cells: RDD, assignment: Assignment, outlines: Sequence[Outline]) -> list[np.ndarray]:
+    """For a single fit, the histogram of the one wanted node of each outline. A root begins another round's sample."""
+
+    def measure(cell: Cell) -> np.ndarray:
+        histograms = []
+        for outline in outlines:
+            if not outline.depth:
+                cell.begin_round()
+            histograms.append(cell.histograms(outline))
+        return np.stack(histograms)
+
+    return list(_summed(cells, measure, {0}, len(outlines) * len(assignment.bins.feature))[0])
+
+
 def _summed_histograms(cells: RDD, assignment: Assignment, growing: Mapping[int, Outline]) -> dict[int, np.ndarray]:
     size = sum(len(outline.wanted) for outline in growing.values()) * len(assignment.bins.feature)
     return _summed(cells, lambda cell: cell.histograms(growing[cell.team]), set(growing), size)
@@ -380,6 +401,9 @@ def _summed(
     """For each of the teams, the total of a measure over its cells. All totals together have ``size`` bins."""
 
     def of_task(own: Iterable[Cell]) -> Iterable[tuple[int, np.ndarray]]:
+        # A reused worker collects garbage after each task, and searching its modules takes longer than a pass.
+        if not gc.get_freeze_count():
+            gc.freeze()
         return _by_team((cell.team, measure(cell)) for cell in own if cell.team in teams).items()
 
     parts, tasks = cells.mapPartitions(of_task), cells.getNumPartitions()

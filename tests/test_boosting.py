@@ -277,6 +277,14 @@ def test_shallow_trees_over_many_blocks_store_their_margins_only_every_few_round
     assert advance.call_count == 2 and in_blocks.nodes.tolist() == learner.fit(rows, TASK).nodes.tolist()
 
 
+@pytest.mark.parametrize("changes", [{}, {"gamma": 9.0, "prune": True}, {"min_child_weight": 40}])
+def test_a_long_fit_of_two_levels_takes_about_one_job_per_round_and_gives_the_same_trees(rows, changes):
+    learner = replace(SMALL, rounds=30, max_depth=2, learning_rate=0.1, **changes)
+    with patch.object(training, "_summed", wraps=training._summed) as jobs:
+        in_blocks = learner.fit(rows, TASK, Execution(rows_per_block=100))
+    assert 30 <= jobs.call_count < 42 and in_blocks.nodes.tolist() == learner.fit(rows, TASK).nodes.tolist()
+
+
 def test_a_long_fit_keeps_two_checkpoints_at_most_and_removes_only_its_own(spark, rows):
     foreign, shared = checkpoint(spark.range(5)), Folder(spark, shared_folder(spark))
     before, summed, held = set(shared.names("rdd-*")), training._summed_histograms, []
