@@ -80,8 +80,9 @@ def split_rows(table: DataFrame, test_share: float = TEST_SHARE, seed: int = SEE
 
 
 def _tested(model: Model, rows: DataFrame, task: Task) -> Classifier:
-    is_right = F.when(F.col("is_test"), (F.col("predicted") == F.col(task.label).cast("boolean")).cast("int"))
-    return Classifier(model, *with_verdict(model, rows).agg(F.count("*"), F.avg(is_right)).first())
+    is_right = (F.col("predicted") == F.col(task.label).cast("boolean")).cast("int")
+    (accuracy,) = with_verdict(model, rows.where("is_test")).agg(F.avg(is_right)).first()
+    return Classifier(model, rows.count(), accuracy)
 
 
 def train(rows: DataFrame, learner: Learner, task: Task = SUCCESS, execution: Execution = Execution()) -> Classifier:

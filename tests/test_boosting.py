@@ -450,6 +450,15 @@ def test_a_race_equals_full_searches_cut_by_hand_and_resumes_after_a_stop(rows,
     assert grow.call_count == 1 and len(raced.classifier.model.roots) == raced.best.rounds
 
 
+def test_only_the_held_out_rows_are_rated_to_find_the_accuracy(rows):
+    split = rows.withColumn("is_test", F.col("id") % 5 == 0)
+    with patch.object(classifiers, "with_verdict", wraps=classifiers.with_verdict) as rate:
+        classifier = classifiers.train(split, SMALL, TASK)
+    assert [call.args[1].count() for call in rate.call_args_list] == [120]
+    right = classifiers.with_verdict(classifier.model, split).where("is_test AND predicted = label").count()
+    assert (classifier.row_count, classifier.test_accuracy) == (600, right / 120)
+
+
 @pytest.mark.parametrize("gaps_are_high", [True, False])
 def test_gaps_go_where_they_belong_also_after_saving(spark, location, gaps_are_high):
     known = spark.range(400).selectExpr("id", "CASE id % 8 WHEN 0 THEN NULL WHEN 1 THEN double('nan') ELSE id END AS x")
