@@ -143,10 +143,23 @@ class Ensemble:
 
     def admits(self, values: np.ndarray, unknown: Collection[str] = ()) -> np.ndarray:
         """By node and row, whether the node's parent would send the row there. ``unknown`` features go both ways."""
-        feature, is_left = self.nodes["feature"][self.parents], self.nodes["node"] % 2 == 0
-        is_open = np.array([name in unknown for name in self.features])[feature] | (self.nodes["node"] == 1)
-        goes_left = self._goes_left(self.parents[:, None], self._scaled(values)[feature])
-        return (goes_left == is_left[:, None]) | is_open[:, None]
+        places, outcomes = self._tests
+        feature = self.nodes["feature"][places]
+        is_open = np.array([name in unknown for name in self.features])[feature, None]
+        goes_left = self._goes_left(places[:, None], self._scaled(values)[feature])
+        every_row = np.ones(values.shape[1], bool)
+        return np.vstack([goes_left | is_open, ~goes_left | is_open, every_row]).take(outcomes, axis=0)
+
+    @cached_property
+    def _tests(self) -> tuple[np.ndarray, np.ndarray]:
+        """The place of one node for each distinct test, and for every node the outcome that leads to it.
+
+        Outcomes are numbered through the left sides and then the right sides. One more leads to the roots.
+        """
+        tests = self.nodes[["feature", "threshold", "missing_left"]][self.parents]
+        _, firsts, which = np.unique(tests, return_index=True, return_inverse=True)
+        numbers = self.nodes["node"]
+        return self.parents[firsts], np.where(numbers == 1, 2 * len(firsts), which + numbers % 2 * len(firsts))
 
     @cached_property
     def _routes(self) -> tuple[np.ndarray, ...]:

@@ -635,6 +635,15 @@ def test_terms_are_worked_out_once_and_equal_those_worked_out_for_each_row(rows,
     assert integrals.call_count == 2
 
 
+def test_a_test_that_many_trees_share_is_applied_to_a_row_once(rows):
+    many = replace(SMALL, rounds=200, max_depth=2, learning_rate=0.1).fit(rows, TASK)
+    values = rows.select(*TASK.features).toPandas().to_numpy(float).T
+    with patch.object(type(many), "_goes_left", autospec=True, side_effect=type(many)._goes_left) as compare:
+        reaches = shapley._LeafGames(many).follows(values).all(axis=0)
+    assert len(compare.call_args.args[1]) < np.count_nonzero(~many.is_leaf) / 3
+    np.testing.assert_array_equal(many.summands[many.is_leaf] @ reaches, list(many.stages(values))[-1])
+
+
 def test_the_planted_pair_interacts_most_and_stumps_not_at_all(rows):
     def paired(depth, table=rows):
         fitted = BoostedRegressor(rounds=20, max_depth=depth).fit(rows, replace(TASK, label="amount"))
