@@ -27,6 +27,8 @@ NODE = np.dtype(
 
 _SPLIT_FIELDS = ("feature", "threshold", "missing_left", "gain")
 _ENTRIES_AT_ONCE = 1 << 17
+# Up to this depth, trying a row on all leaves at once is quicker than walking it down each tree.
+_SHALLOW = 3
 
 
 @dataclass(frozen=True, eq=False)
@@ -46,7 +48,7 @@ class Ensemble:
     scaling: Sequence[Sequence[float]] | None = None
 
     def margin(self) -> Column:
-        return self.per_row(lambda values: self._steps(values).sum(axis=0, keepdims=True), len(self.roots))[0]
+        return self.per_row(lambda values: self._margins(values)[None], len(self.roots))[0]
 
     def staged_margins(self) -> Column:
         """An array of the margins after the first tree, the first two, and so on."""
@@ -181,6 +183,12 @@ class Ensemble:
         is_below, is_missing = values < threshold.take(places), np.isnan(values)
         return is_below | is_missing & missing_left.take(places) if is_missing.any() else is_below
 
+    def _margins(self, values: np.ndarray) -> np.ndarray:
+        if self.paths.shape[1] > _SHALLOW:
+            return self._steps(values).sum(axis=0)
+        is_reached = self.admits(values).take(self.paths.T, axis=0).all(axis=0)
+        return np.einsum("l,lr->r", self.summands[self.is_leaf], is_reached.view(np.uint8))
+
     def _steps(self, values: np.ndarray, trees: slice = slice(None)) -> np.ndarray:
         """By tree and row, what the leaf that is reached adds."""
         feature, _, _, right = self._routes

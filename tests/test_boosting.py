@@ -469,6 +469,15 @@ def test_gaps_go_where_they_belong_also_after_saving(spark, location, gaps_are_h
     assert rated.where("id % 8 < 2 AND high != (chance > 0.5)").isEmpty() and rated.where("chance IS NULL").isEmpty()
 
 
+@pytest.mark.parametrize("changes", [{"max_depth": 2}, {"max_depth": 3, "gamma": 4.0}, {"gamma": 1e9}])
+def test_shallow_trees_rate_rows_with_gaps_without_a_walk_and_exactly_as_a_walk_does(rows, changes):
+    shallow = replace(SMALL, rounds=30, **changes).fit(rows, TASK)
+    values = rows.select(*TASK.features).toPandas().to_numpy(float).T
+    *_, walked = shallow.stages(values)
+    with patch.object(type(shallow), "_steps", side_effect=AssertionError("the trees were walked")):
+        np.testing.assert_array_equal(shallow._margins(values), walked)
+
+
 def test_infinite_features_are_split_and_rows_without_label_or_weight_ignored(spark):
     good = [(number, (-math.inf, 0.0, math.inf)[number % 3], 10.0 * (number % 3), 1.0) for number in range(90)]
     bad = [(90, 0.0, None, 1.0), (91, 0.0, math.inf, 1.0), (92, 0.0, 1e6, None), (93, 0.0, 1e6, -1.0)]
