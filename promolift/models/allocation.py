@@ -58,7 +58,9 @@ def _price(lower: Column, upper: Column) -> Column:
 def _ladders(valued: DataFrame) -> DataFrame:
     """Each member's options on the upper hull of value over cost, with the cost and price of the step to each."""
     cheaper = Window.partitionBy("person").orderBy(_COST, F.desc(_VALUE), *_CHOICE)
-    best_cheaper = F.max(_VALUE).over(cheaper.rowsBetween(Window.unboundedPreceding, -1))
+    # A filter on the value alone would be pushed down, and work out every rating again for each use of it.
+    value = F.when(is_finite(F.col(_VALUE)), F.col(_VALUE))
+    best_cheaper = F.max(value).over(cheaper.rowsBetween(Window.unboundedPreceding, -1))
     options = F.col("options")
 
     def is_on_hull(option: Column, place: Column) -> Column:
@@ -68,9 +70,8 @@ def _ladders(valued: DataFrame) -> DataFrame:
 
     option, previous = F.col("option"), F.get("ladder", F.col("step") - 1)
     return (
-        valued.where(is_finite(F.col(_VALUE)))
-        .withColumn("best_cheaper", best_cheaper)
-        .where(F.col(_VALUE) > F.greatest("best_cheaper", F.lit(0.0)))
+        valued.withColumn("best_cheaper", best_cheaper)
+        .where(value > F.greatest("best_cheaper", F.lit(0.0)))
         .groupBy("person")
         .agg(F.sort_array(F.collect_list(F.struct(_VALUE, *_MONEY, *_CHOICE))).alias("options"))
         .select("person", F.filter(options, is_on_hull).alias("ladder"))

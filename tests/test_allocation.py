@@ -57,6 +57,14 @@ def test_the_best_tried_difficulty_is_found_and_untried_terms_are_no_choice(spar
         assert plan_of(allocated).count("hashpartitioning(person") == 2
 
 
+def test_no_filter_rates_the_options_again(spark, response):
+    people = spark.createDataFrame(pd.DataFrame([TERMS])[list(MEMBER_FEATURES)].assign(person="p", **ECONOMICS))
+    offers = spark.createDataFrame(pd.DataFrame([TERMS])[list(OFFER_FEATURES)].assign(offer="usual", is_draft=False))
+    plan = plan_of(allocate_offers(people, with_value(response.estimate(people, offers))))
+    rating_steps = [line for line in plan.splitlines() if "EXP(" in line]
+    assert rating_steps and not any(line.startswith("Condition") for line in rating_steps)
+
+
 def options(spark, rows):
     """Options given as person, reward and gain, each of which is certain to be taken up."""
     given = pd.DataFrame(rows, columns=["person", "reward", "monthly_spend"]).assign(duration=30.0)
