@@ -4,13 +4,14 @@ import math
 import random
 from datetime import date, timedelta
 from fractions import Fraction
+from unittest.mock import patch
 
 import pytest
 
-from promolift.operators import profiles, skew
+from promolift.operators import neighbours, profiles, skew
 from promolift.plans.members import saved_clean_profiles
 from promolift.sources.saved import NothingSavedError, SavedTable
-from tests.support import assert_rows, table
+from tests.support import assert_rows, table, without_broadcasts
 
 AS_OF = date(2024, 1, 31)
 MEMBERS = [
@@ -140,6 +141,18 @@ def test_the_search_finds_the_donors_that_brute_force_does(spark, monkeypatch, p
     assert_rows(profiles.donors_of_gaps(features), donors_by_brute_force(members))
 
 
+def test_equal_donors_are_thinned_out_before_they_are_copied_into_their_spaces(spark):
+    crowd = [(f"m{number:04}", "F", 30, 50_000.0, 20240101) for number in range(2_000)]
+    members = table(spark, "member_profiles", [*crowd, ("gap", "F", None, 50_000.0, 20240101)])
+    with patch.object(skew, "with_slice", wraps=skew.with_slice) as with_slice, without_broadcasts(spark):
+        found = profiles.donors_of_gaps(profiles.dated_features(members, AS_OF))
+        assert_rows(found.select("donor_rank", "donor_id"), [(rank + 1, f"m{rank:04}") for rank in range(5)])
+    placed = with_slice.call_args.args[0].groupBy("space").count().collect()
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # The crowd lies in seven spaces, and the member without an age in three others.
+    assert len(placed) == 10 and max(count for _, count in placed) <= neighbours.NEIGHBOURS * tasks
+
+
 def test_approximate_donors_are_distinct_eligible_and_nearly_nearest(spark):
     members = random_members(*POPULATIONS["round thousands"])
     features = profiles.dated_features(table(spark, "member_profiles", members), AS_OF)
