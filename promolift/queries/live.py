@@ -15,6 +15,7 @@ from promolift.models.scoring import scorable_offers
 from promolift.operators.events import flatten, for_display
 from promolift.queries.common import open_campaign
 from promolift.queries.imports import EVENT_COLUMNS
+from promolift.session import concurrently
 from promolift.sources.replay import in_batches, restore_files
 from promolift.sources.saved import SavedModel, SavedTable
 from promolift.sources.scratch import materialize, scratch_location
@@ -57,7 +58,9 @@ def stream_offer_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_score_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every receipt, rated on arrival by a logistic regression that was fitted and saved beforehand."""
     campaign, location = open_campaign(spark, data_dir), scratch_location(spark, "model")
-    SavedModel(spark, location).save(campaign.fit(LogisticClassifier()))
-    members, offers = materialize(campaign.scorable_members, "members"), scorable_offers(campaign.portfolio)
-    prepared = {"model_location": location, "members": members, "offers": offers}
+    model, members = concurrently(
+        spark, partial(campaign.fit, LogisticClassifier()), partial(materialize, campaign.scorable_members, "members")
+    )
+    SavedModel(spark, location).save(model)
+    prepared = {"model_location": location, "members": members, "offers": scorable_offers(campaign.portfolio)}
     return _over_log(spark, data_dir, scoring.track_receipt_scores, **prepared)

@@ -8,6 +8,7 @@ from promolift.models.scoring import score_receipts
 from promolift.operators.events import flatten
 from promolift.schemas import RECEIVED
 from promolift.sources.saved import SavedModel, SavedTable
+from promolift.sources.scratch import cached
 from promolift.streaming.runs import checkpointed
 
 
@@ -21,6 +22,8 @@ def track_receipt_scores(
     def store(arrived: DataFrame, batch: int) -> None:
         table = SavedTable(arrived.sparkSession, output)
         if table.note("batch", -1) < batch:
-            table.append(score_receipts(model, arrived, members, offers), batch=batch)
+            # Scoring reads the receipts three times, and each read would unpack all events of the batch again.
+            with cached(arrived):
+                table.append(score_receipts(model, arrived, members, offers), batch=batch)
 
     return checkpointed(receipts, output).foreachBatch(store)

@@ -225,6 +225,24 @@ def test_streamed_receipts_are_scored_once_and_unknown_ones_kept(spark, tmp_path
     )
 
 
+def test_scoring_a_batch_reads_each_event_once_and_keeps_no_cache(spark, tmp_path, logistic, people):
+    inbox, model, output = (str(tmp_path / name) for name in ("inbox", "model", "output"))
+    SavedModel(spark, model).save(logistic)
+    log(spark, p1="r0:generous r5:stingy", nobody="r0:generous").write.parquet(inbox)
+    reads, cached = spark.sparkContext.accumulator(0), spark.sparkContext._jsc.getPersistentRDDs
+
+    @F.udf("string")
+    def counted(person):
+        reads.add(1)
+        return person
+
+    events, cached_before = event_stream(spark, inbox).withColumn("person", counted("person")), set(cached())
+    offers = scoring.scorable_offers(table(spark, "portfolio", OFFERS))
+    catch_up(track_receipt_scores(events, model, people, offers, output))
+    assert reads.value == SavedTable(spark, output).load().count() == 3
+    assert set(cached()) <= cached_before
+
+
 @pytest.mark.parametrize("groups", [1, 3, 5])
 def test_segments_recover_separate_groups_and_never_split_equal_points(spark, groups):
     members = spark.range(100).selectExpr(
